@@ -1,4 +1,4 @@
-"""Strict parsing of the text that source systems send. Malformed text gives null and never fails a job."""
+"""Strict checks of the text that source systems send. No text, however malformed, fails a job."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ _SPELLINGS = {
 }
 
 
-def parse(column: str, data_type: DataType) -> Column:
-    """The value that a text column spells, ignoring outer spaces; null if it is blank, malformed or impossible."""
+def spells(column: str, data_type: DataType) -> Column:
+    """Whether a text column, without its outer spaces, is a well-formed and possible value of ``data_type``."""
     text = F.trim(column)
-    return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+    return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), text.try_cast(data_type)).isNotNull()

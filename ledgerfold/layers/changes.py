@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import month_start
-from ledgerfold.operators.id_sets import id_set, members, non_members
+from ledgerfold.operators.id_sets import id_set, maybe_repeated, members, non_members
 from ledgerfold.operators.pruning import in_months, partition_values
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY
+from ledgerfold.workspace import materialize
 
 ENTRY_ID = JOURNAL_ENTRY.id_column
 
@@ -23,7 +24,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def changed_months(entries: DataFrame, latest: DataFrame) -> tuple[list[str], DataFrame]:
     """The months that the ``latest`` changes touch, by old or new date, and all entries of those months afterwards."""
-    changed = id_set(latest, ENTRY_ID)
+    changed = materialize(id_set(latest, ENTRY_ID))
     replaced = members(entries.select(ENTRY_ID, "journal_date"), ENTRY_ID, changed)
     months = partition_values(replaced.union(latest.select(*replaced.columns)), month_start())
     kept = non_members(in_months(entries, months).select(*JOURNAL_ENTRY.columns), ENTRY_ID, changed)
@@ -31,12 +32,19 @@ def changed_months(entries: DataFrame, latest: DataFrame) -> tuple[list[str], Da
 
 
 def current_rows(entries: DataFrame) -> DataFrame:
-    """One row per entry id, the last modified, with ``row_count``. Ties go to the greatest row, with null lowest."""
+    """One row per entry id, the last modified, with ``row_count``. Ties go to the greatest row, with null lowest.
+
+    Nearly all ids have a single row. A pass over the ids alone finds them, and only the other rows are compared.
+    """
+    suspects = materialize(maybe_repeated(entries, ENTRY_ID))
+    single = non_members(entries, ENTRY_ID, suspects).selectExpr(*JOURNAL_ENTRY.columns, "1L AS row_count")
     others = [column for column in JOURNAL_ENTRY.columns if column not in (ENTRY_ID, "modified_date")]
-    newest = entries.groupBy(ENTRY_ID).agg(
-        F.max(F.struct("modified_date", *others)).alias("newest"), F.count("*").alias("row_count")
+    newest = (
+        members(entries, ENTRY_ID, suspects)
+        .groupBy(ENTRY_ID)
+        .agg(F.max(F.struct("modified_date", *others)).alias("newest"), F.count("*").alias("row_count"))
     )
-    return newest.select(ENTRY_ID, "newest.*", "row_count").select(*JOURNAL_ENTRY.columns, "row_count")
+    return single.unionByName(newest.select(ENTRY_ID, "newest.*", "row_count"))
 
 
 def journal_entry_latest(spark: SparkSession, source: str) -> DataFrame:

@@ -77,9 +77,9 @@ def weighted_entries(books: Books, *wanted: str) -> DataFrame:
     """
     rows = complete_entries(books.entries).withColumn("copies", F.lit(1).cast("bigint"))
     for (extract, labels), table in dimensions(books):
-        taken = [label for label in labels if label in wanted]
-        counted = cleansed(extract, table).groupBy(extract.id_column, *taken).agg(F.count("*").alias("matches"))
-        rows = lookup(rows, counted if taken else counted.where("matches > 1"), [extract.id_column])
+        key, taken = extract.id_column, [label for label in labels if label in wanted]
+        counted = cleansed(extract, table).groupBy(key, *taken).agg(F.count("*").alias("matches"))
+        rows = rows.join(counted, key, "left") if taken else lookup(rows, counted.where("matches > 1"), [key])
         rows = rows.withColumn("copies", F.expr("copies * coalesce(matches, 1)")).drop("matches")
     return rows
 

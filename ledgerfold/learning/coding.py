@@ -1,13 +1,17 @@
-"""Which posting type an entry looks like, learned from the entries that are already coded."""
+"""Which posting type an entry looks like, learned from the entries that are already coded.
+
+The model is multinomial naive Bayes over hashed tokens. It is trained by one grouped count, which spreads over the whole
+cluster, where MLlib's version would send a dense vector from every task to a single reducer per type.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +21,10 @@ from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, POSTING_TYPE
 
 # Hashing fixes the model's size at this many weights per posting type, whatever the vocabulary.
-FEATURES = 2**14
-SMOOTHING = 0.05
+FEATURES = 2**15
 
-# Every training task sends one dense vector per type to that type's reducer, so their number is kept in bounds.
-MAX_TRAINING_TASKS = 8192
+# Each type's token frequencies are blended with this many tokens' worth of the whole journal's.
+SMOOTHING_TOKENS = 200
 
 
 def words() -> Column:
@@ -33,7 +36,7 @@ def words_and_traits() -> Column:
     """The words, and a token each for the sign, the magnitude within the currency, and the part of the month."""
     traits = F.array(
         F.expr("concat_ws(':', '#sign', int(sign(amount)))"),
-        F.expr("concat_ws(':', '#size', upper(trim(currency_code)), floor(2 * log10(abs(amount))))"),
+        F.expr("concat_ws(':', '#size', currency_code, floor(2 * log10(abs(amount))))"),
         F.expr("concat_ws(':', '#day', IF(journal_date = last_day(journal_date), -1, day(journal_date) div 6))"),
     )
     return F.concat(words(), traits)
@@ -41,36 +44,57 @@ def words_and_traits() -> Column:
 
 @dataclass(frozen=True)
 class CodingModel:
-    """A naive Bayes model of the posting type given an entry's tokens. Training only counts, so it is repeatable."""
+    """The log prior of each posting type, and the log likelihood of each hashed token under each type."""
 
     tokens: Column
-    type_ids: Column
-    bayes: NaiveBayesModel | None
+    type_ids: np.ndarray
+    log_priors: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def train(cls, coded: DataFrame, tokens: Column) -> CodingModel:
         """Learn from entries that all have a posting type. With no entries, the model's scores are null."""
-        seen = coded.agg(F.sort_array(F.collect_set("posting_type_id"))).first()[0]
-        type_ids = F.lit(seen).cast("array<bigint>")
-        if not seen:
-            return cls(tokens, type_ids, None)
-        examples = _with_features(coded, tokens).select("features", _own_place(type_ids).alias("label"))
-        return cls(tokens, type_ids, NaiveBayes(smoothing=SMOOTHING).fit(examples.coalesce(MAX_TRAINING_TASKS)))
+        # A null token is added to each entry, so that the same pass counts the entries.
+        counted = (
+            coded.select("posting_type_id", F.explode(F.array_append(tokens, None)).alias("token"))
+            .groupBy("posting_type_id", F.when(F.isnull("token"), FEATURES).otherwise(_feature(F.col("token"))))
+            .count()
+            .toArrow()
+        )
+        types, features, occurrences = (column.to_numpy() for column in counted.columns)
+        type_ids, places = np.unique(types, return_inverse=True)
+        table = np.zeros((len(type_ids), FEATURES + 1))
+        table[places, features] = occurrences
+        counts, entries = table[:, :FEATURES], table[:, FEATURES]
+
+        overall = counts.sum(axis=0) / max(counts.sum(), 1)
+        blended = (counts + SMOOTHING_TOKENS * overall) / (counts.sum(axis=1, keepdims=True) + SMOOTHING_TOKENS)
+        weights = np.log(blended, out=np.zeros_like(blended), where=overall > 0)
+        return cls(tokens, type_ids, np.log(entries), weights.astype(np.float32))
 
     def score(self, entries: DataFrame) -> DataFrame:
         """Add ``suggested_type_id``, its probability ``confidence``, and ``own_chance``, that of the entry's type."""
-        if self.bayes is None:
-            scored = entries.withColumn("chances", F.lit(None).cast("array<double>"))
-        else:
-            predicted = self.bayes.transform(_with_features(entries, self.tokens))
-            scored = predicted.withColumn("chances", vector_to_array(F.col("probability")))
-        confidence = F.array_max("chances")
-        return scored.select(
-            *entries.columns,
-            F.get(self.type_ids, F.array_position("chances", confidence).cast("int") - 1).alias("suggested_type_id"),
-            confidence.alias("confidence"),
-            F.get("chances", _own_place(self.type_ids)).alias("own_chance"),
-        )
+        result_type = "suggested_type_id bigint, confidence double, own_chance double"
+        type_ids, log_priors, weights = self.type_ids, self.log_priors, self.weights
+
+        @F.arrow_udf(result_type)
+        def classify(features: pa.Array, own_types: pa.Array) -> pa.Array:
+            rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
+            evidence = np.stack([np.bincount(rows, of_type[columns], len(features)) for of_type in weights], axis=1)
+            evidence = evidence + log_priors
+            chances = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+            chances /= chances.sum(axis=1, keepdims=True)
+            own = pc.index_in(own_types, pa.array(type_ids))
+            own_chance = pa.array(chances.ravel()).take(pc.add(np.arange(len(features)) * len(type_ids), own))
+            return pa.StructArray.from_arrays(
+                [type_ids[chances.argmax(axis=1)], chances.max(axis=1), own_chance],
+                ["suggested_type_id", "confidence", "own_chance"],
+            )
+
+        scores = classify(F.transform(self.tokens, _feature), "posting_type_id")
+        if not len(type_ids):
+            scores = F.lit(None).cast(f"struct<{result_type}>")
+        return entries.withColumn("scores", scores).select(*entries.columns, "scores.*")
 
 
 def suggest_types(entries: DataFrame, posting_types: DataFrame, cutoff: date) -> DataFrame:
@@ -90,10 +114,5 @@ def posting_type_suggestion(spark: SparkSession, source: str, cutoff: date = LAS
     return suggest_types(read_extract(spark, source, JOURNAL_ENTRY), read_extract(spark, source, POSTING_TYPE), cutoff)
 
 
-def _with_features(entries: DataFrame, tokens: Column) -> DataFrame:
-    hashing = HashingTF(numFeatures=FEATURES, inputCol="tokens", outputCol="features")
-    return hashing.transform(entries.withColumn("tokens", tokens))
-
-
-def _own_place(type_ids: Column) -> Column:
-    return F.array_position(type_ids, F.col("posting_type_id")).cast("int") - 1
+def _feature(token: Column) -> Column:
+    return F.pmod(F.hash(token), FEATURES)

@@ -1,33 +1,56 @@
 """Exact sets of 64-bit ids, packed 64 neighbours to a row.
 
-Entry ids are nearly consecutive, so packing shrinks them up to 64-fold before they are shuffled, and all copies of an id
-become one bit. Scattered ids take a row each, which is no worse than ``distinct``.
+Entry ids are nearly consecutive, so packing shrinks them up to 64-fold before they are shuffled, and all copies of an
+id become one bit. Scattered ids take a row each, which is no worse than ``distinct``. In a set, bit ``b`` of ``_bits``
+stands for the id ``64 * _word + b``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.joins import lookup
 
 
+def word(column: str) -> Column:
+    """The row of a set in which an id is kept."""
+    return F.shiftright(column, 6).alias("_word")
+
+
+def bit(column: str) -> Column:
+    """The bit that stands for an id in its row."""
+    return F.expr(f"shiftleft(1L, int({column} & 63))")
+
+
 def id_set(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
-    """Pack the ids in ``column``: bit ``b`` of ``_bits`` stands for the id ``64 * _word + b``."""
-    bits = F.expr(f"bit_or(shiftleft(1L, CAST({column} & 63 AS INT)))")
-    return rows.groupBy(*within, F.shiftright(column, 6).alias("_word")).agg(bits.alias("_bits"))
+    """The set of the ids in ``column``, or one set per combination of ``within``."""
+    return rows.groupBy(*within, word(column)).agg(F.bit_or(bit(column)).alias("_bits"))
+
+
+def maybe_repeated(rows: DataFrame, column: str) -> DataFrame:
+    """A set that holds every id with several rows, and few others.
+
+    An id with an even number of rows cancels out of the exclusive or. If one extra row for each of those explains the
+    row count of 64 neighbours, they are the only repeats. Otherwise all the neighbours are kept.
+    """
+    counted = rows.groupBy(word(column)).agg(
+        F.bit_or(bit(column)).alias("seen"), F.bit_xor(bit(column)).alias("odd"), F.count("*").alias("rows")
+    )
+    suspects = "IF(rows = bit_count(seen) + bit_count(seen ^ odd), seen ^ odd, seen) AS _bits"
+    return counted.where("rows > bit_count(seen)").selectExpr("_word", suspects)
 
 
 def members(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` is in the set ``ids``."""
-    return _with_bit(rows, column, ids).where("_bit = 1").drop("_bit")
+    return _with_membership(rows, column, ids).where("_member").drop("_member")
 
 
 def non_members(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` is null or not in the set ``ids``."""
-    return _with_bit(rows, column, ids).where("_bit = 0").drop("_bit")
+    return _with_membership(rows, column, ids).where("NOT _member").drop("_member")
 
 
 def runs(ids: DataFrame) -> DataFrame:
@@ -36,14 +59,12 @@ def runs(ids: DataFrame) -> DataFrame:
     def positions(bits: str) -> str:
         return f"filter(sequence(0, 63), b -> bit_get({bits}, b) = 1)"
 
-    edges = ids.selectExpr(
-        "*", "_bits & ~shiftleft(_bits, 1) AS _firsts", "_bits & ~shiftrightunsigned(_bits, 1) AS _lasts"
-    )
-    paired = edges.selectExpr("*", f"inline(arrays_zip({positions('_firsts')}, {positions('_lasts')})) AS (_low, _high)")
+    firsts, lasts = positions("_bits & ~shiftleft(_bits, 1)"), positions("_bits & ~shiftrightunsigned(_bits, 1)")
+    paired = ids.selectExpr("*", f"inline(arrays_zip({firsts}, {lasts})) AS (_low, _high)")
     kept = [column for column in ids.columns if column not in ("_word", "_bits")]
     return paired.selectExpr(*kept, "_word * 64 + _low AS first_id", "_word * 64 + _high AS last_id")
 
 
-def _with_bit(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    joined = lookup(rows.withColumn("_word", F.shiftright(column, 6)), ids, ["_word"])
-    return joined.select(*rows.columns, F.expr(f"coalesce(bit_get(_bits, CAST({column} & 63 AS INT)), 0) AS _bit"))
+def _with_membership(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    own_bit = F.coalesce(F.col("_bits").bitwiseAND(bit(column)), F.lit(0))
+    return lookup(rows.select("*", word(column)), ids, ["_word"]).select(*rows.columns, (own_bit != 0).alias("_member"))

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.search import with_count_below
 
-SLICE_ROWS_SETTING = "ledgerfold.sliceRows"
+SLICE_ROWS_SETTING = "spark.ledgerfold.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 
 # Slices grow rather than exceed this number, which bounds the sample and everything that is broadcast here.
 MAX_SLICES = 2**16
-SAMPLES_PER_SLICE = 16
+SAMPLES_PER_SLICE = 8
+FINE_SLICES_PER_SLICE = 200
 
 SLICE = "_slice"
 
@@ -38,18 +39,19 @@ class Slices:
     most_cuts: int = 0
 
     @classmethod
-    def plan(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices:
-        """Choose cuts for ``rows``, which are scanned twice but not shuffled.
+    def plan(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], *, fine: bool = False) -> Slices:
+        """Choose cuts for ``rows``, which are scanned twice but not shuffled. Use ``fine`` for :meth:`keys_at_points`.
 
         The cuts serve any table with a similar distribution, so plan on the cheapest one: for example on rows before
         they are deduplicated. They are fixed here, so a task that is retried slices its rows in the same way.
         """
         spark = rows.sparkSession
         row_count = rows.count()
-        slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count // MAX_SLICES)
+        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         if row_count <= slice_rows:
             return cls(group, order)
 
+        slice_rows = max(slice_rows // FINE_SLICES_PER_SLICE if fine else slice_rows, row_count // MAX_SLICES, 2)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         sampled_keys = F.sort_array(F.collect_list(F.struct(*order)))
         chosen = (

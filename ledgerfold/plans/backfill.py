@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.money import exact_sum
 from ledgerfold.functions.periods import MONTH, month_start, with_month
 from ledgerfold.layers.silver import WITH_SILVER_SQL, complete_entries, enriched_entries
+from ledgerfold.operators.id_sets import id_set
+from ledgerfold.operators.joins import side_by_side
 from ledgerfold.operators.pruning import in_months, partition_values
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.sources.namespaces import Layers
@@ -58,12 +60,19 @@ def redo_month(layers: Layers, books: Books, day: date) -> None:
 
 
 def control_totals(stored: DataFrame) -> DataFrame:
-    """Row counts and the total of the stored entries, per month and currency."""
-    return stored.groupBy(MONTH, "currency_code").agg(
+    """Row counts and the total of the stored entries, per month and currency.
+
+    Different ids are counted exactly, as the bits that they set among their 64 neighbours.
+    """
+    keys = (MONTH, "currency_code")
+    ids = id_set(stored, "journal_entry_id", keys).select(*keys, F.bit_count("_bits").alias("distinct_entries"))
+    rows = stored.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("journal_entry_id").alias("distinct_entries"),
         F.expr("count_if(posting_type_code IS NULL OR cost_centre_code IS NULL)").alias("unlabelled_rows"),
-        exact_sum("amount").cast("double").alias("total_amount"),
+        exact_sum("amount").alias("total"),
+    )
+    return side_by_side([rows, ids], keys).selectExpr(
+        *keys, "row_count", "distinct_entries", "unlabelled_rows", "double(total) AS total_amount"
     )
 
 

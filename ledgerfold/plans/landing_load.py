@@ -10,7 +10,6 @@ from ledgerfold.sources.extracts import read_checked
 from ledgerfold.sources.namespaces import Layers
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_LANDING
 from ledgerfold.sources.tables import Table
-from ledgerfold.workspace import cached
 
 
 def landing_tables(layers: Layers) -> tuple[Table, Table]:
@@ -22,9 +21,8 @@ def load_landed(layers: Layers, landed: DataFrame) -> None:
     """Replace the typed table and the quarantine, and confirm that every landed row is in one of them."""
     spark = landed.sparkSession
     typed, quarantine = landing_tables(layers)
-    with cached(landing.validate(landed)) as validated:
-        typed.replace(landing.accepted(validated))
-        quarantine.replace(landing.rejected(validated))
+    typed.replace(landing.accepted(landed))
+    quarantine.replace(landing.rejected(landed))
     received, stored, quarantined = landed.count(), typed.read(spark).count(), quarantine.read(spark).count()
     if stored + quarantined != received:
         raise LoadError(f"{received} rows landed, but {stored} were stored and {quarantined} quarantined.")

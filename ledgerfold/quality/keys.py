@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.layers.silver import KEPT_WHEN
-from ledgerfold.operators.id_sets import id_set, runs
+from ledgerfold.operators.id_sets import id_set, maybe_repeated, members, runs
 from ledgerfold.operators.slices import SLICE, Slices
-from ledgerfold.sources.extracts import read_books, read_extract
+from ledgerfold.sources.extracts import Books, read_books, read_extract
 from ledgerfold.sources.schemas import BRONZE_EXTRACTS, JOURNAL_ENTRY, Extract
+from ledgerfold.workspace import materialize
 
 
 def repeated_ids(extract: Extract, rows: DataFrame) -> DataFrame:
@@ -27,6 +28,13 @@ def repeated_ids(extract: Extract, rows: DataFrame) -> DataFrame:
     )
 
 
+def key_audit(books: Books) -> DataFrame:
+    """The repeated ids of all three tables. A pass over the ids alone first sets aside nearly all of the journal."""
+    key = JOURNAL_ENTRY.id_column
+    suspects = members(books.entries, key, materialize(maybe_repeated(books.entries, key)))
+    return books._replace(entries=suspects).per_table(repeated_ids)
+
+
 def id_gaps(rows: DataFrame, column: str) -> DataFrame:
     """The ranges of integers that are absent between the least and the greatest value of ``column``.
 
@@ -45,7 +53,7 @@ def id_gaps(rows: DataFrame, column: str) -> DataFrame:
 
 def bronze_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the ids that occur more than once in each raw table."""
-    return read_books(spark, source).per_table(repeated_ids)
+    return key_audit(read_books(spark, source))
 
 
 def entry_id_gaps(spark: SparkSession, source: str) -> DataFrame:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import exact_sum
 from ledgerfold.functions.text import normal_form
 from ledgerfold.layers.silver import WITH_SILVER_SQL, complete_entries, dimensions, weighted_entries, with_status
-from ledgerfold.operators.joins import lookup
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.sources.schemas import Extract
 
@@ -53,20 +52,21 @@ def fanout(books: Books) -> DataFrame:
 
 def spelling_variants(books: Books) -> DataFrame:
     """The labels that differ from another only in case, outer spaces or Unicode form, with the commonest spelling."""
-    labels = (
+    same_form = Window.partitionBy("field_name", "normal_label")
+    return (
         weighted_entries(books, *SPELLED_FIELDS)
-        .unpivot("copies", list(SPELLED_FIELDS), "field_name", "label")
+        .groupBy(*SPELLED_FIELDS)
+        .agg(F.sum("copies").alias("rows"))
+        .unpivot("rows", list(SPELLED_FIELDS), "field_name", "label")
         .where("label IS NOT NULL")
         .groupBy("field_name", "label")
-        .agg(F.sum("copies").alias("row_count"))
+        .agg(F.sum("rows").alias("row_count"))
         .select("field_name", "label", normal_form("label").alias("normal_label"), "row_count")
-    )
-    shared_forms = (
-        labels.groupBy("field_name", "normal_label")
-        .agg(F.count("*").alias("spellings"), F.expr("min(struct(-row_count, label)).label AS suggested_label"))
+        .withColumn("suggested_label", F.expr("min(struct(-row_count, label))").over(same_form)["label"])
+        .withColumn("spellings", F.count("*").over(same_form))
         .where("spellings > 1")
+        .drop("spellings")
     )
-    return lookup(labels, shared_forms, ["field_name", "normal_label"], "inner").drop("spellings")
 
 
 def unresolved_references(spark: SparkSession, source: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.sources.schemas import BRONZE_EXTRACTS, Extract
 
-BATCH_BYTES_SETTING = "ledgerfold.bytesPerBatch"
+BATCH_BYTES_SETTING = "spark.ledgerfold.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 2**40
 
 
@@ -55,7 +55,7 @@ def checked_books(spark: SparkSession, source: str) -> Books:
 
 
 def stream_extract(spark: SparkSession, source: str, extract: Extract) -> DataFrame:
-    """Read an extract's files as they arrive, taking a backlog in batches of ``ledgerfold.bytesPerBatch``."""
+    """Read an extract's files as they arrive, taking a backlog in batches of ``spark.ledgerfold.bytesPerBatch``."""
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(source).rstrip("/"))
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(extract.schema).option("maxBytesPerTrigger", batch_bytes)

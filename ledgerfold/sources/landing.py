@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
-from ledgerfold.functions.parsing import parse
+from ledgerfold.functions.parsing import spells
 from ledgerfold.functions.text import is_blank
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_LANDING
 
 _PARSED_FIELDS = [field for field in JOURNAL_ENTRY.schema if field.dataType != StringType()]
 
 
-def validate(landed: DataFrame) -> DataFrame:
-    """Parse each landed row and add ``bad_field``: its first field that is malformed, or required but blank."""
-    parsed = landed.withColumns({f"typed_{field.name}": parse(field.name, field.dataType) for field in _PARSED_FIELDS})
+def accepted(landed: DataFrame) -> DataFrame:
+    """The rows without a bad field: ``landing_id`` and the typed entry."""
+    typed = {field.name: F.trim(field.name).try_cast(field.dataType) for field in _PARSED_FIELDS}
+    return landed.where(_bad_field().isNull()).withColumns(typed).select("landing_id", *JOURNAL_ENTRY.columns)
 
-    def name_if_bad(field):
-        no_value = F.isnull(f"typed_{field.name}")
-        return F.when(no_value & ~is_blank(field.name) if field.nullable else no_value, field.name)
 
-    return parsed.withColumn("bad_field", F.coalesce(*map(name_if_bad, _PARSED_FIELDS)))
+def rejected(landed: DataFrame) -> DataFrame:
+    """The other rows exactly as they were received, with ``bad_field``."""
+    return landed.select(*JOURNAL_LANDING.columns, _bad_field().alias("bad_field")).where("bad_field IS NOT NULL")
 
 
-def accepted(validated: DataFrame) -> DataFrame:
-    """The good rows: ``landing_id`` and the typed entry."""
-    typed = {field.name: F.col(f"typed_{field.name}") for field in _PARSED_FIELDS}
-    return validated.where("bad_field IS NULL").withColumns(typed).select("landing_id", *JOURNAL_ENTRY.columns)
+def _bad_field() -> Column:
+    """The name of a row's first field that is malformed, or required but blank."""
 
+    def name_if_bad(field: StructField) -> Column:
+        unreadable = ~spells(field.name, field.dataType)
+        return F.when(unreadable & ~is_blank(field.name) if field.nullable else unreadable, field.name)
 
-def rejected(validated: DataFrame) -> DataFrame:
-    """The bad rows exactly as they were received, with ``bad_field``."""
-    return validated.where("bad_field IS NOT NULL").select(*JOURNAL_LANDING.columns, "bad_field")
+    return F.coalesce(*map(name_if_bad, _PARSED_FIELDS))
 
 
 # Cross-check in DuckDB's SQL: every landed row with its typed fields and bad_field.

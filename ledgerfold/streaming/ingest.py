@@ -31,21 +31,19 @@ def ingest(layers: Layers, landed: DataFrame) -> None:
     """
     typed, quarantine = ingest_tables(layers)
 
-    def good(validated: DataFrame) -> DataFrame:
-        return with_month(landing.accepted(validated).drop("landing_id"))
+    def good(rows: DataFrame) -> DataFrame:
+        return with_month(landing.accepted(rows).drop("landing_id"))
 
-    def bad(validated: DataFrame) -> DataFrame:
-        return with_month(landing.rejected(validated), "received_at")
+    def bad(rows: DataFrame) -> DataFrame:
+        return with_month(landing.rejected(rows), "received_at")
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            _append_missing(typed, good(batch), JOURNAL_ENTRY.columns)
-            _append_missing(quarantine, bad(batch), ["landing_id"])
+        _append_missing(typed, good(batch), JOURNAL_ENTRY.columns)
+        _append_missing(quarantine, bad(batch), ["landing_id"])
 
-    validated = landing.validate(landed)
-    typed.create_like(good(validated))
-    quarantine.create_like(bad(validated))
-    run(landed.sparkSession, validated.writeStream.foreachBatch(store), typed)
+    typed.create_like(good(landed))
+    quarantine.create_like(bad(landed))
+    run(landed.sparkSession, landed.writeStream.foreachBatch(store), typed)
 
 
 def stream_bronze_ingest(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
@@ -58,10 +56,10 @@ def stream_bronze_ingest(spark: SparkSession, source: str, layers: Layers | None
 
 def _append_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
     """The first column of ``identity`` is an id, which together with the months narrows the stored rows to compare."""
-    months = partition_values(rows, MONTH)
-    if months:
-        nearby = table.read(rows.sparkSession).where(F.col(MONTH).isin(months) & near_ids(rows, identity[0]))
-        table.append(lookup(rows.distinct(), nearby.select(*identity), identity, "left_anti"))
+    with cached(rows):
+        could_match = F.col(MONTH).isin(partition_values(rows, MONTH)) & near_ids(rows, identity[0])
+        stored = table.read(rows.sparkSession).where(could_match).select(*identity)
+        table.append(lookup(rows.distinct(), stored, identity, "left_anti"))
 
 
 # Cross-check in DuckDB's SQL.

@@ -16,13 +16,13 @@ from ledgerfold.operators.pruning import partition_values
 from ledgerfold.sources.tables import Table
 from ledgerfold.workspace import cached
 
-TRIGGER_SETTING = "ledgerfold.triggerInterval"
+TRIGGER_SETTING = "spark.ledgerfold.triggerInterval"
 
 _LAST_BATCH = "ledgerfold.lastBatch"
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, table: Table) -> None:
-    """Run a stream over the files that have arrived, or for good if ``ledgerfold.triggerInterval`` is set.
+    """Run a stream over the files that have arrived, or for good if ``spark.ledgerfold.triggerInterval`` is set.
 
     The checkpoint lies beside ``table``, so the two last equally long and a later run resumes where this one stopped.
     """
