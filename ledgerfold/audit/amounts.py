@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.money import exact, exact_sum, rounded
 from ledgerfold.layers.silver import WITH_SILVER_SQL, complete_entries
 from ledgerfold.operators.joins import lookup
-from ledgerfold.operators.slices import Slices
+from ledgerfold.operators.selection import keys_at_points
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY
 from ledgerfold.workspace import materialize
@@ -26,8 +26,7 @@ def outliers(entries: DataFrame, factor: int, least_rows: int) -> DataFrame:
     peers = ["posting_type_id", "currency_code"]
     sized = complete_entries(entries).withColumn("size", rounded("abs(amount)")).where("size > 0")
     medians = materialize(
-        Slices.plan(sized, peers, ["size"])
-        .keys_at_points(sized, F.count("*"), points=1)
+        keys_at_points(sized, peers, "size", F.count("*"), points=1)
         .where(F.col("group_length") >= least_rows)
         .select(*peers, F.col("size").alias("median_size"))
     )
@@ -43,9 +42,8 @@ def outliers(entries: DataFrame, factor: int, least_rows: int) -> DataFrame:
 
 def unit_sample(entries: DataFrame, points: int) -> DataFrame:
     """Lay each currency's entry ids end to end by gross amount, and take those under evenly spaced ``points``."""
-    complete = complete_entries(entries)
-    in_id_order = Slices.plan(complete, ["currency_code"], ["journal_entry_id"])
-    return in_id_order.keys_at_points(complete, exact_sum("abs(amount)"), points).selectExpr(
+    gross = exact_sum("abs(amount)")
+    return keys_at_points(complete_entries(entries), ["currency_code"], "journal_entry_id", gross, points).selectExpr(
         "currency_code", "journal_entry_id", "double(length) AS gross_amount", "first_point", "point_count AS hit_count"
     )
 

@@ -25,10 +25,14 @@ _OLDEST_FIRST = ("journal_date", "journal_entry_id")
 def double_postings(entries: DataFrame, within_days: int) -> DataFrame:
     """The entries dated at most ``within_days`` after another id with the same centre, type, currency and amount."""
     alike = ("cost_centre_id", "posting_type_id", "currency_code", "amount")
-    rows = _matchable(entries)
-    in_order = Slices.plan(rows, alike, _OLDEST_FIRST)
+
+    def with_previous(rows: DataFrame, slices: Slices) -> DataFrame:
+        return slices.with_previous(_once_per_id(rows, alike), "previous", F.struct(*_OLDEST_FIRST))
+
+    matchable = _matchable(entries)
     return (
-        in_order.with_previous(_once_per_id(rows, alike), "previous", F.struct(*_OLDEST_FIRST))
+        Slices.plan(matchable, alike, _OLDEST_FIRST)
+        .apply(matchable, with_previous)
         .select(
             *alike,
             "journal_entry_id",
@@ -43,14 +47,11 @@ def double_postings(entries: DataFrame, within_days: int) -> DataFrame:
 def offsetting_pairs(entries: DataFrame) -> DataFrame:
     """Pair the nth positive with the nth negative entry of the same centre, currency and size, oldest first."""
     same_size = ("cost_centre_id", "currency_code", "abs_amount")
-    rows = _matchable(entries).withColumns({"abs_amount": F.abs("amount"), "positive": F.col("amount") > 0})
-    counted = Slices.plan(rows, same_size, _OLDEST_FIRST).running_sums(
-        _once_per_id(rows, [*same_size, "positive"]),
-        {"positives": F.expr("int(positive)"), "negatives": F.expr("int(NOT positive)")},
-    )
-    return (
-        counted.groupBy(*same_size, F.expr("IF(positive, positives, negatives)").alias("place"))
-        .agg(
+    sides = {"positives": F.expr("int(positive)"), "negatives": F.expr("int(NOT positive)")}
+
+    def pair(rows: DataFrame, slices: Slices) -> DataFrame:
+        counted = slices.running_sums(_once_per_id(rows, [*same_size, "positive"]), sides)
+        return counted.groupBy(*same_size, F.expr("IF(positive, positives, negatives)").alias("place")).agg(
             F.expr("max(journal_entry_id) FILTER (WHERE positive) AS positive_entry_id"),
             F.expr("max(journal_entry_id) FILTER (WHERE NOT positive) AS negative_entry_id"),
             F.datediff(
@@ -58,9 +59,10 @@ def offsetting_pairs(entries: DataFrame) -> DataFrame:
                 F.expr("max(journal_date) FILTER (WHERE positive)"),
             ).alias("days_between"),
         )
-        .where("days_between IS NOT NULL")
-        .drop("place")
-    )
+
+    signed = _matchable(entries).withColumns({"abs_amount": F.abs("amount"), "positive": F.col("amount") > 0})
+    places = Slices.plan(signed, same_size, _OLDEST_FIRST).apply(signed, pair)
+    return places.where("days_between IS NOT NULL").drop("place")
 
 
 def suspected_double_postings(spark: SparkSession, source: str, within_days: int = WITHIN_DAYS) -> DataFrame:

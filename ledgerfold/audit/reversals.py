@@ -7,14 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.money import exact, exact_sum
 from ledgerfold.functions.periods import YEAR_END
 from ledgerfold.functions.text import CITATION, cited_entry_id
+from ledgerfold.layers.changes import CURRENT_ROWS_SQL, ENTRY_ID, newest_rows
 from ledgerfold.layers.silver import complete_entries
 from ledgerfold.operators.forest import trace_to_roots
 from ledgerfold.operators.id_sets import id_set, members, non_members
 from ledgerfold.operators.joins import lookup
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, POSTING_TYPE
+from ledgerfold.workspace import materialize
 
 ACCRUAL_PREFIX = "ACR"
 
@@ -55,6 +58,47 @@ def chains(entries: DataFrame) -> DataFrame:
     )
 
 
+def unsound_reversals(entries: DataFrame) -> DataFrame:
+    """The cited ids whose reversals do not simply undo them. Each entry counts at its current row, if that is complete.
+
+    ``finding`` is the first that applies of ``unknown_entry``, ``not_earlier`` (cited by itself or by a lower id),
+    ``other_ledger`` (reversed in another centre or currency) and ``amount_remains``. Reversals in several parts are
+    added up; ``remaining_amount`` is the entry plus those in its own ledger.
+    """
+    cited = cited_entry_id().alias("cited_id")
+    both_ends = entries.select(ENTRY_ID, cited).dropna().select(F.explode(F.array(ENTRY_ID, "cited_id")).alias("id"))
+    involved = newest_rows(JOURNAL_ENTRY, members(entries, ENTRY_ID, materialize(id_set(both_ends, "id"))))
+    ledger = F.struct("cost_centre_id", "currency_code").alias("ledger")
+    current = materialize(complete_entries(involved).select(ENTRY_ID, ledger, "amount", cited))
+
+    originals = current.selectExpr(f"{ENTRY_ID} AS cited_id", "ledger AS cited_ledger", "amount AS cited_amount")
+    reversed_ids = (
+        current.where("cited_id IS NOT NULL")
+        .transform(lookup, originals, ["cited_id"])
+        .groupBy("cited_id", "cited_ledger.cost_centre_id", "cited_ledger.currency_code", "cited_amount")
+        .agg(
+            F.count("*").alias("reversal_count"),
+            F.expr(f"bool_or({ENTRY_ID} <= cited_id) AS not_earlier"),
+            F.expr("bool_or(ledger != cited_ledger) AS other_ledger"),
+            exact_sum("amount", "int(ledger = cited_ledger)").alias("undone"),
+        )
+        .withColumn("remaining", exact("cited_amount") + F.col("undone"))
+    )
+    finding = (
+        "CASE WHEN cited_amount IS NULL THEN 'unknown_entry' WHEN not_earlier THEN 'not_earlier'"
+        " WHEN other_ledger THEN 'other_ledger' WHEN remaining != 0 THEN 'amount_remains' END AS finding"
+    )
+    return reversed_ids.selectExpr(
+        "cited_id AS cited_entry_id",
+        finding,
+        "cost_centre_id",
+        "currency_code",
+        "cited_amount AS amount",
+        "reversal_count",
+        "double(remaining) AS remaining_amount",
+    ).where("finding IS NOT NULL")
+
+
 def open_accruals(spark: SparkSession, source: str, as_of: date = YEAR_END, prefix: str = ACCRUAL_PREFIX) -> DataFrame:
     """List the accruals that no later entry has reversed, with their age."""
     entries, posting_types = (read_extract(spark, source, extract) for extract in (JOURNAL_ENTRY, POSTING_TYPE))
@@ -66,8 +110,14 @@ def reversal_chains(spark: SparkSession, source: str) -> DataFrame:
     return chains(read_extract(spark, source, JOURNAL_ENTRY))
 
 
+def reversal_exceptions(spark: SparkSession, source: str) -> DataFrame:
+    """Find reversals that cite no earlier entry, are posted to another ledger, or do not cancel the amount."""
+    return unsound_reversals(read_extract(spark, source, JOURNAL_ENTRY))
+
+
 # Cross-checks in DuckDB's SQL.
-_CITING_SQL = f"SELECT *, nullif(regexp_extract(description, '{CITATION}', 1), '')::BIGINT AS cited FROM journal_entry"
+_CITED_SQL = f"nullif(regexp_extract(description, '{CITATION}', 1), '')::BIGINT AS cited"
+_CITING_SQL = f"SELECT *, {_CITED_SQL} FROM journal_entry"
 
 UNREVERSED_ACCRUALS_SQL = f"""
 WITH posted AS ({_CITING_SQL} WHERE amount IS NOT NULL AND journal_date <= '{YEAR_END}')
@@ -90,3 +140,21 @@ WITH RECURSIVE links AS (
 )
 SELECT *, count(*) OVER (PARTITION BY root_entry_id) AS chain_size FROM walk
 """
+
+UNSOUND_REVERSALS_SQL = f"""
+WITH posted AS (
+    SELECT *, {_CITED_SQL}, (cost_centre_id, currency_code) AS ledger, amount::VARCHAR::DECIMAL(38, 4) AS exact
+    FROM ({CURRENT_ROWS_SQL}) WHERE amount IS NOT NULL
+), judged AS (
+    SELECT r.cited AS cited_entry_id, o.cost_centre_id, o.currency_code, o.amount, count(*) AS reversal_count,
+           (o.exact + sum(if(r.ledger IS DISTINCT FROM o.ledger, 0, r.exact)))::DOUBLE AS remaining_amount,
+           CASE WHEN o.amount IS NULL THEN 'unknown_entry'
+                WHEN min(r.journal_entry_id) <= r.cited THEN 'not_earlier'
+                WHEN bool_or(r.ledger IS DISTINCT FROM o.ledger) THEN 'other_ledger'
+                WHEN remaining_amount <> 0 THEN 'amount_remains' END AS finding
+    FROM posted r LEFT JOIN posted o ON r.cited = o.journal_entry_id
+    WHERE r.cited IS NOT NULL
+    GROUP BY r.cited, o.cost_centre_id, o.currency_code, o.amount, o.exact
+)
+SELECT cited_entry_id, finding, * EXCLUDE (cited_entry_id, finding) FROM judged WHERE finding IS NOT NULL
+"""

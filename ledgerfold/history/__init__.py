@@ -1 +1 @@
-"""What changed between cost centre extracts, and what was true on a given day."""
+"""What changed in the cost centres and the journal, and what was true on a given day."""

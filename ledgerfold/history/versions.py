@@ -42,14 +42,7 @@ def read_versions(spark: SparkSession, source: str) -> DataFrame:
 
 def periods(versions: DataFrame) -> DataFrame:
     """One row per stretch of time in which a centre stayed the same. ``valid_to`` is exclusive; null for the last."""
-    in_time = Slices.plan(versions, ["cost_centre_id"], ["valid_from"])
-    kept = (
-        versions.groupBy("cost_centre_id", "valid_from")
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("best"))
-        .select("cost_centre_id", "valid_from", F.struct(*(f"best.{column}" for column in _TRACKED)).alias("state"))
-    )
-    changes = in_time.with_previous(kept, "before", F.col("state")).where("NOT state <=> before").drop("before")
-    ended = in_time.with_next(changes, "valid_to", F.col("valid_from"))
+    ended = Slices.plan(versions, ["cost_centre_id"], ["valid_from"]).apply(versions, _ended_states)
     return ended.select("cost_centre_id", "state.*", "valid_from", "valid_to")
 
 
@@ -77,6 +70,16 @@ def cost_centre_history(spark: SparkSession, source: str, layers: Layers | None
     return history_table(layers).read(spark)
 
 
+def _ended_states(versions: DataFrame, in_time: Slices) -> DataFrame:
+    kept = (
+        versions.groupBy("cost_centre_id", "valid_from")
+        .agg(F.max(F.struct(*_PRECEDENCE)).alias("best"))
+        .select("cost_centre_id", "valid_from", F.struct(*(f"best.{column}" for column in _TRACKED)).alias("state"))
+    )
+    changes = in_time.with_previous(kept, "before", F.col("state")).where("NOT state <=> before").drop("before")
+    return in_time.with_next(changes, "valid_to", F.col("valid_from"))
+
+
 # Cross-checks in DuckDB's SQL.
 VERSIONS_SQL = f"""
 SELECT *, coalesce(modified_date, created_date, TIMESTAMP '1970-01-01') AS valid_from

@@ -31,20 +31,23 @@ def changed_months(entries: DataFrame, latest: DataFrame) -> tuple[list[str], Da
     return months, kept.union(latest.select(*JOURNAL_ENTRY.columns))
 
 
+def newest_rows(extract: Extract, rows: DataFrame) -> DataFrame:
+    """One row per id, the last modified, with ``row_count``. Ties go to the greatest row, with null lowest."""
+    others = [column for column in extract.columns if column not in (extract.id_column, "modified_date")]
+    newest = rows.groupBy(extract.id_column).agg(
+        F.max(F.struct("modified_date", *others)).alias("newest"), F.count("*").alias("row_count")
+    )
+    return newest.select(extract.id_column, "newest.*", "row_count").select(*extract.columns, "row_count")
+
+
 def current_rows(entries: DataFrame) -> DataFrame:
-    """One row per entry id, the last modified, with ``row_count``. Ties go to the greatest row, with null lowest.
+    """The :func:`newest_rows` of the journal.
 
     Nearly all ids have a single row. A pass over the ids alone finds them, and only the other rows are compared.
     """
     suspects = materialize(maybe_repeated(entries, ENTRY_ID))
     single = non_members(entries, ENTRY_ID, suspects).selectExpr(*JOURNAL_ENTRY.columns, "1L AS row_count")
-    others = [column for column in JOURNAL_ENTRY.columns if column not in (ENTRY_ID, "modified_date")]
-    newest = (
-        members(entries, ENTRY_ID, suspects)
-        .groupBy(ENTRY_ID)
-        .agg(F.max(F.struct("modified_date", *others)).alias("newest"), F.count("*").alias("row_count"))
-    )
-    return single.unionByName(newest.select(ENTRY_ID, "newest.*", "row_count"))
+    return single.union(newest_rows(JOURNAL_ENTRY, members(entries, ENTRY_ID, suspects)))
 
 
 def journal_entry_latest(spark: SparkSession, source: str) -> DataFrame:

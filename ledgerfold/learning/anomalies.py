@@ -6,53 +6,68 @@ commonest one among the entry's peers, in bits, and the aspects are added up. So
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import MONTH, with_month
 from ledgerfold.layers.silver import complete_entries, dimensions, with_status
 from ledgerfold.learning.coding import CodingModel, words
-from ledgerfold.operators.joins import lookup
+from ledgerfold.session import concurrently
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.workspace import materialize
 
 
 class Aspect(NamedTuple):
-    """A trait of an entry in a small number of bands, as SQL, and the columns that define the entry's peers."""
+    """A trait of an entry in a small number of bands, and what defines the entry's peers, both as SQL."""
 
     band: str
-    peers: tuple[str, ...]
+    peers: str
 
+    def cell(self, name: str) -> Column:
+        """One number for the aspect, the peers and the band, so that all aspects are counted and joined alike."""
+        return F.expr(f"xxhash64('{name}', {self.peers}, '/', {self.band})")
 
-ASPECTS = {
+
+# Aspects with few peer groups, whose frequencies stay small however large the journal is.
+GENERAL_ASPECTS = {
     # The sign, and the size in steps of a factor of about three.
-    "amount": Aspect("int(sign(amount) * (1000 + floor(2 * log10(abs(amount)))))", ("posting_type_id", "currency")),
+    "amount": Aspect(
+        "int(sign(amount) * (1000 + floor(2 * log10(abs(amount)))))", "posting_type_id, upper(trim(currency_code))"
+    ),
     # The three-hour stretch of the day in which the entry was keyed in.
-    "hour": Aspect("hour(created_date) div 3", ("posting_type_id",)),
+    "hour": Aspect("hour(created_date) div 3", "posting_type_id"),
     # The days between the journal date and keying, in steps of a factor of four.
-    "delay": Aspect("int(sign(delay) * ceil(log(4, abs(delay) + 1)))", ("posting_type_id",)),
-    # The posting type, among those that the cost centre uses.
-    "centre": Aspect("IF(posting_type_status = 'active', posting_type_id, NULL)", ("cost_centre_id",)),
+    "delay": Aspect("int(sign(delay) * ceil(log(4, abs(delay) + 1)))", "posting_type_id"),
     # Whether the type and the centre are active.
-    "status": Aspect("concat(posting_type_status, cost_centre_status)", (MONTH,)),
+    "status": Aspect("struct(posting_type_status, cost_centre_status)", MONTH),
 }
 
+# The posting type, among those that the cost centre uses. These frequencies grow with the number of centres.
+CENTRE_ASPECTS = {"centre": Aspect("IF(posting_type_status = 'active', posting_type_id, NULL)", "cost_centre_id")}
+
 # Naive Bayes is overconfident, so wording alone counts for at most this much.
 MOST_WORDING_BITS = 8
 
 
 def anomaly_scores(books: Books) -> DataFrame:
     """Every complete entry with its bits per aspect, their sum, the main reason, and its rank within its month."""
-    rows = _banded(books)
-    scored = CodingModel.train(rows.where("posting_type_status = 'active'"), words()).score(rows)
-    for name in ASPECTS:
-        scored = _with_surprise(scored, rows, name)
+    entries = complete_entries(books.entries)
+    normal = _with_traits(entries, books)
+    model, general, per_centre = concurrently(
+        entries.sparkSession,
+        lambda: CodingModel.train(normal.where("posting_type_status = 'active'"), words()),
+        lambda: _surprises(normal, GENERAL_ASPECTS),
+        lambda: _surprises(normal, CENTRE_ASPECTS),
+    )
+    scored = _with_traits(model.score(entries), books)
+    scored = _with_bits(_with_bits(scored, GENERAL_ASPECTS, general), CENTRE_ASPECTS, per_centre)
     odds = f"confidence / greatest(own_chance, confidence / {2**MOST_WORDING_BITS})"
     scored = scored.withColumn("wording_bits", F.expr(f"IF(own_chance IS NULL, 0, log2({odds}))"))
 
-    bits = {name: F.col(f"{name}_bits") for name in (*ASPECTS, "wording")}
+    bits = {name: F.col(f"{name}_bits") for name in (*GENERAL_ASPECTS, *CENTRE_ASPECTS, "wording")}
     strongest = F.greatest(*(F.struct(value.alias("bits"), F.lit(name).alias("name")) for name, value in bits.items()))
     queue = scored.select(
         "journal_entry_id",
@@ -74,21 +89,30 @@ def entry_anomaly_score(spark: SparkSession, source: str) -> DataFrame:
     return anomaly_scores(read_books(spark, source))
 
 
-def _banded(books: Books) -> DataFrame:
-    rows = with_month(complete_entries(books.entries)).withColumns(
-        {"currency": F.upper(F.trim("currency_code")), "delay": F.datediff(F.to_date("created_date"), "journal_date")}
-    )
+def _with_traits(entries: DataFrame, books: Books) -> DataFrame:
+    rows = with_month(entries).withColumn("delay", F.datediff(F.to_date("created_date"), "journal_date"))
     for (extract, _), table in dimensions(books):
         rows = with_status(rows, extract, table, f"{extract.name}_status")
-    return rows.withColumns({f"{name}_band": F.expr(aspect.band) for name, aspect in ASPECTS.items()})
+    return rows
+
+
+def _surprises(normal: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
+    """The ``bits`` of every ``cell`` of the aspects, counted in one pass. A small peer group can give only few bits."""
+    cells = (
+        F.struct(aspect.cell(name).alias("cell"), F.expr(f"xxhash64('{name}', {aspect.peers})").alias("peers"))
+        for name, aspect in aspects.items()
+    )
+    stacked = normal.select(F.inline(F.array(*cells)))
+    counted = stacked.groupBy("cell").agg(F.count("*").alias("rows"), F.min("peers").alias("peers"))
+    commonest = F.max("rows").over(Window.partitionBy("peers"))
+    return materialize(counted.select("cell", F.log2(commonest / F.col("rows")).alias("bits")))
 
 
-def _with_surprise(rows: DataFrame, normal: DataFrame, name: str) -> DataFrame:
-    """Add ``<name>_bits`` by the frequencies in ``normal``. A small peer group can give only few bits."""
-    keys = [*ASPECTS[name].peers, f"{name}_band"]
-    commonest = F.max("count").over(Window.partitionBy(*ASPECTS[name].peers))
-    bits = normal.groupBy(*keys).count().select(*keys, F.log2(commonest / F.col("count")).alias(f"{name}_bits"))
-    return lookup(rows, materialize(bits), keys)
+def _with_bits(rows: DataFrame, aspects: Mapping[str, Aspect], surprises: DataFrame) -> DataFrame:
+    for name, aspect in aspects.items():
+        bits = surprises.withColumnRenamed("bits", f"{name}_bits")
+        rows = rows.withColumn("cell", aspect.cell(name)).join(bits, "cell", "left").drop("cell")
+    return rows
 
 
 def _ranked(queue: DataFrame) -> DataFrame:
@@ -96,4 +120,4 @@ def _ranked(queue: DataFrame) -> DataFrame:
     keys = [MONTH, "anomaly_score"]
     at_least_as_high = F.sum("count").over(Window.partitionBy(MONTH).orderBy(F.desc("anomaly_score")))
     ranks = queue.groupBy(*keys).count().select(*keys, (at_least_as_high - F.col("count") + 1).alias("rank_in_month"))
-    return lookup(queue, materialize(ranks), keys)
+    return queue.join(materialize(ranks), keys, "left").select(*queue.columns, "rank_in_month")

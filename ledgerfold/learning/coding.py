@@ -1,7 +1,7 @@
 """Which posting type an entry looks like, learned from the entries that are already coded.
 
-The model is multinomial naive Bayes over hashed tokens. It is trained by one grouped count, which spreads over the whole
-cluster, where MLlib's version would send a dense vector from every task to a single reducer per type.
+The model is multinomial naive Bayes over hashed features. It is trained by one grouped count, which spreads over the
+whole cluster, where MLlib's version would send a dense vector from every task to a single reducer per type.
 """
 
 from __future__ import annotations
@@ -23,54 +23,58 @@ from ledgerfold.sources.schemas import JOURNAL_ENTRY, POSTING_TYPE
 # Hashing fixes the model's size at this many weights per posting type, whatever the vocabulary.
 FEATURES = 2**15
 
-# Each type's token frequencies are blended with this many tokens' worth of the whole journal's.
-SMOOTHING_TOKENS = 200
+# Each type's feature frequencies are blended with this many occurrences' worth of the whole journal's.
+SMOOTHING = 200
 
 
 def words() -> Column:
-    """The different words of the whole description, in lower case. Numbers are left out, as they rarely recur."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.ifnull("description", F.lit(""))), F.lit(r"\p{L}+"), 0))
+    """A feature for each word of the whole description, ignoring case. Numbers rarely recur, so they all share one."""
+
+    def feature(word: Column) -> Column:
+        return F.when(F.substring(word, -1, 1).between("0", "9"), 0).otherwise(_feature(word))
+
+    return F.transform(F.split(F.lower(F.ifnull("description", F.lit(""))), " "), feature)
 
 
 def words_and_traits() -> Column:
-    """The words, and a token each for the sign, the magnitude within the currency, and the part of the month."""
+    """The words, and a feature each for the sign, the magnitude within the currency, and the part of the month."""
     traits = F.array(
-        F.expr("concat_ws(':', '#sign', int(sign(amount)))"),
-        F.expr("concat_ws(':', '#size', currency_code, floor(2 * log10(abs(amount))))"),
-        F.expr("concat_ws(':', '#day', IF(journal_date = last_day(journal_date), -1, day(journal_date) div 6))"),
+        _feature(F.lit("sign"), F.expr("int(sign(amount))")),
+        _feature(F.lit("size"), F.col("currency_code"), F.expr("floor(2 * log10(abs(amount)))")),
+        _feature(F.lit("day"), F.expr("IF(journal_date = last_day(journal_date), -1, day(journal_date) div 6)")),
     )
     return F.concat(words(), traits)
 
 
 @dataclass(frozen=True)
 class CodingModel:
-    """The log prior of each posting type, and the log likelihood of each hashed token under each type."""
+    """The log prior of each posting type, and the log likelihood of each feature under each type."""
 
-    tokens: Column
+    features: Column
     type_ids: np.ndarray
     log_priors: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def train(cls, coded: DataFrame, tokens: Column) -> CodingModel:
+    def train(cls, coded: DataFrame, features: Column) -> CodingModel:
         """Learn from entries that all have a posting type. With no entries, the model's scores are null."""
-        # A null token is added to each entry, so that the same pass counts the entries.
+        # Every entry gets one further feature, so that the same pass counts the entries.
         counted = (
-            coded.select("posting_type_id", F.explode(F.array_append(tokens, None)).alias("token"))
-            .groupBy("posting_type_id", F.when(F.isnull("token"), FEATURES).otherwise(_feature(F.col("token"))))
+            coded.select("posting_type_id", F.explode(F.concat(features, F.lit([FEATURES]))).alias("feature"))
+            .groupBy("posting_type_id", "feature")
             .count()
             .toArrow()
         )
-        types, features, occurrences = (column.to_numpy() for column in counted.columns)
+        types, seen, occurrences = (column.to_numpy() for column in counted.columns)
         type_ids, places = np.unique(types, return_inverse=True)
         table = np.zeros((len(type_ids), FEATURES + 1))
-        table[places, features] = occurrences
+        table[places, seen] = occurrences
         counts, entries = table[:, :FEATURES], table[:, FEATURES]
 
         overall = counts.sum(axis=0) / max(counts.sum(), 1)
-        blended = (counts + SMOOTHING_TOKENS * overall) / (counts.sum(axis=1, keepdims=True) + SMOOTHING_TOKENS)
+        blended = (counts + SMOOTHING * overall) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
         weights = np.log(blended, out=np.zeros_like(blended), where=overall > 0)
-        return cls(tokens, type_ids, np.log(entries), weights.astype(np.float32))
+        return cls(features, type_ids, np.log(entries), weights.astype(np.float32))
 
     def score(self, entries: DataFrame) -> DataFrame:
         """Add ``suggested_type_id``, its probability ``confidence``, and ``own_chance``, that of the entry's type."""
@@ -91,7 +95,7 @@ class CodingModel:
                 ["suggested_type_id", "confidence", "own_chance"],
             )
 
-        scores = classify(F.transform(self.tokens, _feature), "posting_type_id")
+        scores = classify(self.features, "posting_type_id")
         if not len(type_ids):
             scores = F.lit(None).cast(f"struct<{result_type}>")
         return entries.withColumn("scores", scores).select(*entries.columns, "scores.*")
@@ -114,5 +118,5 @@ def posting_type_suggestion(spark: SparkSession, source: str, cutoff: date = LAS
     return suggest_types(read_extract(spark, source, JOURNAL_ENTRY), read_extract(spark, source, POSTING_TYPE), cutoff)
 
 
-def _feature(token: Column) -> Column:
-    return F.pmod(F.hash(token), FEATURES)
+def _feature(*values: Column) -> Column:
+    return F.pmod(F.hash(*values), FEATURES)

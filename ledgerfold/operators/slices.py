@@ -1,15 +1,15 @@
 """Ordered calculations over groups of any size.
 
 A plain window sends each group to one task, which fails when one cost centre or currency holds a third of the journal.
-Here a small sample finds the large groups and cuts them, along their order, into slices of similar size. Windows run per
-slice, and a table with one row per slice carries results across the cuts. Small groups are left whole.
+Here a small sample finds the large groups and cuts them, along their order, into slices of similar size. Windows run
+per slice, and a table with one row per slice carries results across the cuts. Small groups are left whole.
 
 The sample only places the cuts. Every row takes part in the calculation, and any cuts give the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,19 +19,20 @@ from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.search import with_count_below
 
 SLICE_ROWS_SETTING = "spark.ledgerfold.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 100_000
 
 # Slices grow rather than exceed this number, which bounds the sample and everything that is broadcast here.
 MAX_SLICES = 2**16
 SAMPLES_PER_SLICE = 8
-FINE_SLICES_PER_SLICE = 200
 
+# The number of a row's slice within its group, and whether that group has any cuts.
 SLICE = "_slice"
+IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Where to cut the groups of a table. Build one with :meth:`plan`."""
+    """Where to cut the groups of a table. Build one with :meth:`plan`; without ``cuts``, every group is left whole."""
 
     group: Sequence[str]
     order: Sequence[str]
@@ -39,8 +40,8 @@ class Slices:
     most_cuts: int = 0
 
     @classmethod
-    def plan(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], *, fine: bool = False) -> Slices:
-        """Choose cuts for ``rows``, which are scanned twice but not shuffled. Use ``fine`` for :meth:`keys_at_points`.
+    def plan(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], *, finer: int = 1) -> Slices:
+        """Choose cuts for ``rows``, which are counted and sampled but not shuffled. ``order`` must hold no nulls.
 
         The cuts serve any table with a similar distribution, so plan on the cheapest one: for example on rows before
         they are deduplicated. They are fixed here, so a task that is retried slices its rows in the same way.
@@ -51,9 +52,9 @@ class Slices:
         if row_count <= slice_rows:
             return cls(group, order)
 
-        slice_rows = max(slice_rows // FINE_SLICES_PER_SLICE if fine else slice_rows, row_count // MAX_SLICES, 2)
+        slice_rows = max(slice_rows // finer, row_count // MAX_SLICES, 2)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
-        sampled_keys = F.sort_array(F.collect_list(F.struct(*order)))
+        sampled_keys = F.sort_array(F.collect_list(_sort_key(order)))
         chosen = (
             rows.select(*group, *order)
             .sample(stride / slice_rows, seed=0)
@@ -66,31 +67,38 @@ class Slices:
             return cls(group, order)
         return cls(group, order, spark.createDataFrame(cuts, chosen.schema), max(map(len, cuts["_cuts"])))
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the row's slice within its group, and ``_cut_before``, the sampled key just below the slice."""
+    def apply(self, rows: DataFrame, work: Callable[[DataFrame, Slices], DataFrame]) -> DataFrame:
+        """Do ``work`` that has several steps per group, on the small groups and on the large ones separately.
+
+        Small groups are gathered once, and all their groupings and windows reuse that shuffle.
+        """
+        whole = Slices(self.group, self.order)
         if self.cuts is None:
-            return rows.withColumns({SLICE: F.lit(0), "_cut_before": F.when(F.lit(False), F.struct(*self.order))})
-        return self._sliced(rows).select(*rows.columns, SLICE, F.expr(f"get(_cuts, {SLICE} - 1) AS _cut_before"))
+            return work(rows.repartition(*self.group), whole)
+        cut_groups = F.broadcast(self.cuts.select(*self.group))
+        small, large = (lookup(rows, cut_groups, self.group, how) for how in ("left_anti", "left_semi"))
+        return work(small.repartition(*self.group), whole).union(work(large, self))
 
     def running_sums(self, rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
         """Add the running total of each named, non-null value. Rows that tie share a total that includes them all."""
         if self.cuts is None:
-            return rows.withColumns({name: F.sum(value).over(self._window()) for name, value in sums.items()})
-
-        sliced = self._sliced(rows)
-        carried = self._per_slice(sliced, *(F.sum(value).alias(name) for name, value in sums.items())).select(
-            *self.group,
-            SLICE,
-            F.struct(*(F.sum(name).over(self._slices_up_to(-1)).alias(name) for name in sums)).alias("_before"),
-            F.struct(*(F.sum(name).over(self._slices_up_to(0)).alias(name) for name in sums)).alias("_through"),
+            return rows.withColumns({name: F.sum(value).over(self.window()) for name, value in sums.items()})
+
+        def totals_up_to(offset: int) -> Column:
+            frame = self.slice_order().rowsBetween(Window.unboundedPreceding, offset)
+            return F.struct(*(F.sum(name).over(frame).alias(name) for name in sums))
+
+        sliced = self.with_slice(rows)
+        carried = self.per_slice(sliced, *(F.sum(value).alias(name) for name, value in sums.items())).select(
+            *self.group, SLICE, totals_up_to(-1).alias("_before"), totals_up_to(0).alias("_through")
         )
         # A key shared by very many rows becomes a cut. Such rows end their slice and take its closing total, so they
         # need not meet in one task.
         salted = sliced.select(
             *rows.columns, SLICE, F.when(F.col("_on_cut"), F.spark_partition_id()).alias("_salt")
-        ).withColumns({name: F.sum(value).over(self._window(SLICE, "_salt")) for name, value in sums.items()})
-        totals = (f"IF(_salt IS NULL, coalesce(_before.{name}, 0) + {name}, _through.{name}) AS {name}" for name in sums)
-        return self._join_per_slice(salted, carried).selectExpr(*rows.columns, *totals)
+        ).withColumns({name: F.sum(value).over(self.window(SLICE, "_salt")) for name, value in sums.items()})
+        totals = (f"IF(_salt IS NULL, ifnull(_before.{name}, 0) + {name}, _through.{name}) AS {name}" for name in sums)
+        return self.join_per_slice(salted, carried).selectExpr(*rows.columns, *totals)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null ``value`` of the row before, or null for a group's first. Rows must not tie."""
@@ -100,75 +108,39 @@ class Slices:
         """Add the non-null ``value`` of the row after, or null for a group's last. Rows must not tie."""
         return self._with_neighbour(rows, name, value, F.lead, F.min_by)
 
-    def keys_at_points(self, rows: DataFrame, length: Column, points: int) -> DataFrame:
-        """Lay each group's keys end to end and find those that cover evenly spaced points.
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE`` and ``IS_CUT``. Slice n holds the keys above n cuts, up to and including the next one."""
+        keyed = lookup(rows, F.broadcast(self.cuts), self.group).withColumn("_key", _sort_key(self.order))
+        return with_count_below(keyed, SLICE, "_cuts", "_key", self.most_cuts).selectExpr(
+            *rows.columns, SLICE, f"_cuts IS NOT NULL AS {IS_CUT}", f"get(_cuts, {SLICE}) <=> _key AS _on_cut"
+        )
 
-        ``length`` is an exact, additive aggregate that gives a key's extent, start excluded and end included. Point k
-        lies in the middle of the kth of ``points`` equal stretches, so a single point is the lower median. Returns the
-        group and order columns, ``length``, ``group_length``, ``first_point`` and ``point_count``. Of a large group only
-        the slices that hold a point are shuffled.
-        """
-        length = length.alias("length")
-        if self.cuts is None:
-            keys = rows.groupBy(*self.group, *self.order).agg(length)
-            placed = _end_to_end(keys, self._window())
-        else:
-            sliced = self._sliced(rows)
-            slices = _covering(_end_to_end(self._per_slice(sliced, length), self._slice_order()), points)
-            starts = slices.selectExpr(*self.group, SLICE, "_end - length AS _start", "group_length AS _whole")
-            wanted = self._join_per_slice(sliced, starts).where("_cuts IS NULL OR _start IS NOT NULL")
-            keys = wanted.groupBy(*self.group, SLICE, "_start", "_whole", *self.order).agg(length)
-            placed = _end_to_end(keys, self._window(SLICE)).withColumns(
-                {"_end": F.expr("coalesce(_start, 0) + _end"), "group_length": F.coalesce("_whole", "group_length")}
-            )
-        found = _covering(placed, points)
-        return found.select(*self.group, *self.order, "length", "group_length", "first_point", "point_count")
-
-    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift, at_edge) -> DataFrame:
-        if self.cuts is None:
-            return rows.withColumn(name, shift(value).over(self._window()))
-
-        sliced = self._sliced(rows)
-        edges = self._per_slice(sliced, at_edge(value, F.struct(*self.order)).alias("_edge"))
-        carried = edges.withColumn("_edge", shift("_edge").over(self._slice_order()))
-        inside = sliced.select(*rows.columns, SLICE, shift(value).over(self._window(SLICE)).alias(name))
-        return self._join_per_slice(inside, carried).select(*rows.columns, F.coalesce(name, "_edge").alias(name))
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Slice ``n`` of a group holds the keys above ``n`` of its cuts, up to and including the next one."""
-        if self.group:
-            rows = lookup(rows, F.broadcast(self.cuts), self.group)
-        else:
-            rows = rows.withColumn("_cuts", self.cuts.scalar())
-        keyed = rows.withColumn("_key", F.struct(*self.order))
-        counted = with_count_below(keyed, SLICE, "_cuts", "_key", self.most_cuts)
-        return counted.withColumn("_on_cut", F.expr(f"get(_cuts, {SLICE}) <=> _key"))
-
-    def _per_slice(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
-        return sliced.where("_cuts IS NOT NULL").groupBy(*self.group, SLICE).agg(*aggregates)
-
-    def _join_per_slice(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        return lookup(rows, F.broadcast(per_slice), [*self.group, SLICE])
-
-    def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.group, *within).orderBy(*self.order)
+    def per_slice(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row for each slice of the large groups, so at most about twice ``MAX_SLICES`` rows."""
+        return sliced.where(IS_CUT).groupBy(*self.group, SLICE).agg(*aggregates)
 
-    def _slice_order(self) -> WindowSpec:
-        return Window.partitionBy(*self.group).orderBy(SLICE)
+    def join_per_slice(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Give rows the columns of their slice's row, without shuffling them."""
+        return lookup(sliced, F.broadcast(per_slice), [*self.group, SLICE])
 
-    def _slices_up_to(self, offset: int) -> WindowSpec:
-        return self._slice_order().rowsBetween(Window.unboundedPreceding, offset)
+    def window(self, *within: str) -> WindowSpec:
+        """A group's rows in order, or those of one part of it."""
+        return Window.partitionBy(*self.group, *within).orderBy(*self.order)
 
+    def slice_order(self) -> WindowSpec:
+        """A group's rows of :meth:`per_slice` in order."""
+        return Window.partitionBy(*self.group).orderBy(SLICE)
 
-def _end_to_end(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return pieces.withColumns({"_end": F.sum("length").over(in_order), "group_length": F.sum("length").over(whole)})
+    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable, pick: Callable) -> DataFrame:
+        if self.cuts is None:
+            return rows.withColumn(name, shift(value).over(self.window()))
 
+        sliced = self.with_slice(rows)
+        edges = self.per_slice(sliced, pick(value, _sort_key(self.order)).alias("_edge"))
+        carried = edges.withColumn("_edge", shift("_edge").over(self.slice_order()))
+        inside = sliced.select(*rows.columns, SLICE, shift(value).over(self.window(SLICE)).alias(name))
+        return self.join_per_slice(inside, carried).select(*rows.columns, F.coalesce(name, "_edge").alias(name))
 
-def _covering(pieces: DataFrame, points: int) -> DataFrame:
-    def points_up_to(position: str) -> str:
-        return f"CAST(({2 * points} * ({position}) + group_length) div nullif(2 * group_length, 0) AS INT)"
 
-    before, through = points_up_to("_end - length"), points_up_to("_end")
-    counted = pieces.selectExpr("*", f"{before} + 1 AS first_point", f"{through} - {before} AS point_count")
-    return counted.where("point_count > 0")
+def _sort_key(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.functions.periods import MONTH, with_month
 from ledgerfold.layers import bronze, gold
 from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, changed_months, latest_changes
+from ledgerfold.session import concurrently
 from ledgerfold.sources.extracts import Books, read_books, read_checked
 from ledgerfold.sources.namespaces import Layers
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_ENTRY_CHANGE
@@ -24,55 +25,69 @@ def summary_table(layers: Layers) -> Table:
     return Table(layers.gold, "journal_summary_stored", MONTH)
 
 
+def seed_journal(layers: Layers, entries: DataFrame) -> None:
+    """Store ``entries`` by month, unless the journal already takes merges. A full refresh of bronze starts it anew."""
+    table = journal_table(layers)
+    if not table.is_seeded(entries.sparkSession):
+        bronze.check_input(JOURNAL_ENTRY, entries)
+        table.seed(with_month(entries))
+
+
 def merge_changes(layers: Layers, changes: DataFrame) -> None:
     """Let the latest change of each entry replace all its stored rows, or be added. A second merge alters nothing."""
     spark = changes.sparkSession
     table = journal_table(layers)
-    table.finish_rewrite(spark)
+    _resume(spark, table)
     with cached(latest_changes(changes)) as latest:
         months, entries = changed_months(table.read(spark), latest)
         table.rewrite_partitions(with_month(entries), months)
 
 
-def store_summary(layers: Layers, books: Books) -> None:
-    """Build the stored summary in full."""
-    summary_table(layers).replace(gold.for_storage(gold.daily_figures(books)))
+def seed_summary(layers: Layers, books: Books) -> None:
+    """Build the stored summary in full, unless an earlier run has."""
+    summary_table(layers).seed(gold.for_storage(gold.daily_figures(books)))
 
 
 def refresh_summary(layers: Layers, books: Books, changes: DataFrame) -> None:
-    """Recompute the months of the stored summary that ``changes`` touch. ``books`` are as before the changes.
+    """Recompute the months of the stored summary that ``changes``, all those made since ``books``, touch.
 
     Whole months are recomputed because a least or greatest amount cannot be taken back once its entry is gone.
     """
     table = summary_table(layers)
-    table.finish_rewrite(changes.sparkSession)
+    _resume(changes.sparkSession, table)
     with cached(latest_changes(changes)) as latest:
         months, entries = changed_months(books.entries, latest)
         table.rewrite_partitions(gold.for_storage(gold.daily_figures(books._replace(entries=entries))), months)
 
 
 def journal_entry_upsert(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
-    """Merge new and corrected entries into the stored journal, which is first loaded if there is none, and read it."""
+    """Merge new and corrected entries into the stored journal, which the first run loads, and read it."""
     layers = layers or Layers.trial()
-    table = journal_table(layers)
     changes = read_checked(spark, source, JOURNAL_ENTRY_CHANGE)
-    if not table.exists(spark):
-        entries = read_checked(spark, source, JOURNAL_ENTRY)
-        bronze.check_inputs((JOURNAL_ENTRY, entries))
-        table.replace(with_month(entries))
+    concurrently(
+        spark,
+        lambda: bronze.check_input(JOURNAL_ENTRY_CHANGE, changes),
+        lambda: seed_journal(layers, read_checked(spark, source, JOURNAL_ENTRY)),
+    )
     merge_changes(layers, changes)
-    return table.read(spark).select(*JOURNAL_ENTRY.columns)
+    return journal_table(layers).read(spark).select(*JOURNAL_ENTRY.columns)
 
 
-def gold_incremental_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """Store the gold summary, refresh only the months that the changes touch, and read the stored summary."""
-    layers = Layers.trial()
+def gold_incremental_refresh(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
+    """Refresh only the changed months of the stored gold summary, which the first run builds, and read it."""
+    layers = layers or Layers.trial()
     books = read_books(spark, source)
-    store_summary(layers, books)
+    seed_summary(layers, books)
     refresh_summary(layers, books, read_checked(spark, source, JOURNAL_ENTRY_CHANGE))
     return gold.present(summary_table(layers).read(spark))
 
 
+def _resume(spark: SparkSession, table: Table) -> None:
+    if not table.is_seeded(spark):
+        raise bronze.LoadError(f"{table.qualified} is not laid out by month yet; seed it first.")
+    table.finish_rewrite(spark)
+
+
 # Cross-check in DuckDB's SQL.
 REFRESHED_SUMMARY_SQL = f"""
 WITH changed AS ({CHANGED_JOURNAL_SQL})

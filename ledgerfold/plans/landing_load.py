@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.layers.bronze import LoadError
+from ledgerfold.session import concurrently
 from ledgerfold.sources import landing
 from ledgerfold.sources.extracts import read_checked
 from ledgerfold.sources.namespaces import Layers
@@ -21,9 +22,18 @@ def load_landed(layers: Layers, landed: DataFrame) -> None:
     """Replace the typed table and the quarantine, and confirm that every landed row is in one of them."""
     spark = landed.sparkSession
     typed, quarantine = landing_tables(layers)
-    typed.replace(landing.accepted(landed))
-    quarantine.replace(landing.rejected(landed))
-    received, stored, quarantined = landed.count(), typed.read(spark).count(), quarantine.read(spark).count()
+
+    def store(table: Table, rows: DataFrame) -> int:
+        table.replace(rows)
+        return table.read(spark).count()
+
+    layers.bronze.create(spark)
+    stored, quarantined, received = concurrently(
+        spark,
+        lambda: store(typed, landing.accepted(landed)),
+        lambda: store(quarantine, landing.rejected(landed)),
+        landed.count,
+    )
     if stored + quarantined != received:
         raise LoadError(f"{received} rows landed, but {stored} were stored and {quarantined} quarantined.")
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.layers.silver import KEPT_WHEN
 from ledgerfold.operators.id_sets import id_set, maybe_repeated, members, runs
-from ledgerfold.operators.slices import SLICE, Slices
 from ledgerfold.sources.extracts import Books, read_books, read_extract
 from ledgerfold.sources.schemas import BRONZE_EXTRACTS, JOURNAL_ENTRY, Extract
 from ledgerfold.workspace import materialize
 
+# The sizes of the nested blocks of ids, as powers of two. There are at most 2^13 blocks of the largest size.
+_BLOCK_BITS = (17, 34, 51)
+
 
 def repeated_ids(extract: Extract, rows: DataFrame) -> DataFrame:
     """The ids with several rows, with how many of those rows differ and how many reach silver."""
@@ -38,14 +42,22 @@ def key_audit(books: Books) -> DataFrame:
 def id_gaps(rows: DataFrame, column: str) -> DataFrame:
     """The ranges of integers that are absent between the least and the greatest value of ``column``.
 
-    Each slice of the id range is searched by itself. The cuts are ids that occur, so the id before a slice is known.
+    Gaps are found within blocks of ids, then between the blocks within larger blocks, and so on. No window therefore
+    holds more than 2^17 rows. ``missing_count`` is null for a gap too large for 64 bits.
     """
-    ids = rows.select(column)
-    sliced = Slices.plan(ids, [], [column]).with_slice(ids).withColumn("id_before", F.col(f"_cut_before.{column}"))
-    in_slice = Window.partitionBy(SLICE).orderBy("first_id")
+    spans, with_previous = runs(id_set(rows, column)), []
+    for bits in _BLOCK_BITS:
+        block = F.shiftright("first_id", bits).alias("block")
+        in_order = Window.partitionBy("block").orderBy("first_id")
+        blocks = spans.select("first_id", "last_id", block).repartition("block")
+        with_previous.append(blocks.select("first_id", F.lag("last_id").over(in_order).alias("id_before")))
+        spans = blocks.groupBy("block").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+
+    largest = spans.agg(F.sort_array(F.collect_list(F.struct("first_id", "last_id"))).alias("spans"))
+    with_previous.append(largest.selectExpr("inline(arrays_zip(spans.first_id, array_prepend(spans.last_id, NULL)))"))
     return (
-        runs(id_set(sliced, column, within=[SLICE, "id_before"]))
-        .withColumn("gap_start", F.coalesce(F.lag("last_id").over(in_slice), "id_before") + 1)
+        reduce(DataFrame.union, with_previous)
+        .withColumn("gap_start", F.try_add("id_before", F.lit(1)))
         .where("gap_start < first_id")
         .selectExpr("gap_start", "first_id - 1 AS gap_end", "try_subtract(first_id, gap_start) AS missing_count")
     )

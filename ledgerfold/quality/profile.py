@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.id_sets import bit, word
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.sources.schemas import BRONZE_EXTRACTS
 
@@ -24,15 +25,11 @@ def profile(books: Books) -> DataFrame:
             by_type[data_type].append(rows.selectExpr(f"{len(listed)} AS column_no", f"{name} AS value"))
             listed.append(f"({len(listed)}, '{extract.name}', '{name}', '{data_type}')")
 
-    tallies = reduce(DataFrame.union, (_tally(columns, data_type) for data_type, columns in by_type.items()))
-    figures = tallies.groupBy("column_no").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(IF(is_null, count, 0)) AS null_count"),
-        F.expr("count_if(NOT is_null) AS distinct_count"),
-        F.expr("sum(IF(trim(text) = '', count, 0)) AS blank_count"),
-        F.expr("max(length(text)) AS max_length"),
+    figures = reduce(
+        DataFrame.union,
+        (_figures(reduce(DataFrame.union, columns), data_type) for data_type, columns in by_type.items()),
     )
-    names = tallies.sparkSession.sql(f"VALUES {', '.join(listed)} AS names(column_no, table_name, column_name, type)")
+    names = figures.sparkSession.sql(f"VALUES {', '.join(listed)} AS names(column_no, table_name, column_name, type)")
     return names.join(figures, "column_no", "left").selectExpr(
         "table_name",
         "column_name",
@@ -47,10 +44,21 @@ def bronze_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return profile(read_books(spark, source))
 
 
-def _tally(columns: list[DataFrame], data_type: str) -> DataFrame:
-    counted = reduce(DataFrame.union, columns).groupBy("column_no", "value").count()
+def _figures(stacked: DataFrame, data_type: str) -> DataFrame:
+    rows = F.count("*").alias("rows")
+    if data_type == "bigint":
+        packed = stacked.groupBy("column_no", word("value")).agg(rows, F.bit_or(bit("value")).alias("bits"))
+        tally = packed.selectExpr("column_no", "rows", "coalesce(bit_count(bits), 0) AS different")
+    else:
+        tally = stacked.groupBy("column_no", "value").agg(rows).selectExpr("*", "int(value IS NOT NULL) AS different")
     text = "value" if data_type == "string" else "string(NULL)"
-    return counted.selectExpr("column_no", "count", "value IS NULL AS is_null", f"{text} AS text")
+    return tally.groupBy("column_no").agg(
+        F.expr("sum(rows) AS row_count"),
+        F.expr("sum(IF(different = 0, rows, 0)) AS null_count"),
+        F.expr("sum(different) AS distinct_count"),
+        F.expr(f"sum(IF(trim({text}) = '', rows, 0)) AS blank_count"),
+        F.expr(f"max(length({text})) AS max_length"),
+    )
 
 
 # Cross-check in DuckDB's SQL.

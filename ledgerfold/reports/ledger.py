@@ -1,11 +1,12 @@
-"""Running balances of the cost centres."""
+"""Balances of the cost centres, after each entry and at each month end."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import exact
+from ledgerfold.functions.money import exact, exact_sum
+from ledgerfold.functions.periods import MONTH, month_start
 from ledgerfold.layers.silver import WITH_SILVER_SQL, complete_entries
 from ledgerfold.operators.slices import Slices
 from ledgerfold.sources.extracts import read_extract
@@ -22,15 +23,57 @@ def running_balances(entries: DataFrame) -> DataFrame:
     return balances.select(*postings.columns, F.col("balance").cast("double").alias("running_balance"))
 
 
+def trial_balance(entries: DataFrame) -> DataFrame:
+    """Opening balance, debits, credits and closing balance per centre, currency and month that has complete entries.
+
+    Debits are the positive amounts and credits the negative ones, without their sign. The window runs over months, so
+    it is small however many entries a centre has.
+    """
+    monthly = (
+        complete_entries(entries)
+        .groupBy(*LEDGER, month_start())
+        .agg(
+            F.count("*").alias("entry_count"),
+            exact_sum("amount").alias("net"),
+            exact_sum("amount", "int(amount > 0)").alias("debited"),
+        )
+    )
+    return monthly.withColumn("closing", F.sum("net").over(Window.partitionBy(*LEDGER).orderBy(MONTH))).selectExpr(
+        *LEDGER,
+        MONTH,
+        "entry_count",
+        "double(closing - net) AS opening_balance",
+        "double(debited) AS debits",
+        "double(debited - net) AS credits",
+        "double(closing) AS closing_balance",
+    )
+
+
 def cost_centre_ledger(spark: SparkSession, source: str) -> DataFrame:
     """Give every entry the running balance of its cost centre and currency."""
     return running_balances(read_extract(spark, source, JOURNAL_ENTRY))
 
 
-# Cross-check in DuckDB's SQL.
+def cost_centre_trial_balance(spark: SparkSession, source: str) -> DataFrame:
+    """Carry each cost centre's balance from month to month, with the debits and credits that moved it."""
+    return trial_balance(read_extract(spark, source, JOURNAL_ENTRY))
+
+
+# Cross-checks in DuckDB's SQL.
 RUNNING_BALANCES_SQL = f"""{WITH_SILVER_SQL}
 SELECT cost_centre_id, currency_code, journal_date, journal_entry_id, amount,
        sum(exact) OVER (PARTITION BY cost_centre_id, currency_code ORDER BY journal_date, journal_entry_id)::DOUBLE
            AS running_balance
 FROM complete
 """
+
+TRIAL_BALANCE_SQL = f"""{WITH_SILVER_SQL}
+SELECT cost_centre_id, currency_code, month_start, count(*) AS entry_count,
+       coalesce(sum(sum(exact)) OVER (ledger ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::DOUBLE
+           AS opening_balance,
+       sum(greatest(exact, 0))::DOUBLE AS debits, sum(greatest(-exact, 0))::DOUBLE AS credits,
+       sum(sum(exact)) OVER ledger::DOUBLE AS closing_balance
+FROM (SELECT *, date_trunc('month', journal_date)::DATE AS month_start FROM complete)
+GROUP BY cost_centre_id, currency_code, month_start
+WINDOW ledger AS (PARTITION BY cost_centre_id, currency_code ORDER BY month_start)
+"""

@@ -1,10 +1,13 @@
-"""Spark settings for running the jobs. No result depends on them."""
+"""The Spark session in which the jobs run. No result depends on its settings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -35,3 +38,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit a few independent steps at once, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others still run to their end before the error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        submitted = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in submitted]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.session import concurrently
 from ledgerfold.sources.schemas import BRONZE_EXTRACTS, Extract
 
 BATCH_BYTES_SETTING = "spark.ledgerfold.bytesPerBatch"
@@ -51,7 +52,7 @@ def read_books(spark: SparkSession, source: str) -> Books:
 
 def checked_books(spark: SparkSession, source: str) -> Books:
     """Like :func:`read_books`, but the files must have the declared columns and types."""
-    return Books(*(read_checked(spark, source, extract) for extract in BRONZE_EXTRACTS))
+    return Books(*concurrently(spark, *(partial(read_checked, spark, source, extract) for extract in BRONZE_EXTRACTS)))
 
 
 def stream_extract(spark: SparkSession, source: str, extract: Extract) -> DataFrame:

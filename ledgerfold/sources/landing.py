@@ -14,24 +14,24 @@ _PARSED_FIELDS = [field for field in JOURNAL_ENTRY.schema if field.dataType != S
 
 
 def accepted(landed: DataFrame) -> DataFrame:
-    """The rows without a bad field: ``landing_id`` and the typed entry."""
+    """The rows without a bad field, with the entry typed."""
     typed = {field.name: F.trim(field.name).try_cast(field.dataType) for field in _PARSED_FIELDS}
-    return landed.where(_bad_field().isNull()).withColumns(typed).select("landing_id", *JOURNAL_ENTRY.columns)
+    return landed.where(bad_field().isNull()).withColumns(typed).select(*JOURNAL_LANDING.columns)
 
 
 def rejected(landed: DataFrame) -> DataFrame:
     """The other rows exactly as they were received, with ``bad_field``."""
-    return landed.select(*JOURNAL_LANDING.columns, _bad_field().alias("bad_field")).where("bad_field IS NOT NULL")
+    return landed.select(*JOURNAL_LANDING.columns, bad_field()).where("bad_field IS NOT NULL")
 
 
-def _bad_field() -> Column:
+def bad_field() -> Column:
     """The name of a row's first field that is malformed, or required but blank."""
 
     def name_if_bad(field: StructField) -> Column:
         unreadable = ~spells(field.name, field.dataType)
         return F.when(unreadable & ~is_blank(field.name) if field.nullable else unreadable, field.name)
 
-    return F.coalesce(*map(name_if_bad, _PARSED_FIELDS))
+    return F.coalesce(*map(name_if_bad, _PARSED_FIELDS)).alias("bad_field")
 
 
 # Cross-check in DuckDB's SQL: every landed row with its typed fields and bad_field.

@@ -72,9 +72,9 @@ class Layers:
     gold: Namespace
 
     def __post_init__(self) -> None:
-        names = [namespace.qualified.lower() for namespace in (self.bronze, self.silver, self.gold)]
-        if len(set(names)) < len(names):
-            raise ValueError(f"Bronze, silver and gold each need a schema of their own, but got {', '.join(names)}.")
+        # Three silver views are named like the bronze tables, and gold is kept apart so that it can be shared alone.
+        if self.silver.qualified.lower() in (self.bronze.qualified.lower(), self.gold.qualified.lower()):
+            raise ValueError(f"Silver needs a schema of its own, but shares {self.silver.qualified} with another layer.")
 
     @classmethod
     def from_env(cls, env: Mapping[str, str | None] = os.environ) -> Layers:

@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators.pruning import partition_values
+from ledgerfold.session import concurrently
 from ledgerfold.sources.namespaces import Namespace, string_literal
 from ledgerfold.workspace import staged
 
+_SEEDED = "ledgerfold.seeded"
 _PENDING = "ledgerfold.pendingRewrite"
 
 # Other formats may ignore the option that confines an overwrite to some partitions, and would lose the rest.
@@ -26,6 +28,10 @@ class Table:
     name: str
     partition: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.partition and self.namespace.table_format not in _PARTITION_FORMATS:
+            raise ValueError(f"{self.qualified} must be stored as {' or '.join(_PARTITION_FORMATS)} for this job.")
+
     @property
     def qualified(self) -> str:
         return self.namespace.qualify(self.name)
@@ -54,6 +60,16 @@ class Table:
             writer = writer.partitionBy(self.partition)
         writer.options(path=self.path(rows.sparkSession), overwriteSchema=True).saveAsTable(self.qualified)
 
+    def is_seeded(self, spark: SparkSession) -> bool:
+        """Whether :meth:`seed` has run to its end, and nothing has replaced the table since."""
+        return self.exists(spark) and _SEEDED in self.properties(spark)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Store the first rows of a table that is then kept up to date, unless an earlier run has done so."""
+        if not self.is_seeded(rows.sparkSession):
+            self.replace(rows)
+            self._set_properties(rows.sparkSession, {_SEEDED: "true"})
+
     def create_like(self, rows: DataFrame) -> None:
         """Create the table with the columns of ``rows``, which may be a stream, unless it exists. No row is read."""
         spark = rows.sparkSession
@@ -80,9 +96,8 @@ class Table:
         """
         spark = rows.sparkSession
         with staged(rows) as folder:
-            settings = {**(properties or {}), _PENDING: json.dumps({"folder": folder, "partitions": list(partitions)})}
-            pairs = ", ".join(f"{string_literal(key)} = {string_literal(value)}" for key, value in settings.items())
-            spark.sql(f"ALTER TABLE {self.qualified} SET TBLPROPERTIES ({pairs})")
+            pending = json.dumps({"folder": folder, "partitions": list(partitions)})
+            self._set_properties(spark, {**(properties or {}), _PENDING: pending})
             self.finish_rewrite(spark)
 
     def finish_rewrite(self, spark: SparkSession) -> None:
@@ -92,8 +107,10 @@ class Table:
             return
         rewrite = json.loads(pending)
         rows = spark.read.schema(spark.table(self.qualified).schema).parquet(rewrite["folder"])
-        self.overwrite_partitions(rows)
-        for emptied in set(rewrite["partitions"]) - set(partition_values(rows, self.partition)):
+        _, filled = concurrently(
+            spark, lambda: self.overwrite_partitions(rows), lambda: partition_values(rows, self.partition)
+        )
+        for emptied in set(rewrite["partitions"]) - set(filled):
             self.empty_partition(spark, emptied)
         spark.sql(f"ALTER TABLE {self.qualified} UNSET TBLPROPERTIES ({string_literal(_PENDING)})")
 
@@ -102,9 +119,11 @@ class Table:
         no_rows = spark.table(self.qualified).drop(self.partition).limit(0)
         self._overwrite(no_rows, "static", f"PARTITION ({self.partition} = {string_literal(value)})")
 
+    def _set_properties(self, spark: SparkSession, properties: Mapping[str, str]) -> None:
+        pairs = ", ".join(f"{string_literal(key)} = {string_literal(value)}" for key, value in properties.items())
+        spark.sql(f"ALTER TABLE {self.qualified} SET TBLPROPERTIES ({pairs})")
+
     def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
-        if self.namespace.table_format not in _PARTITION_FORMATS:
-            raise ValueError(f"{self.qualified} must be stored as {' or '.join(_PARTITION_FORMATS)} for this job.")
         target = f"{self.qualified} WITH (partitionOverwriteMode = '{mode}') {partition}"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 

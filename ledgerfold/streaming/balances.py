@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import exact_sum
 from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, ENTRY_ID, latest_changes
+from ledgerfold.layers.silver import complete_entries
 from ledgerfold.operators.id_sets import id_set, members
-from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.pruning import near_ids
+from ledgerfold.session import concurrently
 from ledgerfold.sources.extracts import read_extract, stream_extract
 from ledgerfold.sources.namespaces import Layers
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_ENTRY_CHANGE
 from ledgerfold.sources.tables import Table
 from ledgerfold.streaming.sinks import accumulate, run
-from ledgerfold.workspace import cached
+from ledgerfold.workspace import written
 
 # Balances are stored in this many partitions, and a batch rewrites those in which a balance moves.
 BUCKETS = 16
@@ -29,27 +30,38 @@ def balance_table(layers: Layers) -> Table:
     return Table(layers.gold, "centre_balance_live", "bucket")
 
 
-def posting_table(layers: Layers) -> Table:
-    """What each entry has posted: its opening rows, without a ``change_id``, and its changes by batch."""
-    return Table(layers.silver, "centre_balance_postings")
+def opening_table(layers: Layers) -> Table:
+    """What each entry had posted when the balances were opened."""
+    return Table(layers.silver, "centre_balance_opening")
 
 
-def maintain_balances(layers: Layers, opening: DataFrame, changes: DataFrame) -> None:
-    """Apply the stream ``changes`` to the stored balances, which the first run opens from the entries ``opening``."""
+def change_table(layers: Layers) -> Table:
+    """The changes that took effect, with the batch that brought them."""
+    return Table(layers.silver, "centre_balance_change")
+
+
+def maintain_balances(layers: Layers, entries: DataFrame, changes: DataFrame) -> None:
+    """Apply the stream ``changes`` to the stored balances, which the first run opens from ``entries``."""
     spark = changes.sparkSession
-    balances, postings = balance_table(layers), posting_table(layers)
-    if not balances.exists(spark):
-        postings.replace(opening.selectExpr(ENTRY_ID, "bigint(NULL) AS change_id", *_POSTING, "-1L AS batch_id"))
-        balances.replace(_totals(postings.read(spark).withColumn("copies", F.lit(1))))
+    balances, opening, logged = balance_table(layers), opening_table(layers), change_table(layers)
+    changes = changes.select(ENTRY_ID, "change_id", *_POSTING)
+    logged.create_like(changes.withColumn("batch_id", F.lit(0).cast("bigint")))
+    opening.seed(complete_entries(entries).select(ENTRY_ID, *_POSTING))
+    balances.seed(_totals(opening.read(spark).withColumn("copies", F.lit(1))))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(latest_changes(batch)) as latest:
-            postings.append(latest.withColumn("batch_id", F.lit(batch_id)))
-            # Ignoring this batch's own postings makes a replay see what the first attempt saw.
-            earlier = postings.read(batch.sparkSession).where(F.col("batch_id") < batch_id)
-            accumulate(balances, _totals(_movements(earlier, latest)), batch_id, _merge)
+        nearby = near_ids(batch, ENTRY_ID)
+        # Ignoring this batch's own changes makes a replay see what the first attempt saw.
+        earlier = logged.read(batch.sparkSession).where(nearby & (F.col("batch_id") < batch_id))
+        with written(_effective(batch, earlier)) as effective:
+            movements = _movements(effective, opening.read(batch.sparkSession).where(nearby))
+            concurrently(
+                batch.sparkSession,
+                lambda: logged.append(effective.withColumn("batch_id", F.lit(batch_id))),
+                lambda: accumulate(balances, _totals(movements), batch_id, _merge),
+            )
 
-    run(spark, changes.select(ENTRY_ID, "change_id", *_POSTING).writeStream.foreachBatch(apply), balances)
+    run(spark, changes.writeStream.foreachBatch(apply), balances)
 
 
 def stream_centre_balances(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
@@ -60,19 +72,19 @@ def stream_centre_balances(spark: SparkSession, source: str, layers: Layers | No
     return balance_table(layers).read(spark).selectExpr(*_LEDGER, "entry_count", "double(exact_total) AS balance")
 
 
-def _movements(earlier: DataFrame, latest: DataFrame) -> DataFrame:
-    """Postings with signed ``copies``: plus each change that is its entry's newest, minus the rows that it replaces."""
-    # Repeated opening rows all count, while a change that was logged twice counts once.
-    known = (
-        members(earlier.where(near_ids(latest, ENTRY_ID)), ENTRY_ID, id_set(latest, ENTRY_ID))
-        .withColumnRenamed("change_id", "held")
-        .groupBy(ENTRY_ID, "held", *_POSTING)
-        .agg(F.expr("IF(held IS NULL, -count(*), -1) AS copies"))
-    )
-    in_force = known.groupBy(ENTRY_ID).agg(F.max("held").alias("held"))
-    newer = latest.join(in_force, ENTRY_ID, "left").where("held IS NULL OR held < change_id")
-    replaced = lookup(known, newer.select(ENTRY_ID, "held"), [ENTRY_ID, "held"], "inner")
-    return newer.selectExpr(*_POSTING, "1L AS copies").union(replaced.select(*_POSTING, "copies"))
+def _effective(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each entry's latest change in ``batch``, unless it is no later than ``held``, the last that took effect."""
+    held = latest_changes(members(earlier, ENTRY_ID, id_set(batch, ENTRY_ID)))
+    compared = latest_changes(batch).join(held.select(ENTRY_ID, F.struct("*").alias("held")), ENTRY_ID, "left")
+    return compared.where("held IS NULL OR held.change_id < change_id")
+
+
+def _movements(effective: DataFrame, opening: DataFrame) -> DataFrame:
+    """Postings with signed ``copies``: plus each change, minus the change or the opening rows that it replaces."""
+    first_changed = id_set(effective.where("held IS NULL"), ENTRY_ID)
+    replaced_rows = members(opening, ENTRY_ID, first_changed).select(*_POSTING)
+    replaced = replaced_rows.union(effective.select("held.*").select(*_POSTING))
+    return effective.selectExpr(*_POSTING, "1 AS copies").union(replaced.selectExpr("*", "-1 AS copies"))
 
 
 def _totals(postings: DataFrame) -> DataFrame:

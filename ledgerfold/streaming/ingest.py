@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.periods import MONTH, with_month
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.pruning import near_ids, partition_values
+from ledgerfold.session import concurrently
 from ledgerfold.sources import landing
 from ledgerfold.sources.extracts import stream_extract
 from ledgerfold.sources.namespaces import Layers
@@ -32,14 +33,17 @@ def ingest(layers: Layers, landed: DataFrame) -> None:
     typed, quarantine = ingest_tables(layers)
 
     def good(rows: DataFrame) -> DataFrame:
-        return with_month(landing.accepted(rows).drop("landing_id"))
+        return with_month(landing.accepted(rows).select(*JOURNAL_ENTRY.columns))
 
     def bad(rows: DataFrame) -> DataFrame:
         return with_month(landing.rejected(rows), "received_at")
 
     def store(batch: DataFrame, _: int) -> None:
-        _append_missing(typed, good(batch), JOURNAL_ENTRY.columns)
-        _append_missing(quarantine, bad(batch), ["landing_id"])
+        concurrently(
+            batch.sparkSession,
+            lambda: _append_missing(typed, good(batch), JOURNAL_ENTRY.columns),
+            lambda: _append_missing(quarantine, bad(batch), ["landing_id"]),
+        )
 
     typed.create_like(good(landed))
     quarantine.create_like(bad(landed))
@@ -56,10 +60,13 @@ def stream_bronze_ingest(spark: SparkSession, source: str, layers: Layers | None
 
 def _append_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
     """The first column of ``identity`` is an id, which together with the months narrows the stored rows to compare."""
+    stored = table.read(rows.sparkSession)
+    if stored.isEmpty():
+        table.append(rows.distinct())
+        return
     with cached(rows):
         could_match = F.col(MONTH).isin(partition_values(rows, MONTH)) & near_ids(rows, identity[0])
-        stored = table.read(rows.sparkSession).where(could_match).select(*identity)
-        table.append(lookup(rows.distinct(), stored, identity, "left_anti"))
+        table.append(lookup(rows.distinct(), stored.where(could_match).select(*identity), identity, "left_anti"))
 
 
 # Cross-check in DuckDB's SQL.

@@ -44,9 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it shows the planner their true size: a later join broadcasts them if they are under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them if they are not.
     """
-    path = new_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _round_trip(rows, new_path(rows.sparkSession))
+
+
+@contextmanager
+def written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the length of the block, so that an endless stream leaves nothing."""
+    folder = new_path(rows.sparkSession)
+    try:
+        yield _round_trip(rows, folder)
+    finally:
+        files, path = _hadoop_path(rows.sparkSession, folder)
+        files.delete(path, True)
 
 
 @contextmanager
@@ -69,6 +78,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _hadoop_path(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
