@@ -42,15 +42,17 @@ class Namespace:
         """The full SQL name of a table or view in this schema."""
         return identifier(self.catalog, self.schema, name)
 
+    def outlasts(self, spark: SparkSession) -> bool:
+        """Whether the schema is still there after the application, which it is not in Spark's in-memory catalog."""
+        in_session_catalog = (self.catalog or spark.catalog.currentCatalog()) == "spark_catalog"
+        return not in_session_catalog or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
     def create(self, spark: SparkSession) -> None:
         """Create the schema unless it exists.
 
-        Spark's in-memory catalog forgets its tables when the application ends, so their files go in the application's
-        own folder and end with it. A lasting catalog chooses the location itself.
+        A lasting catalog chooses its location. Otherwise the files go in the application's own folder and end with it.
         """
-        in_session_catalog = (self.catalog or spark.catalog.currentCatalog()) == "spark_catalog"
-        forgetful = in_session_catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        location = f"LOCATION {string_literal(new_path(spark))}" if forgetful else ""
+        location = "" if self.outlasts(spark) else f"LOCATION {string_literal(new_path(spark))}"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified} {location}")
 
     def folder(self, spark: SparkSession) -> str:
