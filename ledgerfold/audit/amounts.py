@@ -25,8 +25,10 @@ def outliers(entries: DataFrame, factor: int, least_rows: int) -> DataFrame:
     """
     peers = ["posting_type_id", "currency_code"]
     sized = complete_entries(entries).withColumn("size", rounded("abs(amount)")).where("size > 0")
+    # Sizes are spread evenly only on a logarithmic scale. At this resolution, under 2^15 doubles share a position.
+    position = F.floor(F.log2("size") * 2**38)
     medians = materialize(
-        keys_at_points(sized, peers, "size", F.count("*"), points=1)
+        keys_at_points(sized.select(*peers, "size"), peers, "size", F.count("*"), points=1, position=position)
         .where(F.col("group_length") >= least_rows)
         .select(*peers, F.col("size").alias("median_size"))
     )
@@ -42,8 +44,8 @@ def outliers(entries: DataFrame, factor: int, least_rows: int) -> DataFrame:
 
 def unit_sample(entries: DataFrame, points: int) -> DataFrame:
     """Lay each currency's entry ids end to end by gross amount, and take those under evenly spaced ``points``."""
-    gross = exact_sum("abs(amount)")
-    return keys_at_points(complete_entries(entries), ["currency_code"], "journal_entry_id", gross, points).selectExpr(
+    amounts = complete_entries(entries).select("currency_code", "journal_entry_id", "amount")
+    return keys_at_points(amounts, ["currency_code"], "journal_entry_id", exact_sum("abs(amount)"), points).selectExpr(
         "currency_code", "journal_entry_id", "double(length) AS gross_amount", "first_point", "point_count AS hit_count"
     )
 

@@ -27,12 +27,12 @@ def double_postings(entries: DataFrame, within_days: int) -> DataFrame:
     alike = ("cost_centre_id", "posting_type_id", "currency_code", "amount")
 
     def with_previous(rows: DataFrame, slices: Slices) -> DataFrame:
-        return slices.with_previous(_once_per_id(rows, alike), "previous", F.struct(*_OLDEST_FIRST))
+        return slices.with_previous(_once_per_id(rows, slices.group), "previous", F.struct(*_OLDEST_FIRST))
 
     matchable = _matchable(entries)
     return (
         Slices.plan(matchable, alike, _OLDEST_FIRST)
-        .apply(matchable, with_previous)
+        .apply(matchable, with_previous, least_rows=2)
         .select(
             *alike,
             "journal_entry_id",
@@ -50,8 +50,8 @@ def offsetting_pairs(entries: DataFrame) -> DataFrame:
     sides = {"positives": F.expr("int(positive)"), "negatives": F.expr("int(NOT positive)")}
 
     def pair(rows: DataFrame, slices: Slices) -> DataFrame:
-        counted = slices.running_sums(_once_per_id(rows, [*same_size, "positive"]), sides)
-        return counted.groupBy(*same_size, F.expr("IF(positive, positives, negatives)").alias("place")).agg(
+        counted = slices.running_sums(_once_per_id(rows, [*slices.group, "positive"]), sides)
+        return counted.groupBy(*slices.group, F.expr("IF(positive, positives, negatives)").alias("place")).agg(
             F.expr("max(journal_entry_id) FILTER (WHERE positive) AS positive_entry_id"),
             F.expr("max(journal_entry_id) FILTER (WHERE NOT positive) AS negative_entry_id"),
             F.datediff(
@@ -61,7 +61,7 @@ def offsetting_pairs(entries: DataFrame) -> DataFrame:
         )
 
     signed = _matchable(entries).withColumns({"abs_amount": F.abs("amount"), "positive": F.col("amount") > 0})
-    places = Slices.plan(signed, same_size, _OLDEST_FIRST).apply(signed, pair)
+    places = Slices.plan(signed, same_size, _OLDEST_FIRST).apply(signed, pair, least_rows=2)
     return places.where("days_between IS NOT NULL").drop("place")
 
 

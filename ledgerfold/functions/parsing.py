@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, TimestampNTZType
+
+from ledgerfold.functions.text import is_blank
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -17,7 +23,20 @@ _SPELLINGS = {
 }
 
 
-def spells(column: str, data_type: DataType) -> Column:
-    """Whether a text column, without its outer spaces, is a well-formed and possible value of ``data_type``."""
-    text = F.trim(column)
-    return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), text.try_cast(data_type)).isNotNull()
+def parsed(field: StructField) -> Column:
+    """The value of a well-formed text column, or null for a blank one."""
+    text = F.trim(field.name)
+    return F.when(text != "", text.try_cast(field.dataType))
+
+
+def well_formed(fields: Sequence[StructField]) -> Column:
+    """Whether each text column, without its outer spaces, spells a possible value, or is blank where null is allowed.
+
+    The columns are joined and matched at once, which is faster than one match each. No spelling holds the separator.
+    """
+    spellings = (f" *+(?:{_SPELLINGS[field.dataType]} *+){'?' if field.nullable else ''}" for field in fields)
+    joined = F.concat_ws(";", *(F.expr(f"ifnull({field.name}, '')") for field in fields))
+    spelled = joined.rlike(rf"\A{';'.join(spellings)}\z")
+    dated = (field for field in fields if field.dataType in (DateType(), TimestampNTZType()))
+    in_calendar = (parsed(field).isNotNull() | is_blank(field.name) for field in dated)
+    return reduce(and_, in_calendar, spelled)

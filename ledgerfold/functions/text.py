@@ -30,7 +30,7 @@ def ascii_lower(text: Column) -> Column:
 def normal_form(label: str) -> Column:
     """A label in Unicode NFC, without outer spaces, in lower case.
 
-    Spark has no Unicode normalisation, so this runs in Python: apply it to distinct labels, not to every row.
+    Spark has no function for Unicode normalisation, so this calls the ICU library that it ships with. A call by
+    reflection is slow: apply it to distinct labels, not to every row.
     """
-    normalise = F.pandas_udf(lambda labels: labels.str.normalize("NFC").str.strip(" ").str.lower(), "string")
-    return normalise(label)
+    return F.expr(f"lower(trim(java_method('com.ibm.icu.text.Normalizer', 'compose', {label}, false)))")

@@ -59,7 +59,7 @@ def record_versions(layers: Layers, versions: DataFrame) -> None:
     """
     archive = Table(layers.bronze, "cost_centre_version", "extract_no")
     archive.create_like(versions)
-    archive.overwrite_partitions(versions)
+    archive.overwrite(versions)
     history_table(layers).replace(periods(archive.read(versions.sparkSession)))
 
 
@@ -72,9 +72,9 @@ def cost_centre_history(spark: SparkSession, source: str, layers: Layers | None
 
 def _ended_states(versions: DataFrame, in_time: Slices) -> DataFrame:
     kept = (
-        versions.groupBy("cost_centre_id", "valid_from")
+        versions.groupBy(*in_time.group, "valid_from")
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("best"))
-        .select("cost_centre_id", "valid_from", F.struct(*(f"best.{column}" for column in _TRACKED)).alias("state"))
+        .select(*in_time.group, "valid_from", F.struct(*(f"best.{column}" for column in _TRACKED)).alias("state"))
     )
     changes = in_time.with_previous(kept, "before", F.col("state")).where("NOT state <=> before").drop("before")
     return in_time.with_next(changes, "valid_to", F.col("valid_from"))

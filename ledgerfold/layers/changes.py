@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.periods import month_start
+from ledgerfold.functions.periods import MONTH, month_start
 from ledgerfold.operators.id_sets import id_set, maybe_repeated, members, non_members
 from ledgerfold.operators.pruning import in_months, partition_values
 from ledgerfold.sources.extracts import read_extract
@@ -22,13 +22,16 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select(ENTRY_ID, "latest.*")
 
 
-def changed_months(entries: DataFrame, latest: DataFrame) -> tuple[list[str], DataFrame]:
-    """The months that the ``latest`` changes touch, by old or new date, and all entries of those months afterwards."""
-    changed = materialize(id_set(latest, ENTRY_ID))
+def changed_months(entries: DataFrame, changes: DataFrame) -> tuple[list[str], DataFrame]:
+    """The months in which a changed entry is or was dated, and all entries of those months after the ``changes``.
+
+    The month of a superseded change is among them, since an earlier run may have put the entry there.
+    """
+    changed = materialize(id_set(changes, ENTRY_ID))
     replaced = members(entries.select(ENTRY_ID, "journal_date"), ENTRY_ID, changed)
-    months = partition_values(replaced.union(latest.select(*replaced.columns)), month_start())
-    kept = non_members(in_months(entries, months).select(*JOURNAL_ENTRY.columns), ENTRY_ID, changed)
-    return months, kept.union(latest.select(*JOURNAL_ENTRY.columns))
+    months = partition_values(replaced.union(changes.select(*replaced.columns)), month_start())
+    kept = non_members(in_months(entries, months).drop(MONTH), ENTRY_ID, changed)
+    return months, kept.union(latest_changes(changes).select(*kept.columns))
 
 
 def newest_rows(extract: Extract, rows: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ class Dimension(NamedTuple):
 POSTING_TYPES = Dimension(POSTING_TYPE, ("posting_type_code", "posting_type_description"))
 COST_CENTRES = Dimension(COST_CENTRE, ("cost_centre_code", "cost_centre_name", "department"))
 
+# The order of the joins. Cost centres are the ones that may need a shuffle, so they meet the entries at their narrowest.
+DIMENSIONS = (COST_CENTRES, POSTING_TYPES)
+
 ENRICHED_COLUMNS = (
     "journal_entry_id",
     "journal_date",
@@ -54,7 +57,7 @@ def complete_entries(entries: DataFrame) -> DataFrame:
 
 def dimensions(books: Books) -> list[tuple[Dimension, DataFrame]]:
     """Each dimension with its raw rows."""
-    return [(POSTING_TYPES, books.posting_types), (COST_CENTRES, books.cost_centres)]
+    return list(zip(DIMENSIONS, (books.cost_centres, books.posting_types)))
 
 
 def enriched_entries(books: Books) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import MONTH, with_month
 from ledgerfold.layers.silver import complete_entries, dimensions, with_status
-from ledgerfold.learning.coding import CodingModel, words
+from ledgerfold.learning.coding import CodingModel
 from ledgerfold.session import concurrently
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.workspace import materialize
@@ -58,7 +58,7 @@ def anomaly_scores(books: Books) -> DataFrame:
     normal = _with_traits(entries, books)
     model, general, per_centre = concurrently(
         entries.sparkSession,
-        lambda: CodingModel.train(normal.where("posting_type_status = 'active'"), words()),
+        lambda: CodingModel.train(normal.where("posting_type_status = 'active'")),
         lambda: _surprises(normal, GENERAL_ASPECTS),
         lambda: _surprises(normal, CENTRE_ASPECTS),
     )
@@ -68,7 +68,7 @@ def anomaly_scores(books: Books) -> DataFrame:
     scored = scored.withColumn("wording_bits", F.expr(f"IF(own_chance IS NULL, 0, log2({odds}))"))
 
     bits = {name: F.col(f"{name}_bits") for name in (*GENERAL_ASPECTS, *CENTRE_ASPECTS, "wording")}
-    strongest = F.greatest(*(F.struct(value.alias("bits"), F.lit(name).alias("name")) for name, value in bits.items()))
+    strongest = F.coalesce(*(F.when(value == F.greatest(*bits.values()), name) for name, value in bits.items()))
     queue = scored.select(
         "journal_entry_id",
         "journal_date",
@@ -79,7 +79,7 @@ def anomaly_scores(books: Books) -> DataFrame:
         "amount",
         *bits.values(),
         (F.rint(100 * sum(bits.values())) / 100).alias("anomaly_score"),
-        strongest["name"].alias("main_reason"),
+        strongest.alias("main_reason"),
     )
     return _ranked(materialize(queue))
 

@@ -1,80 +1,71 @@
 """Which posting type an entry looks like, learned from the entries that are already coded.
 
-The model is multinomial naive Bayes over hashed features. It is trained by one grouped count, which spreads over the
-whole cluster, where MLlib's version would send a dense vector from every task to a single reducer per type.
+The model is multinomial naive Bayes over hashed features. Each task counts its own rows and one grouped sum adds the
+counts up across the cluster, where MLlib's version would send a dense vector from every task to one reducer per type.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import LAST_QUARTER_START
 from ledgerfold.layers.silver import with_status
+from ledgerfold.learning import words
+from ledgerfold.learning.words import FEATURES, occurrences
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, POSTING_TYPE
 
-# Hashing fixes the model's size at this many weights per posting type, whatever the vocabulary.
-FEATURES = 2**15
+# Tasks carry this module's code with them, so the executors need not have the package installed.
+cloudpickle.register_pickle_by_value(words)
 
 # Each type's feature frequencies are blended with this many occurrences' worth of the whole journal's.
 SMOOTHING = 200
 
+# A model has at most this many posting types, which bounds what is sent to every task at 128 MiB.
+MOST_TYPES = 1024
 
-def words() -> Column:
-    """A feature for each word of the whole description, ignoring case. Numbers rarely recur, so they all share one."""
-
-    def feature(word: Column) -> Column:
-        return F.when(F.substring(word, -1, 1).between("0", "9"), 0).otherwise(_feature(word))
-
-    return F.transform(F.split(F.lower(F.ifnull("description", F.lit(""))), " "), feature)
-
-
-def words_and_traits() -> Column:
-    """The words, and a feature each for the sign, the magnitude within the currency, and the part of the month."""
-    traits = F.array(
-        _feature(F.lit("sign"), F.expr("int(sign(amount))")),
-        _feature(F.lit("size"), F.col("currency_code"), F.expr("floor(2 * log10(abs(amount)))")),
-        _feature(F.lit("day"), F.expr("IF(journal_date = last_day(journal_date), -1, day(journal_date) div 6)")),
-    )
-    return F.concat(words(), traits)
+# What helps to tell the type besides the words: the sign, the magnitude within the currency, and the part of the month.
+TRAITS = (
+    "int(sign(amount))",
+    "struct(currency_code, floor(2 * log10(abs(amount))))",
+    "IF(journal_date = last_day(journal_date), -1, day(journal_date) div 6)",
+)
 
 
 @dataclass(frozen=True)
 class CodingModel:
     """The log prior of each posting type, and the log likelihood of each feature under each type."""
 
-    features: Column
+    traits: tuple[str, ...]
     type_ids: np.ndarray
     log_priors: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def train(cls, coded: DataFrame, features: Column) -> CodingModel:
-        """Learn from entries that all have a posting type. With no entries, the model's scores are null."""
-        # Every entry gets one further feature, so that the same pass counts the entries.
-        counted = (
-            coded.select("posting_type_id", F.explode(F.concat(features, F.lit([FEATURES]))).alias("feature"))
-            .groupBy("posting_type_id", "feature")
-            .count()
-            .toArrow()
-        )
-        types, seen, occurrences = (column.to_numpy() for column in counted.columns)
-        type_ids, places = np.unique(types, return_inverse=True)
-        table = np.zeros((len(type_ids), FEATURES + 1))
-        table[places, seen] = occurrences
+    def train(cls, coded: DataFrame, traits: tuple[str, ...] = ()) -> CodingModel:
+        """Learn from the words and ``traits`` of entries that all have a posting type. No entries give null scores."""
+        counted = _feature_counts(coded, traits).orderBy("posting_type_id").limit(MOST_TYPES + 1).toArrow()
+        if counted.num_rows > MOST_TYPES:
+            raise ValueError(f"The entries use more than {MOST_TYPES} posting types, which is too many for one model.")
+        table = np.zeros((counted.num_rows, FEATURES + 1))
+        for of_type, seen in zip(table, counted["seen"]):
+            of_type[seen.values.field("feature")] = seen.values.field("times")
         counts, entries = table[:, :FEATURES], table[:, FEATURES]
 
         overall = counts.sum(axis=0) / max(counts.sum(), 1)
         blended = (counts + SMOOTHING * overall) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
         weights = np.log(blended, out=np.zeros_like(blended), where=overall > 0)
-        return cls(features, type_ids, np.log(entries), weights.astype(np.float32))
+        return cls(traits, counted["posting_type_id"].to_numpy(), np.log(entries), weights.astype(np.float32))
 
     def score(self, entries: DataFrame) -> DataFrame:
         """Add ``suggested_type_id``, its probability ``confidence``, and ``own_chance``, that of the entry's type."""
@@ -82,20 +73,20 @@ class CodingModel:
         type_ids, log_priors, weights = self.type_ids, self.log_priors, self.weights
 
         @F.arrow_udf(result_type)
-        def classify(features: pa.Array, own_types: pa.Array) -> pa.Array:
-            rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
-            evidence = np.stack([np.bincount(rows, of_type[columns], len(features)) for of_type in weights], axis=1)
+        def classify(descriptions: pa.Array, traits: pa.Array, own_types: pa.Array) -> pa.Array:
+            rows, features = occurrences(descriptions, traits)
+            evidence = np.stack([np.bincount(rows, of_type[features], len(own_types)) for of_type in weights], axis=1)
             evidence = evidence + log_priors
             chances = np.exp(evidence - evidence.max(axis=1, keepdims=True))
             chances /= chances.sum(axis=1, keepdims=True)
             own = pc.index_in(own_types, pa.array(type_ids))
-            own_chance = pa.array(chances.ravel()).take(pc.add(np.arange(len(features)) * len(type_ids), own))
+            own_chance = pa.array(chances.ravel()).take(pc.add(np.arange(len(own_types)) * len(type_ids), own))
             return pa.StructArray.from_arrays(
                 [type_ids[chances.argmax(axis=1)], chances.max(axis=1), own_chance],
                 ["suggested_type_id", "confidence", "own_chance"],
             )
 
-        scores = classify(self.features, "posting_type_id")
+        scores = classify("description", _hashed(self.traits), "posting_type_id")
         if not len(type_ids):
             scores = F.lit(None).cast(f"struct<{result_type}>")
         return entries.withColumn("scores", scores).select(*entries.columns, "scores.*")
@@ -106,7 +97,7 @@ def suggest_types(entries: DataFrame, posting_types: DataFrame, cutoff: date) ->
     marked = with_status(entries, POSTING_TYPE, posting_types, "status")
     coded = F.col("status") == "active"
     for_training = coded & (F.col("journal_date") < cutoff)
-    model = CodingModel.train(marked.where(for_training), words_and_traits())
+    model = CodingModel.train(marked.where(for_training), TRAITS)
     known_type = F.when(coded, F.col("posting_type_id")).alias("known_type_id")
     return model.score(marked.where(~for_training)).select(
         "journal_entry_id", "journal_date", known_type, "suggested_type_id", "confidence"
@@ -118,5 +109,32 @@ def posting_type_suggestion(spark: SparkSession, source: str, cutoff: date = LAS
     return suggest_types(read_extract(spark, source, JOURNAL_ENTRY), read_extract(spark, source, POSTING_TYPE), cutoff)
 
 
-def _feature(*values: Column) -> Column:
-    return F.pmod(F.hash(*values), FEATURES)
+def _feature_counts(coded: DataFrame, traits: tuple[str, ...]) -> DataFrame:
+    """One row per type, with how many ``times`` each ``feature`` was ``seen``. One extra feature counts the entries."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = defaultdict(lambda: np.zeros(FEATURES + 1, np.int64))
+        for batch in batches:
+            types = batch["posting_type_id"].to_numpy()
+            rows, features = occurrences(batch["description"], batch["traits"])
+            owners = types[rows]
+            for type_id, entries in zip(*np.unique(types, return_counts=True)):
+                np.add.at(counts[type_id], features[owners == type_id], 1)
+                counts[type_id][FEATURES] += entries
+        for type_id, times in counts.items():
+            seen = np.flatnonzero(times)
+            yield pa.record_batch({"posting_type_id": np.full_like(seen, type_id), "feature": seen, "times": times[seen]})
+
+    return (
+        coded.select("posting_type_id", "description", _hashed(traits).alias("traits"))
+        .mapInArrow(count, "posting_type_id bigint, feature bigint, times bigint")
+        .groupBy("posting_type_id", "feature")
+        .agg(F.sum("times").alias("times"))
+        .groupBy("posting_type_id")
+        .agg(F.collect_list(F.struct("feature", "times")).alias("seen"))
+    )
+
+
+def _hashed(traits: tuple[str, ...]) -> Column:
+    features = (F.expr(f"pmod(hash({number}, {trait}), {FEATURES})") for number, trait in enumerate(traits))
+    return F.array(*features).cast("array<int>")

@@ -4,30 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgerfold.operators.id_sets import id_set, members, non_members
 from ledgerfold.workspace import materialize
 
+# Each pass multiplies the distance that a node has climbed by one more than this.
+_JUMPS_PER_PASS = 3
+
 
 def trace_to_roots(links: DataFrame) -> DataFrame:
     """Turn ``(node, parent)`` links into ``(node, parent, root, depth)``.
 
-    A node has at most one link, and links form no cycle. In each pass a node jumps to wherever its known ancestor has
-    got to, so depth d takes about log2(d) passes. Nodes that have reached their root are not written again. Both sides
-    of the join are stored files, which lets Spark split an ancestor that very many nodes share.
+    A node has at most one link, and links form no cycle. Most nodes hang directly from a root and are set aside. The
+    others jump to wherever their known ancestor has got to, so the passes grow with the logarithm of the depth. They
+    join stored files, which lets Spark split an ancestor that very many nodes share.
     """
-    known = materialize(links.selectExpr("node", "parent", "parent AS root", "1 AS depth", "false AS settled"))
-    climbing, settled = known, known.limit(0)
-    while not climbing.isEmpty():
-        above = known.selectExpr("node AS root", "root AS higher", "depth AS further", "settled AS higher_settled")
-        jumped = materialize(
-            climbing.join(above, "root", "left").selectExpr(
-                "node",
-                "parent",
-                "coalesce(higher, root) AS root",
-                "depth + coalesce(further, 0) AS depth",
-                "coalesce(higher_settled, true) AS settled",
-            )
-        )
-        known = settled.unionByName(jumped)
-        settled = settled.unionByName(jumped.where("settled"))
-        climbing = jumped.where("NOT settled")
-    return settled.drop("settled")
+    links = materialize(links.select("node", "parent")).selectExpr("*", "parent AS root", "1 AS depth")
+    linked = id_set(links, "node")
+    topmost, deeper = non_members(links, "parent", linked), materialize(members(links, "parent", linked))
+
+    climbing = True
+    while climbing:
+        known = deeper
+        for _ in range(_JUMPS_PER_PASS):
+            deeper = _jump(deeper, known)
+        deeper = materialize(deeper)
+        climbing = not deeper.where("moved").isEmpty()
+    return topmost.unionByName(_jump(deeper, links).drop("moved"))
+
+
+def _jump(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    above = known.selectExpr("node AS root", "root AS higher", "depth AS further")
+    return nodes.join(above, "root", "left").selectExpr(
+        "node",
+        "parent",
+        "coalesce(higher, root) AS root",
+        "depth + coalesce(further, 0) AS depth",
+        "higher IS NOT NULL AS moved",
+    )

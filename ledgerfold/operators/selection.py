@@ -1,52 +1,73 @@
-"""Exact medians and systematic samples, found without sorting a large group."""
+"""Exact medians and systematic samples, found without sorting a large group.
+
+Keys are measured in blocks first, which takes one aggregation and shuffles only the blocks' totals. The few blocks that
+hold a point are then measured in smaller blocks, and so on, until what is left of each is small enough to sort.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.slices import IS_CUT, SLICE, Slices
+from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.slices import slice_rows
+from ledgerfold.workspace import materialize
 
-# Slices are made this many times smaller than usual, so that those which hold a point are a small part of the table.
-_FINER = 100
+# More blocks leave fewer rows for the next pass, but their totals take longer to shuffle and to add up in order.
+_LEAST_BLOCKS = 128
+_MOST_BLOCKS_PER_POINT = 512
 
 
-def keys_at_points(rows: DataFrame, group: Sequence[str], key: str, length: Column, points: int) -> DataFrame:
+def keys_at_points(
+    rows: DataFrame, group: Sequence[str], key: str, length: Column, points: int, position: Column | None = None
+) -> DataFrame:
     """Lay each group's keys end to end in ascending order, and find those that cover evenly spaced points.
 
     ``length`` is an exact, additive aggregate that gives a key's extent, start excluded and end included. Point k lies
     in the middle of the kth of ``points`` equal stretches, so a single point is the lower median. Returns ``group``,
     ``key``, ``length``, ``group_length``, ``first_point`` and ``point_count``.
 
-    A large group is measured slice by slice first, and only the rows of slices that hold a point are shuffled.
+    A key that is not an integer needs a ``position``: one that never falls as the key rises, and that few keys share.
     """
-    slices = Slices.plan(rows, group, [key], finer=_FINER)
-    length = length.alias("length")
-    if slices.cuts is None:
-        placed = _end_to_end(rows.groupBy(*group, key).agg(length), slices.window())
-    else:
-        sliced = slices.with_slice(rows)
-        holding = _covering(_end_to_end(slices.per_slice(sliced, length), slices.slice_order()), points)
-        starts = holding.selectExpr(*group, SLICE, "_end - length AS _start", "group_length AS _whole")
-        wanted = slices.join_per_slice(sliced, starts).where(f"NOT {IS_CUT} OR _start IS NOT NULL")
-        keys = wanted.groupBy(*group, SLICE, "_start", "_whole", key).agg(length)
-        placed = _end_to_end(keys, slices.window(SLICE)).withColumns(
-            {"_end": F.expr("coalesce(_start, 0) + _end"), "group_length": F.coalesce("_whole", "group_length")}
-        )
-    return _covering(placed, points).select(*group, key, "length", "group_length", "first_point", "point_count")
-
-
-def _end_to_end(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return pieces.withColumns({"_end": F.sum("length").over(in_order), "group_length": F.sum("length").over(whole)})
+    position = F.col(key) if position is None else position
+    sortable = slice_rows(rows.sparkSession)
+    row_count, low, high = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
+    block_bits = (high - low).bit_length() if row_count > sortable else 0
+    blocks = max(min(math.isqrt(row_count * points) // 4, points * _MOST_BLOCKS_PER_POINT), _LEAST_BLOCKS)
+
+    candidates = rows.selectExpr("*", "0 AS start", "int(NULL) AS group_length")
+    while block_bits:
+        block_bits = max(block_bits - blocks.bit_length(), 0)
+        in_blocks = candidates.withColumn("block", F.shiftright(position, block_bits))
+        holding = materialize(_covering(in_blocks, group, "block", length, points))
+        places = holding.select(*group, "block", "start", "group_length")
+        candidates = lookup(in_blocks.drop("start", "group_length"), places, [*group, "block"], "inner")
+        if holding.where(F.col("rows") > sortable).isEmpty():
+            break
+        candidates = materialize(candidates)
+    return _covering(candidates, group, key, length, points).drop("start", "rows")
 
 
-def _covering(pieces: DataFrame, points: int) -> DataFrame:
-    def points_up_to(position: str) -> str:
-        return f"CAST(({2 * points} * ({position}) + group_length) div nullif(2 * group_length, 0) AS INT)"
+def _covering(rows: DataFrame, group: Sequence[str], piece: str, length: Column, points: int) -> DataFrame:
+    """The values of ``piece`` that hold a point. Each row has the ``start`` of the block that its piece lies in."""
 
-    before, through = points_up_to("_end - length"), points_up_to("_end")
-    counted = pieces.selectExpr("*", f"{before} + 1 AS first_point", f"{through} - {before} AS point_count")
-    return counted.where("point_count > 0")
+    def points_up_to(place: str) -> str:
+        return f"int(({2 * points} * ({place}) + group_length) div nullif(2 * group_length, 0))"
+
+    in_order = Window.partitionBy(*group, "start").orderBy(piece)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = {
+        "start": F.col("start") + F.sum("length").over(in_order) - F.col("length"),
+        "group_length": F.coalesce("group_length", F.sum("length").over(whole)),
+    }
+    before, through = points_up_to("start"), points_up_to("start + length")
+    return (
+        rows.groupBy(*group, "start", "group_length", piece)
+        .agg(length.alias("length"), F.count("*").alias("rows"))
+        .withColumns(placed)
+        .selectExpr("*", f"{before} + 1 AS first_point", f"{through} - {before} AS point_count")
+        .where("point_count > 0")
+    )

@@ -26,8 +26,16 @@ MAX_SLICES = 2**16
 SAMPLES_PER_SLICE = 8
 
 # The number of a row's slice within its group, and whether that group has any cuts.
-SLICE = "_slice"
-IS_CUT = "_is_cut"
+_SLICE = "_slice"
+_IS_CUT = "_is_cut"
+
+# A hash of the group. It sorts faster than the group's columns, and Spark reuses no shuffle on a floating-point key.
+_GROUP_HASH = "_group_hash"
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """How many rows of one group a single task may be asked to put in order."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,7 @@ class Slices:
     most_cuts: int = 0
 
     @classmethod
-    def plan(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], *, finer: int = 1) -> Slices:
+    def plan(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices:
         """Choose cuts for ``rows``, which are counted and sampled but not shuffled. ``order`` must hold no nulls.
 
         The cuts serve any table with a similar distribution, so plan on the cheapest one: for example on rows before
@@ -48,16 +56,15 @@ class Slices:
         """
         spark = rows.sparkSession
         row_count = rows.count()
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if row_count <= slice_rows:
+        per_slice = max(slice_rows(spark), row_count // MAX_SLICES, 2)
+        if row_count <= per_slice:
             return cls(group, order)
 
-        slice_rows = max(slice_rows // finer, row_count // MAX_SLICES, 2)
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
+        stride = min(SAMPLES_PER_SLICE, per_slice)
         sampled_keys = F.sort_array(F.collect_list(_sort_key(order)))
         chosen = (
             rows.select(*group, *order)
-            .sample(stride / slice_rows, seed=0)
+            .sample(stride / per_slice, seed=0)
             .groupBy(*group)
             .agg(F.filter(sampled_keys, lambda _, index: index % stride == stride - 1).alias("_cuts"))
             .where("size(_cuts) > 0")
@@ -67,38 +74,38 @@ class Slices:
             return cls(group, order)
         return cls(group, order, spark.createDataFrame(cuts, chosen.schema), max(map(len, cuts["_cuts"])))
 
-    def apply(self, rows: DataFrame, work: Callable[[DataFrame, Slices], DataFrame]) -> DataFrame:
+    def apply(self, rows: DataFrame, work: Callable[[DataFrame, Slices], DataFrame], least_rows: int = 1) -> DataFrame:
         """Do ``work`` that has several steps per group, on the small groups and on the large ones separately.
 
-        Small groups are gathered once, and all their groupings and windows reuse that shuffle.
+        Small groups are gathered once. Every step that groups by the ``group`` of the slices given to ``work`` reuses
+        that shuffle. If ``work`` yields nothing for fewer than ``least_rows`` rows, such groups are spared the steps.
         """
-        whole = Slices(self.group, self.order)
         if self.cuts is None:
-            return work(rows.repartition(*self.group), whole)
+            return self._apply_whole(rows, work, least_rows)
         cut_groups = F.broadcast(self.cuts.select(*self.group))
         small, large = (lookup(rows, cut_groups, self.group, how) for how in ("left_anti", "left_semi"))
-        return work(small.repartition(*self.group), whole).union(work(large, self))
+        return self._apply_whole(small, work, least_rows).unionByName(work(large, self))
 
     def running_sums(self, rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
         """Add the running total of each named, non-null value. Rows that tie share a total that includes them all."""
         if self.cuts is None:
-            return rows.withColumns({name: F.sum(value).over(self.window()) for name, value in sums.items()})
+            return rows.withColumns({name: F.sum(value).over(self._window()) for name, value in sums.items()})
 
         def totals_up_to(offset: int) -> Column:
-            frame = self.slice_order().rowsBetween(Window.unboundedPreceding, offset)
+            frame = self._slice_order().rowsBetween(Window.unboundedPreceding, offset)
             return F.struct(*(F.sum(name).over(frame).alias(name) for name in sums))
 
-        sliced = self.with_slice(rows)
-        carried = self.per_slice(sliced, *(F.sum(value).alias(name) for name, value in sums.items())).select(
-            *self.group, SLICE, totals_up_to(-1).alias("_before"), totals_up_to(0).alias("_through")
+        sliced = self._with_slice(rows)
+        carried = self._per_slice(sliced, *(F.sum(value).alias(name) for name, value in sums.items())).select(
+            *self.group, _SLICE, totals_up_to(-1).alias("_before"), totals_up_to(0).alias("_through")
         )
         # A key shared by very many rows becomes a cut. Such rows end their slice and take its closing total, so they
         # need not meet in one task.
         salted = sliced.select(
-            *rows.columns, SLICE, F.when(F.col("_on_cut"), F.spark_partition_id()).alias("_salt")
-        ).withColumns({name: F.sum(value).over(self.window(SLICE, "_salt")) for name, value in sums.items()})
+            *rows.columns, _SLICE, F.when(F.col("_on_cut"), F.spark_partition_id()).alias("_salt")
+        ).withColumns({name: F.sum(value).over(self._window(_SLICE, "_salt")) for name, value in sums.items()})
         totals = (f"IF(_salt IS NULL, ifnull(_before.{name}, 0) + {name}, _through.{name}) AS {name}" for name in sums)
-        return self.join_per_slice(salted, carried).selectExpr(*rows.columns, *totals)
+        return self._join_per_slice(salted, carried).selectExpr(*rows.columns, *totals)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null ``value`` of the row before, or null for a group's first. Rows must not tie."""
@@ -108,38 +115,45 @@ class Slices:
         """Add the non-null ``value`` of the row after, or null for a group's last. Rows must not tie."""
         return self._with_neighbour(rows, name, value, F.lead, F.min_by)
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE`` and ``IS_CUT``. Slice n holds the keys above n cuts, up to and including the next one."""
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_SLICE`` and ``_IS_CUT``. Slice n holds the keys above n cuts, up to and including the next one."""
         keyed = lookup(rows, F.broadcast(self.cuts), self.group).withColumn("_key", _sort_key(self.order))
-        return with_count_below(keyed, SLICE, "_cuts", "_key", self.most_cuts).selectExpr(
-            *rows.columns, SLICE, f"_cuts IS NOT NULL AS {IS_CUT}", f"get(_cuts, {SLICE}) <=> _key AS _on_cut"
+        return with_count_below(keyed, _SLICE, "_cuts", "_key", self.most_cuts).selectExpr(
+            *rows.columns, _SLICE, f"_cuts IS NOT NULL AS {_IS_CUT}", f"get(_cuts, {_SLICE}) <=> _key AS _on_cut"
         )
 
-    def per_slice(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
+    def _per_slice(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
         """One row for each slice of the large groups, so at most about twice ``MAX_SLICES`` rows."""
-        return sliced.where(IS_CUT).groupBy(*self.group, SLICE).agg(*aggregates)
+        return sliced.where(_IS_CUT).groupBy(*self.group, _SLICE).agg(*aggregates)
 
-    def join_per_slice(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
+    def _join_per_slice(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Give rows the columns of their slice's row, without shuffling them."""
-        return lookup(sliced, F.broadcast(per_slice), [*self.group, SLICE])
+        return lookup(sliced, F.broadcast(per_slice), [*self.group, _SLICE])
 
-    def window(self, *within: str) -> WindowSpec:
+    def _window(self, *within: str) -> WindowSpec:
         """A group's rows in order, or those of one part of it."""
         return Window.partitionBy(*self.group, *within).orderBy(*self.order)
 
-    def slice_order(self) -> WindowSpec:
-        """A group's rows of :meth:`per_slice` in order."""
-        return Window.partitionBy(*self.group).orderBy(SLICE)
+    def _slice_order(self) -> WindowSpec:
+        """A group's rows of :meth:`_per_slice` in order."""
+        return Window.partitionBy(*self.group).orderBy(_SLICE)
+
+    def _apply_whole(self, rows: DataFrame, work: Callable, least_rows: int) -> DataFrame:
+        gathered = rows.withColumn(_GROUP_HASH, F.xxhash64(*self.group)).repartition(_GROUP_HASH)
+        if least_rows > 1:
+            counted = gathered.withColumn("_rows", F.count("*").over(Window.partitionBy(_GROUP_HASH)))
+            gathered = counted.where(F.col("_rows") >= least_rows).drop("_rows")
+        return work(gathered, Slices((_GROUP_HASH, *self.group), self.order)).drop(_GROUP_HASH)
 
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable, pick: Callable) -> DataFrame:
         if self.cuts is None:
-            return rows.withColumn(name, shift(value).over(self.window()))
+            return rows.withColumn(name, shift(value).over(self._window()))
 
-        sliced = self.with_slice(rows)
-        edges = self.per_slice(sliced, pick(value, _sort_key(self.order)).alias("_edge"))
-        carried = edges.withColumn("_edge", shift("_edge").over(self.slice_order()))
-        inside = sliced.select(*rows.columns, SLICE, shift(value).over(self.window(SLICE)).alias(name))
-        return self.join_per_slice(inside, carried).select(*rows.columns, F.coalesce(name, "_edge").alias(name))
+        sliced = self._with_slice(rows)
+        edges = self._per_slice(sliced, pick(value, _sort_key(self.order)).alias("_edge"))
+        carried = edges.withColumn("_edge", shift("_edge").over(self._slice_order()))
+        inside = sliced.select(*rows.columns, _SLICE, shift(value).over(self._window(_SLICE)).alias(name))
+        return self._join_per_slice(inside, carried).select(*rows.columns, F.coalesce(name, "_edge").alias(name))
 
 
 def _sort_key(order: Sequence[str]) -> Column:

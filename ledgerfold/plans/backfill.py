@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.sources.namespaces import Layers
 from ledgerfold.sources.tables import Table
 
-DEFAULT_STEPS = 3
+STEP_ROWS = 1_000_000_000
+
+# Every step scans the source, so steps grow rather than exceed this number.
+MOST_STEPS = 6
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +39,20 @@ def progress_table(layers: Layers) -> Table:
     return Table(layers.silver, "journal_entry_monthly_progress")
 
 
-def backfill(layers: Layers, books: Books, steps: int = DEFAULT_STEPS) -> list[str]:
+def backfill(layers: Layers, books: Books, step_rows: int = STEP_ROWS) -> list[str]:
     """Store the months that are not yet recorded as complete, oldest first, and return them.
 
-    The months are shared out over ``steps`` writes. More steps lose less work to a stop, but each scans the source.
+    They are written and recorded in steps of about ``step_rows`` entries, which is the work that a stop can lose.
     """
     _create_tables(layers, books)
-    done = set(partition_values(progress_table(layers).read(books.entries.sparkSession), MONTH))
-    months = [month for month in partition_values(complete_entries(books.entries), month_start()) if month not in done]
-    per_step = max(1, math.ceil(len(months) / steps))
-    for start in range(0, len(months), per_step):
-        _store(layers, books, months[start : start + per_step])
+    done = partition_values(progress_table(layers).read(books.entries.sparkSession), MONTH)
+    per_month = complete_entries(books.entries).groupBy(month_start()).count()
+    sizes = dict(per_month.selectExpr(f"string({MONTH})", "count").collect())
+    months = sorted(sizes.keys() - done)
+    if months:
+        steps = min(math.ceil(sum(sizes[month] for month in months) / step_rows), MOST_STEPS)
+        for step in batched(months, math.ceil(len(months) / steps)):
+            _store(layers, books, step)
     return months
 
 
@@ -77,11 +84,11 @@ def control_totals(stored: DataFrame) -> DataFrame:
 
 
 def silver_monthly_backfill(
-    spark: SparkSession, source: str, layers: Layers | None = None, steps: int = DEFAULT_STEPS
+    spark: SparkSession, source: str, layers: Layers | None = None, step_rows: int = STEP_ROWS
 ) -> DataFrame:
     """Store the enriched journal by month, resuming where an earlier run stopped, and give control totals."""
     layers = layers or Layers.trial()
-    backfill(layers, read_books(spark, source), steps)
+    backfill(layers, read_books(spark, source), step_rows)
     return control_totals(monthly_table(layers).read(spark))
 
 
@@ -93,7 +100,7 @@ def _create_tables(layers: Layers, books: Books) -> None:
 def _store(layers: Layers, books: Books, months: Sequence[str]) -> None:
     """Months are recorded only after their rows are in place, so a stop in between repeats the overwrite."""
     entries = enriched_entries(books._replace(entries=in_months(books.entries, months)))
-    monthly_table(layers).overwrite_partitions(with_month(entries))
+    monthly_table(layers).overwrite(with_month(entries))
     progress_table(layers).append(_progress_rows(entries.sparkSession, months))
     log.info("Stored the months from %s to %s", months[0], months[-1])
 

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import MONTH, with_month
 from ledgerfold.layers import bronze, gold
-from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, changed_months, latest_changes
+from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, ENTRY_ID, changed_months
 from ledgerfold.session import concurrently
 from ledgerfold.sources.extracts import Books, read_books, read_checked
 from ledgerfold.sources.namespaces import Layers
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_ENTRY_CHANGE
 from ledgerfold.sources.tables import Table
-from ledgerfold.workspace import cached
+from ledgerfold.workspace import materialize
 
 
 def journal_table(layers: Layers) -> Table:
-    """The bronze journal, as it is laid out once changes are merged into it."""
+    """The bronze journal once it takes merges: laid out by month, with the ``change_id`` of each row that was merged."""
     return Table(layers.bronze, JOURNAL_ENTRY.name, MONTH)
 
 
@@ -30,34 +31,41 @@ def seed_journal(layers: Layers, entries: DataFrame) -> None:
     table = journal_table(layers)
     if not table.is_seeded(entries.sparkSession):
         bronze.check_input(JOURNAL_ENTRY, entries)
-        table.seed(with_month(entries))
+        table.seed(with_month(entries.selectExpr(*JOURNAL_ENTRY.columns, "bigint(NULL) AS change_id")))
 
 
 def merge_changes(layers: Layers, changes: DataFrame) -> None:
-    """Let the latest change of each entry replace all its stored rows, or be added. A second merge alters nothing."""
+    """Let the latest change of each entry replace all its stored rows, or be added.
+
+    A change that is no later than one merged before has no effect, so feeds may overlap and come in any order.
+    """
     spark = changes.sparkSession
     table = journal_table(layers)
-    _resume(spark, table)
-    with cached(latest_changes(changes)) as latest:
-        months, entries = changed_months(table.read(spark), latest)
-        table.rewrite_partitions(with_month(entries), months)
+    if not table.is_seeded(spark):
+        raise bronze.LoadError(f"{table.qualified} is not laid out by month yet; seed it first.")
+    table.finish_rewrite(spark)
+    stored = table.read(spark)
+    months, entries = changed_months(stored, _not_yet_merged(changes, stored))
+    table.rewrite_partitions(with_month(entries), months)
 
 
 def seed_summary(layers: Layers, books: Books) -> None:
-    """Build the stored summary in full, unless an earlier run has."""
+    """Build the stored summary in full, unless an earlier run has. Drop the table to have it built from newer books."""
     summary_table(layers).seed(gold.for_storage(gold.daily_figures(books)))
 
 
 def refresh_summary(layers: Layers, books: Books, changes: DataFrame) -> None:
     """Recompute the months of the stored summary that ``changes``, all those made since ``books``, touch.
 
-    Whole months are recomputed because a least or greatest amount cannot be taken back once its entry is gone.
+    Whole months are recomputed because a least or greatest amount cannot be taken back once its entry is gone. The
+    first run builds the summary of ``books`` while it looks for those months.
     """
-    table = summary_table(layers)
-    _resume(changes.sparkSession, table)
-    with cached(latest_changes(changes)) as latest:
-        months, entries = changed_months(books.entries, latest)
-        table.rewrite_partitions(gold.for_storage(gold.daily_figures(books._replace(entries=entries))), months)
+    spark, table = changes.sparkSession, summary_table(layers)
+    _, (months, entries) = concurrently(
+        spark, lambda: seed_summary(layers, books), lambda: changed_months(books.entries, changes)
+    )
+    table.finish_rewrite(spark)
+    table.rewrite_partitions(gold.for_storage(gold.daily_figures(books._replace(entries=entries))), months)
 
 
 def journal_entry_upsert(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
@@ -76,16 +84,17 @@ def journal_entry_upsert(spark: SparkSession, source: str, layers: Layers | None
 def gold_incremental_refresh(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
     """Refresh only the changed months of the stored gold summary, which the first run builds, and read it."""
     layers = layers or Layers.trial()
-    books = read_books(spark, source)
-    seed_summary(layers, books)
-    refresh_summary(layers, books, read_checked(spark, source, JOURNAL_ENTRY_CHANGE))
+    refresh_summary(layers, read_books(spark, source), read_checked(spark, source, JOURNAL_ENTRY_CHANGE))
     return gold.present(summary_table(layers).read(spark))
 
 
-def _resume(spark: SparkSession, table: Table) -> None:
-    if not table.is_seeded(spark):
-        raise bronze.LoadError(f"{table.qualified} is not laid out by month yet; seed it first.")
-    table.finish_rewrite(spark)
+def _not_yet_merged(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    merged = stored.where("change_id IS NOT NULL").selectExpr(f"{ENTRY_ID} AS merged_id", "change_id AS merged_change")
+    # Counting is cheap, because the statistics of the files rule out all rows that were never changed.
+    if not merged.count():
+        return changes
+    overtaken = F.expr(f"{ENTRY_ID} = merged_id AND change_id <= merged_change")
+    return materialize(changes.join(merged, overtaken, "left_anti"))
 
 
 # Cross-check in DuckDB's SQL.

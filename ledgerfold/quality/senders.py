@@ -19,6 +19,7 @@ def scorecard(landed: DataFrame) -> DataFrame:
     field go to the first name in the alphabet.
     """
     day = F.to_date("received_at").alias("received_date")
+    received = landed.groupBy("source_system", day).agg(F.count("*").alias("row_count"))
     new = (
         landing.accepted(landed)
         .groupBy(*JOURNAL_ENTRY.columns)
@@ -27,19 +28,20 @@ def scorecard(landed: DataFrame) -> DataFrame:
         .groupBy(*_SENDER_DAY)
         .agg(F.count("*").alias("new_rows"))
     )
-    received = (
-        landed.groupBy("source_system", day, landing.bad_field())
+    rejected = (
+        landing.rejected(landed)
+        .groupBy("source_system", day, "bad_field")
         .count()
         .groupBy(*_SENDER_DAY)
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(bad_field IS NULL, 0, count)) AS rejected_rows"),
-            F.expr("min_by(bad_field, (-count, bad_field)) FILTER (WHERE bad_field IS NOT NULL) AS commonest_bad_field"),
+            F.expr("sum(count) AS rejected_rows"),
+            F.expr("min_by(bad_field, (-count, bad_field)) AS commonest_bad_field"),
         )
     )
     return (
         received.join(new, _SENDER_DAY, "left")
-        .fillna({"new_rows": 0})
+        .join(rejected, _SENDER_DAY, "left")
+        .fillna({"new_rows": 0, "rejected_rows": 0})
         .withColumn("resent_rows", F.expr("row_count - new_rows - rejected_rows"))
         .select(*_SENDER_DAY, "row_count", "new_rows", "resent_rows", "rejected_rows", "commonest_bad_field")
     )

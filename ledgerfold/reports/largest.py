@@ -9,6 +9,7 @@ from ledgerfold.functions.money import exact_sum
 from ledgerfold.layers.gold import SUMMARY_KEYS, daily_figures
 from ledgerfold.layers.silver import WITH_SILVER_SQL, enriched_entries, weighted_entries
 from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.pruning import partition_values
 from ledgerfold.operators.ranking import top_ranked
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.workspace import materialize
@@ -20,15 +21,14 @@ CENTRE_PLACES = 5
 def drill_through(books: Books, places: int) -> DataFrame:
     """The enriched rows of the gold groups with the greatest absolute totals in each currency, ties included.
 
-    Entries are narrowed to those groups' currencies and days before they are labelled.
+    Entries are narrowed to those groups' days before they are labelled.
     """
     largest = materialize(
         top_ranked(daily_figures(books), ["currency_code"], F.abs("exact_total"), places, "group_rank").select(
             *SUMMARY_KEYS, "group_rank", F.col("exact_total").cast("double").alias("group_total")
         )
     )
-    own_keys = ["currency_code", "journal_date"]
-    candidates = lookup(books.entries, largest.select(*own_keys), own_keys, "left_semi")
+    candidates = books.entries.where(F.col("journal_date").isin(partition_values(largest, "journal_date")))
     rows = lookup(enriched_entries(books._replace(entries=candidates)), largest, SUMMARY_KEYS, "inner")
     return rows.select(*largest.columns, "journal_entry_id", "cost_centre_code", "description", "amount")
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
-from ledgerfold.functions.parsing import spells
-from ledgerfold.functions.text import is_blank
+from ledgerfold.functions.parsing import parsed, well_formed
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_LANDING
 
 _PARSED_FIELDS = [field for field in JOURNAL_ENTRY.schema if field.dataType != StringType()]
@@ -15,23 +14,14 @@ _PARSED_FIELDS = [field for field in JOURNAL_ENTRY.schema if field.dataType != S
 
 def accepted(landed: DataFrame) -> DataFrame:
     """The rows without a bad field, with the entry typed."""
-    typed = {field.name: F.trim(field.name).try_cast(field.dataType) for field in _PARSED_FIELDS}
-    return landed.where(bad_field().isNull()).withColumns(typed).select(*JOURNAL_LANDING.columns)
+    typed = {field.name: parsed(field) for field in _PARSED_FIELDS}
+    return landed.where(well_formed(_PARSED_FIELDS)).withColumns(typed).select(*JOURNAL_LANDING.columns)
 
 
 def rejected(landed: DataFrame) -> DataFrame:
-    """The other rows exactly as they were received, with ``bad_field``."""
-    return landed.select(*JOURNAL_LANDING.columns, bad_field()).where("bad_field IS NOT NULL")
-
-
-def bad_field() -> Column:
-    """The name of a row's first field that is malformed, or required but blank."""
-
-    def name_if_bad(field: StructField) -> Column:
-        unreadable = ~spells(field.name, field.dataType)
-        return F.when(unreadable & ~is_blank(field.name) if field.nullable else unreadable, field.name)
-
-    return F.coalesce(*map(name_if_bad, _PARSED_FIELDS)).alias("bad_field")
+    """The other rows exactly as received, with ``bad_field``: the first that is malformed, or required but blank."""
+    bad_field = F.coalesce(*(F.when(~well_formed([field]), field.name) for field in _PARSED_FIELDS))
+    return landed.where(~well_formed(_PARSED_FIELDS)).select(*JOURNAL_LANDING.columns, bad_field.alias("bad_field"))
 
 
 # Cross-check in DuckDB's SQL: every landed row with its typed fields and bad_field.

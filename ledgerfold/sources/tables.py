@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.operators.pruning import partition_values
 from ledgerfold.session import concurrently
 from ledgerfold.sources.namespaces import Namespace, string_literal
-from ledgerfold.workspace import staged
+from ledgerfold.workspace import folder_exists, staged
 
 _SEEDED = "ledgerfold.seeded"
 _PENDING = "ledgerfold.pendingRewrite"
@@ -51,13 +52,11 @@ class Table:
         return dict(spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect())
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table, or replace its rows and columns.
+        """Create a table without partitions, or replace its rows and columns.
 
         The path is spelled out because Spark refuses to create a managed table over the files of a killed attempt.
         """
-        writer = self._clustered(rows).write.format(self.namespace.table_format).mode("overwrite")
-        if self.partition:
-            writer = writer.partitionBy(self.partition)
+        writer = rows.write.format(self.namespace.table_format).mode("overwrite")
         writer.options(path=self.path(rows.sparkSession), overwriteSchema=True).saveAsTable(self.qualified)
 
     def is_seeded(self, spark: SparkSession) -> bool:
@@ -66,9 +65,12 @@ class Table:
 
     def seed(self, rows: DataFrame) -> None:
         """Store the first rows of a table that is then kept up to date, unless an earlier run has done so."""
-        if not self.is_seeded(rows.sparkSession):
-            self.replace(rows)
-            self._set_properties(rows.sparkSession, {_SEEDED: "true"})
+        spark = rows.sparkSession
+        if not self.is_seeded(spark):
+            spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
+            self.create_like(rows)
+            self._insert("OVERWRITE", self._laid_out(rows), mode="static")
+            self._set_properties(spark, {_SEEDED: "true"})
 
     def create_like(self, rows: DataFrame) -> None:
         """Create the table with the columns of ``rows``, which may be a stream, unless it exists. No row is read."""
@@ -79,12 +81,18 @@ class Table:
             f" USING {self.namespace.table_format} {layout} LOCATION {string_literal(self.path(spark))}"
         )
 
+    def recover_partitions(self, spark: SparkSession) -> None:
+        """Register the partitions whose files a stopped append had stored before it could tell the catalog."""
+        if folder_exists(spark, self.path(spark)):
+            spark.catalog.recoverPartitions(self.qualified)
+
     def append(self, rows: DataFrame) -> None:
-        self._clustered(self._in_table_order(rows)).write.insertInto(self.qualified)
+        """Add ``rows``. A stop may leave some of them stored."""
+        self._insert("INTO", self._laid_out(rows))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. To repair a stop, write the same rows again."""
-        self._overwrite(self._clustered(self._in_table_order(rows)), "dynamic")
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, or all of a table that has none. After a stop, write again."""
+        self._insert("OVERWRITE", self._laid_out(rows))
 
     def rewrite_partitions(
         self, rows: DataFrame, partitions: Sequence[str], properties: Mapping[str, str] | None = None
@@ -107,29 +115,30 @@ class Table:
             return
         rewrite = json.loads(pending)
         rows = spark.read.schema(spark.table(self.qualified).schema).parquet(rewrite["folder"])
-        _, filled = concurrently(
-            spark, lambda: self.overwrite_partitions(rows), lambda: partition_values(rows, self.partition)
-        )
+        _, filled = concurrently(spark, lambda: self.overwrite(rows), lambda: partition_values(rows, self.partition))
         for emptied in set(rewrite["partitions"]) - set(filled):
             self.empty_partition(spark, emptied)
         spark.sql(f"ALTER TABLE {self.qualified} UNSET TBLPROPERTIES ({string_literal(_PENDING)})")
 
     def empty_partition(self, spark: SparkSession, value: str) -> None:
         """Overwrite one partition with no rows."""
-        no_rows = spark.table(self.qualified).drop(self.partition).limit(0)
-        self._overwrite(no_rows, "static", f"PARTITION ({self.partition} = {string_literal(value)})")
+        no_rows = spark.createDataFrame([], spark.table(self.qualified).drop(self.partition).schema).limit(0)
+        self._insert("OVERWRITE", no_rows, "static", f"PARTITION ({self.partition} = {string_literal(value)})")
 
     def _set_properties(self, spark: SparkSession, properties: Mapping[str, str]) -> None:
-        pairs = ", ".join(f"{string_literal(key)} = {string_literal(value)}" for key, value in properties.items())
-        spark.sql(f"ALTER TABLE {self.qualified} SET TBLPROPERTIES ({pairs})")
+        spark.sql(f"ALTER TABLE {self.qualified} SET TBLPROPERTIES ({_pairs(properties)})")
 
-    def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
-        target = f"{self.qualified} WITH (partitionOverwriteMode = '{mode}') {partition}"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+    def _insert(self, verb: str, rows: DataFrame, mode: str = "dynamic", partition: str = "") -> None:
+        # Under Hadoop's default attempt number, a write would also commit the files that a killed one left behind.
+        options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31)), "partitionOverwriteMode": mode}
+        target = f"{self.qualified} WITH ({_pairs(options)}) {partition}"
+        rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", rows=rows)
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*rows.sparkSession.table(self.qualified).columns)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files. Unlike ``repartition``, this splits a very large partition."""
+        rows = rows.select(*rows.sparkSession.table(self.qualified).columns)
         return rows.hint("rebalance", self.partition) if self.partition else rows
+
+
+def _pairs(settings: Mapping[str, str]) -> str:
+    return ", ".join(f"{string_literal(key)} = {string_literal(value)}" for key, value in settings.items())

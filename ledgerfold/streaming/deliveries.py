@@ -42,7 +42,7 @@ def monitor_deliveries(layers: Layers, landed: DataFrame, quiet_minutes: int) ->
         .drop("session_window")
     )
     table.create_like(deliveries)
-    writer = deliveries.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+    writer = deliveries.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.overwrite(rows))
     with session_settings(spark, _MERGE_BEFORE_SHUFFLE):
         run(spark, writer, table)
 

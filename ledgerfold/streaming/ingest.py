@@ -45,8 +45,9 @@ def ingest(layers: Layers, landed: DataFrame) -> None:
             lambda: _append_missing(quarantine, bad(batch), ["landing_id"]),
         )
 
-    typed.create_like(good(landed))
-    quarantine.create_like(bad(landed))
+    for table, rows in ((typed, good(landed)), (quarantine, bad(landed))):
+        table.create_like(rows)
+        table.recover_partitions(landed.sparkSession)
     run(landed.sparkSession, landed.writeStream.foreachBatch(store), typed)
 
 

@@ -38,6 +38,12 @@ def new_path(spark: SparkSession) -> str:
     return f"{_application_folders[application]}/{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists, on whichever file system it names."""
+    files, path = _hadoop_path(spark, folder)
+    return files.exists(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back.
 
