@@ -42,7 +42,8 @@ def skipped_months(entries: DataFrame, as_of: date, regular_months: int) -> Data
         monthly.withColumns(neighbours)
         .where(F.add_months("since", regular_months) == F.col("missed_month"))
         .where(F.expr("NOT resumed_month <=> missed_month") & (F.last_day("missed_month") <= as_of))
-        .selectExpr(*_SERIES, "missed_month", f"double(total_since) / {regular_months} AS usual_amount", "resumed_month")
+        .withColumn("usual_amount", F.col("total_since").cast("double") / regular_months)
+        .select(*_SERIES, "missed_month", "usual_amount", "resumed_month")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ YEAR_END = date(2025, 12, 31)
 LAST_QUARTER_START = date(2025, 10, 1)
 
 
+def clock_time(moment: datetime) -> Column:
+    """A moment on the ledger's own clock. A plain literal would be moved by the session's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(day: str = "journal_date") -> Column:
     """The first day of the month of a date or timestamp column."""
     return F.trunc(F.to_date(day), "month").alias(MONTH)

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import exact_sum
 from ledgerfold.functions.periods import YEAR_END, month_start
-from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, CURRENT_ROWS_SQL, ENTRY_ID, latest_changes, newest_rows
-from ledgerfold.operators.id_sets import id_set, members, with_membership
+from ledgerfold.layers.changes import (
+    CHANGED_JOURNAL_SQL,
+    CURRENT_ROWS_SQL,
+    ENTRY_ID,
+    changed_ids,
+    latest_changes,
+    newest_rows,
+)
+from ledgerfold.operators.id_sets import members, with_membership
 from ledgerfold.operators.slices import Slices
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_ENTRY_CHANGE
@@ -26,7 +33,7 @@ def change_trail(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """
     state = f"struct({', '.join(TRACKED_FIELDS)}) AS state"
     fed = changes.selectExpr(ENTRY_ID, "true AS is_change", "change_id", "received_at", state)
-    booked = newest_rows(JOURNAL_ENTRY, members(entries, ENTRY_ID, materialize(id_set(changes, ENTRY_ID))))
+    booked = newest_rows(JOURNAL_ENTRY, members(entries, ENTRY_ID, changed_ids(changes)))
     opening = materialize(booked.selectExpr(ENTRY_ID, "false AS is_change", "0L AS change_id", state))
 
     compared = Slices.plan(fed, [ENTRY_ID], ["is_change", "change_id"]).apply(
@@ -54,7 +61,7 @@ def change_trail(entries: DataFrame, changes: DataFrame) -> DataFrame:
 def restatements(entries: DataFrame, changes: DataFrame, closed_through: date) -> DataFrame:
     """Per month and currency up to ``closed_through`` that the changes touch, the total before and after them."""
     posting = ("journal_date", "currency_code", "amount")
-    booked = with_membership(entries, ENTRY_ID, materialize(id_set(changes, ENTRY_ID)), "replaced")
+    booked = with_membership(entries, ENTRY_ID, changed_ids(changes), "replaced")
     before = booked.selectExpr(*posting, "1 AS copies_before", "int(NOT replaced) AS copies_after")
     after = latest_changes(changes.select(ENTRY_ID, "change_id", *posting))
     return (

@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ledgerfold.audit import amounts, digits, matching, recurring, reversals
-from ledgerfold.history import as_of, corrections, extract_diff, versions
+from ledgerfold.history import as_known, as_of, corrections, extract_diff, versions
 from ledgerfold.layers import changes, deduplicated, gold, silver
 from ledgerfold.learning import anomalies, coding, forecast
 from ledgerfold.plans import backfill, export, full_refresh, incremental, landing_load, reload
-from ledgerfold.quality import freshness, housekeeping, keys, labels, profile, reconciliation, senders
-from ledgerfold.reports import estimates, largest, lateness, ledger, periods
+from ledgerfold.quality import freshness, housekeeping, keys, labels, profile, reconciliation, repairs, senders
+from ledgerfold.reports import estimates, largest, lateness, ledger, movements, periods
 from ledgerfold.streaming import balances, deliveries, ingest, live_layers
 
 Job = Callable[..., DataFrame]
@@ -48,6 +48,7 @@ CROSS_CHECKS: dict[Job, str | None] = {
     as_of.entry_department_as_of: as_of.DEPARTMENT_AS_OF_SQL,
     corrections.entry_change_trail: corrections.CHANGE_TRAIL_SQL,
     corrections.closed_period_restatements: corrections.RESTATEMENTS_SQL,
+    as_known.gold_summary_as_known: as_known.KNOWN_SUMMARY_SQL,
     freshness.source_freshness: freshness.FRESHNESS_SQL,
     keys.bronze_key_audit: keys.REPEATED_IDS_SQL,
     keys.entry_id_gaps: keys.ID_GAPS_SQL,
@@ -59,9 +60,11 @@ CROSS_CHECKS: dict[Job, str | None] = {
     housekeeping.incomplete_entry_backlog: housekeeping.BACKLOG_SQL,
     housekeeping.dormant_cost_centres: housekeeping.DORMANT_SQL,
     senders.landing_source_scorecard: senders.SCORECARD_SQL,
+    repairs.quarantine_repair_suggestions: repairs.REPAIRS_SQL,
     periods.gold_period_rollup: periods.ROLLUP_SQL,
     periods.gold_month_crosstab: periods.CROSSTAB_SQL,
     periods.gold_period_variance: periods.VARIANCE_SQL,
+    movements.department_variance_causes: movements.LARGEST_MOVEMENTS_SQL,
     largest.gold_drill_through: largest.DRILL_THROUGH_SQL,
     largest.top_cost_centres: largest.BUSIEST_CENTRES_SQL,
     ledger.cost_centre_ledger: ledger.RUNNING_BALANCES_SQL,

@@ -22,16 +22,25 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select(ENTRY_ID, "latest.*")
 
 
+def changed_ids(changes: DataFrame) -> DataFrame:
+    """The id set of the changed entries, stored so that a join knows whether it is small enough to broadcast."""
+    return materialize(id_set(changes, ENTRY_ID))
+
+
+def apply_changes(entries: DataFrame, changes: DataFrame, changed: DataFrame) -> DataFrame:
+    """``entries`` with the latest change in place of all rows of each id in ``changed``, the :func:`changed_ids`."""
+    return non_members(entries, ENTRY_ID, changed).union(latest_changes(changes).select(*entries.columns))
+
+
 def changed_months(entries: DataFrame, changes: DataFrame) -> tuple[list[str], DataFrame]:
     """The months in which a changed entry is or was dated, and all entries of those months after the ``changes``.
 
     The month of a superseded change is among them, since an earlier run may have put the entry there.
     """
-    changed = materialize(id_set(changes, ENTRY_ID))
+    changed = changed_ids(changes)
     replaced = members(entries.select(ENTRY_ID, "journal_date"), ENTRY_ID, changed)
     months = partition_values(replaced.union(changes.select(*replaced.columns)), month_start())
-    kept = non_members(in_months(entries, months).drop(MONTH), ENTRY_ID, changed)
-    return months, kept.union(latest_changes(changes).select(*kept.columns))
+    return months, apply_changes(in_months(entries, months).drop(MONTH), changes, changed)
 
 
 def newest_rows(extract: Extract, rows: DataFrame) -> DataFrame:

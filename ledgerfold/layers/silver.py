@@ -29,7 +29,7 @@ class Dimension(NamedTuple):
 POSTING_TYPES = Dimension(POSTING_TYPE, ("posting_type_code", "posting_type_description"))
 COST_CENTRES = Dimension(COST_CENTRE, ("cost_centre_code", "cost_centre_name", "department"))
 
-# The order of the joins. Cost centres are the ones that may need a shuffle, so they meet the entries at their narrowest.
+# The order of the joins. Only cost centres may need a shuffle, so they meet the entries at their narrowest.
 DIMENSIONS = (COST_CENTRES, POSTING_TYPES)
 
 ENRICHED_COLUMNS = (

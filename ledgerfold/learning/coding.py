@@ -123,7 +123,8 @@ def _feature_counts(coded: DataFrame, traits: tuple[str, ...]) -> DataFrame:
                 counts[type_id][FEATURES] += entries
         for type_id, times in counts.items():
             seen = np.flatnonzero(times)
-            yield pa.record_batch({"posting_type_id": np.full_like(seen, type_id), "feature": seen, "times": times[seen]})
+            columns = {"posting_type_id": np.full_like(seen, type_id), "feature": seen, "times": times[seen]}
+            yield pa.record_batch(columns)
 
     return (
         coded.select("posting_type_id", "description", _hashed(traits).alias("traits"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import exact_sum
-from ledgerfold.functions.periods import LAST_QUARTER_START, MONTH
+from ledgerfold.functions.periods import LAST_QUARTER_START, MONTH, month_start
 from ledgerfold.layers.silver import weighted_entries
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.workspace import materialize
@@ -40,7 +40,8 @@ def project_volume(volumes: Mapping[int, int], horizon: int) -> list[float]:
     if not volumes:
         return [0.0] * horizon
     level = fmean(volumes[month] for month in sorted(volumes)[-3:])
-    growth = [volumes.get(month, 0) / volumes[month - 12] for month in range(-GROWTH_MONTHS, 0) if month - 12 in volumes]
+    comparable = (month for month in range(-GROWTH_MONTHS, 0) if month - 12 in volumes)
+    growth = [volumes.get(month, 0) / volumes[month - 12] for month in comparable]
     projected = dict(volumes)
     for month in range(horizon):
         projected[month] = projected[month - 12] * median(growth) if growth and month - 12 in projected else level
@@ -50,18 +51,19 @@ def project_volume(volumes: Mapping[int, int], horizon: int) -> list[float]:
 def forecast(books: Books, cutoff: date, horizon: int) -> DataFrame:
     """Forecast ``horizon`` months from the month of ``cutoff``, for every series with entries before that month."""
     first_month = cutoff.replace(day=1)
-    month_no = F.expr(f"(year(journal_date) - {cutoff.year}) * 12 + month(journal_date) - {cutoff.month}")
     monthly = materialize(
         weighted_entries(books, "department")
         .where(F.col("journal_date") < first_month)
-        .groupBy(*_SERIES, month_no.alias("month"))
+        .groupBy(*_SERIES, month_start())
         .agg(F.sum("copies").alias("entries"), exact_sum("abs(amount)", "copies").cast("double").alias("gross"))
+        .select(*_SERIES, F.months_between(MONTH, F.lit(first_month)).cast("int").alias("month"), "entries", "gross")
     )
     volumes = dict(monthly.where(F.col("month") >= -HISTORY_MONTHS).groupBy("month").sum("entries").collect())
 
     per_month = F.sum(F.expr("IF(month >= -12, entries, 0)")).over(Window.partitionBy(*_SERIES)) / 12
     memory = F.least(F.lit(11 / 12), SHARE_ENTRIES / (SHARE_ENTRIES + per_month))
-    remembered_volume = " + ".join(["0", *(f"{rows} * pow(memory, {-1 - month})" for month, rows in sorted(volumes.items()))])
+    faded = (f"{rows} * pow(memory, {-1 - month})" for month, rows in sorted(volumes.items()))
+    remembered_volume = " + ".join(faded) or "0"
     series = (
         monthly.withColumn("memory", memory)
         .groupBy(*_SERIES, "memory")

@@ -18,5 +18,6 @@ def with_count_below(
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(longest.bit_length())):
         step = 2**power
-        rows = rows.withColumn(name, F.expr(f"{name} + IF(get({array}, {name} + {step - 1}) {below} {value}, {step}, 0)"))
+        probed = f"get({array}, {name} + {step - 1})"
+        rows = rows.withColumn(name, F.expr(f"{name} + IF({probed} {below} {value}, {step}, 0)"))
     return rows

@@ -47,7 +47,8 @@ def keys_at_points(
         candidates = lookup(in_blocks.drop("start", "group_length"), places, [*group, "block"], "inner")
         if holding.where(F.col("rows") > sortable).isEmpty():
             break
-        candidates = materialize(candidates)
+        candidates = materialize(candidates.groupBy(*group, "start", "group_length", key).agg(length.alias("length")))
+        length = F.sum("length")
     return _covering(candidates, group, key, length, points).drop("start", "rows")
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.periods import clock_time
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.sources.schemas import BRONZE_EXTRACTS
 
@@ -15,7 +16,7 @@ CHECK_TIME = datetime(2026, 1, 1)
 
 def freshness(books: Books, checked_at: datetime) -> DataFrame:
     """Per table, the last change up to ``checked_at`` and its age, and the rows that are undated or dated later."""
-    now = F.lit(checked_at.isoformat()).cast("timestamp_ntz")
+    now = clock_time(checked_at)
     changed = F.coalesce("modified_date", "created_date")
     return books.per_table(
         lambda _, rows: rows.agg(

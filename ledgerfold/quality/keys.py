@@ -83,6 +83,6 @@ REPEATED_IDS_SQL = " UNION ALL ".join(
 
 ID_GAPS_SQL = """
 SELECT id + 1 AS gap_start, next_id - 1 AS gap_end, next_id - gap_start AS missing_count
-FROM (SELECT id, lead(id) OVER (ORDER BY id) AS next_id FROM (SELECT DISTINCT journal_entry_id AS id FROM journal_entry))
+FROM (SELECT journal_entry_id AS id, lead(id) OVER (ORDER BY id) AS next_id FROM journal_entry GROUP BY id)
 WHERE next_id - 1 > id
 """

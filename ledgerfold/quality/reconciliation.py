@@ -20,8 +20,9 @@ def reconcile(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFram
     """
     keys = (month_start(), "currency_code")
     gold_total = F.col("exact_total") if "exact_total" in gold.columns else F.col("total_amount").cast(TOTAL_TYPE)
+    dropped = F.count_if(F.isnull("amount"))
     layers = [
-        bronze.groupBy(*keys).agg(F.expr("count(*) AS bronze_rows"), F.expr("count_if(amount IS NULL) AS dropped_rows")),
+        bronze.groupBy(*keys).agg(F.count("*").alias("bronze_rows"), dropped.alias("dropped_rows")),
         silver.groupBy(*keys).agg(F.count("*").alias("silver_rows"), exact_sum("amount").alias("silver_amount")),
         gold.groupBy(*keys).agg(F.sum("entry_count").alias("gold_entries"), F.sum(gold_total).alias("gold_amount")),
     ]

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.periods import MONTH, month_start
 from ledgerfold.functions.text import ascii_lower
 from ledgerfold.layers.silver import complete_entries, enriched_entries
+from ledgerfold.session import session_settings
 from ledgerfold.sources.extracts import Books, read_books, read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY
+from ledgerfold.workspace import materialize
 
 PARTITIONS_PER_BUNDLE = 512
 
@@ -31,7 +33,7 @@ FREQUENT_ONE_IN = 1000
 def amount_quantiles(books: Books) -> DataFrame:
     """The row count and three quantiles of the signed amounts per department and currency. Each is a real amount."""
     group = ("department", "currency_code")
-    return (
+    quantiles = (
         enriched_entries(books)
         .withColumn("bundle", _bundle())
         .groupBy(*group, "bundle")
@@ -41,6 +43,7 @@ def amount_quantiles(books: Books) -> DataFrame:
         .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in QUANTILES.items()})
         .drop("sketch")
     )
+    return _sketched(quantiles, groups_per_task=512)
 
 
 def distinct_activity(entries: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def distinct_activity(entries: DataFrame) -> DataFrame:
     )
     # A sketch that was never merged estimates from the order in which it saw its values. Merged with itself, it
     # estimates from its registers alone, so repeats and row order cannot move the result.
-    return merged.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
+    estimated = merged.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
+    return _sketched(estimated, groups_per_task=2048)
 
 
 def frequent_wordings(entries: DataFrame, one_in: int) -> DataFrame:
@@ -98,5 +102,12 @@ def frequent_descriptions(spark: SparkSession, source: str, one_in: int = FREQUE
     return frequent_wordings(read_extract(spark, source, JOURNAL_ENTRY), one_in)
 
 
+def _sketched(result: DataFrame, groups_per_task: int) -> DataFrame:
+    """Compute ``result`` with that many sketches in memory. A task that meets more groups sorts all its rows."""
+    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(groups_per_task)}
+    with session_settings(result.sparkSession, in_memory):
+        return materialize(result)
+
+
 def _bundle() -> Column:
     return F.expr(f"spark_partition_id() div {PARTITIONS_PER_BUNDLE}")

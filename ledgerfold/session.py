@@ -13,8 +13,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task of a sketching job meets some hundreds of groups; beyond this number Spark sorts its rows instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.ui.enabled": "false",
 }
 

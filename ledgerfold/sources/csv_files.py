@@ -1,6 +1,7 @@
 """CSV that spreadsheets can open and that reads back without loss.
 
-Files are UTF-8 with a header line, and quotes inside a field are doubled. Null is an empty field and empty text is ``""``.
+Files are UTF-8 with a header line, and quotes inside a field are doubled. Null is an empty field, and empty text is a
+pair of quotes.
 """
 
 from __future__ import annotations

@@ -9,19 +9,19 @@ from pyspark.sql.types import StringType
 from ledgerfold.functions.parsing import parsed, well_formed
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_LANDING
 
-_PARSED_FIELDS = [field for field in JOURNAL_ENTRY.schema if field.dataType != StringType()]
+PARSED_FIELDS = [field for field in JOURNAL_ENTRY.schema if field.dataType != StringType()]
 
 
 def accepted(landed: DataFrame) -> DataFrame:
     """The rows without a bad field, with the entry typed."""
-    typed = {field.name: parsed(field) for field in _PARSED_FIELDS}
-    return landed.where(well_formed(_PARSED_FIELDS)).withColumns(typed).select(*JOURNAL_LANDING.columns)
+    typed = {field.name: parsed(field) for field in PARSED_FIELDS}
+    return landed.where(well_formed(PARSED_FIELDS)).withColumns(typed).select(*JOURNAL_LANDING.columns)
 
 
 def rejected(landed: DataFrame) -> DataFrame:
     """The other rows exactly as received, with ``bad_field``: the first that is malformed, or required but blank."""
-    bad_field = F.coalesce(*(F.when(~well_formed([field]), field.name) for field in _PARSED_FIELDS))
-    return landed.where(~well_formed(_PARSED_FIELDS)).select(*JOURNAL_LANDING.columns, bad_field.alias("bad_field"))
+    bad_field = F.coalesce(*(F.when(~well_formed([field]), field.name) for field in PARSED_FIELDS))
+    return landed.where(~well_formed(PARSED_FIELDS)).select(*JOURNAL_LANDING.columns, bad_field.alias("bad_field"))
 
 
 # Cross-check in DuckDB's SQL: every landed row with its typed fields and bad_field.

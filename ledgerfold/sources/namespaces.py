@@ -76,7 +76,7 @@ class Layers:
     def __post_init__(self) -> None:
         # Three silver views are named like the bronze tables, and gold is kept apart so that it can be shared alone.
         if self.silver.qualified.lower() in (self.bronze.qualified.lower(), self.gold.qualified.lower()):
-            raise ValueError(f"Silver needs a schema of its own, but shares {self.silver.qualified} with another layer.")
+            raise ValueError(f"Silver needs a schema of its own, but another layer is in {self.silver.qualified}.")
 
     @classmethod
     def from_env(cls, env: Mapping[str, str | None] = os.environ) -> Layers:

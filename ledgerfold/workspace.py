@@ -5,7 +5,6 @@ Everything kept here is either on shared storage or can be recomputed, so losing
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 

@@ -55,7 +55,8 @@ def awkward_rows(seed: int) -> dict[str, list[Record]]:
 
     def posting_type() -> Record:
         labels = {"posting_type_code": pick(["ACR-1", "acr-1", "B"]), "posting_type_description": pick([*LABELS, None])}
-        return {"posting_type_id": pick([1, 2, 3, -7, 50]), **labels, "is_active": pick([True, True, False]), **stamps()}
+        type_id = pick([1, 2, 3, -7, 50])
+        return {"posting_type_id": type_id, **labels, "is_active": pick([True, True, False]), **stamps()}
 
     def centre() -> Record:
         labels = {"cost_centre_code": pick(LABELS), "cost_centre_name": pick(["Yard", "", None])}

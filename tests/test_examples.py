@@ -1,11 +1,11 @@
 """Reports, checks and audit tests on examples that were worked out by hand, at the edges of their rules."""
 
 from ledgerfold.audit import amounts, matching, recurring, reversals
-from ledgerfold.history import as_of, corrections, versions
+from ledgerfold.history import as_known, as_of, corrections, versions
 from ledgerfold.layers import views
 from ledgerfold.plans.full_refresh import load_and_deploy
 from ledgerfold.quality import housekeeping, keys, labels, reconciliation
-from ledgerfold.reports import lateness, ledger, periods
+from ledgerfold.reports import lateness, ledger, movements, periods
 from tests.support import books, centre, change, day, entry, frame, journal, moment, posting_type, rows_of, values_of
 
 
@@ -18,6 +18,16 @@ def test_variance_fills_empty_months_and_restarts_the_year(spark):
     ]
 
 
+def test_a_centre_that_stops_posting_explains_the_fall(spark):
+    entries = [entry(1, 90.0), entry(2, 5.0, cost_centre_id=2), entry(3, 25.0, "2025-02-10", cost_centre_id=2)]
+    tables = books(spark, entries, centres=[centre(1, "Works"), centre(2, "Works")])
+    found = movements.largest_movements(tables, day("2025-02-28"), places=1)
+    assert rows_of(found, "month_start", "cost_centre_code", "change_on_month", "department_change") == [
+        (day("2025-01-01"), "C1", 90.0, 95.0),
+        (day("2025-02-01"), "C1", -90.0, -70.0),
+    ]
+
+
 def test_a_null_department_stays_apart_from_the_subtotal(spark):
     found = periods.rollup(books(spark, [entry(1, 1.0), entry(2, 2.0, cost_centre_id=None)]))
     assert rows_of(found.where("period_year IS NULL"), "rollup_level", "department", "total_amount") == [
@@ -34,8 +44,8 @@ def test_a_trial_balance_opens_where_the_month_before_closed(spark):
 
 def test_an_entry_is_late_from_the_first_moment_of_the_next_month(spark):
     last_moment, next_month = moment("2025-01-31 23:59:59.999999"), moment("2025-02-01")
-    entries = [entry(1, 1.0, created_date=last_moment, modified_date=next_month), entry(2, 2.0, created_date=next_month)]
-    found = lateness.lateness(books(spark, [*entries, entry(3, 4.0)]))
+    edited = entry(1, 1.0, created_date=last_moment, modified_date=next_month)
+    found = lateness.lateness(books(spark, [edited, entry(2, 2.0, created_date=next_month), entry(3, 4.0)]))
     assert rows_of(found, "late_amount", "edited_count", "undated_count", "max_days_late") == [(2.0, 1, 1, 1)]
 
 
@@ -88,6 +98,14 @@ def test_a_move_out_of_a_closed_month_is_traced_and_restates_it(spark):
     assert rows_of(restated, "reported_amount", "restated_amount", "net_change") == [(11.0, 1.0, -10.0)]
 
 
+def test_what_was_known_leaves_out_later_entries_and_changes(spark):
+    then, later = moment("2026-01-10"), moment("2026-01-10 00:00:01")
+    entries = journal(spark, entry(1, 1.0), entry(2, 2.0, created_date=then), entry(3, 3.0, created_date=later))
+    fed = [change(1, entry(1, 10.0)), change(2, entry(1, 11.0)) | {"received_at": later}]
+    known = as_known.entries_known_at(entries, frame(spark, "journal_entry_change", fed), then)
+    assert values_of(known, "amount") == [2.0, 10.0]
+
+
 def test_a_double_posting_is_compared_with_the_id_directly_before_it(spark):
     keyed = [(1, "2025-01-01"), (1, "2025-01-02"), (2, "2025-01-04"), (3, "2025-01-08"), (4, "2025-01-08")]
     found = matching.double_postings(journal(spark, *(entry(number, 9.5, on) for number, on in keyed)), 3)

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerfold.layers.bronze import LoadError
 from ledgerfold.plans.landing_load import landing_tables, load_landed
+from ledgerfold.quality.repairs import suggest_repairs
 from ledgerfold.sources import landing
 from tests.support import day, frame, landed, moment, rows_of, values_of
 
@@ -25,6 +26,14 @@ REJECTED = {
     "modified_date": ["2026-02-01", "2026-02-01 24:00:00", "2026-02-01 10:00:60", "2026-02-30 10:00:00", "\t"],
 }
 
+# Rejected text with its repair, or None where it has no meaning or more than one.
+REPAIRED = {
+    "cost_centre_id": {"+17": "17", " 12.0": "12", "12.000": None, "n/a": None},
+    "journal_date": {"20260211": "2026-02-11", "17/02/2026": "2026-02-17", "03/02/2026": None, "20260230": None},
+    "amount": {"88.10-": "-88.10", "(3.40)": "-3.40", "1.204,75": "1204.75", ".5": "0.5", "1,204": None, "(-1)": None},
+    "created_date": {"2026-02-10T09:15:00": "2026-02-10 09:15:00", "2026-02-10": None},
+}
+
 
 def landing_rows(spark, field, texts):
     return frame(spark, "journal_landing", [landed(number, **{field: text}) for number, text in enumerate(texts)])
@@ -44,6 +53,13 @@ def test_malformed_text_is_rejected_unchanged(spark, field):
     assert landing.accepted(rows).isEmpty()
 
 
+@pytest.mark.parametrize("field", REPAIRED)
+def test_only_text_with_one_meaning_is_repaired(spark, field):
+    repaired = suggest_repairs(landing.rejected(landing_rows(spark, field, REPAIRED[field])))
+    found = [text if loadable else None for _, text, loadable in rows_of(repaired, "landing_id", field, "loadable")]
+    assert found == list(REPAIRED[field].values())
+
+
 def test_a_load_replaces_both_tables_and_names_the_first_bad_field(spark, layers):
     load_landed(layers, frame(spark, "journal_landing", [landed(1), landed(2, amount="x")]))
     load_landed(layers, frame(spark, "journal_landing", [landed(3), landed(4, amount="x", posting_type_id="y")]))

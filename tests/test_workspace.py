@@ -15,7 +15,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
