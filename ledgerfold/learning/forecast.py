@@ -2,7 +2,7 @@
 
 Most series are too thin to show a season of their own, so the forecast is made top down:
 
-* the journal's volume in a month is that of the same month a year earlier, times the recent growth;
+* the journal's volume in a month is that of the same month in earlier years, times the growth since;
 * a series takes its recent share of that volume, looking further back the fewer entries it has;
 * its gross amount is its entries times the median of its monthly mean sizes, which one huge entry cannot move.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from statistics import fmean, median
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,6 @@ from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.workspace import materialize
 
 HORIZON_MONTHS = 3
-HISTORY_MONTHS = 36
 GROWTH_MONTHS = 6
 
 # A series' share rests on about this many of its latest entries, and on at most a year.
@@ -32,50 +31,44 @@ SHARE_ENTRIES = 1500
 _SERIES = ("department", "currency_code")
 
 
-def project_volume(volumes: Mapping[int, int], horizon: int) -> list[float]:
-    """The journal's entries in months 0 to ``horizon - 1``, from those of the months before, numbered from -1 down.
+def project_volume(volumes: Mapping[int, int], month: int) -> float:
+    """The journal's entries in a coming ``month``, numbered from 0, given those of past months, numbered from -1 down.
 
-    Where the past holds no month to compare with, the mean of the last three months with entries is carried forward.
+    Each of the last two years gives an estimate. The recent level decides between them, so that a single bulk load is
+    not taken for a season, and it stands in where the past holds no month to compare with.
     """
-    if not volumes:
-        return [0.0] * horizon
-    level = fmean(volumes[month] for month in sorted(volumes)[-3:])
-    comparable = (month for month in range(-GROWTH_MONTHS, 0) if month - 12 in volumes)
-    growth = [volumes.get(month, 0) / volumes[month - 12] for month in comparable]
-    projected = dict(volumes)
-    for month in range(horizon):
-        projected[month] = projected[month - 12] * median(growth) if growth and month - 12 in projected else level
-    return [projected[month] for month in range(horizon)]
+    estimates = []
+    for lag in (12, 24):
+        comparable = [recent for recent in range(-GROWTH_MONTHS, 0) if recent - lag in volumes]
+        if comparable and month - lag in volumes:
+            growth = median(volumes.get(recent, 0) / volumes[recent - lag] for recent in comparable)
+            estimates.append(volumes[month - lag] * growth)
+    level = median([volumes[past] for past in sorted(volumes)[-3:]] or [0])
+    return float(estimates[0] if len(estimates) == 1 else median([*estimates, level]))
 
 
 def forecast(books: Books, cutoff: date, horizon: int) -> DataFrame:
     """Forecast ``horizon`` months from the month of ``cutoff``, for every series with entries before that month."""
-    first_month = cutoff.replace(day=1)
+    first_month = F.lit(cutoff.replace(day=1))
     monthly = materialize(
         weighted_entries(books, "department")
         .where(F.col("journal_date") < first_month)
         .groupBy(*_SERIES, month_start())
         .agg(F.sum("copies").alias("entries"), exact_sum("abs(amount)", "copies").cast("double").alias("gross"))
-        .select(*_SERIES, F.months_between(MONTH, F.lit(first_month)).cast("int").alias("month"), "entries", "gross")
+        .select(*_SERIES, F.months_between(MONTH, first_month).cast("int").alias("month"), "entries", "gross")
     )
-    volumes = dict(monthly.where(F.col("month") >= -HISTORY_MONTHS).groupBy("month").sum("entries").collect())
-
-    per_month = F.sum(F.expr("IF(month >= -12, entries, 0)")).over(Window.partitionBy(*_SERIES)) / 12
-    memory = F.least(F.lit(11 / 12), SHARE_ENTRIES / (SHARE_ENTRIES + per_month))
-    faded = (f"{rows} * pow(memory, {-1 - month})" for month, rows in sorted(volumes.items()))
-    remembered_volume = " + ".join(faded) or "0"
-    series = (
-        monthly.withColumn("memory", memory)
-        .groupBy(*_SERIES, "memory")
-        .agg(F.expr("sum(entries * pow(memory, -1 - month)) AS remembered"), F.expr("median(gross / entries) AS size"))
-        .withColumn("share", F.expr(f"coalesce(try_divide(remembered, {remembered_volume}), 0)"))
-    )
-    ahead = F.posexplode(F.lit([float(rows) for rows in project_volume(volumes, horizon)])).alias("month", "volume")
-    return series.select("*", ahead).select(
-        *_SERIES,
-        F.add_months(F.lit(first_month), F.col("month")).alias(MONTH),
-        F.expr("share * volume AS forecast_entries"),
-        F.expr("share * volume * size AS forecast_gross"),
+    journal = monthly.groupBy("month").agg(F.sum("entries").alias("all_entries"))
+    volumes = dict(journal.collect())
+    ahead = F.posexplode(F.lit([project_volume(volumes, month) for month in range(horizon)])).alias("month", "volume")
+    return (
+        _shares_and_sizes(monthly.join(journal, "month"), months=-min(volumes, default=-1))
+        .select("*", ahead)
+        .select(
+            *_SERIES,
+            F.add_months(first_month, F.col("month")).alias(MONTH),
+            F.expr("share * volume AS forecast_entries"),
+            F.expr("share * volume * size AS forecast_gross"),
+        )
     )
 
 
@@ -84,3 +77,14 @@ def department_forecast(
 ) -> DataFrame:
     """Forecast each department's monthly number of entries and gross amount for the next quarter."""
     return forecast(read_books(spark, source), cutoff, horizon)
+
+
+def _shares_and_sizes(monthly: DataFrame, months: int) -> DataFrame:
+    """A share is the mean over the journal's ``months``, each weighing ``memory`` times as much as the one after."""
+    per_month = F.sum(F.expr("IF(month >= -12, entries, 0)")).over(Window.partitionBy(*_SERIES)) / 12
+    return (
+        monthly.withColumn("memory", F.least(F.lit(11 / 12), SHARE_ENTRIES / (SHARE_ENTRIES + per_month)))
+        .withColumn("weight", F.expr(f"pow(memory, -1 - month) * (1 - memory) / (1 - pow(memory, {months}))"))
+        .groupBy(*_SERIES)
+        .agg(F.expr("sum(weight * entries / all_entries) AS share"), F.expr("median(gross / entries) AS size"))
+    )

@@ -80,6 +80,8 @@ def frequent_wordings(entries: DataFrame, one_in: int) -> DataFrame:
         .select(ascii_lower(F.trim("description")).alias("wording"), _bundle().alias("bundle"))
         .groupBy("bundle")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(wording, {tracked}) AS sketch"))
+        # Without a key, a task that has no rows would have to produce an empty sketch, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {reported})) AS (wording, approx_count)")
         .where(f"approx_count * {one_in} >= rows")

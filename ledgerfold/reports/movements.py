@@ -32,8 +32,9 @@ def largest_movements(books: Books, as_of: date, places: int) -> DataFrame:
         .groupBy(*group, "cost_centre_code")
         .agg(
             exact_sum("amount", "IF(months_on = 0, copies, 0)").alias("total"),
-            exact_sum("amount", "IF(months_on = 0, copies, -copies)").alias("change"),
+            exact_sum("amount", "IF(months_on = 1, copies, 0)").alias("total_before"),
         )
+        .withColumn("change", F.expr("total - total_before"))
         .where((F.col(MONTH) <= as_of) & (F.col("change") != 0))
     )
     departments = moved.groupBy(*group).agg(F.sum("change").alias("whole"))

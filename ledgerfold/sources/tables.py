@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators.pruning import partition_values
-from ledgerfold.session import concurrently
+from ledgerfold.session import concurrently, session_settings
 from ledgerfold.sources.namespaces import Namespace, string_literal
 from ledgerfold.workspace import folder_exists, staged
 
@@ -20,14 +20,22 @@ _PENDING = "ledgerfold.pendingRewrite"
 # Other formats may ignore the option that confines an overwrite to some partitions, and would lose the rest.
 _PARTITION_FORMATS = ("parquet", "orc")
 
+# Without a shuffle, a task writes one file for each partition that it meets. Large tasks keep those files few.
+_LARGE_TASKS = {"spark.sql.files.maxPartitionBytes": "512m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
+
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table, optionally partitioned by one column."""
+    """A catalog table, optionally partitioned by one column.
+
+    A write first gathers the rows of each partition, unless the table is ``bulky``: so large that the shuffle would
+    cost more than the files that it saves.
+    """
 
     namespace: Namespace
     name: str
     partition: str | None = None
+    bulky: bool = False
 
     def __post_init__(self) -> None:
         if self.partition and self.namespace.table_format not in _PARTITION_FORMATS:
@@ -132,12 +140,13 @@ class Table:
         # Under Hadoop's default attempt number, a write would also commit the files that a killed one left behind.
         options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31)), "partitionOverwriteMode": mode}
         target = f"{self.qualified} WITH ({_pairs(options)}) {partition}"
-        rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", rows=rows)
+        with session_settings(rows.sparkSession, _LARGE_TASKS if self.bulky else {}):
+            rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", rows=rows)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files. Unlike ``repartition``, this splits a very large partition."""
+        """The table's columns in order. Unlike ``repartition``, rebalancing splits a very large partition."""
         rows = rows.select(*rows.sparkSession.table(self.qualified).columns)
-        return rows.hint("rebalance", self.partition) if self.partition else rows
+        return rows.hint("rebalance", self.partition) if self.partition and not self.bulky else rows
 
 
 def _pairs(settings: Mapping[str, str]) -> str:

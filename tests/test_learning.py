@@ -92,7 +92,11 @@ def test_the_forecast_ignores_entries_from_the_cutoff_on(spark):
 
 def test_volume_follows_last_year_at_this_year_s_growth():
     volumes = {month: (100 if month < -12 else 120) * (2 if month % 12 == 2 else 1) for month in range(-24, 0)}
-    assert forecast.project_volume(volumes, 3) == pytest.approx([144, 144, 288])
+    assert [forecast.project_volume(volumes, month) for month in range(3)] == pytest.approx([144, 144, 288])
+
+
+def test_one_bulk_load_is_not_taken_for_a_season():
+    assert forecast.project_volume(dict.fromkeys(range(-33, 0), 100) | {-12: 5000}, 0) == 100
 
 
 def test_planted_faults_lead_the_queue_with_their_reasons(spark):
