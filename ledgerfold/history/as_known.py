@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import clock_time
-from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, apply_changes, changed_ids
+from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, ChangeFeed
 from ledgerfold.layers.gold import JOURNAL_SUMMARY_SQL, journal_summary
 from ledgerfold.sources.extracts import read_books, read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY_CHANGE
@@ -24,7 +24,7 @@ def entries_known_at(entries: DataFrame, changes: DataFrame, known_at: datetime)
     then = clock_time(known_at)
     arrived = changes.where(F.col("received_at") <= then)
     keyed = entries.where(F.isnull("created_date") | (F.col("created_date") <= then))
-    return apply_changes(keyed, arrived, changed_ids(arrived))
+    return ChangeFeed(arrived).applied(keyed)
 
 
 def gold_summary_as_known(spark: SparkSession, source: str, known_at: datetime = KNOWN_AT) -> DataFrame:

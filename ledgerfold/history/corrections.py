@@ -13,11 +13,10 @@ from ledgerfold.layers.changes import (
     CHANGED_JOURNAL_SQL,
     CURRENT_ROWS_SQL,
     ENTRY_ID,
-    changed_ids,
+    ChangeFeed,
     latest_changes,
     newest_rows,
 )
-from ledgerfold.operators.id_sets import members, with_membership
 from ledgerfold.operators.slices import Slices
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_ENTRY_CHANGE
@@ -33,7 +32,7 @@ def change_trail(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """
     state = f"struct({', '.join(TRACKED_FIELDS)}) AS state"
     fed = changes.selectExpr(ENTRY_ID, "true AS is_change", "change_id", "received_at", state)
-    booked = newest_rows(JOURNAL_ENTRY, members(entries, ENTRY_ID, changed_ids(changes)))
+    booked = newest_rows(JOURNAL_ENTRY, ChangeFeed(changes).replaced(entries))
     opening = materialize(booked.selectExpr(ENTRY_ID, "false AS is_change", "0L AS change_id", state))
 
     compared = Slices.plan(fed, [ENTRY_ID], ["is_change", "change_id"]).apply(
@@ -61,22 +60,21 @@ def change_trail(entries: DataFrame, changes: DataFrame) -> DataFrame:
 def restatements(entries: DataFrame, changes: DataFrame, closed_through: date) -> DataFrame:
     """Per month and currency up to ``closed_through`` that the changes touch, the total before and after them."""
     posting = ("journal_date", "currency_code", "amount")
-    booked = with_membership(entries, ENTRY_ID, changed_ids(changes), "replaced")
-    before = booked.selectExpr(*posting, "1 AS copies_before", "int(NOT replaced) AS copies_after")
-    after = latest_changes(changes.select(ENTRY_ID, "change_id", *posting))
+    booked = entries.selectExpr(*posting, "0 AS effect")
+    removed = ChangeFeed(changes).replaced(entries).selectExpr(*posting, "-1 AS effect")
+    added = latest_changes(changes.select(ENTRY_ID, "change_id", *posting)).selectExpr(*posting, "1 AS effect")
+    totals = {"reported_amount": "int(effect = 0)", "restated_amount": "IF(effect < 0, -1, 1)", "net_change": "effect"}
     return (
-        before.union(after.selectExpr(*posting, "0 AS copies_before", "1 AS copies_after"))
+        booked.union(removed)
+        .union(added)
         .where(F.isnotnull("amount") & (F.col("journal_date") <= closed_through))
         .groupBy(month_start(), "currency_code")
         .agg(
-            F.expr("count_if(copies_after = 0) AS removed_rows"),
-            F.expr("count_if(copies_before = 0) AS added_rows"),
-            exact_sum("amount", "copies_before").alias("reported_amount"),
-            exact_sum("amount", "copies_after").alias("restated_amount"),
+            F.expr("count_if(effect < 0) AS removed_rows"),
+            F.expr("count_if(effect > 0) AS added_rows"),
+            *(exact_sum("amount", copies).cast("double").alias(name) for name, copies in totals.items()),
         )
         .where("removed_rows + added_rows > 0")
-        .withColumn("net_change", F.expr("double(restated_amount - reported_amount)"))
-        .withColumns({amount: F.col(amount).cast("double") for amount in ("reported_amount", "restated_amount")})
     )
 
 

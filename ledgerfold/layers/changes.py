@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import MONTH, month_start
 from ledgerfold.operators.id_sets import id_set, maybe_repeated, members, non_members
-from ledgerfold.operators.pruning import in_months, partition_values
+from ledgerfold.operators.pruning import in_months, near_ids, partition_values
 from ledgerfold.sources.extracts import read_extract
-from ledgerfold.sources.schemas import JOURNAL_ENTRY
+from ledgerfold.sources.schemas import JOURNAL_ENTRY, Extract
 from ledgerfold.workspace import materialize
 
 ENTRY_ID = JOURNAL_ENTRY.id_column
@@ -22,14 +22,22 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select(ENTRY_ID, "latest.*")
 
 
-def changed_ids(changes: DataFrame) -> DataFrame:
-    """The id set of the changed entries, stored so that a join knows whether it is small enough to broadcast."""
-    return materialize(id_set(changes, ENTRY_ID))
+class ChangeFeed:
+    """A batch of changes, ready to be set against the journal."""
 
+    def __init__(self, changes: DataFrame) -> None:
+        self._changes = changes
+        # Stored, so that a join knows whether the set is small enough to broadcast.
+        self._ids = materialize(id_set(changes, ENTRY_ID))
 
-def apply_changes(entries: DataFrame, changes: DataFrame, changed: DataFrame) -> DataFrame:
-    """``entries`` with the latest change in place of all rows of each id in ``changed``, the :func:`changed_ids`."""
-    return non_members(entries, ENTRY_ID, changed).union(latest_changes(changes).select(*entries.columns))
+    def replaced(self, entries: DataFrame) -> DataFrame:
+        """The rows of ``entries`` whose id has a change. Stretches of ids that have none are not read."""
+        return members(entries.where(near_ids(self._changes, ENTRY_ID)), ENTRY_ID, self._ids)
+
+    def applied(self, entries: DataFrame) -> DataFrame:
+        """``entries`` with each id's latest change in place of all its rows, or added."""
+        kept = non_members(entries, ENTRY_ID, self._ids)
+        return kept.union(latest_changes(self._changes).select(*entries.columns))
 
 
 def changed_months(entries: DataFrame, changes: DataFrame) -> tuple[list[str], DataFrame]:
@@ -37,10 +45,10 @@ def changed_months(entries: DataFrame, changes: DataFrame) -> tuple[list[str], D
 
     The month of a superseded change is among them, since an earlier run may have put the entry there.
     """
-    changed = changed_ids(changes)
-    replaced = members(entries.select(ENTRY_ID, "journal_date"), ENTRY_ID, changed)
-    months = partition_values(replaced.union(changes.select(*replaced.columns)), month_start())
-    return months, apply_changes(in_months(entries, months).drop(MONTH), changes, changed)
+    feed = ChangeFeed(changes)
+    days = feed.replaced(entries).select("journal_date").union(changes.select("journal_date"))
+    months = partition_values(days, month_start())
+    return months, feed.applied(in_months(entries, months).drop(MONTH))
 
 
 def newest_rows(extract: Extract, rows: DataFrame) -> DataFrame:

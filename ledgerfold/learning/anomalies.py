@@ -1,7 +1,8 @@
 """A queue of entries to inspect, most unusual first.
 
 The journal itself says what is normal. Each aspect of an entry is scored by how much rarer its value is than the
-commonest one among the entry's peers, in bits, and the aspects are added up. So every score comes with its reason.
+commonest one among the entry's peers, in bits. The score is the root of the summed squares, so that one very rare trait
+outweighs several slightly unusual ones, and every score comes with its reason.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import MONTH, with_month
-from ledgerfold.layers.silver import complete_entries, dimensions, with_status
+from ledgerfold.layers.silver import complete_entries, with_status
 from ledgerfold.learning.coding import CodingModel
+from ledgerfold.operators.joins import lookup
 from ledgerfold.session import concurrently
 from ledgerfold.sources.extracts import Books, read_books
+from ledgerfold.sources.schemas import COST_CENTRE, POSTING_TYPE
 from ledgerfold.workspace import materialize
 
 
@@ -26,62 +29,43 @@ class Aspect(NamedTuple):
     band: str
     peers: str
 
-    def cell(self, name: str) -> Column:
-        """One number for the aspect, the peers and the band, so that all aspects are counted and joined alike."""
-        return F.expr(f"xxhash64('{name}', {self.peers}, '/', {self.band})")
-
 
 # Aspects with few peer groups, whose frequencies stay small however large the journal is.
 GENERAL_ASPECTS = {
-    # The sign, and the size in steps of a factor of about three.
-    "amount": Aspect(
-        "int(sign(amount) * (1000 + floor(2 * log10(abs(amount)))))", "posting_type_id, upper(trim(currency_code))"
-    ),
-    # The three-hour stretch of the day in which the entry was keyed in.
-    "hour": Aspect("hour(created_date) div 3", "posting_type_id"),
+    # The sign, and the size against what is usual for the type and currency, in steps of a factor of about three.
+    "amount": Aspect("int(sign(amount) * (1000 + rint(2 * (log10(abs(amount)) - usual_digits))))", "posting_type_id"),
     # The days between the journal date and keying, in steps of a factor of four.
     "delay": Aspect("int(sign(delay) * ceil(log(4, abs(delay) + 1)))", "posting_type_id"),
+    # The three-hour stretch of the day in which the entry was keyed in. A missing time has counted as a delay already.
+    "hour": Aspect("hour(created_date) div 3", "posting_type_id, hour_band IS NULL"),
     # Whether the type and the centre are active.
-    "status": Aspect("struct(posting_type_status, cost_centre_status)", MONTH),
+    "status": Aspect("int(type_status = 'active') + 2 * int(centre_status = 'active')", MONTH),
+    # Whether the description makes another posting type a hundred times likelier than the entry's own.
+    "wording": Aspect("ifnull(confidence > 100 * own_chance, false)", "posting_type_id"),
 }
 
-# The posting type, among those that the cost centre uses. These frequencies grow with the number of centres.
-CENTRE_ASPECTS = {"centre": Aspect("IF(posting_type_status = 'active', posting_type_id, NULL)", "cost_centre_id")}
+# The posting type, among the active ones that the cost centre uses. These frequencies grow with the number of centres.
+CENTRE_ASPECTS = {
+    "centre": Aspect("IF(type_status = 'active', posting_type_id, NULL)", "cost_centre_id, centre_band IS NULL"),
+}
 
-# Naive Bayes is overconfident, so wording alone counts for at most this much.
-MOST_WORDING_BITS = 8
+_ASPECTS = GENERAL_ASPECTS | CENTRE_ASPECTS
+_SHOWN = ("journal_entry_id", "journal_date", MONTH, "posting_type_id", "cost_centre_id", "currency_code", "amount")
 
 
 def anomaly_scores(books: Books) -> DataFrame:
-    """Every complete entry with its bits per aspect, their sum, the main reason, and its rank within its month."""
-    entries = complete_entries(books.entries)
-    normal = _with_traits(entries, books)
-    model, general, per_centre = concurrently(
-        entries.sparkSession,
-        lambda: CodingModel.train(normal.where("posting_type_status = 'active'")),
-        lambda: _surprises(normal, GENERAL_ASPECTS),
-        lambda: _surprises(normal, CENTRE_ASPECTS),
+    """Every complete entry with its bits per aspect, its score, the main reason, and its rank within its month."""
+    banded = materialize(_with_bands(books))
+    general, per_centre = concurrently(
+        banded.sparkSession, lambda: _surprises(banded, GENERAL_ASPECTS), lambda: _surprises(banded, CENTRE_ASPECTS)
     )
-    scored = _with_traits(model.score(entries), books)
-    scored = _with_bits(_with_bits(scored, GENERAL_ASPECTS, general), CENTRE_ASPECTS, per_centre)
-    odds = f"confidence / greatest(own_chance, confidence / {2**MOST_WORDING_BITS})"
-    scored = scored.withColumn("wording_bits", F.expr(f"IF(own_chance IS NULL, 0, log2({odds}))"))
-
-    bits = {name: F.col(f"{name}_bits") for name in (*GENERAL_ASPECTS, *CENTRE_ASPECTS, "wording")}
+    bits = {name: F.col(f"{name}_bits") for name in _ASPECTS}
+    score = F.sqrt(sum(value * value for value in bits.values()))
     strongest = F.coalesce(*(F.when(value == F.greatest(*bits.values()), name) for name, value in bits.items()))
-    queue = scored.select(
-        "journal_entry_id",
-        "journal_date",
-        MONTH,
-        "posting_type_id",
-        "cost_centre_id",
-        "currency_code",
-        "amount",
-        *bits.values(),
-        (F.rint(100 * sum(bits.values())) / 100).alias("anomaly_score"),
-        strongest.alias("main_reason"),
+    queue = _with_bits(_with_bits(banded, CENTRE_ASPECTS, per_centre), GENERAL_ASPECTS, general).select(
+        *_SHOWN, *bits.values(), (F.rint(100 * score) / 100).alias("anomaly_score"), strongest.alias("main_reason")
     )
-    return _ranked(materialize(queue))
+    return _ranked(queue)
 
 
 def entry_anomaly_score(spark: SparkSession, source: str) -> DataFrame:
@@ -89,29 +73,40 @@ def entry_anomaly_score(spark: SparkSession, source: str) -> DataFrame:
     return anomaly_scores(read_books(spark, source))
 
 
-def _with_traits(entries: DataFrame, books: Books) -> DataFrame:
-    rows = with_month(entries).withColumn("delay", F.datediff(F.to_date("created_date"), "journal_date"))
-    for (extract, _), table in dimensions(books):
-        rows = with_status(rows, extract, table, f"{extract.name}_status")
-    return rows
+def _with_bands(books: Books) -> DataFrame:
+    entries = with_status(complete_entries(books.entries), POSTING_TYPE, books.posting_types, "type_status")
+    alike = ["posting_type_id", "currency_code"]
+    model, usual_sizes = concurrently(
+        entries.sparkSession,
+        lambda: CodingModel.train(entries.where("type_status = 'active'")),
+        lambda: materialize(books.entries.groupBy(*alike).agg(F.expr("avg(log10(abs(amount))) AS usual_digits"))),
+    )
+    return (
+        with_month(with_status(model.score(entries), COST_CENTRE, books.cost_centres, "centre_status"))
+        .transform(lookup, usual_sizes, alike)
+        .withColumn("delay", F.datediff(F.to_date("created_date"), "journal_date"))
+        .selectExpr(*_SHOWN, *(f"{aspect.band} AS {name}_band" for name, aspect in _ASPECTS.items()))
+    )
+
 
+def _cell(name: str) -> Column:
+    """One number for the aspect, the peers and the band, so that all aspects are counted and joined alike."""
+    return F.expr(f"xxhash64('{name}', {_ASPECTS[name].peers}, '/', {name}_band) AS cell")
 
-def _surprises(normal: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
+
+def _surprises(banded: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
     """The ``bits`` of every ``cell`` of the aspects, counted in one pass. A small peer group can give only few bits."""
-    cells = (
-        F.struct(aspect.cell(name).alias("cell"), F.expr(f"xxhash64('{name}', {aspect.peers})").alias("peers"))
-        for name, aspect in aspects.items()
-    )
-    stacked = normal.select(F.inline(F.array(*cells)))
+    cells = (F.struct(_cell(name), F.expr(f"xxhash64('{name}', {aspect.peers})")) for name, aspect in aspects.items())
+    stacked = banded.select(F.inline(F.array(*cells)).alias("cell", "peers"))
     counted = stacked.groupBy("cell").agg(F.count("*").alias("rows"), F.min("peers").alias("peers"))
     commonest = F.max("rows").over(Window.partitionBy("peers"))
     return materialize(counted.select("cell", F.log2(commonest / F.col("rows")).alias("bits")))
 
 
 def _with_bits(rows: DataFrame, aspects: Mapping[str, Aspect], surprises: DataFrame) -> DataFrame:
-    for name, aspect in aspects.items():
+    for name in aspects:
         bits = surprises.withColumnRenamed("bits", f"{name}_bits")
-        rows = rows.withColumn("cell", aspect.cell(name)).join(bits, "cell", "left").drop("cell")
+        rows = rows.select("*", _cell(name)).join(bits, "cell", "left").drop("cell")
     return rows
 
 

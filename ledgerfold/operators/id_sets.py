@@ -43,20 +43,14 @@ def maybe_repeated(rows: DataFrame, column: str) -> DataFrame:
     return counted.where("rows > bit_count(seen)").selectExpr("_word", suspects)
 
 
-def with_membership(rows: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: whether a row's ``column`` is in the set ``ids``. A null is in no set."""
-    own_bit = F.coalesce(F.col("_bits").bitwiseAND(bit(column)), F.lit(0))
-    return lookup(rows.select("*", word(column)), ids, ["_word"]).select(*rows.columns, (own_bit != 0).alias(name))
-
-
 def members(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` is in the set ``ids``."""
-    return with_membership(rows, column, ids, "_member").where("_member").drop("_member")
+    return _with_membership(rows, column, ids).where("_member").drop("_member")
 
 
 def non_members(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` is null or not in the set ``ids``."""
-    return with_membership(rows, column, ids, "_member").where("NOT _member").drop("_member")
+    return _with_membership(rows, column, ids).where("NOT _member").drop("_member")
 
 
 def runs(ids: DataFrame) -> DataFrame:
@@ -69,3 +63,8 @@ def runs(ids: DataFrame) -> DataFrame:
     bounds = f"IF(_bits = -1, arrays_zip(array(0), array(63)), arrays_zip({firsts}, {lasts}))"
     paired = ids.selectExpr("_word", f"inline({bounds}) AS (_low, _high)")
     return paired.selectExpr("_word * 64 + _low AS first_id", "_word * 64 + _high AS last_id")
+
+
+def _with_membership(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    is_member = F.coalesce(F.col("_bits").bitwiseAND(bit(column)), F.lit(0)) != 0
+    return lookup(rows.select("*", word(column)), ids, ["_word"]).select(*rows.columns, is_member.alias("_member"))

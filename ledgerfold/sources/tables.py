@@ -51,6 +51,10 @@ class Table:
     def exists(self, spark: SparkSession) -> bool:
         return spark.catalog.tableExists(self.qualified)
 
+    def has_partitions(self, spark: SparkSession) -> bool:
+        """Whether a partitioned table was ever written to. This asks the catalog, and lists no files."""
+        return not spark.sql(f"SHOW PARTITIONS {self.qualified}").isEmpty()
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, including any that another session, such as a stream's, has just written."""
         spark.catalog.refreshTable(self.qualified)

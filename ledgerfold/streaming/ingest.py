@@ -61,13 +61,13 @@ def stream_bronze_ingest(spark: SparkSession, source: str, layers: Layers | None
 
 def _append_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
     """The first column of ``identity`` is an id, which together with the months narrows the stored rows to compare."""
-    stored = table.read(rows.sparkSession)
-    if stored.isEmpty():
+    if not table.has_partitions(rows.sparkSession):
         table.append(rows.distinct())
         return
     with cached(rows):
         could_match = F.col(MONTH).isin(partition_values(rows, MONTH)) & near_ids(rows, identity[0])
-        table.append(lookup(rows.distinct(), stored.where(could_match).select(*identity), identity, "left_anti"))
+        stored = table.read(rows.sparkSession).where(could_match).select(*identity)
+        table.append(lookup(rows.distinct(), stored, identity, "left_anti"))
 
 
 # Cross-check in DuckDB's SQL.

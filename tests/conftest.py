@@ -28,7 +28,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with summer time, so that a result that depends on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     with build_session("ledgerfold tests", settings) as session:
