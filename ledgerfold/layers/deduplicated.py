@@ -8,13 +8,17 @@ from ledgerfold.layers.changes import current_rows, newest_rows
 from ledgerfold.layers.gold import JOURNAL_SUMMARY_SQL, journal_summary
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.sources.schemas import BRONZE_EXTRACTS, COST_CENTRE, POSTING_TYPE
+from ledgerfold.workspace import materialize
 
 
 def deduplicated(books: Books) -> Books:
-    """``books`` with only the last modified row of each id, whether or not that row is active or has an amount."""
+    """``books`` with only the last modified row of each id, whether or not that row is active or has an amount.
+
+    The cost centres are stored, because Spark cannot split a hot key in a join that reuses their aggregation's shuffle.
+    """
     return Books(
         newest_rows(POSTING_TYPE, books.posting_types).drop("row_count"),
-        newest_rows(COST_CENTRE, books.cost_centres).drop("row_count"),
+        materialize(newest_rows(COST_CENTRE, books.cost_centres).drop("row_count")),
         current_rows(books.entries).drop("row_count"),
     )
 

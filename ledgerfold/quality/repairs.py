@@ -15,6 +15,7 @@ from ledgerfold.functions.parsing import well_formed
 from ledgerfold.sources import landing
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_LANDING
+from ledgerfold.workspace import materialize
 
 
 class Rule(NamedTuple):
@@ -50,7 +51,8 @@ def suggest_repairs(quarantined: DataFrame) -> DataFrame:
 
 def quarantine_repair_suggestions(spark: SparkSession, source: str) -> DataFrame:
     """Rewrite the rejected rows' other date and number formats, and show which rows could then be loaded."""
-    return suggest_repairs(landing.rejected(read_extract(spark, source, JOURNAL_LANDING)))
+    # In one stage, checking and rewriting would make a generated method too large for the JVM to compile.
+    return suggest_repairs(materialize(landing.rejected(read_extract(spark, source, JOURNAL_LANDING))))
 
 
 def _rules_for(field: StructField) -> list[Rule]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.periods import MONTH, month_start
 from ledgerfold.functions.text import ascii_lower
 from ledgerfold.layers.silver import complete_entries, enriched_entries
-from ledgerfold.session import session_settings
+from ledgerfold.session import session_defaults
 from ledgerfold.sources.extracts import Books, read_books, read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY
 from ledgerfold.workspace import materialize
@@ -107,7 +107,7 @@ def frequent_descriptions(spark: SparkSession, source: str, one_in: int = FREQUE
 def _sketched(result: DataFrame, groups_per_task: int) -> DataFrame:
     """Compute ``result`` with that many sketches in memory. A task that meets more groups sorts all its rows."""
     in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(groups_per_task)}
-    with session_settings(result.sparkSession, in_memory):
+    with session_defaults(result.sparkSession, in_memory):
         return materialize(result)
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators.pruning import partition_values
-from ledgerfold.session import concurrently, session_settings
+from ledgerfold.session import concurrently, session_defaults
 from ledgerfold.sources.namespaces import Namespace, string_literal
 from ledgerfold.workspace import folder_exists, staged
 
@@ -76,7 +76,10 @@ class Table:
         return self.exists(spark) and _SEEDED in self.properties(spark)
 
     def seed(self, rows: DataFrame) -> None:
-        """Store the first rows of a table that is then kept up to date, unless an earlier run has done so."""
+        """Store the first rows of a table that is then kept up to date, unless an earlier run has done so.
+
+        Any other table of this name is replaced, so ``rows`` must not be read from it.
+        """
         spark = rows.sparkSession
         if not self.is_seeded(spark):
             spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
@@ -144,7 +147,7 @@ class Table:
         # Under Hadoop's default attempt number, a write would also commit the files that a killed one left behind.
         options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31)), "partitionOverwriteMode": mode}
         target = f"{self.qualified} WITH ({_pairs(options)}) {partition}"
-        with session_settings(rows.sparkSession, _LARGE_TASKS if self.bulky else {}):
+        with session_defaults(rows.sparkSession, _LARGE_TASKS if self.bulky else {}):
             rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", rows=rows)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

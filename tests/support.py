@@ -90,11 +90,12 @@ class Source:
         self.deliver(**dict.fromkeys(EXTRACTS, ()))
 
     def deliver(self, **records: Iterable[Record]) -> Source:
-        """Add one file to each named extract."""
+        """Add one file to each named extract. It gets its name only once it is whole, as a running stream needs."""
         for name, delivered in records.items():
             folder = Path(self.path, f"{name}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(as_arrow(name, delivered), folder / f"{next(self._file_numbers):04}.parquet")
+            pq.write_table(as_arrow(name, delivered), folder / "_arriving")
+            (folder / "_arriving").rename(folder / f"{next(self._file_numbers):04}.parquet")
         return self
 
 

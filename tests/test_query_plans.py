@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.audit import matching
 from ledgerfold.layers import gold, silver
+from ledgerfold.layers.deduplicated import deduplicated
 from ledgerfold.operators.id_sets import id_set, members
 from ledgerfold.operators.pruning import in_months
 from ledgerfold.reports import largest
@@ -32,6 +33,10 @@ def with_hot_key(entries, column):
     return entries.repartition(8).withColumn(column, F.expr(f"IF(journal_entry_id % 3 = 0, 7000, {column})"))
 
 
+def deduplicated_summary(books):
+    return gold.journal_summary(deduplicated(books))
+
+
 def journal_scan(spark, result):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         (scan,) = (line for line in final_plan(result).splitlines() if "journal_entry.parquet" in line)
@@ -57,7 +62,7 @@ def test_small_label_tables_are_joined_without_a_shuffle(ledger):
     assert "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("model", [silver.enriched_entries, gold.journal_summary])
+@pytest.mark.parametrize("model", [silver.enriched_entries, gold.journal_summary, deduplicated_summary])
 def test_large_label_tables_are_not_broadcast_and_a_hot_centre_is_split(spark, ledger, model):
     with session_settings(spark, AS_IF_SKEWED):
         plan = final_plan(model(ledger._replace(entries=with_hot_key(ledger.entries, "cost_centre_id"))))

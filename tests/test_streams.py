@@ -1,6 +1,8 @@
 """The streams over several batches, stops and restarts. The batch SQL over all delivered files is the yardstick."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from ledgerfold.session import session_settings
 from ledgerfold.sources.extracts import BATCH_BYTES_SETTING
 from ledgerfold.sources.tables import Table
 from ledgerfold.streaming import balances, deliveries, ingest, live_layers
+from ledgerfold.streaming.sinks import TRIGGER_SETTING
 from tests.awkward import awkward_rows
 from tests.support import assert_matches_sql, change, data_files, entry, landed, rows_of, stopped_at, values_of
 
@@ -98,6 +101,22 @@ def test_a_change_moves_its_entry_once_and_an_older_one_not_at_all(spark, source
     assert rows_of(balances.stream_centre_balances(spark, source.path, layers)) == [(2, "AAA", 2, 10.0)]
 
 
+def test_with_a_trigger_interval_a_stream_runs_until_it_is_stopped(spark, source, layers):
+    with session_settings(spark, {TRIGGER_SETTING: "100 milliseconds"}), ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live_layers.stream_silver_enriched, spark, source.path, layers)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            source.deliver(journal_entry=[entry(1, 1.0)])
+            while query.isActive and live_layers.enriched_table(layers).read(spark).isEmpty():
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values_of(job.result(), "journal_entry_id") == [1]
+
+
 def test_a_late_row_joins_two_deliveries(spark, source, layers):
     source.deliver(journal_landing=[landed(1, "2026-02-01 09:00"), landed(2, "2026-02-01 10:00")])
     assert values_of(deliveries.stream_delivery_monitor(spark, source.path, layers), "row_count") == [1, 1]

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from ledgerfold import workspace
-from ledgerfold.session import concurrently, session_settings
+from ledgerfold.session import concurrently, session_defaults, session_settings
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -39,6 +39,12 @@ def test_settings_are_restored_after_a_failure(spark):
     assert spark.conf.get("spark.new", None) is None
 
 
+def test_a_default_yields_to_a_chosen_setting(spark):
+    defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
+    with session_defaults(spark, defaults):
+        assert [spark.conf.get(key) for key in defaults] == ["8", "1g"]
+
+
 def test_concurrent_steps_all_end_before_a_failure_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
