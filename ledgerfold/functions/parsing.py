@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, TimestampNTZType
 
-from ledgerfold.functions.text import is_blank
-
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The Gregorian calendar: the days that every year has, and the years that also have 29 February.
+_EVERY_YEAR = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_DAY = f"(?:(?!0000)[0-9]{{4}}-(?:{_EVERY_YEAR})|(?:[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29)"
 
 # The one accepted spelling of each type. A cast alone would also take "1e3", "NaN", "+7" or "2026-2".
 _SPELLINGS = {
@@ -36,7 +35,4 @@ def well_formed(fields: Sequence[StructField]) -> Column:
     """
     spellings = (f" *+(?:{_SPELLINGS[field.dataType]} *+){'?' if field.nullable else ''}" for field in fields)
     joined = F.concat_ws(";", *(F.expr(f"ifnull({field.name}, '')") for field in fields))
-    spelled = joined.rlike(rf"\A{';'.join(spellings)}\z")
-    dated = (field for field in fields if field.dataType in (DateType(), TimestampNTZType()))
-    in_calendar = (parsed(field).isNotNull() | is_blank(field.name) for field in dated)
-    return reduce(and_, in_calendar, spelled)
+    return joined.rlike(rf"\A{';'.join(spellings)}\z")

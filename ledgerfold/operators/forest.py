@@ -29,7 +29,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
             deeper = _jump(deeper, known)
         deeper = materialize(deeper)
         climbing = not deeper.where("moved").isEmpty()
-    return topmost.unionByName(_jump(deeper, links).drop("moved"))
+    return materialize(topmost.unionByName(_jump(deeper, links).drop("moved")))
 
 
 def _jump(nodes: DataFrame, known: DataFrame) -> DataFrame:

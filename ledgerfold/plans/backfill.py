@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 def monthly_table(layers: Layers) -> Table:
     """The enriched entries, laid out by month."""
-    return Table(layers.silver, "journal_entry_monthly", MONTH, bulky=True)
+    return Table(layers.silver, "journal_entry_monthly", MONTH, gathered=False)
 
 
 def progress_table(layers: Layers) -> Table:

@@ -18,7 +18,7 @@ from ledgerfold.workspace import materialize
 
 def journal_table(layers: Layers) -> Table:
     """The bronze journal once it takes merges: laid out by month, with the ``change_id`` of each merged row."""
-    return Table(layers.bronze, JOURNAL_ENTRY.name, MONTH, bulky=True)
+    return Table(layers.bronze, JOURNAL_ENTRY.name, MONTH, gathered=False)
 
 
 def summary_table(layers: Layers) -> Table:

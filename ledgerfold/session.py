@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -40,10 +40,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Like :func:`session_settings`, but a value that was chosen for the session stands."""
-    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return session_settings(spark, left_open)
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in left_open:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -28,14 +28,14 @@ _LARGE_TASKS = {"spark.sql.files.maxPartitionBytes": "512m", "spark.sql.adaptive
 class Table:
     """A catalog table, optionally partitioned by one column.
 
-    A write first gathers the rows of each partition, unless the table is ``bulky``: so large that the shuffle would
-    cost more than the files that it saves.
+    Before a write, the rows of each partition are ``gathered`` into few files. Turn that off where they come arranged,
+    or are so many that the shuffle would cost more than the files that it saves.
     """
 
     namespace: Namespace
     name: str
     partition: str | None = None
-    bulky: bool = False
+    gathered: bool = True
 
     def __post_init__(self) -> None:
         if self.partition and self.namespace.table_format not in _PARTITION_FORMATS:
@@ -118,8 +118,8 @@ class Table:
         before it changes nothing, and after it :meth:`finish_rewrite` completes the work.
         """
         spark = rows.sparkSession
-        with staged(rows) as folder:
-            pending = json.dumps({"folder": folder, "partitions": list(partitions)})
+        with staged(rows, self._staging_area(spark)) as name:
+            pending = json.dumps({"name": name, "partitions": list(partitions)})
             self._set_properties(spark, {**(properties or {}), _PENDING: pending})
             self.finish_rewrite(spark)
 
@@ -129,7 +129,8 @@ class Table:
         if pending is None:
             return
         rewrite = json.loads(pending)
-        rows = spark.read.schema(spark.table(self.qualified).schema).parquet(rewrite["folder"])
+        folder = f"{self._staging_area(spark)}/{rewrite['name']}"
+        rows = spark.read.schema(spark.table(self.qualified).schema).parquet(folder)
         _, filled = concurrently(spark, lambda: self.overwrite(rows), lambda: partition_values(rows, self.partition))
         for emptied in set(rewrite["partitions"]) - set(filled):
             self.empty_partition(spark, emptied)
@@ -140,6 +141,10 @@ class Table:
         no_rows = spark.createDataFrame([], spark.table(self.qualified).drop(self.partition).schema).limit(0)
         self._insert("OVERWRITE", no_rows, "static", f"PARTITION ({self.partition} = {string_literal(value)})")
 
+    def _staging_area(self, spark: SparkSession) -> str:
+        """Staged rows may be the only copy of a partition, so they lie beside the table and last as long."""
+        return f"{self.namespace.folder(spark)}/_staged/{self.name}"
+
     def _set_properties(self, spark: SparkSession, properties: Mapping[str, str]) -> None:
         spark.sql(f"ALTER TABLE {self.qualified} SET TBLPROPERTIES ({_pairs(properties)})")
 
@@ -147,13 +152,13 @@ class Table:
         # Under Hadoop's default attempt number, a write would also commit the files that a killed one left behind.
         options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31)), "partitionOverwriteMode": mode}
         target = f"{self.qualified} WITH ({_pairs(options)}) {partition}"
-        with session_defaults(rows.sparkSession, _LARGE_TASKS if self.bulky else {}):
+        with session_defaults(rows.sparkSession, {} if self.gathered else _LARGE_TASKS):
             rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", rows=rows)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The table's columns in order. Unlike ``repartition``, rebalancing splits a very large partition."""
         rows = rows.select(*rows.sparkSession.table(self.qualified).columns)
-        return rows.hint("rebalance", self.partition) if self.partition and not self.bulky else rows
+        return rows.hint("rebalance", self.partition) if self.partition and self.gathered else rows
 
 
 def _pairs(settings: Mapping[str, str]) -> str:

@@ -22,7 +22,8 @@ from ledgerfold.workspace import cached
 
 def ingest_tables(layers: Layers) -> tuple[Table, Table]:
     """The typed table, by month of the journal date, and the quarantine, by month of receipt."""
-    return Table(layers.bronze, "ingested_entry", MONTH), Table(layers.bronze, "ingested_entry_quarantine", MONTH)
+    typed = Table(layers.bronze, "ingested_entry", MONTH, gathered=False)
+    return typed, Table(layers.bronze, "ingested_entry_quarantine", MONTH, gathered=False)
 
 
 def ingest(layers: Layers, landed: DataFrame) -> None:
@@ -60,14 +61,21 @@ def stream_bronze_ingest(spark: SparkSession, source: str, layers: Layers | None
 
 
 def _append_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
-    """The first column of ``identity`` is an id, which together with the months narrows the stored rows to compare."""
+    """The first column of ``identity`` is an id, which together with the months narrows the stored rows to compare.
+
+    For that to work well, each new file holds one range of ids.
+    """
+
+    def append(missing: DataFrame) -> None:
+        table.append(missing.repartitionByRange(MONTH, *identity))
+
     if not table.has_partitions(rows.sparkSession):
-        table.append(rows.distinct())
+        append(rows.distinct())
         return
     with cached(rows):
         could_match = F.col(MONTH).isin(partition_values(rows, MONTH)) & near_ids(rows, identity[0])
         stored = table.read(rows.sparkSession).where(could_match).select(*identity)
-        table.append(lookup(rows.distinct(), stored, identity, "left_anti"))
+        append(lookup(rows.distinct(), stored, identity, "left_anti"))
 
 
 # Cross-check in DuckDB's SQL.

@@ -64,12 +64,12 @@ def written(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[str]:
-    """Write ``rows`` to a new folder and yield its path. If the block fails, the folder stays for a later run."""
-    folder = f"{shared_folder(rows.sparkSession)}/ledgerfold-staged-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    yield folder
-    files, path = _hadoop_path(rows.sparkSession, folder)
+def staged(rows: DataFrame, parent: str) -> Iterator[str]:
+    """Write ``rows`` to a new subfolder of ``parent`` and yield its name. If the block fails, the subfolder stays."""
+    name = uuid.uuid4().hex
+    rows.write.parquet(f"{parent}/{name}")
+    yield name
+    files, path = _hadoop_path(rows.sparkSession, f"{parent}/{name}")
     files.delete(path, True)
 
 

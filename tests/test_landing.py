@@ -1,5 +1,8 @@
 """Typing and quarantine of landed rows. The malformed text is made up for the tests."""
 
+from calendar import isleap
+from datetime import date, timedelta
+from itertools import product
 from unittest import mock
 
 import pytest
@@ -53,6 +56,14 @@ def test_malformed_text_is_rejected_unchanged(spark, field):
     assert landing.accepted(rows).isEmpty()
 
 
+def test_exactly_the_days_of_the_calendar_are_accepted(spark):
+    candidates = [(year, 2, 29) for year in range(10_000)] + list(product([2023], range(20), range(40)))
+    rows = landing_rows(spark, "journal_date", ["{:04}-{:02}-{:02}".format(*parts) for parts in candidates])
+    leap_days = [date(year, 2, 29) for year in range(1, 10_000) if isleap(year)]
+    whole_year = [date(2023, 1, 1) + timedelta(days) for days in range(365)]
+    assert values_of(landing.accepted(rows), "journal_date") == sorted(leap_days + whole_year)
+
+
 @pytest.mark.parametrize("field", REPAIRED)
 def test_only_text_with_one_meaning_is_repaired(spark, field):
     repaired = suggest_repairs(landing.rejected(landing_rows(spark, field, REPAIRED[field])))

@@ -101,6 +101,14 @@ def test_writes_do_not_depend_on_the_overwrite_mode_of_the_session(spark, layers
     assert not replaced & data_files(table.path(spark))
 
 
+def test_a_rewrite_works_in_a_folder_whose_name_spark_would_redact(spark, layers, tmp_path):
+    spark.sql(f"CREATE SCHEMA {layers.silver.qualified} LOCATION '{tmp_path}/hourly secrets'")
+    table = Table(layers.silver, "parts", "part")
+    table.seed(spark.sql("VALUES (1, 1) AS rows(number, part)"))
+    table.rewrite_partitions(table.read(spark).selectExpr("number + 1 AS number", "part"), ["1"])
+    assert rows_of(table.read(spark)) == [(2, 1)]
+
+
 def test_an_append_ignores_the_finished_tasks_of_a_killed_write(spark, layers):
     table = Table(layers.silver, "numbers")
     table.replace(spark.range(1))

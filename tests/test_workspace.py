@@ -23,13 +23,12 @@ def test_a_cluster_must_name_a_shared_folder(master):
         workspace.shared_folder(session)
 
 
-def test_staged_rows_are_removed_after_use_but_outlast_a_failure(spark):
-    with workspace.staged(spark.range(1)) as used:
-        assert Path(used).exists()
-    with pytest.raises(KeyError), workspace.staged(spark.range(1)) as kept:
+def test_staged_rows_are_removed_after_use_but_outlast_a_failure(spark, tmp_path):
+    with workspace.staged(spark.range(1), str(tmp_path)) as used:
+        assert (tmp_path / used).exists()
+    with pytest.raises(KeyError), workspace.staged(spark.range(1), str(tmp_path)) as kept:
         raise KeyError
-    assert not Path(used).exists()
-    assert Path(kept).exists()
+    assert list(tmp_path.iterdir()) == [tmp_path / kept]
 
 
 def test_settings_are_restored_after_a_failure(spark):
