@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream runs the same plans in every batch, and the default cache is too small to keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python line of every column expression takes longer than building the rest of a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

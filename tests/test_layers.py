@@ -1,6 +1,10 @@
 """The rules of silver and gold, on ledgers small enough to work out by hand."""
 
+from collections import Counter
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerfold.layers import gold, silver
 from ledgerfold.layers.changes import current_rows
@@ -37,6 +41,24 @@ def test_currencies_are_kept_apart_by_their_exact_text(spark):
     assert rows_of(gold.journal_summary(ledger), "currency_code", "entry_count") == [(code, 1) for code in currencies]
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(
+    postings=st.lists(st.tuples(st.integers(-(10**9), 10**9), st.integers(0, 4), st.sampled_from("AB")), min_size=20),
+    active=st.lists(st.booleans(), min_size=4, max_size=4),
+    partitions=st.integers(1, 7),
+)
+def test_with_unique_ids_gold_keeps_every_count_and_cent(spark, postings, active, partitions):
+    entries = [entry(1, cents / 100, cost_centre_id=number, currency_code=code) for cents, number, code in postings]
+    centres = [centre(number, f"Unit {number % 2}", is_active=flag) for number, flag in enumerate(active)]
+    ledger = books(spark, entries, centres=centres)
+    unaccounted = Counter()
+    for cents, _, code in postings:
+        unaccounted.update({"entries": 1, code: cents})
+    for row in gold.journal_summary(ledger._replace(entries=ledger.entries.repartition(partitions))).collect():
+        unaccounted.subtract({"entries": row.entry_count, row.currency_code: round(100 * row.total_amount)})
+    assert not any(unaccounted.values())
+
+
 def test_repeated_active_ids_multiply_entries_until_they_are_deduplicated(spark):
     centres = [centre(1, "Works"), centre(1, "Works"), centre(1, "Stores", modified_date=moment("2025-01-01"))]
     ledger = books(spark, [entry(1, 2.5)], [posting_type(1, "BILL")] * 3, centres)
