@@ -5,7 +5,6 @@ Everything kept here is either on shared storage or can be recomputed, so losing
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,13 +15,11 @@ _application_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach. Where none is set, it is a subfolder of the warehouse."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
 
 
 def new_path(spark: SparkSession) -> str:
@@ -43,6 +40,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return files.exists(path)
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of a file, or of all the files beneath a folder."""
+    files, path = _hadoop_path(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back.
 
