@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.corpus import unused_name
+from ledgerfold.llm.expressions import indexes
 from ledgerfold.operators.joins import lookup
 from ledgerfold.workspace import materialize
 
@@ -58,14 +59,14 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     Null is a source like any other. A null text has no tokens, and a source without tokens is not drawn. Rows of one
     source and ``doc_id``, null included, all count and are drawn together.
     """
-    plan = unused_name(docs, "plan")
-    plans = plan_mixture(docs, target, tokens).select(F.struct("*").alias(plan))
-    planned = docs.join(plans, F.col("source").eqNullSafe(F.col(f"{plan}.source")))
+    drawn, draw = _draws(docs, target, tokens)
+    return drawn.withColumns({"epoch": F.col(draw)["epoch"], "block_order": F.xxhash64(draw)}).drop(draw)
+
 
-    place = _place(F.col(f"{plan}.n_blocks"), target.seed)
-    draws = F.col(f"{plan}.whole_epochs") + F.when(place <= F.col(f"{plan}.last_place"), 1).otherwise(0)
-    drawn = planned.where(draws > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), draws - 1)))
-    return drawn.withColumn("block_order", F.xxhash64(place["block"], "epoch")).drop(plan)
+def resample(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:
+    """The rows of :func:`mix_sources` with only the columns of ``docs``, all unchanged."""
+    drawn, draw = _draws(docs, target, tokens)
+    return drawn.drop(draw)
 
 
 def plan_mixture(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:
@@ -103,6 +104,18 @@ def choose_exponent(tokens: np.ndarray, sources: np.ndarray, target: MixTarget)
     return max(_last_true(is_even_enough), _last_true(repeats_too_often))
 
 
+def _draws(docs: DataFrame, target: MixTarget, tokens: Column | None) -> tuple[DataFrame, str]:
+    """A row for each draw, with a new struct of its ``block`` and ``epoch``, and the name of that struct."""
+    plan, draw = unused_name(docs, "plan"), unused_name(docs, "draw")
+    plans = plan_mixture(docs, target, tokens).select(F.struct("*").alias(plan))
+    planned = docs.join(plans, F.col("source").eqNullSafe(F.col(plan)["source"]))
+
+    place = _place(F.col(plan)["n_blocks"], target.seed)
+    count = F.col(plan)["whole_epochs"] + F.when(place <= F.col(plan)["last_place"], 1).otherwise(0)
+    draws = F.transform(indexes(count), lambda epoch: F.struct(place["block"].alias("block"), epoch.alias("epoch")))
+    return planned.withColumn(draw, F.explode(draws)).drop(plan), draw
+
+
 def _last_true(holds: Callable[[float], bool]) -> float:
     """Where between 0 and 1 a condition stops holding."""
     low, high = 0.0, 1.0
