@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import bpe, licenses, mixing
-from ledgerfold.llm.corpus import read_documents
+from ledgerfold.llm import bpe, jaccard, licenses, mixing, pii, quality, repeats, urls
+from ledgerfold.llm.corpus import read_documents, read_table
 from ledgerfold.llm.license_templates import NAME_TEMPLATES
+from ledgerfold.llm.pii_rules import BASE_FORMATS
+
+# The crawl policy: which sites and language sections are wanted.
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
+
+
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's number of shingles, and the least id of its class of near duplicates."""
+    return jaccard.similarity_classes(read_documents(spark, source))
 
 
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
@@ -44,6 +59,49 @@ def temperature_mix(spark: SparkSession, source: str) -> DataFrame:
     return drawn.select("doc_id", "source", n_tokens.alias("n_tokens"), "epoch", "block_order")
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's counts, its share of content lines, and whether it is kept."""
+    model = quality.fit_line_model(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
+    judged = quality.judge_quality(read_documents(spark, source), model).select("doc_id", "quality.*")
+    return judged.withColumn("n_boilerplate_lines", _count(F.col("boilerplate_lines"))).drop("boilerplate_lines")
+
+
+def repeated_spans(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of the rest."""
+    return repeats.remove_repeats(read_documents(spark, source)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count(F.col("removed")).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    judged = urls.filter_urls(read_table(spark, source, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those in the four base formats."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        triples = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(triples, ",")
+
+    base_kinds = [each.kind for each in BASE_FORMATS]
+    return pii.find_pii(read_documents(spark, source)).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(written(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        written(F.col("pii")).alias("spans"),
+    )
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
