@@ -7,7 +7,6 @@ outweighs several slightly unusual ones, and every score comes with its reason.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from ledgerfold.operators.joins import lookup
 from ledgerfold.session import concurrently
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.sources.schemas import COST_CENTRE, POSTING_TYPE
-from ledgerfold.workspace import materialize
+from ledgerfold.workspace import materialize, written
 
 
 class Aspect(NamedTuple):
@@ -54,17 +53,18 @@ _SHOWN = ("journal_entry_id", "journal_date", MONTH, "posting_type_id", "cost_ce
 
 
 def anomaly_scores(books: Books) -> DataFrame:
-    """Every complete entry with its bits per aspect, its score, the main reason, and its rank within its month."""
-    banded = materialize(_with_bands(books))
-    general, per_centre = concurrently(
-        banded.sparkSession, lambda: _surprises(banded, GENERAL_ASPECTS), lambda: _surprises(banded, CENTRE_ASPECTS)
-    )
+    """Every complete entry with its bits per aspect, its score, the main reason, and its rank within its month.
+
+    An entry with a score of 0 has no reason.
+    """
     bits = {name: F.col(f"{name}_bits") for name in _ASPECTS}
-    score = F.sqrt(sum(value * value for value in bits.values()))
+    score = F.rint(100 * F.sqrt(sum(value * value for value in bits.values()))) / 100
     strongest = F.coalesce(*(F.when(value == F.greatest(*bits.values()), name) for name, value in bits.items()))
-    queue = _with_bits(_with_bits(banded, CENTRE_ASPECTS, per_centre), GENERAL_ASPECTS, general).select(
-        *_SHOWN, *bits.values(), (F.rint(100 * score) / 100).alias("anomaly_score"), strongest.alias("main_reason")
-    )
+    with written(_with_bands(books)) as banded:
+        scored = _with_bits(banded).select(
+            *_SHOWN, *bits.values(), score.alias("anomaly_score"), F.when(score > 0, strongest).alias("main_reason")
+        )
+        queue = materialize(scored)
     return _ranked(queue)
 
 
@@ -94,18 +94,25 @@ def _cell(name: str) -> Column:
     return F.expr(f"xxhash64('{name}', {_ASPECTS[name].peers}, '/', {name}_band) AS cell")
 
 
-def _surprises(banded: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
-    """The ``bits`` of every ``cell`` of the aspects, counted in one pass. A small peer group can give only few bits."""
-    cells = (F.struct(_cell(name), F.expr(f"xxhash64('{name}', {aspect.peers})")) for name, aspect in aspects.items())
-    stacked = banded.select(F.inline(F.array(*cells)).alias("cell", "peers"))
-    counted = stacked.groupBy("cell").agg(F.count("*").alias("rows"), F.min("peers").alias("peers"))
-    commonest = F.max("rows").over(Window.partitionBy("peers"))
-    return materialize(counted.select("cell", F.log2(commonest / F.col("rows")).alias("bits")))
-
-
-def _with_bits(rows: DataFrame, aspects: Mapping[str, Aspect], surprises: DataFrame) -> DataFrame:
-    for name in aspects:
-        bits = surprises.withColumnRenamed("bits", f"{name}_bits")
+def _surprises(banded: DataFrame) -> DataFrame:
+    """The ``bits`` of every ``cell`` of all aspects, counted in one pass. A small peer group can give only few bits."""
+    cells = (
+        F.struct(_cell(name), F.expr(f"xxhash64('{name}', {aspect.peers})"), F.lit(name in CENTRE_ASPECTS))
+        for name, aspect in _ASPECTS.items()
+    )
+    counted = banded.select(F.inline(F.array(*cells)).alias("cell", "peers", "per_centre"))
+    counted = counted.groupBy(*counted.columns).count()
+    commonest = F.max("count").over(Window.partitionBy("peers"))
+    return materialize(counted.select("cell", "per_centre", F.log2(commonest / F.col("count")).alias("bits")))
+
+
+def _with_bits(banded: DataFrame) -> DataFrame:
+    surprises = _surprises(banded)
+    # Stored apart, the general cells stay small enough to broadcast however many centres there are.
+    general = materialize(surprises.where("NOT per_centre"))
+    rows = banded
+    for name in (*CENTRE_ASPECTS, *GENERAL_ASPECTS):
+        bits = (surprises if name in CENTRE_ASPECTS else general).select("cell", F.col("bits").alias(f"{name}_bits"))
         rows = rows.select("*", _cell(name)).join(bits, "cell", "left").drop("cell")
     return rows
 

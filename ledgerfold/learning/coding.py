@@ -1,19 +1,19 @@
 """Which posting type an entry looks like, learned from the entries that are already coded.
 
-The model is multinomial naive Bayes over hashed features. Each task counts its own rows and one grouped sum adds the
-counts up across the cluster, where MLlib's version would send a dense vector from every task to one reducer per type.
+The model is multinomial naive Bayes over hashed features, kept as a stored, sparse table of types and features. It is
+applied in blocks of bounded size. Each block is broadcast and updates the entries' best type and running normaliser, so
+the entries are never shuffled, and there is no limit to the number of types.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,10 @@ from ledgerfold.functions.periods import LAST_QUARTER_START
 from ledgerfold.layers.silver import with_status
 from ledgerfold.learning import words
 from ledgerfold.learning.words import FEATURES, occurrences
+from ledgerfold.operators.joins import lookup
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, POSTING_TYPE
+from ledgerfold.workspace import materialize
 
 # Tasks carry this module's code with them, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(words)
@@ -31,8 +33,8 @@ cloudpickle.register_pickle_by_value(words)
 # Each type's feature frequencies are blended with this many occurrences' worth of the whole journal's.
 SMOOTHING = 200
 
-# A model has at most this many posting types, which bounds what is sent to every task at 128 MiB.
-MOST_TYPES = 1024
+# A block holds whole types with about this many weights together, at 12 bytes each.
+BLOCK_WEIGHTS = 4_000_000
 
 # What helps to tell the type besides the words: the sign, the magnitude within the currency, and the part of the month.
 TRAITS = (
@@ -41,55 +43,78 @@ TRAITS = (
     "IF(journal_date = last_day(journal_date), -1, day(journal_date) div 6)",
 )
 
+# Over the types seen so far: the likeliest, and the log evidence for it, for all together and for the entry's own.
+_TALLY_TYPE = "struct<best_type: bigint, best: double, total: double, own: double>"
+
 
 @dataclass(frozen=True)
 class CodingModel:
-    """The log prior of each posting type, and the log likelihood of each feature under each type."""
+    """A row for each posting type with its ``log_prior``, a cost ``per_feature`` and the ``lifts`` of its features.
+
+    A feature that was never seen says nothing about the type, and is ignored.
+    """
 
     traits: tuple[str, ...]
-    type_ids: np.ndarray
-    log_priors: np.ndarray
-    weights: np.ndarray
+    types: DataFrame
+    blocks: int
+    is_seen: np.ndarray
 
     @classmethod
     def train(cls, coded: DataFrame, traits: tuple[str, ...] = ()) -> CodingModel:
         """Learn from the words and ``traits`` of entries that all have a posting type. No entries give null scores."""
-        counted = _feature_counts(coded, traits).orderBy("posting_type_id").limit(MOST_TYPES + 1).toArrow()
-        if counted.num_rows > MOST_TYPES:
-            raise ValueError(f"The entries use more than {MOST_TYPES} posting types, which is too many for one model.")
-        table = np.zeros((counted.num_rows, FEATURES + 1))
-        for of_type, seen in zip(table, counted["seen"]):
-            of_type[seen.values.field("feature")] = seen.values.field("times")
-        counts, entries = table[:, :FEATURES], table[:, FEATURES]
-
-        overall = counts.sum(axis=0) / max(counts.sum(), 1)
-        blended = (counts + SMOOTHING * overall) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
-        weights = np.log(blended, out=np.zeros_like(blended), where=overall > 0)
-        return cls(traits, counted["posting_type_id"].to_numpy(), np.log(entries), weights.astype(np.float32))
+        counts = materialize(_feature_counts(coded, traits))
+        is_feature = F.col("feature") < FEATURES
+        seen = F.zeroifnull(F.sum(F.when(is_feature, F.col("times"))))
+        weights, all_seen, features = counts.agg(F.count("*"), seen, F.collect_set("feature")).first()
+        blend = counts.groupBy("feature").agg((SMOOTHING * F.sum("times") / max(all_seen, 1)).alias("blend"))
+        lift = F.struct(F.col("feature").cast("int"), F.log1p(F.col("times") / F.col("blend")).alias("lift"))
+        types = (
+            lookup(counts, blend, ["feature"])
+            .groupBy("posting_type_id")
+            .agg(
+                F.log(F.sum("times") - seen).alias("log_prior"),
+                F.log(seen + SMOOTHING).alias("per_feature"),
+                F.collect_list(F.when(is_feature, lift)).alias("lifts"),
+            )
+        )
+        return cls(traits, materialize(types), math.ceil(weights / BLOCK_WEIGHTS), np.isin(range(FEATURES), features))
 
     def score(self, entries: DataFrame) -> DataFrame:
         """Add ``suggested_type_id``, its probability ``confidence``, and ``own_chance``, that of the entry's type."""
-        result_type = "suggested_type_id bigint, confidence double, own_chance double"
-        type_ids, log_priors, weights = self.type_ids, self.log_priors, self.weights
-
-        @F.arrow_udf(result_type)
-        def classify(descriptions: pa.Array, traits: pa.Array, own_types: pa.Array) -> pa.Array:
-            rows, features = occurrences(descriptions, traits)
-            evidence = np.stack([np.bincount(rows, of_type[features], len(own_types)) for of_type in weights], axis=1)
-            evidence = evidence + log_priors
-            chances = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-            chances /= chances.sum(axis=1, keepdims=True)
-            own = pc.index_in(own_types, pa.array(type_ids))
-            own_chance = pa.array(chances.ravel()).take(pc.add(np.arange(len(own_types)) * len(type_ids), own))
-            return pa.StructArray.from_arrays(
-                [type_ids[chances.argmax(axis=1)], chances.max(axis=1), own_chance],
-                ["suggested_type_id", "confidence", "own_chance"],
-            )
-
-        scores = classify("description", _hashed(self.traits), "posting_type_id")
-        if not len(type_ids):
-            scores = F.lit(None).cast(f"struct<{result_type}>")
-        return entries.withColumn("scores", scores).select(*entries.columns, "scores.*")
+        scored = entries.withColumn("tally", F.lit(None).cast(_TALLY_TYPE))
+        for block in range(self.blocks):
+            types = self.types.where(F.pmod(F.xxhash64("posting_type_id"), self.blocks) == block).toArrow()
+            tallied = (materialize(scored) if block else scored).withColumn("latest", self._tally(types))
+            scored = tallied.withColumn("tally", _merged(F.col("tally"), F.col("latest"))).drop("latest")
+        return scored.selectExpr(
+            *entries.columns,
+            "tally.best_type AS suggested_type_id",
+            "exp(tally.best - tally.total) AS confidence",
+            "exp(tally.own - tally.total) AS own_chance",
+        )
+
+    def _tally(self, types: pa.Table) -> Column:
+        """The tally over one block of types, of which the least wins a tie; null for an empty block."""
+        block = self.types.sparkSession.sparkContext.broadcast(types.sort_by("posting_type_id"))
+        is_seen = self.is_seen
+
+        @F.arrow_udf(_TALLY_TYPE)
+        def tally(descriptions: pa.Array, traits: pa.Array, own_types: pa.Array) -> pa.Array:
+            (rows, features), size = occurrences(descriptions, traits), len(own_types)
+            lengths, own_ids = np.bincount(rows, is_seen[features], size), own_types.fill_null(0).to_numpy()
+            best_type, (best, total, own) = np.zeros(size, np.int64), np.full((3, size), -np.inf)
+            for type_id, log_prior, per_feature, lifts in zip(*block.value.columns):
+                weights = np.zeros(FEATURES)
+                weights[lifts.values.field(0).to_numpy()] = lifts.values.field(1).to_numpy()
+                evidence = np.bincount(rows, weights[features], size) + log_prior.as_py() - per_feature.as_py() * lengths
+                best_type[evidence > best] = type_id.as_py()
+                best, total = np.maximum(best, evidence), np.logaddexp(total, evidence)
+                own = np.where(own_ids == type_id.as_py(), evidence, own)
+            own = pa.array(own, mask=np.isinf(own) | own_types.is_null().to_numpy(zero_copy_only=False))
+            names = ["best_type", "best", "total", "own"]
+            return pa.StructArray.from_arrays([best_type, best, total, own], names, mask=pa.array(np.isinf(best)))
+
+        return tally("description", _hashed(self.traits), "posting_type_id")
 
 
 def suggest_types(entries: DataFrame, posting_types: DataFrame, cutoff: date) -> DataFrame:
@@ -109,30 +134,34 @@ def posting_type_suggestion(spark: SparkSession, source: str, cutoff: date = LAS
     return suggest_types(read_extract(spark, source, JOURNAL_ENTRY), read_extract(spark, source, POSTING_TYPE), cutoff)
 
 
+def _merged(earlier: Column, latest: Column) -> Column:
+    """The tally over two blocks, of which either may be null."""
+    stays = (earlier["best"] > latest["best"]) | (
+        (earlier["best"] == latest["best"]) & (earlier["best_type"] < latest["best_type"])
+    )
+    larger, apart = F.greatest(earlier["total"], latest["total"]), F.abs(earlier["total"] - latest["total"])
+    winner = F.coalesce(F.when(stays, earlier), latest, earlier)
+    both = winner.withField("total", larger + F.zeroifnull(F.log1p(F.exp(-apart))))
+    return both.withField("own", F.coalesce(earlier["own"], latest["own"]))
+
+
 def _feature_counts(coded: DataFrame, traits: tuple[str, ...]) -> DataFrame:
-    """One row per type, with how many ``times`` each ``feature`` was ``seen``. One extra feature counts the entries."""
+    """How many ``times`` each ``feature`` was seen with each type. One extra feature counts the type's entries."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(lambda: np.zeros(FEATURES + 1, np.int64))
         for batch in batches:
-            types = batch["posting_type_id"].to_numpy()
+            type_ids, owners = np.unique(batch["posting_type_id"].to_numpy(), return_inverse=True)
             rows, features = occurrences(batch["description"], batch["traits"])
-            owners = types[rows]
-            for type_id, entries in zip(*np.unique(types, return_counts=True)):
-                np.add.at(counts[type_id], features[owners == type_id], 1)
-                counts[type_id][FEATURES] += entries
-        for type_id, times in counts.items():
-            seen = np.flatnonzero(times)
-            columns = {"posting_type_id": np.full_like(seen, type_id), "feature": seen, "times": times[seen]}
-            yield pa.record_batch(columns)
+            starts = owners * (FEATURES + 1)
+            cells, times = np.unique(np.concatenate([starts[rows] + features, starts + FEATURES]), return_counts=True)
+            owner, feature = np.divmod(cells, FEATURES + 1)
+            yield pa.record_batch({"posting_type_id": type_ids[owner], "feature": feature, "times": times})
 
     return (
         coded.select("posting_type_id", "description", _hashed(traits).alias("traits"))
         .mapInArrow(count, "posting_type_id bigint, feature bigint, times bigint")
         .groupBy("posting_type_id", "feature")
         .agg(F.sum("times").alias("times"))
-        .groupBy("posting_type_id")
-        .agg(F.collect_list(F.struct("feature", "times")).alias("seen"))
     )
 
 

@@ -61,9 +61,27 @@ def test_without_training_entries_there_is_no_suggestion(spark):
     assert rows_of(suggestions(spark, [entry(1, 5.0, "2025-11-15")])) == [(1, day("2025-11-15"), 1, None, None)]
 
 
-def test_a_model_too_large_to_send_to_every_task_is_refused(spark):
-    with mock.patch.object(coding, "MOST_TYPES", 1), pytest.raises(ValueError, match="more than 1 posting types"):
-        suggestions(spark, [entry(1, 5.0), entry(2, 5.0, posting_type_id=2)])
+def many_types(spark):
+    types = [posting_type(number, f"T{number}") for number in range(2000)]
+    entries = [
+        entry(number, 5.0, on, posting_type_id=number, description=f"{number}a {number}b {number}c")
+        for number in range(2000)
+        for on in ("2025-01-15", "2025-02-15", "2025-11-15")
+    ]
+    return books(spark, entries, types)
+
+
+def test_two_thousand_types_are_told_apart_in_one_block_or_in_several(spark):
+    ledger = many_types(spark)
+    whole = rows_of(coding.suggest_types(ledger.entries, ledger.posting_types, LAST_QUARTER_START))
+    assert [row[3] for row in whole] == list(range(2000))
+    with mock.patch.object(coding, "BLOCK_WEIGHTS", 5000):
+        in_blocks = rows_of(coding.suggest_types(ledger.entries, ledger.posting_types, LAST_QUARTER_START))
+    assert in_blocks == [(*row[:4], pytest.approx(row[4])) for row in whole]
+
+
+def test_ordinary_entries_of_two_thousand_types_score_0_without_a_reason(spark):
+    assert rows_of(anomalies.anomaly_scores(many_types(spark)), "anomaly_score", "main_reason") == [(0, None)] * 6000
 
 
 @pytest.mark.parametrize(("scale", "allowed"), [("sf0.01", 1.25), ("sf0.1", 1)])
