@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import clock_time
-from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, ChangeFeed
+from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, ENTRY_ID, ChangeFeed
 from ledgerfold.layers.gold import JOURNAL_SUMMARY_SQL, journal_summary
+from ledgerfold.operators.id_sets import id_set, non_members
 from ledgerfold.sources.extracts import read_books, read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY_CHANGE
 
@@ -19,12 +20,16 @@ KNOWN_AT = datetime(2026, 1, 15)
 def entries_known_at(entries: DataFrame, changes: DataFrame, known_at: datetime) -> DataFrame:
     """The entries keyed in by ``known_at``, or at an unknown time, with the changes that had arrived by then.
 
-    An edit made in the journal itself left no earlier version behind, so it cannot be taken back.
+    A row modified later is left out if its entry has a row that was known by then. If it has none, the edit left no
+    earlier version behind and cannot be taken back.
     """
     then = clock_time(known_at)
     arrived = changes.where(F.col("received_at") <= then)
     keyed = entries.where(F.isnull("created_date") | (F.col("created_date") <= then))
-    return ChangeFeed(arrived).applied(keyed)
+    is_later = F.coalesce(F.col("modified_date") > then, F.lit(False))
+    known = keyed.where(~is_later)
+    edited_in_place = non_members(keyed.where(is_later), ENTRY_ID, id_set(known, ENTRY_ID))
+    return ChangeFeed(arrived).applied(known.union(edited_in_place))
 
 
 def gold_summary_as_known(spark: SparkSession, source: str, known_at: datetime = KNOWN_AT) -> DataFrame:
@@ -36,8 +41,10 @@ def gold_summary_as_known(spark: SparkSession, source: str, known_at: datetime =
 # Cross-check in DuckDB's SQL.
 KNOWN_SUMMARY_SQL = f"""
 WITH known AS (
-    WITH journal_entry AS (FROM journal_entry WHERE (created_date > '{KNOWN_AT}') IS NOT TRUE),
-         journal_entry_change AS (FROM journal_entry_change WHERE received_at <= '{KNOWN_AT}')
+    WITH journal_entry AS (
+        FROM journal_entry WHERE (created_date > '{KNOWN_AT}') IS NOT TRUE
+        QUALIFY rank() OVER (PARTITION BY journal_entry_id ORDER BY (modified_date > '{KNOWN_AT}') IS TRUE) = 1
+    ), journal_entry_change AS (FROM journal_entry_change WHERE received_at <= '{KNOWN_AT}')
     {CHANGED_JOURNAL_SQL}
 )
 SELECT * FROM (WITH journal_entry AS (FROM known) SELECT * FROM ({JOURNAL_SUMMARY_SQL}))

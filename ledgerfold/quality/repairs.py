@@ -5,6 +5,7 @@ A rule rewrites text only where it can mean one thing. "03/02/2026" and "1,204"
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,28 +20,56 @@ from ledgerfold.workspace import materialize
 
 
 class Rule(NamedTuple):
-    """A way of writing a value of some type, as a pattern for the whole text, and its accepted spelling."""
+    """A way of writing a value, as a pattern for the whole text, and its accepted spelling.
+
+    With ``only``, just the matches of that pattern inside such a text are replaced.
+    """
 
-    data_type: DataType
     pattern: str
     replacement: str
+    only: str | None = None
+
+    @property
+    def whole(self) -> str:
+        return rf"\A(?:{self.pattern})\z"
+
 
+_DAY_AFTER_12 = "(1[3-9]|[23][0-9])"
 
-RULES = (
-    Rule(LongType(), r"\+([0-9]+)", "$1"),
-    Rule(LongType(), r"(-?[0-9]+)\.00?", "$1"),
-    Rule(DateType(), r"([0-9]{4})([0-9]{2})([0-9]{2})", "$1-$2-$3"),
-    Rule(DateType(), r"([0-9-]{10})[ T]00:00:00", "$1"),
-    Rule(DateType(), r"(1[3-9]|[23][0-9])[./]([0-9]{2})[./]([0-9]{4})", "$3-$2-$1"),
-    Rule(DoubleType(), r"([0-9.]+)-", "-$1"),
-    Rule(DoubleType(), r"\(([0-9.]+)\)", "-$1"),
-    Rule(DoubleType(), r"(\.[0-9]+)", "0$1"),
-    Rule(DoubleType(), r"(-?[0-9]+)\.", "$1"),
-    Rule(DoubleType(), r"(-?[0-9]{1,3})[ ,]([0-9]{3}\.[0-9]+)", "$1$2"),
-    Rule(DoubleType(), r"(-?[0-9]{1,3})[ .]([0-9]{3}),([0-9]+)", "$1$2.$3"),
-    Rule(TimestampNTZType(), r"([0-9-]{10})T([0-9:]{8})", "$1 $2"),
+_DATE_RULES = (
+    Rule(r"([0-9]{4})([0-9]{2})([0-9]{2})([ T].*|)", "$1-$2-$3$4"),
+    Rule(r"([0-9]{4})[./]([0-9]{1,2})[./]([0-9]{1,2})([ T].*|)", "$1-$2-$3$4"),
+    Rule(rf"{_DAY_AFTER_12}[./-]([0-9]{{1,2}})[./-]([0-9]{{4}})([ T].*|)", "$3-$2-$1$4"),
+    Rule(rf"([0-9]{{1,2}})[./-]{_DAY_AFTER_12}[./-]([0-9]{{4}})([ T].*|)", "$3-$1-$2$4"),
+    Rule(r"([0-9]{4})-([0-9]-.*)", "$1-0$2"),
+    Rule(r"([0-9]{4}-[0-9]{2})-([0-9])([ T].*|)", "$1-0$2$3"),
 )
 
+# The rules for each type. They are applied in order, each to what the one before has left.
+RULES: dict[DataType, tuple[Rule, ...]] = {
+    LongType(): (Rule(r"\+([0-9]+)", "$1"), Rule(r"(-?[0-9]+)\.00?", "$1")),
+    DateType(): (*_DATE_RULES, Rule(r"([0-9-]{10})[ T]00:00:00", "$1")),
+    TimestampNTZType(): (
+        *_DATE_RULES,
+        Rule(r"([0-9-]{10})[ T]([0-9]:[0-9:]{5})", "$1 0$2"),
+        Rule(r"([0-9-]{10})T([0-9:]{8})", "$1 $2"),
+    ),
+    DoubleType(): (
+        Rule(r"\+([0-9., ']+)", "$1"),
+        Rule(r"([0-9., ']+)-", "-$1"),
+        Rule(r"\(([0-9., ']+)\)", "-$1"),
+        # A comma or a point groups thousands only if it comes twice, or if the other one follows.
+        Rule(r"-?[0-9]{1,3}([ '][0-9]{3})+([.,][0-9]+)?", "", "[ ']"),
+        Rule(r"-?[0-9]{1,3}((,[0-9]{3})+\.[0-9]+|(,[0-9]{3}){2,})", "", ","),
+        Rule(r"-?[0-9]{1,3}((\.[0-9]{3})+,[0-9]+|(\.[0-9]{3}){2,})", "", r"\."),
+        Rule(r"(-?[0-9]+),([0-9]{1,2}|[0-9]{4,})", "$1.$2"),
+        Rule(r"(-?(?:0|[0-9]{4,})),([0-9]{3})", "$1.$2"),
+        Rule(r"(\.[0-9]+)", "0$1"),
+        Rule(r"-(\.[0-9]+)", "-0$1"),
+        Rule(r"(-?[0-9]+)\.", "$1"),
+    ),
+}
+
 
 def suggest_repairs(quarantined: DataFrame) -> DataFrame:
     """Each quarantined row with its fields as the rules rewrite them, and ``loadable``: whether that is enough."""
@@ -55,31 +84,33 @@ def quarantine_repair_suggestions(spark: SparkSession, source: str) -> DataFrame
     return suggest_repairs(materialize(landing.rejected(read_extract(spark, source, JOURNAL_LANDING))))
 
 
-def _rules_for(field: StructField) -> list[Rule]:
-    return [rule for rule in RULES if rule.data_type == field.dataType]
+def _rewritten(field: StructField) -> Column:
+    def applied(text: Column, rule: Rule) -> Column:
+        def once(value: Column) -> Column:
+            replaced = F.regexp_replace(value, rule.only or rule.whole, rule.replacement)
+            return F.when(value.rlike(rule.whole), replaced).otherwise(value)
 
+        # An array of one element binds the text, which would otherwise be computed three times for each rule.
+        return F.transform(text, once)
 
-def _rewritten(field: StructField) -> Column:
-    text = F.col(field.name)
-    for rule in _rules_for(field):
-        text = F.regexp_replace(text, rf"\A *{rule.pattern} *\z", rule.replacement)
-    return text
+    return reduce(applied, RULES[field.dataType], F.array(F.trim(field.name)))[0]
 
 
-# Cross-check in DuckDB's SQL.
-_REWRITTEN_SQL = ", ".join(
-    f"({field.name})"
-    + "".join(
-        rf".regexp_replace('^ *{rule.pattern} *$', replace('{rule.replacement}', '$', '\'))"
-        for rule in _rules_for(field)
+def _rewritten_sql(field: StructField) -> str:
+    if field.dataType not in RULES:
+        return field.name
+    steps = (
+        f".list_transform(lambda text: if(text.regexp_matches($re${rule.whole}$re$),"
+        f" text.regexp_replace($re${rule.only or rule.whole}$re$, replace('{rule.replacement}', '$', '\\'), 'g'), text))"
+        for rule in RULES[field.dataType]
     )
-    + f" AS {field.name}"
-    for field in JOURNAL_ENTRY.schema
-)
+    return f"(([trim({field.name}, ' ')]){''.join(steps)})[1] AS {field.name}"
 
+
+# Cross-check in DuckDB's SQL.
 REPAIRS_SQL = f"""
 WITH rewritten AS (
-    SELECT landing_id, source_system, received_at, {_REWRITTEN_SQL}, bad_field
+    SELECT landing_id, source_system, received_at, {", ".join(map(_rewritten_sql, JOURNAL_ENTRY.schema))}, bad_field
     FROM journal_landing JOIN (SELECT landing_id, bad_field FROM ({landing.VALIDATED_SQL})) USING (landing_id)
     WHERE bad_field IS NOT NULL
 )
