@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 MONTH = "month_start"
 
+# SQL for the month of an entry.
+ENTRY_MONTH = "trunc(journal_date, 'month')"
+
 # The day on which jobs that age entries take stock, unless they are given another.
 YEAR_END = date(2025, 12, 31)
 

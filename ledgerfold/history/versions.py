@@ -12,8 +12,8 @@ from ledgerfold.layers.silver import COST_CENTRES
 from ledgerfold.operators.slices import Slices
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.namespaces import Layers
+from ledgerfold.sources.published import PublishedTable
 from ledgerfold.sources.schemas import COST_CENTRE, COST_CENTRE_RELOAD
-from ledgerfold.sources.tables import Table
 
 # When a row without any timestamp is taken to start.
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -46,30 +46,41 @@ def periods(versions: DataFrame) -> DataFrame:
     return ended.select("cost_centre_id", "state.*", "valid_from", "valid_to")
 
 
-def history_table(layers: Layers) -> Table:
+def history_table(layers: Layers) -> PublishedTable:
     """The validity periods of all cost centres."""
-    return Table(layers.silver, "cost_centre_history")
+    return PublishedTable(layers.silver, "cost_centre_history")
 
 
-def record_versions(layers: Layers, versions: DataFrame) -> None:
-    """Archive the versions of one or more extracts and rebuild the history from the archive.
+def record_extracts(spark: SparkSession, layers: Layers, *extracts: DataFrame) -> None:
+    """Archive extracts, oldest first, under the next numbers, and rebuild the history from the archive.
 
-    An extract replaces only itself, so loading it again adds nothing. The archive also keeps versions that changed
-    nothing, because a later extract may reveal a different state between two equal ones.
+    An extract is known by a digest of its rows, so loading it again adds nothing. The archive also keeps versions that
+    changed nothing, because a later extract may reveal a different state between two equal ones.
     """
-    archive = Table(layers.bronze, "cost_centre_version", "extract_no")
-    archive.create_like(versions)
-    archive.overwrite(versions)
-    history_table(layers).replace(periods(archive.read(versions.sparkSession)))
+    archive, history = PublishedTable(layers.bronze, "cost_centre_version", "extract_no"), history_table(layers)
+    numbers = archive.marks(spark)
+    for rows in extracts:
+        digest = _digest(rows)
+        if digest not in numbers:
+            numbers[digest] = len(numbers) + 1
+            archive.replace_parts(as_versions({numbers[digest]: rows}), [numbers[digest]], numbers)
+    if history.marks(spark) != numbers:
+        history.replace(periods(archive.read(spark)), marks=numbers)
 
 
 def cost_centre_history(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
-    """Record both cost centre extracts in a history table with a validity period per version, and read it."""
+    """Add both cost centre extracts to a history table with a validity period per version, and read it."""
     layers = layers or Layers.trial()
-    record_versions(layers, read_versions(spark, source))
+    record_extracts(spark, layers, *(read_extract(spark, source, each) for each in (COST_CENTRE, COST_CENTRE_RELOAD)))
     return history_table(layers).read(spark)
 
 
+def _digest(rows: DataFrame) -> str:
+    """The same for the same rows in any order."""
+    row_hash = F.xxhash64(*COST_CENTRE.columns, *map(F.isnull, COST_CENTRE.columns))
+    return rows.agg(F.concat_ws("/", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)")))).first()[0]
+
+
 def _ended_states(versions: DataFrame, in_time: Slices) -> DataFrame:
     kept = (
         versions.groupBy(*in_time.group, "valid_from")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.periods import MONTH, month_start
+from ledgerfold.functions.periods import month_start
 from ledgerfold.operators.id_sets import id_set, maybe_repeated, members, non_members
-from ledgerfold.operators.pruning import in_months, near_ids, partition_values
+from ledgerfold.operators.pruning import near_ids, partition_values
 from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, Extract
 from ledgerfold.workspace import materialize
@@ -35,20 +35,15 @@ class ChangeFeed:
         return members(entries.where(near_ids(self._changes, ENTRY_ID)), ENTRY_ID, self._ids)
 
     def applied(self, entries: DataFrame) -> DataFrame:
-        """``entries`` with each id's latest change in place of all its rows, or added."""
+        """``entries`` with each id's latest change in place of all its rows, or added. Columns that it lacks are null."""
         kept = non_members(entries, ENTRY_ID, self._ids)
-        return kept.union(latest_changes(self._changes).select(*entries.columns))
+        return kept.unionByName(latest_changes(self._changes), allowMissingColumns=True).select(*entries.columns)
 
-
-def changed_months(entries: DataFrame, changes: DataFrame) -> tuple[list[str], DataFrame]:
-    """The months in which a changed entry is or was dated, and all entries of those months after the ``changes``.
-
-    The month of a superseded change is among them, since an earlier run may have put the entry there.
-    """
-    feed = ChangeFeed(changes)
-    days = feed.replaced(entries).select("journal_date").union(changes.select("journal_date"))
-    months = partition_values(days, month_start())
-    return months, feed.applied(in_months(entries, months).drop(MONTH))
+    def months(self, entries: DataFrame) -> list[str]:
+        """The months in which a changed entry was dated in ``entries``, or is dated by its latest change."""
+        days = self.replaced(entries).select("journal_date")
+        new_days = latest_changes(self._changes.select(ENTRY_ID, "change_id", "journal_date")).select("journal_date")
+        return partition_values(days.union(new_days), month_start())
 
 
 def newest_rows(extract: Extract, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.periods import MONTH, month_start
 
 MAX_ID_RANGES = 32
+_CELLS = 1024
 
 
 def partition_values(rows: DataFrame, column: Column | str) -> list[str]:
@@ -33,11 +36,23 @@ def in_months(entries: DataFrame, months: Sequence[str]) -> DataFrame:
 def near_ids(rows: DataFrame, column: str) -> Column:
     """A filter of at most ``MAX_ID_RANGES`` ranges that holds for every id in ``rows``, and for some others.
 
-    Put on a table stored roughly in id order before it is joined to ``rows``, it skips the unrelated row groups.
+    Put on a table stored roughly in id order before it is joined to ``rows``, it skips the unrelated row groups. The
+    ids are counted in cells, and the ranges are cut at the widest gaps between them. Where that leaves out most of
+    the span, as beside one far-off id, the ids are counted again in finer cells.
     """
     low, high = rows.agg(F.min(column), F.max(column)).first()
     if low is None:
         return F.lit(False)
-    width_in_bits = ((high - low) // (MAX_ID_RANGES - 1)).bit_length()
-    ranges = rows.groupBy(F.shiftright(column, width_in_bits)).agg(F.min(column), F.max(column)).collect()
-    return F.expr(" OR ".join(f"{column} >= {first}L AND {column} <= {last}L" for _, first, last in sorted(ranges)))
+    covered = high - low
+    while True:
+        width_in_bits = (covered // _CELLS).bit_length()
+        cells = rows.groupBy(F.shiftright(column, width_in_bits)).agg(F.min(column), F.max(column)).collect()
+        ranges = _cut_at_widest_gaps(sorted(cell[1:] for cell in cells))
+        before, covered = covered, sum(last - first for first, last in ranges)
+        if not width_in_bits or covered > before // 8:
+            return F.expr(" OR ".join(f"{column} >= {first}L AND {column} <= {last}L" for first, last in ranges))
+
+
+def _cut_at_widest_gaps(cells: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    cuts = nlargest(MAX_ID_RANGES - 1, range(1, len(cells)), key=lambda cut: cells[cut][0] - cells[cut - 1][1])
+    return [(cells[start][0], cells[end - 1][1]) for start, end in pairwise([0, *sorted(cuts), len(cells)])]

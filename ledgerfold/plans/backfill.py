@@ -3,67 +3,72 @@
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import exact_sum
-from ledgerfold.functions.periods import MONTH, month_start, with_month
+from ledgerfold.functions.periods import ENTRY_MONTH, MONTH, month_start, with_month
 from ledgerfold.layers.silver import WITH_SILVER_SQL, complete_entries, enriched_entries
 from ledgerfold.operators.id_sets import id_set
 from ledgerfold.operators.joins import side_by_side
-from ledgerfold.operators.pruning import in_months, partition_values
+from ledgerfold.operators.pruning import in_months
+from ledgerfold.session import LARGE_TASKS, concurrently, session_defaults
 from ledgerfold.sources.extracts import Books, read_books
 from ledgerfold.sources.namespaces import Layers
+from ledgerfold.sources.published import PublishedTable
 from ledgerfold.sources.tables import Table
+from ledgerfold.workspace import make_folder, names_in
 
-STEP_ROWS = 1_000_000_000
-
-# Every step scans the source, so steps grow rather than exceed this number.
-MOST_STEPS = 6
+MONTHS_AT_ONCE = 4
 
 log = logging.getLogger(__name__)
 
 
 def monthly_table(layers: Layers) -> Table:
     """The enriched entries, laid out by month."""
-    return Table(layers.silver, "journal_entry_monthly", MONTH, gathered=False)
+    return Table(layers.silver, "journal_entry_monthly", MONTH)
 
 
-def progress_table(layers: Layers) -> Table:
-    """The months that are completely stored."""
-    return Table(layers.silver, "journal_entry_monthly_progress")
+def complete_months(spark: SparkSession, layers: Layers) -> list[str]:
+    """The months that are recorded as completely stored."""
+    return names_in(spark, _progress_folder(spark, layers))
 
 
-def backfill(layers: Layers, books: Books, step_rows: int = STEP_ROWS) -> list[str]:
+def backfill(layers: Layers, books: Books, months_at_once: int = MONTHS_AT_ONCE) -> list[str]:
     """Store the months that are not yet recorded as complete, oldest first, and return them.
 
-    They are written and recorded in steps of about ``step_rows`` entries, which is the work that a stop can lose.
+    Their entries are first copied into a folder per month, so that the source is not scanned once for each. Every
+    month is then labelled, stored and recorded on its own, and a stop loses only the months that were under way.
     """
-    _create_tables(layers, books)
-    done = partition_values(progress_table(layers).read(books.entries.sparkSession), MONTH)
+    spark = books.entries.sparkSession
+    monthly_table(layers).create_like(with_month(enriched_entries(books)))
     per_month = complete_entries(books.entries).groupBy(month_start()).count()
     sizes = dict(per_month.selectExpr(f"string({MONTH})", "count").collect())
-    months = sorted(sizes.keys() - done)
-    if months:
-        steps = min(math.ceil(sum(sizes[month] for month in months) / step_rows), MOST_STEPS)
-        for step in batched(months, math.ceil(len(months) / steps)):
-            _store(layers, books, step)
+    months = sorted(sizes.keys() - complete_months(spark, layers))
+    by_month = _laid_out(layers, books.entries, {month: sizes[month] for month in months})
+
+    def store(month: str) -> None:
+        _store(layers, books._replace(entries=by_month.read(spark, [month])), month)
+
+    for group in batched(months, months_at_once):
+        concurrently(spark, *(partial(store, month) for month in group))
     return months
 
 
 def redo_month(layers: Layers, books: Books, day: date) -> None:
     """Replace the month of ``day`` and no other, even if the source no longer has entries for it."""
     month = day.replace(day=1).isoformat()
-    _create_tables(layers, books)
-    if complete_entries(in_months(books.entries, [month])).isEmpty():
+    books = books._replace(entries=in_months(books.entries, [month]))
+    monthly_table(layers).create_like(with_month(enriched_entries(books)))
+    if complete_entries(books.entries).isEmpty():
         monthly_table(layers).empty_partition(books.entries.sparkSession, month)
     else:
-        _store(layers, books, [month])
+        _store(layers, books, month)
 
 
 def control_totals(stored: DataFrame) -> DataFrame:
@@ -84,30 +89,33 @@ def control_totals(stored: DataFrame) -> DataFrame:
 
 
 def silver_monthly_backfill(
-    spark: SparkSession, source: str, layers: Layers | None = None, step_rows: int = STEP_ROWS
+    spark: SparkSession, source: str, layers: Layers | None = None, months_at_once: int = MONTHS_AT_ONCE
 ) -> DataFrame:
     """Store the enriched journal by month, resuming where an earlier run stopped, and give control totals."""
     layers = layers or Layers.trial()
-    backfill(layers, read_books(spark, source), step_rows)
+    backfill(layers, read_books(spark, source), months_at_once)
     return control_totals(monthly_table(layers).read(spark))
 
 
-def _create_tables(layers: Layers, books: Books) -> None:
-    monthly_table(layers).create_like(with_month(enriched_entries(books)))
-    progress_table(layers).create_like(_progress_rows(books.entries.sparkSession, []))
+def _laid_out(layers: Layers, entries: DataFrame, sizes: Mapping[str, int]) -> PublishedTable:
+    """The complete entries of the months in ``sizes``. A stopped run's copy serves if it has as many in each month."""
+    table = PublishedTable(layers.silver, "journal_entry_monthly_input", ENTRY_MONTH)
+    if not sizes.items() <= table.marks(entries.sparkSession).items():
+        with session_defaults(entries.sparkSession, LARGE_TASKS):
+            table.replace(complete_entries(in_months(entries, list(sizes))), marks=sizes)
+    return table
 
 
-def _store(layers: Layers, books: Books, months: Sequence[str]) -> None:
-    """Months are recorded only after their rows are in place, so a stop in between repeats the overwrite."""
-    entries = enriched_entries(books._replace(entries=in_months(books.entries, months)))
-    monthly_table(layers).overwrite(with_month(entries))
-    progress_table(layers).append(_progress_rows(entries.sparkSession, months))
-    log.info("Stored the months from %s to %s", months[0], months[-1])
+def _store(layers: Layers, books: Books, month: str) -> None:
+    """A month is recorded only after its rows are in place, so a stop in between repeats the overwrite."""
+    spark = books.entries.sparkSession
+    monthly_table(layers).overwrite(with_month(enriched_entries(books)))
+    make_folder(spark, f"{_progress_folder(spark, layers)}/{month}")
+    log.info("Stored the month of %s", month)
 
 
-def _progress_rows(spark: SparkSession, months: Sequence[str]) -> DataFrame:
-    listed = F.explode(F.lit(list(months)).cast("array<date>"))
-    return spark.range(1, numPartitions=1).select(listed.alias(MONTH), F.current_timestamp().alias("completed_at"))
+def _progress_folder(spark: SparkSession, layers: Layers) -> str:
+    return f"{layers.silver.folder(spark)}/_complete_months"
 
 
 # Cross-check in DuckDB's SQL.

@@ -1,93 +1,144 @@
-"""Bringing stored tables up to date with new and corrected entries, by rewriting only the months they touch."""
+"""Bringing the stored layers up to date with new and corrected entries, by rewriting only the months they touch.
+
+Changes are merged into the bronze journal, and the stored summary follows bronze. It notes which stored months it was
+made from, so it needs no feed of its own and also catches up with a merge or a reload that ran without it.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from ledgerfold.functions.periods import MONTH, with_month
-from ledgerfold.layers import bronze, gold
-from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, ENTRY_ID, changed_months
-from ledgerfold.session import concurrently
-from ledgerfold.sources.extracts import Books, read_books, read_checked
+from pyspark.sql.types import LongType, StructField
+
+from ledgerfold.functions.periods import MONTH, clock_time, month_start
+from ledgerfold.layers import bronze, gold, views
+from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, ENTRY_ID, ChangeFeed
+from ledgerfold.layers.silver import WITH_SILVER_SQL
+from ledgerfold.operators.joins import side_by_side
+from ledgerfold.plans.full_refresh import set_up
+from ledgerfold.session import LARGE_TASKS, concurrently, session_defaults
+from ledgerfold.sources.extracts import Books, read_extract
 from ledgerfold.sources.namespaces import Layers
-from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_ENTRY_CHANGE
-from ledgerfold.sources.tables import Table
+from ledgerfold.sources.published import PublishedTable
+from ledgerfold.sources.schemas import BRONZE_EXTRACTS, JOURNAL_ENTRY, JOURNAL_ENTRY_CHANGE
 from ledgerfold.workspace import materialize
 
+FIRST_CUT, SECOND_CUT = datetime(2026, 1, 11), datetime(2026, 1, 21)
 
-def journal_table(layers: Layers) -> Table:
-    """The bronze journal once it takes merges: laid out by month, with the ``change_id`` of each merged row."""
-    return Table(layers.bronze, JOURNAL_ENTRY.name, MONTH, gathered=False)
+# A merged row carries the number of its change in the files. It is not among the table's columns.
+_CHANGE_ID = StructField("change_id", LongType())
 
 
-def summary_table(layers: Layers) -> Table:
+def summary_table(layers: Layers) -> PublishedTable:
     """The stored gold summary."""
-    return Table(layers.gold, "journal_summary_stored", MONTH)
+    return PublishedTable(layers.gold, "journal_summary_stored", MONTH)
 
 
-def seed_journal(layers: Layers, entries: DataFrame) -> None:
-    """Store ``entries`` by month, unless the journal already takes merges. A full refresh of bronze starts it anew."""
-    table = journal_table(layers)
-    if not table.is_seeded(entries.sparkSession):
-        bronze.check_input(JOURNAL_ENTRY, entries)
-        table.seed(with_month(entries.selectExpr(*JOURNAL_ENTRY.columns, "bigint(NULL) AS change_id")))
+def delivery_table(layers: Layers) -> PublishedTable:
+    """The control figures taken after each delivery."""
+    return PublishedTable(layers.gold, "delivery_figures", "delivery_number")
 
 
-def merge_changes(layers: Layers, changes: DataFrame) -> None:
-    """Let the latest change of each entry replace all its stored rows, or be added.
+def merge_changes(layers: Layers, changes: DataFrame) -> list[str]:
+    """Let the latest change of each entry replace all its stored rows, or be added. Returns the months rewritten.
 
     A change that is no later than one merged before has no effect, so feeds may overlap and come in any order.
     """
-    spark = changes.sparkSession
-    table = journal_table(layers)
-    if not table.is_seeded(spark):
-        raise bronze.LoadError(f"{table.qualified} is not laid out by month yet; seed it first.")
-    table.finish_rewrite(spark)
-    stored = table.read(spark)
-    months, entries = changed_months(stored, _not_yet_merged(changes, stored))
-    table.rewrite_partitions(with_month(entries), months)
-
-
-def seed_summary(layers: Layers, books: Books) -> None:
-    """Build the stored summary in full, unless an earlier run has. Drop the table to have it built from newer books."""
-    summary_table(layers).seed(gold.for_storage(gold.daily_figures(books)))
+    spark, table = changes.sparkSession, bronze.table(layers, JOURNAL_ENTRY)
+    stored = table.read(spark, hidden=[_CHANGE_ID])
+    _, feed = concurrently(
+        spark,
+        lambda: bronze.check_input(JOURNAL_ENTRY_CHANGE, changes),
+        lambda: ChangeFeed(_not_yet_merged(changes, stored)),
+    )
+    months = feed.months(stored)
+    if months:
+        with session_defaults(spark, LARGE_TASKS):
+            table.replace_parts(feed.applied(table.read(spark, months, [_CHANGE_ID])), months)
+    return months
 
 
-def refresh_summary(layers: Layers, books: Books, changes: DataFrame) -> None:
-    """Recompute the months of the stored summary that ``changes``, all those made since ``books``, touch.
+def refresh_summary(spark: SparkSession, layers: Layers) -> list[str]:
+    """Recompute the months of the stored summary whose bronze rows have been replaced since, and return them.
 
-    Whole months are recomputed because a least or greatest amount cannot be taken back once its entry is gone. The
-    first run builds the summary of ``books`` while it looks for those months.
+    Whole months are recomputed because a least or greatest amount cannot be taken back once its entry is gone. New
+    labels concern all months.
     """
-    spark, table = changes.sparkSession, summary_table(layers)
-    _, (months, entries) = concurrently(
-        spark, lambda: seed_summary(layers, books), lambda: changed_months(books.entries, changes)
+    table = summary_table(layers)
+    *label_tables, journal = (bronze.table(layers, extract) for extract in BRONZE_EXTRACTS)
+    labels, entries = [each.parts(spark) for each in label_tables], journal.parts(spark)
+    made_from = table.marks(spark)
+    same_labels, summarised = made_from.get("labels") == labels, made_from.get("entries", {})
+    months = sorted(
+        month for month in entries | summarised if not same_labels or entries.get(month) != summarised.get(month)
     )
-    table.finish_rewrite(spark)
-    table.rewrite_partitions(gold.for_storage(gold.daily_figures(books._replace(entries=entries))), months)
+    if months or not same_labels:
+        books = Books(*(each.read(spark) for each in label_tables), journal.read(spark, months))
+        figures = gold.for_storage(gold.daily_figures(books)).hint("rebalance", MONTH)
+        table.replace_parts(figures, months, {"labels": labels, "entries": entries})
+    return months
+
+
+def confirm_summary(spark: SparkSession, layers: Layers) -> None:
+    """Raise unless the stored summary has exactly the rows of the gold view."""
+    stored, viewed = gold.present(summary_table(layers).read(spark)), views.deployed_summary(spark, layers)
+    signed = stored.withColumn("sign", F.lit(1)).unionByName(viewed.withColumn("sign", F.lit(-1)))
+    if not signed.groupBy(*stored.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0").isEmpty():
+        raise bronze.LoadError(f"{summary_table(layers).qualified} differs from the gold view.")
 
 
 def journal_entry_upsert(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
-    """Merge new and corrected entries into the stored journal, which the first run loads, and read it."""
+    """Merge new and corrected entries into the stored journal, and read it. Only an absent journal is loaded."""
     layers = layers or Layers.trial()
-    changes = read_checked(spark, source, JOURNAL_ENTRY_CHANGE)
-    concurrently(
-        spark,
-        lambda: bronze.check_input(JOURNAL_ENTRY_CHANGE, changes),
-        lambda: seed_journal(layers, read_checked(spark, source, JOURNAL_ENTRY)),
-    )
-    merge_changes(layers, changes)
-    return journal_table(layers).read(spark).select(*JOURNAL_ENTRY.columns)
+    bronze.load_missing(spark, layers, source, JOURNAL_ENTRY)
+    merge_changes(layers, read_extract(spark, source, JOURNAL_ENTRY_CHANGE))
+    return bronze.table(layers, JOURNAL_ENTRY).read(spark).select(*JOURNAL_ENTRY.columns)
 
 
 def gold_incremental_refresh(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
-    """Refresh only the changed months of the stored gold summary, which the first run builds, and read it."""
+    """Merge the changes into bronze, refresh only their months of the stored gold summary, and read it.
+
+    The first run loads bronze and builds the summary.
+    """
     layers = layers or Layers.trial()
-    refresh_summary(layers, read_books(spark, source), read_checked(spark, source, JOURNAL_ENTRY_CHANGE))
+    bronze.load_missing(spark, layers, source, *BRONZE_EXTRACTS)
+    if not summary_table(layers).exists(spark):
+        refresh_summary(spark, layers)
+    merge_changes(layers, read_extract(spark, source, JOURNAL_ENTRY_CHANGE))
+    refresh_summary(spark, layers)
     return gold.present(summary_table(layers).read(spark))
 
 
+def journal_delivery_cycle(
+    spark: SparkSession,
+    source: str,
+    layers: Layers | None = None,
+    first_cut: datetime = FIRST_CUT,
+    second_cut: datetime = SECOND_CUT,
+) -> DataFrame:
+    """Load the layers, take in the changes as three deliveries, and give bronze and gold figures after each.
+
+    The full load is delivery 0. The cuts split the changes by their time of receipt, and a change on a cut goes later.
+    After a stop, the job goes on with the first delivery whose figures are not stored.
+    """
+    layers = layers or Layers.trial()
+    changes, figures = read_extract(spark, source, JOURNAL_ENTRY_CHANGE), delivery_table(layers)
+    delivery = 1 + sum((F.col("received_at") >= clock_time(cut)).cast("int") for cut in (first_cut, second_cut))
+    cycle = [str(source), str(first_cut), str(second_cut)]
+    progress = figures.marks(spark)
+
+    set_up(spark, layers, source)
+    for number in range(progress["next"] if progress.get("cycle") == cycle else 0, 4):
+        if number:
+            merge_changes(layers, changes.where(delivery == number))
+        refresh_summary(spark, layers)
+        confirm_summary(spark, layers)
+        figures.replace_parts(_control_figures(spark, layers, number), [number], {"cycle": cycle, "next": number + 1})
+    return figures.read(spark)
+
+
 def _not_yet_merged(changes: DataFrame, stored: DataFrame) -> DataFrame:
     merged = stored.where("change_id IS NOT NULL").selectExpr(f"{ENTRY_ID} AS merged_id", "change_id AS merged_change")
     # Counting is cheap, because the statistics of the files rule out all rows that were never changed.
@@ -97,8 +148,38 @@ def _not_yet_merged(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return materialize(changes.join(merged, overtaken, "left_anti"))
 
 
-# Cross-check in DuckDB's SQL.
+def _control_figures(spark: SparkSession, layers: Layers, number: int) -> DataFrame:
+    keys = (month_start(), "currency_code")
+    in_bronze = bronze.table(layers, JOURNAL_ENTRY).read(spark).groupBy(*keys).agg(F.count("*").alias("bronze_rows"))
+    in_gold = summary_table(layers).read(spark).select(*keys, "entry_count", "exact_total")
+    return side_by_side([in_bronze, in_gold], [MONTH, "currency_code"]).selectExpr(
+        f"{number} AS delivery_number",
+        MONTH,
+        "currency_code",
+        "bronze_rows",
+        "entry_count AS gold_entries",
+        "double(exact_total) AS gold_amount",
+    )
+
+
+# Cross-checks in DuckDB's SQL.
 REFRESHED_SUMMARY_SQL = f"""
 WITH changed AS ({CHANGED_JOURNAL_SQL})
 SELECT * FROM (WITH journal_entry AS (FROM changed) SELECT * FROM ({gold.JOURNAL_SUMMARY_SQL}))
 """
+
+_MONTHLY_FIGURES_SQL = f"""{WITH_SILVER_SQL}
+SELECT date_trunc('month', journal_date)::DATE AS month_start, currency_code, count(*) - count(exact) AS bronze_rows,
+       count(exact) AS gold_entries, coalesce(sum(exact), 0)::DOUBLE AS gold_amount
+FROM (FROM journal_entry UNION ALL BY NAME FROM enriched) GROUP BY ALL
+"""
+
+DELIVERY_FIGURES_SQL = " UNION ALL ".join(
+    f"""SELECT {number} AS delivery_number, * FROM (
+        WITH changed AS (
+            WITH journal_entry_change AS (FROM journal_entry_change WHERE received_at < '{cut}') {CHANGED_JOURNAL_SQL}
+        )
+        FROM (WITH journal_entry AS (FROM changed) FROM ({_MONTHLY_FIGURES_SQL}))
+    )"""
+    for number, cut in enumerate(("-infinity", FIRST_CUT, SECOND_CUT, "infinity"))
+)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.layers.bronze import LoadError
 from ledgerfold.session import concurrently
 from ledgerfold.sources import landing
-from ledgerfold.sources.extracts import read_checked
+from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.namespaces import Layers
+from ledgerfold.sources.published import PublishedTable
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_LANDING
-from ledgerfold.sources.tables import Table
 
 
-def landing_tables(layers: Layers) -> tuple[Table, Table]:
+def landing_tables(layers: Layers) -> tuple[PublishedTable, PublishedTable]:
     """The typed table and the quarantine of the batch load."""
-    return Table(layers.bronze, "landed_entry"), Table(layers.bronze, "landed_entry_quarantine")
+    return PublishedTable(layers.bronze, "landed_entry"), PublishedTable(layers.bronze, "landed_entry_quarantine")
 
 
 def load_landed(layers: Layers, landed: DataFrame) -> None:
@@ -23,7 +23,7 @@ def load_landed(layers: Layers, landed: DataFrame) -> None:
     spark = landed.sparkSession
     typed, quarantine = landing_tables(layers)
 
-    def store(table: Table, rows: DataFrame) -> int:
+    def store(table: PublishedTable, rows: DataFrame) -> int:
         table.replace(rows)
         return table.read(spark).count()
 
@@ -41,7 +41,7 @@ def load_landed(layers: Layers, landed: DataFrame) -> None:
 def landing_typed_load(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
     """Type the landed entries, quarantine the bad ones, and report the outcome for each landed row."""
     layers = layers or Layers.trial()
-    load_landed(layers, read_checked(spark, source, JOURNAL_LANDING))
+    load_landed(layers, read_extract(spark, source, JOURNAL_LANDING))
     typed, quarantine = (table.read(spark) for table in landing_tables(layers))
     outcomes = typed.unionByName(quarantine.select("landing_id", "bad_field"), allowMissingColumns=True)
     return outcomes.select("landing_id", "bad_field", *JOURNAL_ENTRY.columns)

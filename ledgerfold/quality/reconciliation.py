@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import TOTAL_TYPE, exact_sum
 from ledgerfold.functions.periods import MONTH, month_start
+from ledgerfold.layers import bronze, views
 from ledgerfold.layers.gold import daily_figures
 from ledgerfold.layers.silver import WITH_SILVER_SQL, complete_entries
 from ledgerfold.operators.joins import side_by_side
+from ledgerfold.plans.incremental import summary_table
 from ledgerfold.sources.extracts import read_books
+from ledgerfold.sources.namespaces import Layers
+from ledgerfold.sources.schemas import JOURNAL_ENTRY
 
 
-def reconcile(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+def reconcile(raw: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Set the counts and totals of the raw entries, the complete entries and the summary side by side.
 
     ``gold`` may be daily figures or a stored summary, which carry exact totals, or the deployed view.
@@ -22,7 +26,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFram
     gold_total = F.col("exact_total") if "exact_total" in gold.columns else F.col("total_amount").cast(TOTAL_TYPE)
     dropped = F.count_if(F.isnull("amount"))
     layers = [
-        bronze.groupBy(*keys).agg(F.count("*").alias("bronze_rows"), dropped.alias("dropped_rows")),
+        raw.groupBy(*keys).agg(F.count("*").alias("bronze_rows"), dropped.alias("dropped_rows")),
         silver.groupBy(*keys).agg(F.count("*").alias("silver_rows"), exact_sum("amount").alias("silver_amount")),
         gold.groupBy(*keys).agg(F.sum("entry_count").alias("gold_entries"), F.sum(gold_total).alias("gold_amount")),
     ]
@@ -33,8 +37,26 @@ def reconcile(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFram
     )
 
 
-def layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Compare the counts and amounts of bronze, silver and gold for each month and currency."""
+def reconcile_stored(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Reconcile the stored journal with the deployed silver view and the stored summary, or else the gold view.
+
+    A layer that was never deployed is computed from bronze.
+    """
+    books, summary = bronze.stored_books(spark, layers), summary_table(layers)
+    silver, gold = complete_entries(books.entries), daily_figures(books)
+    if views.reopen(spark, layers):
+        silver, gold = spark.table(layers.silver.qualify(JOURNAL_ENTRY.name)), views.deployed_summary(spark, layers)
+    return reconcile(books.entries, silver, summary.read(spark) if summary.exists(spark) else gold)
+
+
+def layer_reconciliation(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
+    """Compare the counts and amounts of bronze, silver and gold for each month and currency.
+
+    If ``layers`` hold a journal, the stored layers are compared, so that a stale one shows. Otherwise all three are
+    computed from the source.
+    """
+    if layers and bronze.table(layers, JOURNAL_ENTRY).exists(spark):
+        return reconcile_stored(spark, layers)
     books = read_books(spark, source)
     return reconcile(books.entries, complete_entries(books.entries), daily_figures(books))
 

@@ -17,9 +17,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python line of every column expression takes longer than building the rest of a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table has a folder for each month. Listing ten years of them takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
 }
 
+# Without a shuffle, a task writes one file for each month that it meets. Large tasks keep those files few.
+LARGE_TASKS = {"spark.sql.files.maxPartitionBytes": "512m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings and ``settings`` on top. The master comes from ``spark-submit``."""

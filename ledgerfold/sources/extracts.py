@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerfold.session import concurrently
 from ledgerfold.sources.schemas import BRONZE_EXTRACTS, Extract
+from ledgerfold.workspace import any_of, folder_exists
 
 BATCH_BYTES_SETTING = "spark.ledgerfold.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 2**40
@@ -33,35 +34,41 @@ class Books(NamedTuple):
         return reduce(DataFrame.unionByName, described)
 
 
-def read_extract(spark: SparkSession, source: str, extract: Extract) -> DataFrame:
-    """Read an extract with its declared schema."""
-    return spark.read.schema(extract.schema).parquet(_path(source, extract))
-
+def read_whole(spark: SparkSession, source: str, extract: Extract) -> DataFrame:
+    """Read an extract with its declared types, and with any further columns that it has.
 
-def read_checked(spark: SparkSession, source: str, extract: Extract) -> DataFrame:
-    """Read an extract after comparing its files with the declaration, as a missing column would read as nulls."""
+    Raises ``SchemaError`` if a declared column is missing or of another type, as it would otherwise read as nulls.
+    """
     path = _path(source, extract)
-    extract.check_columns(spark.read.parquet(path).schema, path)
-    return read_extract(spark, source, extract)
+    found = spark.read.parquet(path).schema
+    extract.check_columns(found, path)
+    fields = [extract.schema[field.name] if field.name in extract.columns else field for field in found]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def read_books(spark: SparkSession, source: str) -> Books:
-    """Read the posting types, cost centres and journal entries of a source folder."""
-    return Books(*(read_extract(spark, source, extract) for extract in BRONZE_EXTRACTS))
+def read_extract(spark: SparkSession, source: str, extract: Extract) -> DataFrame:
+    """Like :func:`read_whole`, with the declared columns only."""
+    rows = read_whole(spark, source, extract)
+    return rows if rows.columns == extract.columns else rows.select(*extract.columns)
 
 
-def checked_books(spark: SparkSession, source: str) -> Books:
-    """Like :func:`read_books`, but the files must have the declared columns and types."""
-    return Books(*concurrently(spark, *(partial(read_checked, spark, source, extract) for extract in BRONZE_EXTRACTS)))
+def read_books(spark: SparkSession, source: str, read: Callable[..., DataFrame] = read_extract) -> Books:
+    """Read the posting types, cost centres and journal entries of a source folder."""
+    return Books(*concurrently(spark, *(partial(read, spark, source, extract) for extract in BRONZE_EXTRACTS)))
 
 
 def stream_extract(spark: SparkSession, source: str, extract: Extract) -> DataFrame:
-    """Read an extract's files as they arrive, taking a backlog in batches of ``spark.ledgerfold.bytesPerBatch``."""
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(source).rstrip("/"))
+    """Read an extract's files as they arrive, taking a backlog in batches of ``spark.ledgerfold.bytesPerBatch``.
+
+    If any have arrived already, their columns are checked first.
+    """
+    path = _path(source, extract)
+    if folder_exists(spark, path) and spark.read.schema(extract.schema).parquet(path).take(1):
+        read_whole(spark, source, extract)
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(extract.schema).option("maxBytesPerTrigger", batch_bytes)
     # A plain path would have to be a folder. A pattern matches a single file too.
-    return reader.parquet(f"{folder}/{{{extract.name}.parquet}}")
+    return reader.parquet(any_of(str(source).rstrip("/"), [f"{extract.name}.parquet"]))
 
 
 def _path(source: str, extract: Extract) -> str:

@@ -28,11 +28,15 @@ def string_literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class Namespace:
-    """A schema, optionally in a named catalog, and the format of the tables stored in it."""
+    """A schema, optionally in a named catalog, and the format of the tables stored in it.
+
+    The files of a trial lie in the application's own scratch folder, and end with it.
+    """
 
     schema: str
     catalog: str | None = None
     table_format: str = "parquet"
+    is_trial: bool = False
 
     @property
     def qualified(self) -> str:
@@ -42,18 +46,11 @@ class Namespace:
         """The full SQL name of a table or view in this schema."""
         return identifier(self.catalog, self.schema, name)
 
-    def outlasts(self, spark: SparkSession) -> bool:
-        """Whether the schema is still there after the application, which it is not in Spark's in-memory catalog."""
-        in_session_catalog = (self.catalog or spark.catalog.currentCatalog()) == "spark_catalog"
-        return not in_session_catalog or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-
     def create(self, spark: SparkSession) -> None:
-        """Create the schema unless it exists.
-
-        A lasting catalog chooses its location. Otherwise the files go in the application's own folder and end with it.
-        """
-        location = "" if self.outlasts(spark) else f"LOCATION {string_literal(new_path(spark))}"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified} {location}")
+        """Create the schema unless it exists. The catalog chooses its folder, in the warehouse, unless it is a trial."""
+        if not spark.catalog.databaseExists(self.qualified):
+            location = f"LOCATION {string_literal(new_path(spark))}" if self.is_trial else ""
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified} {location}")
 
     def folder(self, spark: SparkSession) -> str:
         """The folder of the schema's tables. The schema is created if need be."""
@@ -104,5 +101,14 @@ class Layers:
         """New, empty layers beside the configured ones, for a run that must not disturb them."""
         configured = cls.from_env()
         suffix = f"{label}_{uuid.uuid4().hex[:12]}"
-        namespaces = (configured.bronze, configured.silver, configured.gold)
-        return cls(*(replace(namespace, schema=f"{namespace.schema}_{suffix}") for namespace in namespaces))
+        return cls(*(replace(each, schema=f"{each.schema}_{suffix}", is_trial=True) for each in configured.by_name.values()))
+
+    @property
+    def by_name(self) -> dict[str, Namespace]:
+        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+
+    def drop_trial(self, spark: SparkSession) -> None:
+        """Take the schemas of a trial out of the catalog, with all that is in them. Other schemas are left alone."""
+        for namespace in self.by_name.values():
+            if namespace.is_trial:
+                spark.sql(f"DROP SCHEMA IF EXISTS {namespace.qualified} CASCADE")

@@ -116,4 +116,23 @@ JOURNAL_LANDING = _extract(
     *(StructField(column, StringType()) for column in JOURNAL_ENTRY.columns),
 )
 
+# Units of the group currency for one unit of a currency. A higher rate_id is a later quote.
+EXCHANGE_RATE = _extract(
+    "exchange_rate",
+    StructField("rate_id", LongType(), nullable=False),
+    StructField("currency_code", StringType()),
+    StructField("rate_date", DateType(), nullable=False),
+    StructField("rate", DoubleType()),
+)
+
+# Budget lines, which add up within a department, currency and month.
+DEPARTMENT_BUDGET = _extract(
+    "department_budget",
+    StructField("budget_line_id", LongType(), nullable=False),
+    StructField("department", StringType()),
+    StructField("currency_code", StringType()),
+    StructField("budget_date", DateType(), nullable=False),
+    StructField("amount", DoubleType()),
+)
+
 BRONZE_EXTRACTS = (POSTING_TYPE, COST_CENTRE, JOURNAL_ENTRY)

@@ -1,45 +1,25 @@
-"""Writes to catalog tables that can be repeated after a stop."""
+"""Catalog tables that grow in place, by writes that can be repeated after a stop."""
 
 from __future__ import annotations
 
-import json
 import secrets
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.operators.pruning import partition_values
-from ledgerfold.session import concurrently, session_defaults
 from ledgerfold.sources.namespaces import Namespace, string_literal
-from ledgerfold.workspace import folder_exists, staged
-
-_SEEDED = "ledgerfold.seeded"
-_PENDING = "ledgerfold.pendingRewrite"
+from ledgerfold.workspace import folder_exists
 
 # Other formats may ignore the option that confines an overwrite to some partitions, and would lose the rest.
 _PARTITION_FORMATS = ("parquet", "orc")
 
-# Without a shuffle, a task writes one file for each partition that it meets. Large tasks keep those files few.
-_LARGE_TASKS = {"spark.sql.files.maxPartitionBytes": "512m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
-
 
 @dataclass(frozen=True)
-class Table:
-    """A catalog table, optionally partitioned by one column.
-
-    Before a write, the rows of each partition are ``gathered`` into few files. Turn that off where they come arranged,
-    or are so many that the shuffle would cost more than the files that it saves.
-    """
+class NamedTable:
+    """A table's place in the catalog and in its schema's folder."""
 
     namespace: Namespace
     name: str
-    partition: str | None = None
-    gathered: bool = True
-
-    def __post_init__(self) -> None:
-        if self.partition and self.namespace.table_format not in _PARTITION_FORMATS:
-            raise ValueError(f"{self.qualified} must be stored as {' or '.join(_PARTITION_FORMATS)} for this job.")
 
     @property
     def qualified(self) -> str:
@@ -48,8 +28,16 @@ class Table:
     def path(self, spark: SparkSession) -> str:
         return f"{self.namespace.folder(spark)}/{self.name}"
 
-    def exists(self, spark: SparkSession) -> bool:
-        return spark.catalog.tableExists(self.qualified)
+
+@dataclass(frozen=True)
+class Table(NamedTable):
+    """A table in one folder, optionally partitioned by one column. Rows are written as they lie, without a shuffle."""
+
+    partition: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.partition and self.namespace.table_format not in _PARTITION_FORMATS:
+            raise ValueError(f"{self.qualified} must be stored as {' or '.join(_PARTITION_FORMATS)} for this job.")
 
     def has_partitions(self, spark: SparkSession) -> bool:
         """Whether a partitioned table was ever written to. This asks the catalog, and lists no files."""
@@ -60,106 +48,38 @@ class Table:
         spark.catalog.refreshTable(self.qualified)
         return spark.table(self.qualified)
 
-    def properties(self, spark: SparkSession) -> dict[str, str]:
-        return dict(spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Create a table without partitions, or replace its rows and columns.
-
-        The path is spelled out because Spark refuses to create a managed table over the files of a killed attempt.
-        """
-        writer = rows.write.format(self.namespace.table_format).mode("overwrite")
-        writer.options(path=self.path(rows.sparkSession), overwriteSchema=True).saveAsTable(self.qualified)
-
-    def is_seeded(self, spark: SparkSession) -> bool:
-        """Whether :meth:`seed` has run to its end, and nothing has replaced the table since."""
-        return self.exists(spark) and _SEEDED in self.properties(spark)
-
-    def seed(self, rows: DataFrame) -> None:
-        """Store the first rows of a table that is then kept up to date, unless an earlier run has done so.
+    def create_like(self, rows: DataFrame) -> None:
+        """Enter the table in the catalog with the columns of ``rows``, which may be a stream. No row is read.
 
-        Any other table of this name is replaced, so ``rows`` must not be read from it.
+        Partitions that the catalog does not know, because an earlier or a stopped run wrote them, are entered too.
         """
         spark = rows.sparkSession
-        if not self.is_seeded(spark):
-            spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
-            self.create_like(rows)
-            self._insert("OVERWRITE", self._laid_out(rows), mode="static")
-            self._set_properties(spark, {_SEEDED: "true"})
-
-    def create_like(self, rows: DataFrame) -> None:
-        """Create the table with the columns of ``rows``, which may be a stream, unless it exists. No row is read."""
-        spark = rows.sparkSession
         layout = f"PARTITIONED BY ({self.partition})" if self.partition else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified} ({rows.schema.toNullable().toDDL()})"
             f" USING {self.namespace.table_format} {layout} LOCATION {string_literal(self.path(spark))}"
         )
-
-    def recover_partitions(self, spark: SparkSession) -> None:
-        """Register the partitions whose files a stopped append had stored before it could tell the catalog."""
-        if folder_exists(spark, self.path(spark)):
+        if self.partition and folder_exists(spark, self.path(spark)):
             spark.catalog.recoverPartitions(self.qualified)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. A stop may leave some of them stored."""
-        self._insert("INTO", self._laid_out(rows))
+        self._insert("INTO", self._in_column_order(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, or all of a table that has none. After a stop, write again."""
-        self._insert("OVERWRITE", self._laid_out(rows))
-
-    def rewrite_partitions(
-        self, rows: DataFrame, partitions: Sequence[str], properties: Mapping[str, str] | None = None
-    ) -> None:
-        """Replace ``partitions`` by ``rows``, which may be derived from them and may leave some empty.
-
-        The rows are staged first. One catalog update then notes the staged folder and sets ``properties``: a stop
-        before it changes nothing, and after it :meth:`finish_rewrite` completes the work.
-        """
-        spark = rows.sparkSession
-        with staged(rows, self._staging_area(spark)) as name:
-            pending = json.dumps({"name": name, "partitions": list(partitions)})
-            self._set_properties(spark, {**(properties or {}), _PENDING: pending})
-            self.finish_rewrite(spark)
-
-    def finish_rewrite(self, spark: SparkSession) -> None:
-        """Complete a staged rewrite, if there is one. A job that rewrites the table calls this before reading it."""
-        pending = self.properties(spark).get(_PENDING)
-        if pending is None:
-            return
-        rewrite = json.loads(pending)
-        folder = f"{self._staging_area(spark)}/{rewrite['name']}"
-        rows = spark.read.schema(spark.table(self.qualified).schema).parquet(folder)
-        _, filled = concurrently(spark, lambda: self.overwrite(rows), lambda: partition_values(rows, self.partition))
-        for emptied in set(rewrite["partitions"]) - set(filled):
-            self.empty_partition(spark, emptied)
-        spark.sql(f"ALTER TABLE {self.qualified} UNSET TBLPROPERTIES ({string_literal(_PENDING)})")
+        """Replace the partitions that occur in ``rows``. After a stop, write again."""
+        self._insert("OVERWRITE", self._in_column_order(rows))
 
     def empty_partition(self, spark: SparkSession, value: str) -> None:
         """Overwrite one partition with no rows."""
         no_rows = spark.createDataFrame([], spark.table(self.qualified).drop(self.partition).schema).limit(0)
         self._insert("OVERWRITE", no_rows, "static", f"PARTITION ({self.partition} = {string_literal(value)})")
 
-    def _staging_area(self, spark: SparkSession) -> str:
-        """Staged rows may be the only copy of a partition, so they lie beside the table and last as long."""
-        return f"{self.namespace.folder(spark)}/_staged/{self.name}"
-
-    def _set_properties(self, spark: SparkSession, properties: Mapping[str, str]) -> None:
-        spark.sql(f"ALTER TABLE {self.qualified} SET TBLPROPERTIES ({_pairs(properties)})")
-
     def _insert(self, verb: str, rows: DataFrame, mode: str = "dynamic", partition: str = "") -> None:
         # Under Hadoop's default attempt number, a write would also commit the files that a killed one left behind.
-        options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31)), "partitionOverwriteMode": mode}
-        target = f"{self.qualified} WITH ({_pairs(options)}) {partition}"
-        with session_defaults(rows.sparkSession, {} if self.gathered else _LARGE_TASKS):
-            rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", rows=rows)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in order. Unlike ``repartition``, rebalancing splits a very large partition."""
-        rows = rows.select(*rows.sparkSession.table(self.qualified).columns)
-        return rows.hint("rebalance", self.partition) if self.partition and self.gathered else rows
-
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        target = f"{self.qualified} WITH ({attempt}, partitionOverwriteMode = '{mode}') {partition}"
+        rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", rows=rows)
 
-def _pairs(settings: Mapping[str, str]) -> str:
-    return ", ".join(f"{string_literal(key)} = {string_literal(value)}" for key, value in settings.items())
+    def _in_column_order(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*rows.sparkSession.table(self.qualified).columns)

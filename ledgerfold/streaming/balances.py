@@ -1,67 +1,84 @@
-"""Cost centre balances kept current from changes that arrive out of order and more than once."""
+"""Cost centre balances kept current from changes that arrive out of order and more than once.
+
+A batch costs what it holds. It reads only the blocks of ids that it concerns, and adds its signed movements to the
+stored ones. Now and then the movements are added up, so that reading the balances stays cheap.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import exact_sum
 from ledgerfold.layers.changes import CHANGED_JOURNAL_SQL, ENTRY_ID, latest_changes
 from ledgerfold.layers.silver import complete_entries
 from ledgerfold.operators.id_sets import id_set, members
-from ledgerfold.operators.pruning import near_ids
-from ledgerfold.session import concurrently
+from ledgerfold.operators.pruning import near_ids, partition_values
 from ledgerfold.sources.extracts import read_extract, stream_extract
 from ledgerfold.sources.namespaces import Layers
+from ledgerfold.sources.published import PublishedTable
 from ledgerfold.sources.schemas import JOURNAL_ENTRY, JOURNAL_ENTRY_CHANGE
 from ledgerfold.sources.tables import Table
-from ledgerfold.streaming.sinks import accumulate, run
-from ledgerfold.workspace import written
+from ledgerfold.streaming.sinks import LAST_BATCH, run_once_per_batch
+from ledgerfold.workspace import cached, written
+
+# Blocks of consecutive ids are dealt in turn to a fixed number of folders, so scattered ids cannot make more.
+ID_BLOCK_BITS = 22
+ID_FOLDERS = 1024
+
+# The movements are added up once this many batches have brought some.
+COMPACT_AFTER = 32
 
-# Balances are stored in this many partitions, and a batch rewrites those in which a balance moves.
-BUCKETS = 16
+BALANCE_VIEW = "centre_balance_live"
 
 _LEDGER = ("cost_centre_id", "currency_code")
 _POSTING = (*_LEDGER, "amount")
 
+_ADDED_UP = f"""
+SELECT {", ".join(_LEDGER)}, sum(entry_count) AS entry_count, sum(exact_total) AS exact_total
+FROM {{movements}} GROUP BY ALL HAVING sum(entry_count) > 0
+"""
+
 
-def balance_table(layers: Layers) -> Table:
-    """The current count and exact balance per cost centre and currency."""
-    return Table(layers.gold, "centre_balance_live", "bucket")
+def movement_table(layers: Layers) -> PublishedTable:
+    """Signed counts and exact totals per cost centre and currency, which add up to the current balances."""
+    return PublishedTable(layers.gold, "centre_balance_movement", "batch_id")
 
 
-def opening_table(layers: Layers) -> Table:
+def opening_table(layers: Layers) -> PublishedTable:
     """What each entry had posted when the balances were opened."""
-    return Table(layers.silver, "centre_balance_opening")
+    return PublishedTable(layers.silver, "centre_balance_opening", "id_folder")
 
 
 def change_table(layers: Layers) -> Table:
     """The changes that took effect, with the batch that brought them."""
-    return Table(layers.silver, "centre_balance_change")
+    return Table(layers.silver, "centre_balance_change", "id_folder")
 
 
 def maintain_balances(layers: Layers, entries: DataFrame, changes: DataFrame) -> None:
     """Apply the stream ``changes`` to the stored balances, which the first run opens from ``entries``."""
     spark = changes.sparkSession
-    balances, opening, logged = balance_table(layers), opening_table(layers), change_table(layers)
-    changes = changes.select(ENTRY_ID, "change_id", *_POSTING)
-    logged.create_like(changes.withColumn("batch_id", F.lit(0).cast("bigint")))
-    opening.seed(complete_entries(entries).select(ENTRY_ID, *_POSTING))
-    balances.seed(_totals(opening.read(spark).withColumn("copies", F.lit(1))))
+    movements, opening, logged = movement_table(layers), opening_table(layers), change_table(layers)
+    changes = changes.select(ENTRY_ID, "change_id", *_POSTING, _id_folder())
+    logged.create_like(_of_batch(changes, 0))
+    if not movements.exists(spark):
+        opening.replace(complete_entries(entries).select(ENTRY_ID, *_POSTING, _id_folder()))
+        movements.replace(_of_batch(_totals(opening.read(spark).withColumn("copies", F.lit(1))), -1))
+    movements.register(spark)
+    view = layers.gold.qualify(BALANCE_VIEW)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_ADDED_UP.format(movements=movements.qualified)}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        nearby = near_ids(batch, ENTRY_ID)
-        # Ignoring this batch's own changes makes a replay see what the first attempt saw.
-        earlier = logged.read(batch.sparkSession).where(nearby & (F.col("batch_id") < batch_id))
-        with written(_effective(batch, earlier)) as effective:
-            movements = _movements(effective, opening.read(batch.sparkSession).where(nearby))
-            concurrently(
-                batch.sparkSession,
-                lambda: logged.append(effective.withColumn("batch_id", F.lit(batch_id))),
-                lambda: accumulate(balances, _totals(movements), batch_id, _merge),
-            )
+        session = batch.sparkSession
+        with cached(batch):
+            folders, nearby = partition_values(batch, "id_folder"), near_ids(batch, ENTRY_ID)
+            # Ignoring this batch's own changes makes a replay see what the first attempt saw.
+            earlier = logged.read(session).where(F.col("id_folder").isin(folders) & (F.col("batch_id") < batch_id))
+            with written(_effective(batch, earlier.where(nearby))) as effective:
+                logged.append(_of_batch(effective, batch_id).hint("rebalance", "id_folder"))
+                _add(movements, _totals(_movements(effective, opening.read(session, folders).where(nearby))), batch_id)
 
-    run(spark, changes.writeStream.foreachBatch(apply), balances)
+    run_once_per_batch(changes, movements, apply)
 
 
 def stream_centre_balances(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
@@ -69,7 +86,25 @@ def stream_centre_balances(spark: SparkSession, source: str, layers: Layers | No
     layers = layers or Layers.trial()
     changes = stream_extract(spark, source, JOURNAL_ENTRY_CHANGE)
     maintain_balances(layers, read_extract(spark, source, JOURNAL_ENTRY), changes)
-    return balance_table(layers).read(spark).selectExpr(*_LEDGER, "entry_count", "double(exact_total) AS balance")
+    balances = spark.table(layers.gold.qualify(BALANCE_VIEW))
+    return balances.selectExpr(*_LEDGER, "entry_count", "double(exact_total) AS balance")
+
+
+def _id_folder() -> Column:
+    return F.pmod(F.shiftright(ENTRY_ID, ID_BLOCK_BITS), ID_FOLDERS).alias("id_folder")
+
+
+def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def _add(movements: PublishedTable, totals: DataFrame, batch_id: int) -> None:
+    spark, marks, added = totals.sparkSession, {LAST_BATCH: batch_id}, _of_batch(totals, batch_id)
+    if len(movements.parts(spark)) < COMPACT_AFTER:
+        movements.replace_parts(added, [batch_id], marks)
+    else:
+        added_up = spark.sql(_ADDED_UP, movements=added.unionByName(movements.read(spark)))
+        movements.replace(_of_batch(added_up, batch_id), marks=marks)
 
 
 def _effective(batch: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -92,15 +127,9 @@ def _totals(postings: DataFrame) -> DataFrame:
         postings.where("amount IS NOT NULL")
         .groupBy(*_LEDGER)
         .agg(F.sum("copies").alias("entry_count"), exact_sum("amount", "copies").alias("exact_total"))
-        .withColumn("bucket", F.pmod(F.hash("cost_centre_id"), BUCKETS))
     )
 
 
-def _merge(totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("entry_count", "exact_total"))
-    return totals.groupBy(*_LEDGER, "bucket").agg(*sums).where("entry_count > 0")
-
-
 # Cross-check in DuckDB's SQL.
 CURRENT_BALANCES_SQL = f"""
 SELECT cost_centre_id, currency_code, count(*) AS entry_count, sum(amount::VARCHAR::DECIMAL(38, 4))::DOUBLE AS balance

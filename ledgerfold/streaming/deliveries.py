@@ -9,8 +9,8 @@ from ledgerfold.functions.text import is_blank
 from ledgerfold.session import session_settings
 from ledgerfold.sources.extracts import stream_extract
 from ledgerfold.sources.namespaces import Layers
+from ledgerfold.sources.published import PublishedTable
 from ledgerfold.sources.schemas import JOURNAL_LANDING
-from ledgerfold.sources.tables import Table
 from ledgerfold.streaming.sinks import run
 
 QUIET_MINUTES = 30
@@ -19,9 +19,9 @@ QUIET_MINUTES = 30
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def delivery_table(layers: Layers) -> Table:
+def delivery_table(layers: Layers) -> PublishedTable:
     """The deliveries seen so far."""
-    return Table(layers.gold, "source_delivery_live")
+    return PublishedTable(layers.gold, "source_delivery_live")
 
 
 def monitor_deliveries(layers: Layers, landed: DataFrame, quiet_minutes: int) -> None:
@@ -42,7 +42,7 @@ def monitor_deliveries(layers: Layers, landed: DataFrame, quiet_minutes: int) ->
         .drop("session_window")
     )
     table.create_like(deliveries)
-    writer = deliveries.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.overwrite(rows))
+    writer = deliveries.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
     with session_settings(spark, _MERGE_BEFORE_SHUFFLE):
         run(spark, writer, table)
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import MONTH, with_month
+from ledgerfold.operators.id_sets import id_set, members
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.pruning import near_ids, partition_values
-from ledgerfold.session import concurrently
+from ledgerfold.session import LARGE_TASKS, concurrently, session_defaults
 from ledgerfold.sources import landing
 from ledgerfold.sources.extracts import stream_extract
 from ledgerfold.sources.namespaces import Layers
@@ -22,8 +23,8 @@ from ledgerfold.workspace import cached
 
 def ingest_tables(layers: Layers) -> tuple[Table, Table]:
     """The typed table, by month of the journal date, and the quarantine, by month of receipt."""
-    typed = Table(layers.bronze, "ingested_entry", MONTH, gathered=False)
-    return typed, Table(layers.bronze, "ingested_entry_quarantine", MONTH, gathered=False)
+    typed = Table(layers.bronze, "ingested_entry", MONTH)
+    return typed, Table(layers.bronze, "ingested_entry_quarantine", MONTH)
 
 
 def ingest(layers: Layers, landed: DataFrame) -> None:
@@ -48,8 +49,8 @@ def ingest(layers: Layers, landed: DataFrame) -> None:
 
     for table, rows in ((typed, good(landed)), (quarantine, bad(landed))):
         table.create_like(rows)
-        table.recover_partitions(landed.sparkSession)
-    run(landed.sparkSession, landed.writeStream.foreachBatch(store), typed)
+    with session_defaults(landed.sparkSession, LARGE_TASKS):
+        run(landed.sparkSession, landed.writeStream.foreachBatch(store), typed)
 
 
 def stream_bronze_ingest(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:
@@ -75,7 +76,8 @@ def _append_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> N
     with cached(rows):
         could_match = F.col(MONTH).isin(partition_values(rows, MONTH)) & near_ids(rows, identity[0])
         stored = table.read(rows.sparkSession).where(could_match).select(*identity)
-        append(lookup(rows.distinct(), stored, identity, "left_anti"))
+        same_ids = members(stored, identity[0], id_set(rows, identity[0]))
+        append(lookup(rows.distinct(), same_ids, identity, "left_anti"))
 
 
 # Cross-check in DuckDB's SQL.

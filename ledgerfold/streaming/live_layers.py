@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.functions.periods import MONTH
 from ledgerfold.layers import gold
 from ledgerfold.layers.silver import enriched_entries
+from ledgerfold.operators.pruning import partition_values
 from ledgerfold.sources.extracts import Books, read_extract, stream_extract
 from ledgerfold.sources.namespaces import Layers
+from ledgerfold.sources.published import PublishedTable
 from ledgerfold.sources.schemas import COST_CENTRE, JOURNAL_ENTRY, POSTING_TYPE
 from ledgerfold.sources.tables import Table
-from ledgerfold.streaming.sinks import accumulate, run
+from ledgerfold.streaming.sinks import LAST_BATCH, run, run_once_per_batch
+from ledgerfold.workspace import cached
 
 
 def enriched_table(layers: Layers) -> Table:
@@ -19,9 +22,9 @@ def enriched_table(layers: Layers) -> Table:
     return Table(layers.silver, "journal_entry_enriched_live")
 
 
-def summary_table(layers: Layers) -> Table:
+def summary_table(layers: Layers) -> PublishedTable:
     """The summary of the entries that have arrived so far."""
-    return Table(layers.gold, "journal_summary_live", MONTH)
+    return PublishedTable(layers.gold, "journal_summary_live", MONTH)
 
 
 def stream_books(spark: SparkSession, source: str) -> Books:
@@ -45,14 +48,15 @@ def maintain_summary(layers: Layers, books: Books) -> None:
     """
     table = summary_table(layers)
 
-    def merge(figures: DataFrame) -> DataFrame:
-        return gold.for_storage(figures.groupBy(*gold.SUMMARY_KEYS).agg(*gold.merged_figures()))
-
     def add(batch: DataFrame, batch_id: int) -> None:
-        accumulate(table, gold.for_storage(gold.daily_figures(books._replace(entries=batch))), batch_id, merge)
+        with cached(gold.for_storage(gold.daily_figures(books._replace(entries=batch)))) as additions:
+            months = partition_values(additions, MONTH)
+            both = additions.unionByName(table.read(batch.sparkSession, months))
+            merged = gold.for_storage(both.groupBy(*gold.SUMMARY_KEYS).agg(*gold.merged_figures()))
+            table.replace_parts(merged.hint("rebalance", MONTH), months, {LAST_BATCH: batch_id})
 
     table.create_like(gold.for_storage(gold.daily_figures(books)))
-    run(books.entries.sparkSession, books.entries.writeStream.foreachBatch(add), table)
+    run_once_per_batch(books.entries, table, add)
 
 
 def stream_silver_enriched(spark: SparkSession, source: str, layers: Layers | None = None) -> DataFrame:

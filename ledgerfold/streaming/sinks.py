@@ -9,19 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerfold.operators.pruning import partition_values
-from ledgerfold.sources.tables import Table
-from ledgerfold.workspace import cached
+from ledgerfold.sources.published import PublishedTable
+from ledgerfold.sources.tables import NamedTable
 
 TRIGGER_SETTING = "spark.ledgerfold.triggerInterval"
 
-_LAST_BATCH = "ledgerfold.lastBatch"
+LAST_BATCH = "last_batch"
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, table: Table) -> None:
+def run(spark: SparkSession, writer: DataStreamWriter, table: NamedTable) -> None:
     """Run a stream over the files that have arrived, or for good if ``spark.ledgerfold.triggerInterval`` is set.
 
     The checkpoint lies beside ``table``, so the two last equally long and a later run resumes where this one stopped.
@@ -35,17 +33,18 @@ def run(spark: SparkSession, writer: DataStreamWriter, table: Table) -> None:
         query.stop()
 
 
-def accumulate(table: Table, additions: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge one batch's ``additions`` with the stored rows of the partitions that they fall in.
+def run_once_per_batch(rows: DataFrame, table: PublishedTable, apply: Callable[[DataFrame, int], None]) -> None:
+    """Run ``apply`` on each batch of the stream ``rows`` that ``table`` does not hold yet.
 
-    The batch's number is committed together with its rows, so a batch that is replayed after a stop is skipped.
+    ``apply`` publishes the batch's number as the mark ``LAST_BATCH`` together with its rows, so a batch that is
+    replayed after a stop is skipped.
     """
-    spark = additions.sparkSession
-    table.finish_rewrite(spark)
-    if int(table.properties(spark).get(_LAST_BATCH, -1)) >= batch_id:
-        return
-    with cached(additions):
-        partitions = partition_values(additions, table.partition)
-        stored = table.read(spark).where(F.col(table.partition).isin(partitions))
-        merged = merge(additions.union(stored.select(*additions.columns)))
-        table.rewrite_partitions(merged, partitions, {_LAST_BATCH: str(batch_id)})
+
+    def unless_applied(batch: DataFrame, batch_id: int) -> None:
+        if table.marks(batch.sparkSession).get(LAST_BATCH, -1) < batch_id:
+            apply(batch, batch_id)
+
+    table.register(rows.sparkSession)
+    run(rows.sparkSession, rows.writeStream.foreachBatch(unless_applied), table)
+    # The batches were published in the stream's own session.
+    rows.sparkSession.catalog.refreshTable(table.qualified)

@@ -5,9 +5,10 @@ Everything kept here is either on shared storage or can be recomputed, so losing
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +35,46 @@ def new_path(spark: SparkSession) -> str:
     return f"{_application_folders[application]}/{uuid.uuid4().hex}"
 
 
+def any_of(folder: str, names: Iterable[str]) -> str:
+    """A path pattern that matches the given names beneath ``folder``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/{" + ",".join(names) + "}"
+
+
 def folder_exists(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` exists, on whichever file system it names."""
     files, path = _hadoop_path(spark, folder)
     return files.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    files, path = _hadoop_path(spark, folder)
+    files.mkdirs(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder; none if it does not exist."""
+    files, path = _hadoop_path(spark, folder)
+    return sorted(status.getPath().getName() for status in files.listStatus(path)) if files.exists(path) else []
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    files, path = _hadoop_path(spark, file)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    files, path = _hadoop_path(spark, file)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(files.create(draft)) as stream:
+        stream.write(text.encode())
+    if files.exists(path) or not files.rename(draft, path):
+        raise FileExistsError(f"{file} was written by another job.")
+
+
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     """The size of a file, or of all the files beneath a folder."""
     files, path = _hadoop_path(spark, folder)
@@ -67,13 +102,15 @@ def written(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame, parent: str) -> Iterator[str]:
-    """Write ``rows`` to a new subfolder of ``parent`` and yield its name. If the block fails, the subfolder stays."""
-    name = uuid.uuid4().hex
-    rows.write.parquet(f"{parent}/{name}")
-    yield name
-    files, path = _hadoop_path(rows.sparkSession, f"{parent}/{name}")
-    files.delete(path, True)
+def new_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield an unused name beneath ``parent``. If the block fails, what it wrote under that name is removed."""
+    name = uuid.uuid4().hex[:16]
+    try:
+        yield name
+    except BaseException:
+        files, path = _hadoop_path(spark, f"{parent}/{name}")
+        files.delete(path, True)
+        raise
 
 
 @contextmanager

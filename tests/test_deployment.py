@@ -1,6 +1,6 @@
 """Layer names, the bronze load, and the views over it."""
 
-import logging
+import inspect
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,15 +8,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfold.jobs import JOBS
 from ledgerfold.layers import bronze, views
-from ledgerfold.plans.full_refresh import deploy_views, journal_full_refresh, load_and_deploy
-from ledgerfold.sources.extracts import read_checked
+from ledgerfold.plans import reload, upkeep
+from ledgerfold.plans.full_refresh import bronze_load, deploy_views, journal_full_refresh, load_and_deploy
+from ledgerfold.sources.extracts import read_extract
 from ledgerfold.sources.namespaces import Layers, Namespace
+from ledgerfold.sources.published import PublishedTable
 from ledgerfold.sources.schemas import COST_CENTRE, JOURNAL_ENTRY, SchemaError
-from ledgerfold.sources.tables import Table
 from tests.support import as_arrow, books, centre, data_files, entry, frame, journal, rows_of, stopped_at, values_of
 
 
+@pytest.fixture(scope="module")
+def lacking(awkward, tmp_path_factory):
+    """A source folder in which every extract lacks its second column."""
+    folder = tmp_path_factory.mktemp("lacking")
+    for extract in Path(awkward.path).iterdir():
+        pq.write_table(pq.read_table(extract).remove_column(1), folder / extract.name)
+    return str(folder)
+
+
 def test_default_layer_names():
     assert Layers.from_env({}) == Layers(Namespace("dbo"), Namespace("silver"), Namespace("gold"))
 
@@ -54,14 +65,63 @@ def test_a_column_of_another_type_is_refused(spark, layers):
 def test_a_file_that_lacks_a_declared_column_is_refused(spark, tmp_path):
     pq.write_table(as_arrow("cost_centre", []).drop_columns("department"), tmp_path / "cost_centre.parquet")
     with pytest.raises(SchemaError, match="column department is missing"):
-        read_checked(spark, str(tmp_path), COST_CENTRE)
+        read_extract(spark, str(tmp_path), COST_CENTRE)
+
+
+def test_a_load_reports_its_count_and_a_preview(spark, source, layers, capsys):
+    source.deliver(cost_centre=[centre(7, "Works")] * 9)
+    bronze_load(spark, source.path, layers, quiet=True)
+    bronze_load(spark, source.path, layers)
+    report = capsys.readouterr().err
+    assert report.count("holds 9 rows") == 1
+    assert report.count("7 | C7 | None | Works") == bronze.PREVIEW_ROWS
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_refuses_extracts_that_lack_a_column(spark, lacking, layers, name):
+    takes_layers = "layers" in inspect.signature(JOBS[name]).parameters
+    with pytest.raises(SchemaError, match="is missing"):
+        JOBS[name](spark, lacking, *[layers] * takes_layers)
 
 
-def test_a_load_reports_its_count_and_a_preview(spark, layers, caplog):
-    with caplog.at_level(logging.INFO, "ledgerfold"):
-        bronze.load(spark, layers, (COST_CENTRE, frame(spark, "cost_centre", [centre(7, "Works")] * 9)))
-    assert "holds 9 rows" in caplog.text
-    assert caplog.text.count("7 | C7 | None | Works") == bronze.PREVIEW_ROWS
+def test_a_load_keeps_a_column_that_was_not_declared(spark, tmp_path, layers):
+    for name, like in {"posting_type": None, "journal_entry": None, "cost_centre": "cost_centre_reload"}.items():
+        pq.write_table(as_arrow(like or name, []), tmp_path / f"{name}.parquet")
+    stored = dict(rows_of(bronze_load(spark, str(tmp_path), layers), "table_name", "column_names"))
+    assert stored["cost_centre"].endswith(",modified_date,site_name")
+
+
+def test_gold_reads_through_a_failed_load_and_a_whole_one_can_be_taken_back(spark, layers):
+    def total():
+        return values_of(views.deployed_summary(spark, layers), "total_amount")
+
+    load_and_deploy(spark, layers, books(spark, [entry(1, 1.0)]))
+    before, newer = data_files(layers.bronze.folder(spark)), journal(spark, entry(2, 2.0), entry(3, 3.0)).repartition(1)
+    breaking = newer.withColumn("description", F.expr("IF(journal_entry_id = 3, raise_error('broken off'), 'fine')"))
+    with pytest.raises(Exception, match="broken off"):
+        bronze.load(spark, layers, (JOURNAL_ENTRY, breaking))
+    assert total() == [1.0] and data_files(layers.bronze.folder(spark)) == before
+
+    bronze.load(spark, layers, (JOURNAL_ENTRY, newer))
+    assert total() == [5.0]
+    upkeep.bronze_restore(spark, "journal_entry", layers)
+    assert total() == [1.0]
+    with pytest.raises(SchemaError, match="no earlier version"):
+        upkeep.bronze_restore(spark, "journal_entry", layers)
+    (superseded,) = values_of(upkeep.superseded_folders(spark, layers), "folder")
+    assert data_files(layers.bronze.folder(spark)) - data_files(superseded) == before
+
+
+def test_drift_is_reported_and_refused_where_the_views_need_the_column(spark, layers):
+    centres = frame(spark, "cost_centre_reload", [centre(1, "Works", site_name="Quay")])
+    load_and_deploy(spark, layers, books(spark, [entry(1, 1.0)])._replace(cost_centres=centres))
+    with pytest.raises(SchemaError, match="column department is int"):
+        reload.load_with_drift(layers, COST_CENTRE, centres.withColumn("department", F.lit(1)))
+    drifted = centres.withColumns({"site_name": F.lit(4), "floor area": F.lit(None).cast("int")})
+    assert rows_of(reload.load_with_drift(layers, COST_CENTRE, drifted).where("change_kind != 'kept'")) == [
+        ("floor area", "added", False, 0),
+        ("site_name", "retyped", False, 1),
+    ]
 
 
 def test_deployment_names_the_bronze_table_or_column_that_it_lacks(spark, layers):
@@ -69,7 +129,7 @@ def test_deployment_names_the_bronze_table_or_column_that_it_lacks(spark, layers
         views.deploy(spark, layers)
     ledger = books(spark, [])
     bronze.load_books(spark, layers, ledger)
-    Table(layers.bronze, "journal_entry").replace(ledger.entries.drop("amount"))
+    PublishedTable(layers.bronze, "journal_entry").replace(ledger.entries.drop("amount"))
     with pytest.raises(SchemaError, match="column amount is missing"):
         views.deploy(spark, layers)
 
@@ -99,11 +159,11 @@ def test_gold_follows_a_reload_with_other_columns(spark, layers, table_format):
     assert {file.suffix for file in data_files(layers.bronze.folder(spark))} == {f".{table_format}"}
 
 
-@pytest.mark.parametrize("step", [(Table, "replace", 2), (views, "view_stack")], ids=["load", "deployment"])
+@pytest.mark.parametrize("step", [(PublishedTable, "replace", 2), (views, "view_stack")], ids=["load", "deployment"])
 def test_a_full_refresh_repairs_a_stopped_one(spark, source, layers, step):
     source.deliver(journal_entry=[entry(1, 1.0), entry(2, 2.0)])
     # A write that was killed leaves files that no table owns.
-    orphaned = Path(Table(layers.bronze, "journal_entry").path(spark).removeprefix("file:"))
+    orphaned = Path(PublishedTable(layers.bronze, "journal_entry").path(spark).removeprefix("file:"))
     orphaned.mkdir()
     pq.write_table(as_arrow("journal_entry", [entry(9, 9.0)]), orphaned / "part-0.parquet")
     with stopped_at(*step):

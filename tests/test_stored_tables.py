@@ -3,15 +3,33 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerfold.history import versions
-from ledgerfold.layers import gold
-from ledgerfold.layers.bronze import LoadError
+from ledgerfold.layers import bronze, gold, views
 from ledgerfold.plans import backfill, export, incremental
+from ledgerfold.plans.full_refresh import journal_full_refresh, load_and_deploy
+from ledgerfold.quality.reconciliation import layer_reconciliation
 from ledgerfold.session import session_settings
+from ledgerfold.sources.published import PublishedTable
+from ledgerfold.sources.records import Records
+from ledgerfold.sources.schemas import COST_CENTRE, JOURNAL_ENTRY, SchemaError
 from ledgerfold.sources.tables import Table
-from tests.support import books, centre, change, data_files, day, entry, frame, moment, rows_of, stopped_at, values_of
+from tests.support import (
+    Source,
+    books,
+    centre,
+    change,
+    data_files,
+    day,
+    entry,
+    frame,
+    moment,
+    rows_of,
+    stopped_at,
+    values_of,
+)
 
 QUARTER = [entry(1, 1.0, "2025-01-10"), *[entry(2, 2.0, "2025-02-10")] * 2, entry(3, 3.0, "2025-03-10")]
 
@@ -22,12 +40,10 @@ CHANGES = [
     *[change(3, entry(4, 4.0, "2025-03-10"))] * 2,
 ]
 
-# A rewrite stages its rows, notes them in the catalog, overwrites the partitions, and empties those without rows.
-REWRITE_STEPS = ["_set_properties", "overwrite", "empty_partition"]
+# A rewrite writes its rows to a new folder, adds the record that names it, and then points the catalog there.
+REWRITE_STEPS = ["_write", "_publish", "_point_catalog_at"]
 
-
-def month_files(spark, table, month):
-    return data_files(f"{table.path(spark)}/month_start={month}")
+JANUARY = "2025-01-01"
 
 
 def feed(spark, *changes):
@@ -37,19 +53,21 @@ def feed(spark, *changes):
 @pytest.mark.parametrize("step", REWRITE_STEPS)
 def test_a_stopped_merge_is_completed_and_leaves_other_months_alone(spark, source, layers, step):
     source.deliver(journal_entry=QUARTER, journal_entry_change=CHANGES)
-    incremental.seed_journal(layers, frame(spark, "journal_entry", QUARTER))
-    january = month_files(spark, incremental.journal_table(layers), "2025-01-01")
-    with stopped_at(Table, step):
+    journal_full_refresh(spark, source.path, layers)
+    table = bronze.table(layers, JOURNAL_ENTRY)
+    january = table.parts(spark)[JANUARY]
+    with stopped_at(PublishedTable, step):
         incremental.merge_changes(layers, feed(spark, *CHANGES))
 
     merged = incremental.journal_entry_upsert(spark, source.path, layers)
     assert rows_of(merged, "journal_entry_id", "amount") == [(1, 1.0), (2, 20.0), (3, 3.0), (4, 4.0)]
-    assert month_files(spark, incremental.journal_table(layers), "2025-01-01") == january != set()
+    assert rows_of(spark.table(table.qualified)) == rows_of(merged)
+    assert table.parts(spark)[JANUARY] == january
 
 
 def test_a_later_feed_of_old_changes_rewrites_nothing(spark, layers):
-    table = incremental.journal_table(layers)
-    incremental.seed_journal(layers, frame(spark, "journal_entry", QUARTER))
+    table = bronze.table(layers, JOURNAL_ENTRY)
+    table.replace(frame(spark, "journal_entry", QUARTER))
     incremental.merge_changes(layers, feed(spark, CHANGES[0]))
     before = data_files(table.path(spark))
     incremental.merge_changes(layers, feed(spark, *CHANGES[:2]))
@@ -57,77 +75,134 @@ def test_a_later_feed_of_old_changes_rewrites_nothing(spark, layers):
 
     incremental.merge_changes(layers, feed(spark, change(7, entry(2, None, "2025-01-10"))))
     assert rows_of(table.read(spark), "journal_entry_id", "amount") == [(1, 1.0), (2, None), (3, 3.0)]
+    written = data_files(layers.bronze.folder(spark)) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2
 
 
-def test_a_merge_refuses_a_journal_that_is_not_laid_out_for_it(spark, layers):
-    with pytest.raises(LoadError, match="seed it first"):
+def test_a_merge_refuses_a_journal_that_was_never_loaded(spark, layers):
+    with pytest.raises(SchemaError, match="load it first"):
         incremental.merge_changes(layers, feed(spark))
 
 
-def test_a_stopped_refresh_is_completed_and_leaves_other_months_alone(spark, layers):
-    ledger, table = books(spark, QUARTER), incremental.summary_table(layers)
-    incremental.seed_summary(layers, ledger)
-    january = month_files(spark, table, "2025-01-01")
-    with stopped_at(Table, "empty_partition"):
-        incremental.refresh_summary(layers, ledger, feed(spark, *CHANGES))
-
-    incremental.refresh_summary(layers, ledger, feed(spark, *CHANGES))
-    assert rows_of(table.read(spark), "journal_date", "entry_count", "total_amount") == [
+def test_gold_follows_a_load_and_separate_feeds(spark, source, layers, tmp_path):
+    def refreshed(name, *changes):
+        delivery = Source(tmp_path / name).deliver(journal_entry_change=changes)
+        return incremental.gold_incremental_refresh(spark, delivery.path, layers)
+
+    journal_full_refresh(spark, source.deliver(journal_entry=[*QUARTER, entry(4, 4.0, "2025-03-10")]).path, layers)
+    refreshed("first", change(1, entry(3, 100.0, "2025-03-10")))
+    january = incremental.summary_table(layers).parts(spark)[JANUARY]
+    summary = refreshed("second", change(2, entry(4, 200.0, "2025-03-10")))
+    assert rows_of(summary, "total_amount", "entry_count") == [(1.0, 1), (4.0, 2), (300.0, 2)]
+    assert rows_of(summary) == rows_of(views.deployed_summary(spark, layers))
+    assert incremental.summary_table(layers).parts(spark)[JANUARY] == january
+
+    before = [data_files(layer.folder(spark)) for layer in (layers.bronze, layers.gold)]
+    refreshed("again", change(1, entry(3, 100.0, "2025-03-10")))
+    assert [data_files(layer.folder(spark)) for layer in (layers.bronze, layers.gold)] == before
+
+
+def test_a_stopped_refresh_shows_as_stale_and_is_completed(spark, source, layers):
+    load_and_deploy(spark, layers, books(spark, QUARTER))
+    incremental.refresh_summary(spark, layers)
+    incremental.merge_changes(layers, feed(spark, *CHANGES))
+    with stopped_at(PublishedTable, "_publish"):
+        incremental.refresh_summary(spark, layers)
+    assert values_of(layer_reconciliation(spark, source.path, layers), "balanced") == [False, False, False, True]
+    with pytest.raises(bronze.LoadError, match="differs from the gold view"):
+        incremental.confirm_summary(spark, layers)
+
+    assert incremental.refresh_summary(spark, layers) == ["2025-02-01", "2025-03-01", "2025-04-01"]
+    assert rows_of(incremental.summary_table(layers).read(spark), "journal_date", "entry_count", "total_amount") == [
         (day("2025-01-10"), 1, 1.0),
         (day("2025-03-10"), 2, 7.0),
         (day("2025-04-10"), 1, 20.0),
     ]
-    assert month_files(spark, table, "2025-01-01") == january != set()
+    assert values_of(layer_reconciliation(spark, source.path, layers), "balanced") == [True] * 3
+
 
+def test_the_summary_follows_an_entry_that_moves_twice_and_new_labels(spark, layers):
+    bronze.load_books(spark, layers, books(spark, [entry(1, 1.0, "2025-01-10")]))
+    for number, on in enumerate(("2025-02-10", "2025-03-10")):
+        incremental.merge_changes(layers, feed(spark, change(number, entry(1, 1.0, on))))
+        incremental.refresh_summary(spark, layers)
+    bronze.load(spark, layers, (COST_CENTRE, frame(spark, "cost_centre", [centre(1, "Stores")])))
+    incremental.refresh_summary(spark, layers)
+    summary = incremental.summary_table(layers).read(spark)
+    assert rows_of(summary, "journal_date", "department") == [(day("2025-03-10"), "Stores")]
 
-def test_an_entry_that_moves_again_leaves_the_month_of_the_last_refresh(spark, layers):
-    ledger = books(spark, [entry(1, 1.0, "2025-01-10")])
-    moves = [change(1, entry(1, 1.0, "2025-02-10")), change(2, entry(1, 1.0, "2025-03-10"))]
-    incremental.refresh_summary(layers, ledger, feed(spark, moves[0]))
-    incremental.refresh_summary(layers, ledger, feed(spark, *moves))
-    assert values_of(incremental.summary_table(layers).read(spark), "journal_date") == [day("2025-03-10")]
+
+def test_a_stopped_cycle_keeps_the_figures_of_its_finished_deliveries(spark, source, layers):
+    arrivals = {"2026-01-10": (5, 10.0), "2026-01-11": (4, 99.0), "2026-01-21": (6, 30.0)}
+    changes = [change(number, entry(1, amount)) | {"received_at": moment(at)} for at, (number, amount) in arrivals.items()]
+    source.deliver(journal_entry=[entry(1, 1.0)] * 2, journal_entry_change=changes)
+    with stopped_at(incremental, "confirm_summary", call=3):
+        incremental.journal_delivery_cycle(spark, source.path, layers)
+    figures = incremental.journal_delivery_cycle(spark, source.path, layers)
+    expected = [(0, 2, 2.0), (1, 1, 10.0), (2, 1, 10.0), (3, 1, 30.0)]
+    assert rows_of(figures, "delivery_number", "bronze_rows", "gold_amount") == expected
 
 
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_writes_do_not_depend_on_the_overwrite_mode_of_the_session(spark, layers, mode):
     table = Table(layers.silver, "parts", "part")
+    first = spark.sql("VALUES ('kept', 1), ('old', 2), ('emptied', 3) AS rows(text, part)")
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
-        table.replace(spark.sql("VALUES ('gone', 0) AS rows(text, part)"))
-        replaced = data_files(table.path(spark))
-        table.seed(spark.sql("VALUES ('kept', 1), ('old', 2), ('emptied', 3) AS rows(text, part)"))
+        table.create_like(first)
+        table.overwrite(first)
         table.overwrite(spark.sql("VALUES (2, 'new') AS rows(part, text)"))
         table.empty_partition(spark, "3")
     assert rows_of(table.read(spark)) == [("kept", 1), ("new", 2)]
-    assert not replaced & data_files(table.path(spark))
 
 
-def test_a_rewrite_works_in_a_folder_whose_name_spark_would_redact(spark, layers, tmp_path):
-    spark.sql(f"CREATE SCHEMA {layers.silver.qualified} LOCATION '{tmp_path}/hourly secrets'")
-    table = Table(layers.silver, "parts", "part")
-    table.seed(spark.sql("VALUES (1, 1) AS rows(number, part)"))
-    table.rewrite_partitions(table.read(spark).selectExpr("number + 1 AS number", "part"), ["1"])
-    assert rows_of(table.read(spark)) == [(2, 1)]
+def test_a_rewrite_works_in_a_folder_whose_name_spark_would_redact_or_expand(spark, layers, tmp_path):
+    spark.sql(f"CREATE SCHEMA {layers.silver.qualified} LOCATION '{tmp_path}/hourly secrets [1]'")
+    table = PublishedTable(layers.silver, "parts", "part")
+    table.replace(spark.sql("VALUES (1, 1), (5, 2) AS rows(number, part)"))
+    table.replace_parts(table.read(spark, ["1"]).selectExpr("number + 1 AS number", "part"), ["1"])
+    assert rows_of(spark.table(table.qualified)) == [(2, 1), (5, 2)]
+
+
+def test_records_are_counted_and_a_second_writer_is_refused(spark, tmp_path):
+    records = Records(spark, str(tmp_path))
+    for number in range(10):
+        assert (records.count(), records.last()) == (number, number - 1 if number else None)
+        records.add(number)
+    with pytest.raises(FileExistsError):
+        records.add("late", after=9)
 
 
 def test_an_append_ignores_the_finished_tasks_of_a_killed_write(spark, layers):
     table = Table(layers.silver, "numbers")
-    table.replace(spark.range(1))
+    table.create_like(spark.range(1))
+    table.append(spark.range(1))
     spark.range(7, 8).write.parquet(f"{table.path(spark)}/_temporary/0/task_202501010000_0001_m_000000")
     table.append(spark.range(1, 2))
     assert values_of(table.read(spark), "id") == [0, 1]
 
 
-@pytest.mark.parametrize("step", ["overwrite", "append"], ids=["before the rows", "before the record"])
+@pytest.mark.parametrize(
+    "step", [(Table, "overwrite"), (backfill, "make_folder")], ids=["before the rows", "before the record"]
+)
 def test_a_backfill_resumes_with_the_incomplete_months(spark, layers, step):
     ledger, table = books(spark, QUARTER), backfill.monthly_table(layers)
-    with stopped_at(Table, step, call=2):
-        backfill.backfill(layers, ledger, step_rows=1)
-    january = month_files(spark, table, "2025-01-01")
+    with stopped_at(*step, call=2):
+        backfill.backfill(layers, ledger, months_at_once=1)
+    january = data_files(f"{table.path(spark)}/month_start={JANUARY}")
 
     assert backfill.backfill(layers, ledger) == ["2025-02-01", "2025-03-01"]
     assert backfill.backfill(layers, ledger) == []
     assert values_of(table.read(spark), "journal_entry_id") == [1, 2, 2, 3]
-    assert month_files(spark, table, "2025-01-01") == january != set()
+    assert data_files(f"{table.path(spark)}/month_start={JANUARY}") == january != set()
+
+
+def test_a_backfill_of_three_years_that_stops_in_month_20_resumes_there(spark, layers):
+    months = [f"{year}-{month:02}-01" for year in (2023, 2024, 2025) for month in range(1, 13)]
+    ledger = books(spark, [entry(number, 1.0, month) for number, month in enumerate(months)])
+    with stopped_at(backfill, "_store", call=20):
+        backfill.backfill(layers, ledger, months_at_once=1)
+    assert backfill.backfill(layers, ledger) == months[19:]
+    assert values_of(backfill.monthly_table(layers).read(spark), "journal_entry_id") == list(range(36))
 
 
 def test_redoing_a_month_replaces_that_month_alone(spark, layers):
@@ -159,9 +234,21 @@ def test_history_grows_by_extract_and_a_repeated_load_adds_nothing(spark, layers
         2: [centre(1, "Stores", modified_date=february)],
     }
     for number in (1, 2, 2):
-        versions.record_versions(layers, versions.as_versions({number: frame(spark, "cost_centre", extracts[number])}))
+        versions.record_extracts(spark, layers, frame(spark, "cost_centre", extracts[number]))
     assert rows_of(versions.history_table(layers).read(spark), "valid_from", "valid_to", "department") == [
         (january, february, "Works"),
         (february, march, "Stores"),
         (march, None, "Works"),
     ]
+
+
+def test_history_keeps_the_versions_of_earlier_deliveries(spark, layers, tmp_path):
+    a, b, c = ([centre(1, name, modified_date=moment(f"2025-0{month}-01"))] for month, name in enumerate("ABC", 1))
+    first = Source(tmp_path / "first").deliver(cost_centre=a, cost_centre_reload=b)
+    second = Source(tmp_path / "second").deliver(cost_centre=b, cost_centre_reload=c)
+    versions.cost_centre_history(spark, first.path, layers)
+    assert values_of(versions.cost_centre_history(spark, second.path, layers), "department") == ["A", "B", "C"]
+    before = data_files(layers.bronze.folder(spark))
+    for again in (first, second):
+        assert values_of(versions.cost_centre_history(spark, again.path, layers), "department") == ["A", "B", "C"]
+    assert data_files(layers.bronze.folder(spark)) == before

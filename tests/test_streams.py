@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from ledgerfold.jobs import CROSS_CHECKS, JOBS
+from ledgerfold.operators.pruning import near_ids
 from ledgerfold.session import session_settings
 from ledgerfold.sources.extracts import BATCH_BYTES_SETTING
+from ledgerfold.sources.published import PublishedTable
 from ledgerfold.sources.tables import Table
 from ledgerfold.streaming import balances, deliveries, ingest, live_layers
 from ledgerfold.streaming.sinks import TRIGGER_SETTING
@@ -78,29 +80,60 @@ def test_the_live_silver_table_hides_the_files_of_an_unfinished_batch(spark, sou
     assert values_of(table.read(spark), "journal_entry_id") == [1]
 
 
-@pytest.mark.parametrize("step", ["_set_properties", "overwrite"], ids=["before the commit", "after the commit"])
+@pytest.mark.parametrize("step", ["_publish", "_point_catalog_at"], ids=["before the commit", "after the commit"])
 def test_a_backdated_entry_is_added_once_to_the_live_summary(spark, source, layers, step):
     source.deliver(journal_entry=[entry(1, 0.1, "2023-01-15"), entry(2, 5.0, "2025-12-31")])
     live_layers.stream_gold_summary(spark, source.path, layers)
     source.deliver(journal_entry=[entry(3, 0.2, "2023-01-15")])
-    with stopped_at(Table, step):
+    # The catalog is also pointed at the table once when the stream starts.
+    with stopped_at(PublishedTable, step, call=1 if step == "_publish" else 2):
         live_layers.stream_gold_summary(spark, source.path, layers)
     summary = live_layers.stream_gold_summary(spark, source.path, layers)
     assert rows_of(summary, "total_amount", "entry_count") == [(0.3, 2), (5.0, 1)]
 
 
-@pytest.mark.parametrize("step", ["append", "rewrite_partitions"], ids=["log not written", "balances not written"])
+@pytest.mark.parametrize(
+    "step", [(Table, "append"), (PublishedTable, "replace_parts")], ids=["log not written", "balances not written"]
+)
 def test_a_change_moves_its_entry_once_and_an_older_one_not_at_all(spark, source, layers, step):
     source.deliver(
         journal_entry=[entry(1, 1.0), entry(1, 1.0), entry(2, 7.0, cost_centre_id=2)],
         journal_entry_change=[change(5, entry(1, 3.0, cost_centre_id=2))],
     )
-    with stopped_at(Table, step):
+    with stopped_at(*step):
         balances.stream_centre_balances(spark, source.path, layers)
     source.deliver(journal_entry_change=[change(4, entry(1, 100.0, cost_centre_id=3))])
     assert rows_of(balances.stream_centre_balances(spark, source.path, layers)) == [(2, "AAA", 2, 10.0)]
 
 
+def test_a_small_batch_of_changes_opens_only_its_id_blocks_and_rewrites_nothing(spark, source, layers, monkeypatch):
+    monkeypatch.setattr(balances, "COMPACT_AFTER", 2)
+    ids = [block << balances.ID_BLOCK_BITS for block in range(10)]
+    source.deliver(journal_entry=[entry(each, 1.0) for each in ids])
+    balances.stream_centre_balances(spark, source.path, layers)
+    movements = balances.movement_table(layers)
+    before = movements.parts(spark)
+    # These files are corrupted on purpose, so that opening one would fail the batch.
+    for file in data_files(balances.opening_table(layers).path(spark)):
+        if not file.parent.name.endswith("=3"):
+            file.write_bytes(b"unreadable")
+
+    source.deliver(journal_entry_change=[change(1, entry(ids[3], 5.0)), change(2, entry(10**18 - 1, 0.5))])
+    assert rows_of(balances.stream_centre_balances(spark, source.path, layers)) == [(1, "AAA", 11, 14.5)]
+    assert before.items() < movements.parts(spark).items()
+
+    source.deliver(journal_entry_change=[change(3, entry(ids[3], None))])
+    assert rows_of(balances.stream_centre_balances(spark, source.path, layers)) == [(1, "AAA", 10, 9.5)]
+    assert len(movements.parts(spark)) == 1
+
+
+def test_one_far_off_id_does_not_widen_the_filter_on_the_others(spark):
+    ids = spark.createDataFrame([(each,) for each in (*range(100), *range(90_000, 90_100), 10**18 - 1)], "id long")
+    nearby = near_ids(ids, "id")
+    assert ids.where(nearby).count() == 201
+    assert spark.range(100_000).where(nearby).count() == 200
+
+
 def test_with_a_trigger_interval_a_stream_runs_until_it_is_stopped(spark, source, layers):
     with session_settings(spark, {TRIGGER_SETTING: "100 milliseconds"}), ThreadPoolExecutor(1) as pool:
         job = pool.submit(live_layers.stream_silver_enriched, spark, source.path, layers)

@@ -15,18 +15,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077"])
-def test_a_cluster_must_name_a_shared_folder(master):
-    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = master
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session)
-
-
-def test_staged_rows_are_removed_after_use_but_outlast_a_failure(spark, tmp_path):
-    with workspace.staged(spark.range(1), str(tmp_path)) as used:
-        assert (tmp_path / used).exists()
-    with pytest.raises(KeyError), workspace.staged(spark.range(1), str(tmp_path)) as kept:
+def test_without_a_shared_folder_they_go_to_the_warehouse():
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    session = mock.Mock(**{"conf.get": settings.get, "sparkContext.getCheckpointDir.return_value": None})
+    assert workspace.shared_folder(session) == "hdfs:///warehouse/_scratch"
+
+
+def test_only_the_folder_of_a_failed_write_is_removed(spark, tmp_path):
+    with workspace.new_subfolder(spark, str(tmp_path)) as kept:
+        (tmp_path / kept).mkdir()
+    with pytest.raises(KeyError), workspace.new_subfolder(spark, str(tmp_path)) as failed:
+        (tmp_path / failed).mkdir()
         raise KeyError
     assert list(tmp_path.iterdir()) == [tmp_path / kept]
 
