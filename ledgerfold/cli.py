@@ -10,25 +10,22 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from ledgerfold.jobs import JOBS
+from ledgerfold.jobs import COMMANDS
 from ledgerfold.session import build_session
 from ledgerfold.sources.namespaces import Layers
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 
-log = logging.getLogger(__name__)
-
 
 def parser() -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's parameters."""
     top = argparse.ArgumentParser(prog="ledgerfold", description="General-ledger data jobs on Spark.")
     commands = top.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--output", metavar="FOLDER", help="save the result as Parquet in this new folder")
-        _, source, *options = inspect.signature(job).parameters.values()
-        command.add_argument("source", nargs="?" if source.default is None else None, help="the folder of the extracts")
+        _, *options = inspect.signature(job).parameters.values()
         for option in options:
             _add_option(command, option)
     return top
@@ -37,16 +34,18 @@ def parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that parsed ``arguments`` name."""
     options = dict(vars(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    job, output = COMMANDS[options.pop("job")], options.pop("output")
     if "trial" in options:
         options["layers"] = Layers.trial() if options.pop("trial") else Layers.from_env()
-        if not options["layers"].bronze.outlasts(spark):
-            log.warning("The catalog is in memory, so stored tables and stream progress end with this run.")
-    result = job(spark, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    try:
+        result = job(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show()
+    finally:
+        if "layers" in options:
+            options["layers"].drop_trial(spark)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,8 +58,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    if option.name == "layers":
+    flag = f"--{option.name.replace('_', '-')}"
+    if option.name == "source":
+        command.add_argument("source", nargs="?" if option.default is None else None, help="the folder of the extracts")
+    elif option.default is option.empty:
+        command.add_argument(option.name)
+    elif option.name == "layers":
         command.add_argument("--trial", action="store_true", help="store in new schemas beside the configured ones")
+    elif option.default is False:
+        command.add_argument(flag, action="store_true")
     else:
-        flag, reader = f"--{option.name.replace('_', '-')}", _READERS[type(option.default)]
+        reader = _READERS[type(option.default)]
         command.add_argument(flag, type=reader, default=option.default, help="default: %(default)s")

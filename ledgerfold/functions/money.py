@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL_TYPE = "DECIMAL(38, 4)"
+WHOLE_TYPE = "DECIMAL(38, 0)"
 
 
 def _needs_no_rounding(amount: str) -> str:
@@ -31,6 +32,11 @@ def exact(amount: str) -> Column:
     return F.expr(f"IF({_needs_no_rounding(amount)}, {scaled}, CAST({amount} AS DECIMAL(28, 4)))")
 
 
+def ten_thousandths(exact_amount: Column) -> Column:
+    """A decimal amount as a whole number of its last place, so that Spark never rounds a product of it."""
+    return (exact_amount * 10000).cast(WHOLE_TYPE)
+
+
 def exact_sum_sql(amount: str, copies: str = "1") -> str:
     """SQL for the exact total of an amount, each row counted ``copies`` times.
 

@@ -7,12 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ledgerfold.audit import amounts, digits, matching, recurring, reversals
+from ledgerfold.currency import conversion
 from ledgerfold.history import as_known, as_of, corrections, extract_diff, versions
 from ledgerfold.layers import changes, deduplicated, gold, silver
 from ledgerfold.learning import anomalies, coding, forecast
-from ledgerfold.plans import backfill, export, full_refresh, incremental, landing_load, reload
+from ledgerfold.plans import backfill, export, full_refresh, incremental, landing_load, reload, reporting_pack, upkeep
 from ledgerfold.quality import freshness, housekeeping, keys, labels, profile, reconciliation, repairs, senders
-from ledgerfold.reports import estimates, largest, lateness, ledger, movements, periods
+from ledgerfold.reports import allocation, budgets, estimates, largest, lateness, ledger, movements, periods
 from ledgerfold.streaming import balances, deliveries, ingest, live_layers
 
 Job = Callable[..., DataFrame]
@@ -82,9 +83,21 @@ CROSS_CHECKS: dict[Job, str | None] = {
     amounts.amount_outliers: amounts.OUTLIERS_SQL,
     amounts.monetary_unit_sample: amounts.UNIT_SAMPLE_SQL,
     digits.first_digit_deviations: digits.FIRST_DIGITS_SQL,
+    incremental.journal_delivery_cycle: incremental.DELIVERY_FIGURES_SQL,
+    reporting_pack.group_reporting_pack: reporting_pack.PACK_SQL,
+    full_refresh.stored_layers_reopen: full_refresh.CONTENTS_SQL,
+    reload.bronze_schema_drift: reload.COLUMN_DRIFT_SQL,
+    conversion.gold_group_currency: conversion.CONVERTED_SUMMARY_SQL,
+    conversion.currency_revaluation: conversion.REVALUATION_SQL,
+    conversion.stale_rate_exposure: conversion.EXPOSURE_SQL,
+    budgets.budget_variance: budgets.BUDGET_VARIANCE_SQL,
+    allocation.shared_cost_allocation: allocation.ALLOCATION_SQL,
     coding.posting_type_suggestion: None,
     forecast.department_forecast: None,
     anomalies.entry_anomaly_score: None,
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for job in CROSS_CHECKS}
+
+# The command line also offers the upkeep of the stored layers.
+COMMANDS = JOBS | {job.__name__: job for job in (upkeep.bronze_restore, upkeep.superseded_folders)}

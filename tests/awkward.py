@@ -29,6 +29,7 @@ TIMES = [
     *map(moment, ("0001-01-01", "1969-12-31 23:59:59.5", "2025-01-31 23:59:59.999999", "2025-02-01", "2026-01-01")),
     *map(moment, ("2025-02-01 18:00", "2025-09-28 02:30", "2025-12-31 23:59:58.5", "9999-12-31 23:59:59")),
 ]
+RATES = [None, 0.0, -1.5, 1.0, 0.1, 0.0000000001, 1.2345678901, 9999.9999999999]
 TYPE_IDS = [1, 1, 1, 1, 1, 1, 2, 3, 4, -7]
 CENTRE_IDS = [1] * 12 + [0, -1, 2**40, *range(2, 9)]
 ENTRY_IDS = [*range(-70, 200), 2**17 - 1, 2**17, 2**34 + 1, 10**18 - 1, 2**62 - 1, -(2**62) + 1]
@@ -46,7 +47,7 @@ TIME_TEXTS = [None] * 24 + [
 
 
 def awkward_rows(seed: int) -> dict[str, list[Record]]:
-    """The records of all six extracts."""
+    """The records of all extracts."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -86,6 +87,13 @@ def awkward_rows(seed: int) -> dict[str, list[Record]]:
         text = {"currency_code": pick(CURRENCIES), "description": pick(["x", "x", " x", None])}
         return {**receipt, **ids, **times, **text, "journal_date": pick(DAY_TEXTS), "amount": pick(AMOUNT_TEXTS)}
 
+    def quote(rate_id: int) -> Record:
+        return {"rate_id": rate_id, "currency_code": pick(CURRENCIES), "rate_date": pick(DAYS), "rate": pick(RATES)}
+
+    def budget_line(line_id: int) -> Record:
+        series = {"department": pick([*LABELS, None]), "currency_code": pick([*CURRENCIES, "VRK"])}
+        return {"budget_line_id": line_id, **series, "budget_date": pick(DAYS), "amount": pick(AMOUNTS)}
+
     def with_repeats(records: list[Record]) -> list[Record]:
         return records + chance.choices(records, k=len(records) // 6)
 
@@ -102,4 +110,6 @@ def awkward_rows(seed: int) -> dict[str, list[Record]]:
         "journal_entry": with_repeats([entry() for _ in range(400)] + far_off),
         "journal_entry_change": with_repeats(changes),
         "journal_landing": [landed(number) for number in range(-10, 300)],
+        "exchange_rate": [quote(number) for number in range(-5, 25)],
+        "department_budget": [budget_line(number) for number in range(-5, 150)],
     }

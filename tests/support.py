@@ -29,6 +29,8 @@ EXTRACTS = {
         schemas.COST_CENTRE_RELOAD,
         schemas.JOURNAL_ENTRY_CHANGE,
         schemas.JOURNAL_LANDING,
+        schemas.EXCHANGE_RATE,
+        schemas.DEPARTMENT_BUDGET,
     )
 }
 
