@@ -5,7 +5,7 @@ be an identifier, form lexical patterns, and patterns and values form a graph ov
 trusted if most of its distinct values are known to be of one kind. Trusted patterns vouch for their other values,
 which in the next pass vouch for further patterns. A discovered value is then marked wherever it occurs.
 
-The texts are searched once. The graph holds only hashes, and a value or pattern counts once however often it is copied.
+The texts are searched once. The graph holds only hashes, and a value counts once however often it is copied.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
     Offsets are code points from 0, with exclusive ends. Spans are ordered by start, then email, ip, card, phone and
     secret; these may overlap each other. Discovered ones are of the kind ``identifier`` and overlap nothing. A null or
-    empty text has no spans. Every row is kept with the spans of its own text, even if its ``doc_id`` is null or repeated.
+    empty text has no spans. Every row keeps the spans of its own text, even if its ``doc_id`` is null or repeated.
     """
     joined, spans = _with_spans(docs, bootstrap)
     public = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
@@ -61,7 +61,8 @@ def mask_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
     def up_to_mark(span: Column) -> Column:
         between = F.substr("text", span["covered"] + 1, span["start"] - span["covered"])
-        return F.when(span["start"] >= span["covered"], F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+        mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        return F.when(span["start"] >= span["covered"], F.concat(between, mark))
 
     joined, spans = _with_spans(docs, bootstrap)
     rest = F.substr("text", F.array_max(F.col(spans)["end"]) + 1)
@@ -80,7 +81,8 @@ def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, str]:
     earlier = Window.partitionBy("row").orderBy("start", "format").rowsBetween(Window.unboundedPreceding, -1)
     marked = mentions.where("is_seed").unionByName(discovered)
     covered = marked.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    listed = covered.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "format", "end", "kind", "covered"))))
+    span = F.struct("start", "format", "end", "kind", "covered")
+    listed = covered.groupBy("row").agg(F.sort_array(F.collect_list(span)))
 
     key, spans = unused_name(docs, "row"), unused_name(docs, "spans")
     return docs.withColumn(key, row).join(materialize(listed.toDF(key, spans)), key, "left").drop(key), spans

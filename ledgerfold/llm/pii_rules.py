@@ -40,6 +40,10 @@ def _is_phone_number(value: Column) -> Column:
     return F.size(_digits(value)).between(10, 15)
 
 
+def _looks_random(value: Column) -> Column:
+    return (F.size(F.array_distinct(matches(value, "."))) >= 14) & (F.regexp_count(value, F.lit("[0-9][A-Za-z]")) >= 3)
+
+
 def has_digit_or_at(value: Column) -> Column:
     """Whether a text has what every format here needs."""
     return value.rlike("[0-9@]")
@@ -53,12 +57,8 @@ BASE_FORMATS = (
     Format("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number),
 )
 
-# A long value assigned to a name that announces a credential.
-SECRET = Format(
-    "secret",
-    r"""(?<![\w/+-])(?=[\w/+-]{16})(?<=(?i:token|secret|password|api_key)\x20?[=:]\x20?["']?)[\w/+-]++""",
-    has_digit_or_at,
-)
+# A long, quoted string that looks random. Keys that look less so are left to be discovered by their context.
+SECRET = Format("secret", r"""(?<=["'])[A-Za-z0-9]{32,}+(?=["'])""", _looks_random)
 
 SEED_FORMATS = (*BASE_FORMATS, SECRET)
 

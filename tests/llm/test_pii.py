@@ -1,10 +1,12 @@
 """Personal data against the plain patterns, and bootstrapping by hand. All values are made up for these tests."""
 
 import random
+import re
 
 import pytest
 
 from ledgerfold.llm import pii, queries
+from ledgerfold.llm.corpus import read_table
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, clashing_columns_survive, documents, runs_python, with_clashing_columns
 
@@ -27,11 +29,15 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
     assert [len(row.pii) for row in found] == [0, 0, 0, 0, 1, 20_000]
 
 
-def test_counts_of_the_sample_and_its_clean_documents(spark, sample, sample_texts):
-    for row, text in zip(sorted(queries.personal_data(spark, sample).collect()), sample_texts, strict=True):
+def test_the_sample_s_keys_are_discovered_and_its_clean_documents_left_alone(spark, data_dir):
+    source = str(data_dir / "sf0.1")
+    rows = queries.personal_data(spark, source).join(read_table(spark, source, "documents"), "doc_id").collect()
+    for row, text in ((row, row.text) for row in rows):
         kinds = [kind for kind, _, _ in brute_force.formatted_data(text)]
         assert row[1:5] == tuple(map(kinds.count, BASE_KINDS))
-        assert bool(row.spans) == bool(kinds or "token = " in text)
+        must_mark, may_mark = (bool(kinds or re.search(key, text)) for key in ('token = "', "[0-9a-fA-F]{40}"))
+        assert must_mark <= bool(row.spans) <= may_mark
+    assert any("identifier" in row.spans for row in rows)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -55,7 +61,7 @@ def test_masking_changes_only_the_spans_of_each_row(spark):
     rows = [
         (1, "é🙂 a@b.example, 10.0.0.1.", "é🙂 [EMAIL], [IP]."),
         (1, "é🙂 a@b.example, 10.0.0.1.", "é🙂 [EMAIL], [IP]."),
-        (1, 'token = "0123456789abcdef0123"', 'token = "[SECRET]"'),
+        (1, 'token = "0a1b2c3d4e5f6789a0b1c2d3e4f56789"', 'token = "[SECRET]"'),
         (None, "to root@10.0.0.1.example or 10.0.0.2", "to [EMAIL] or [IP]"),
         (2, "clean since 1999", "clean since 1999"),
         (3, None, None),
