@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.corpus import shuffle_partitions
 from ledgerfold.llm.expressions import or_empty
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
@@ -18,7 +19,9 @@ _UNSAFE_IN_TEXT = r"[\\#]|(?<=<)/"
 _UNSAFE_IN_ROLE = rf"{_UNSAFE_IN_TEXT}|\x20"
 
 
-def prefix_examples(turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def prefix_examples(
+    turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False, turns_per_task: int = 1000
+) -> DataFrame:
     """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one example for each turn of ``target_role``.
 
     An example has ``conv_id``, ``n_turns``, its ``text``, the code points ``loss_start`` to ``loss_end`` (exclusive)
@@ -27,17 +30,17 @@ def prefix_examples(turns: DataFrame, target_role: str = "assistant", keep_unans
 
     A null role or text is empty. Turns are ordered by number with null last, then by role and text; repeated rows are
     repeated turns. Rows without a ``conv_id`` belong to no conversation and are left out, and other columns are
-    ignored. The turns are shuffled once. A task holds one conversation at a time, which is the size of its last
-    example; the examples are streamed.
-    """
-    turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    gathered = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("all"))
-    written = gathered.select("conv_id", F.transform("all", _written).alias("written"), F.col("all.role").alias("roles"))
+    ignored.
 
+    The turns are shuffled once. A task holds one conversation at a time, which is the size of its last example, and
+    streams the examples. Those of a conversation with more than ``turns_per_task`` turns are made by several tasks.
+    """
     n_turns, is_reply = F.col("index") + 1, F.col("role") == target_role
     is_whole = n_turns == F.size("written")
     examples = (
-        written.select("conv_id", "written", F.posexplode("roles").alias("index", "role"))
+        _conversations(turns, turns_per_task)
+        .select("conv_id", "written", "first", F.posexplode("roles").alias("offset", "role"))
+        .withColumn("index", F.col("first") + F.col("offset"))
         .where(is_reply | (is_whole & F.lit(keep_unanswered)))
         .withColumn("text", F.concat_ws("", F.slice("written", 1, n_turns)))
     )
@@ -96,6 +99,24 @@ def read_back(examples: DataFrame) -> DataFrame:
     )
 
 
+def _conversations(turns: DataFrame, turns_per_task: int) -> DataFrame:
+    """Each conversation's ``written`` turns, with the ``roles`` of those from ``first`` on that the row expands."""
+    grouped = turns.where("conv_id IS NOT NULL").groupBy("conv_id")
+    turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    whole = grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
+        "conv_id", F.transform("turns", _written).alias("written"), F.col("turns.role").alias("roles")
+    )
+    if grouped.count().where(F.col("count") > turns_per_task).isEmpty():
+        return whole.withColumn("first", F.lit(0))
+
+    is_long = F.size("roles") > turns_per_task
+    firsts = F.sequence(F.lit(0), F.size("roles") - 1, F.lit(turns_per_task))
+    parts = whole.where(is_long).withColumn("first", F.explode(firsts))
+    spread = parts.repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
+    sliced = spread.withColumn("roles", F.slice("roles", F.col("first") + 1, turns_per_task))
+    return whole.where(~is_long).withColumn("first", F.lit(0)).unionByName(sliced)
+
+
 def _written(turn: Column) -> Column:
     return F.concat(_header(turn["role"]), _escaped(turn["text"], _UNSAFE_IN_TEXT), F.lit(TURN_END))
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.llm import chat
@@ -22,7 +23,8 @@ def test_each_reply_gets_all_earlier_turns_and_the_only_loss(spark):
     assert not runs_python(examples)
 
 
-def test_hostile_and_odd_turns_are_read_back_exactly(spark):
+@pytest.mark.parametrize("turns_per_task", [3, 1000])
+def test_hostile_and_odd_turns_are_read_back_exactly(spark, turns_per_task):
     pick = random.Random(0)
 
     def hostile():
@@ -38,7 +40,8 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
         for _ in range(300)
     ]
     turns += [*turns[:20], (99, 0, "assistant", "long " * 100_000)]
-    examples = chat.prefix_examples(with_clashing_columns(spark.createDataFrame(turns, SCHEMA)), keep_unanswered=True)
+    given = with_clashing_columns(spark.createDataFrame(turns, SCHEMA))
+    examples = chat.prefix_examples(given, keep_unanswered=True, turns_per_task=turns_per_task)
 
     def digests(rows):
         whole = "".join(f"{role}\n{text}\n" for role, text in rows)
