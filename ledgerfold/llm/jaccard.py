@@ -15,6 +15,9 @@ No link between classes is lost, and no pairs within a class are listed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.arrays import bounds_of
 from ledgerfold.llm.components import connected_components, relabel
 from ledgerfold.llm.corpus import filter_by_id, one_per_id
-from ledgerfold.llm.parity_sketch import Similarity
+from ledgerfold.llm.parity_sketch import Similarity, Tile
 from ledgerfold.llm.postings import Postings, repeated_postings
 from ledgerfold.llm.texts import sliced_udf
 from ledgerfold.operators.forest import trace_to_roots
@@ -43,29 +46,71 @@ def similarity_classes(
     that is null or has no words is linked with nothing. Rows that share an id are one document, whose greatest text
     counts. Rows without an id and all other columns are ignored. ``tile_shingles`` does not affect the result.
     """
-    return _classes(one_per_id(docs.select("doc_id", "text")), similarity, tile_shingles)
+    return _classes(_index(one_per_id(docs.select("doc_id", "text")), similarity, tile_shingles))
+
+
+def similarity_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """The :func:`similarity_classes` with ``n_links``, the exact number of other documents that each is linked with.
+
+    Pairs are counted inside tiles and never listed. Still, every pair of different texts in a group of near copies
+    must be verified for this, so ask only for the classes where those are enough.
+    """
+    index = _index(one_per_id(docs.select("doc_id", "text")), similarity, tile_shingles)
+    return _classes(index).join(_link_counts(index), "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row, with all its columns, of each of the :func:`similarity_classes`: that of the least ``doc_id``."""
     docs = one_per_id(docs)
-    duplicates = materialize(_classes(docs, similarity, TILE_SHINGLES).where("doc_id != component_id"))
+    duplicates = materialize(similarity_classes(docs, similarity).where("doc_id != component_id"))
     return filter_by_id(docs, duplicates, "left_anti")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+class _Index(NamedTuple):
+    """Every document with the ``original`` of its set, and the buckets and sets of originals that may link."""
+
+    members: DataFrame
+    buckets: DataFrame
+    sets: DataFrame
+    similarity: Similarity
+    tile_shingles: int
+
+
+def _index(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> _Index:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     members = materialize(_with_first_equal_set(docs, similarity))
-    originals = filter_by_id(docs, members.where("doc_id != component_id"), "left_anti")
-    n_shingles = members.where("doc_id = component_id").agg(F.sum("n_shingles")).first()[0] or 0
+    originals = filter_by_id(docs, members.where("doc_id != original"), "left_anti")
+    n_shingles = members.where("doc_id = original").agg(F.sum("n_shingles")).first()[0] or 0
     buckets = materialize(_rarest_blocks(materialize(_shared_blocks(originals, similarity, n_shingles))))
     sets = materialize(_shingle_sets(filter_by_id(docs, buckets.where("is_first")), similarity))
+    return _Index(members, buckets, sets, similarity, tile_shingles)
+
+
+def _classes(index: _Index) -> DataFrame:
+    def bridge(tile: Tile, rows: pa.Table) -> pa.Table:
+        links = np.array(tile.spanning_links(rows["root"].to_numpy()), np.int64).reshape(-1, 2)
+        return pa.table({"node": links[:, 0], "other": links[:, 1]})
 
-    stars = trace_to_roots(_links_to_leaders(buckets, sets, similarity)).select("node", "root")
-    bridges = connected_components(_links_between_classes(buckets, stars, sets, similarity, tile_shingles))
+    stars = trace_to_roots(_links_to_leaders(index.buckets, index.sets, index.similarity)).select("node", "root")
+    labelled = relabel(index.buckets.withColumn("root", F.col("doc_id")), "root", stars)
+    bridges = connected_components(_compare_tiles(index, labelled, bridge, "node long, other long"))
     linked = materialize(relabel(stars, "root", bridges).unionByName(bridges))
     least = linked.groupBy(F.col("root").alias("node")).agg(F.min(F.least("node", "root")).alias("root"))
-    return relabel(relabel(members, "component_id", linked), "component_id", materialize(least))
+    rooted = relabel(index.members.withColumnRenamed("original", "component_id"), "component_id", linked)
+    return relabel(rooted, "component_id", materialize(least))
+
+
+def _link_counts(index: _Index) -> DataFrame:
+    def count(tile: Tile, rows: pa.Table) -> pa.Table:
+        return pa.table({"doc_id": rows["doc_id"], "copies": tile.link_counts(rows["copies"].to_numpy())})
+
+    copies = materialize(index.members.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("copies")))
+    weighted = index._replace(sets=index.sets.join(copies, "doc_id"))
+    linked = _compare_tiles(weighted, index.buckets.withColumn("root", F.col("doc_id")), count, copies.schema.toDDL())
+    totals = copies.union(linked).groupBy(F.col("doc_id").alias("original")).agg((F.sum("copies") - 1).alias("n_links"))
+    return lookup(index.members, totals, ["original"]).select("doc_id", "n_links")
 
 
 def _with_first_equal_set(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,7 +124,7 @@ def _with_first_equal_set(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = materialize(docs.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*"))
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     return lookup(sets, firsts.where("n > 1"), ["digest"]).select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("original")
     )
 
 
@@ -144,20 +189,18 @@ def _links_to_leaders(buckets: DataFrame, sets: DataFrame, similarity: Similarit
     return compared.where(similarity.is_link(*sizes)).select(F.col("doc_id").alias("node"), "parent")
 
 
-def _links_between_classes(
-    buckets: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
+def _compare_tiles(
+    index: _Index, labelled: DataFrame, work: Callable[[Tile, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Links of ``node`` and ``other``, both roots, that span all links between the classes found so far."""
+    """Do ``work`` on pairs of tiles. Documents with different roots and a common bucket meet in exactly one."""
+    similarity = index.similarity
 
-    def compare(pair: pa.Table) -> pa.Table:
-        pair = pair.sort_by("doc_id")
-        sides = pair["doc_id" if pair["low"][0] == pair["high"][0] else "tile"].to_numpy()
-        shingles = [row.values.to_numpy().view(np.uint64) for row in pair["shingles"]]
-        links = np.array(similarity.spanning_links(shingles, pair["root"].to_numpy(), sides), np.int64).reshape(-1, 2)
-        return pa.table({"node": links[:, 0], "other": links[:, 1]})
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        sides = rows["doc_id" if rows["low"][0] == rows["high"][0] else "tile"].to_numpy()
+        return work(Tile(similarity, [row.values.to_numpy().view(np.uint64) for row in rows["shingles"]], sides), rows)
 
-    labelled = relabel(buckets.select("key", "doc_id", "band", F.col("doc_id").alias("root")), "root", roots)
-    tiled = materialize(_tiles_of_mixed_buckets(labelled, tile_shingles))
+    tiled = materialize(_tiles_of_mixed_buckets(labelled, index.tile_shingles))
     present = tiled.groupBy("key", F.col("tile").alias("visited")).agg(
         F.min("root").alias("least"), F.max("root").alias("greatest")
     )
@@ -167,7 +210,7 @@ def _links_between_classes(
         .selectExpr("doc_id", "root", "tile", "least(tile, visited) AS low", "greatest(tile, visited) AS high")
         .distinct()
     )
-    return visits.join(sets, "doc_id").groupBy("low", "high").applyInArrow(compare, "node long, other long")
+    return visits.join(index.sets, "doc_id").groupBy("low", "high").applyInArrow(compare, schema)
 
 
 def _tiles_of_mixed_buckets(labelled: DataFrame, tile_shingles: int) -> DataFrame:

@@ -25,7 +25,7 @@ _BLOCKS_PER_DIFFERENCE = 1.75
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more."""
+    """Texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more."""
 
     width: int = 5
     percent: int = 75
@@ -75,29 +75,49 @@ class Similarity:
                 blocks = np.concatenate([blocks, np.flatnonzero(sketch == 0)[: spoilt + 1 - len(blocks)]])
             yield band, len(blocks) - spoilt, sketch[blocks] + (blocks * 64 + band).view(np.uint64) * GOLDEN
 
-    def spanning_links(self, sets: Sequence[np.ndarray], labels: np.ndarray, sides: np.ndarray) -> list[tuple[int, int]]:
-        """Enough pairs of ``labels`` to connect all linked sets of different ``sides``.
 
-        Sets that are already connected are not compared. Of the others, only those are verified whose sketches, with
-        one bit flipped for each shingle, are close enough.
-        """
-        sizes, labels, links = np.array([len(shingles) for shingles in sets]), labels.copy(), []
-        sketches = np.zeros((len(sets), sizes.max() // 8 + 1), np.uint64)
-        for sketch, shingles in zip(sketches, sets):
+class Tile:
+    """The shingle sets that one task compares, each with a sketch in which every shingle flips one bit.
+
+    Only sets of different ``sides`` are compared.
+    """
+
+    def __init__(self, similarity: Similarity, sets: Sequence[np.ndarray], sides: np.ndarray) -> None:
+        self._similarity, self._sets, self._sides = similarity, sets, sides
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._sketches = np.zeros((len(sets), self._sizes.max() // 8 + 1), np.uint64)
+        for sketch, shingles in zip(self._sketches, sets):
             np.bitwise_xor.at(sketch, _places(shingles, len(sketch)), np.uint64(1) << (shingles & 63))
 
-        for index, shingles in enumerate(sets):
-            others = np.flatnonzero((labels[:index] != labels[index]) & (sides[:index] != sides[index]))
-            distances = np.bitwise_count(sketches[others] ^ sketches[index]).sum(axis=1)
-            for other in others[distances <= self.max_difference(sizes[index], sizes[others])].tolist():
-                if labels[other] == labels[index]:
-                    continue
-                shared = len(np.intersect1d(shingles, sets[other], assume_unique=True))
-                if self.is_link(shared, sizes[index], sizes[other]):
+    def spanning_links(self, labels: np.ndarray) -> list[tuple[int, int]]:
+        """Enough pairs of ``labels`` to connect all linked sets. Sets that are already connected are not compared."""
+        labels, links = labels.copy(), []
+        for index in range(len(labels)):
+            for other in self._close_to(index, np.flatnonzero(labels[:index] != labels[index])):
+                if labels[other] != labels[index] and self._is_link(index, other):
                     links.append((labels[index], labels[other]))
                     labels[labels == labels[index]] = labels[other]
         return links
 
+    def link_counts(self, weights: np.ndarray) -> np.ndarray:
+        """For each set, the summed ``weights`` of those that it is linked with."""
+        counts = np.zeros_like(weights)
+        for index in range(len(weights)):
+            linked = [other for other in self._close_to(index, np.arange(index)) if self._is_link(index, other)]
+            counts[index] += weights[linked].sum()
+            counts[linked] += weights[index]
+        return counts
+
+    def _close_to(self, index: int, others: np.ndarray) -> list[int]:
+        """Those of the ``others`` that their Hamming distance from a set does not rule out."""
+        others = others[self._sides[others] != self._sides[index]]
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[index]).sum(axis=1)
+        return others[distances <= self._similarity.max_difference(self._sizes[index], self._sizes[others])].tolist()
+
+    def _is_link(self, index: int, other: int) -> bool:
+        left, right = self._sets[index], self._sets[other]
+        return self._similarity.is_link(len(np.intersect1d(left, right, assume_unique=True)), len(left), len(right))
+
 
 def _band(size: int) -> int:
     return max((size - 1).bit_length(), _LOWEST_BAND)

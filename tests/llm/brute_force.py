@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,14 +18,15 @@ def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
 
 
-def similarity_classes(texts: list, width: int = 5, percent: int = 75) -> list[tuple[int, int, int]]:
-    sets, classes = [shingles(text, width) for text in texts], list(range(len(texts)))
+def similarity_join(texts: list, width: int = 5, percent: int = 75) -> list[tuple[int, int, int, int]]:
+    sets, classes, links = [shingles(text, width) for text in texts], list(range(len(texts))), Counter()
     for (i, left), (j, right) in combinations(enumerate(sets), 2):
         shared = len(left & right)
         if shared and 100 * shared >= percent * (len(left) + len(right) - shared):
+            links.update((i, j))
             kept, dropped = sorted((classes[i], classes[j]))
             classes = [kept if each == dropped else each for each in classes]
-    return [(i, len(sets[i]), classes[i]) for i in range(len(texts))]
+    return [(i, len(sets[i]), classes[i], links[i]) for i in range(len(texts))]
 
 
 def without_repeats(texts: list, length: int = 100) -> list[tuple[list[tuple[int, int]], bytes]]:
@@ -56,8 +57,8 @@ def quality_counts(text: str | None) -> tuple:
 def license_names(text: str | None) -> tuple[int, list[tuple[int, str]]]:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
     names = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    places = range(len(words))
-    return len(words), [(at, label) for at in places for label, name in names.items() if words[at : at + len(name)] == name]
+    tries = product(range(len(words)), names.items())
+    return len(words), [(at, label) for at, (label, name) in tries if words[at : at + len(name)] == name]
 
 
 def formatted_data(text: str | None) -> list[tuple[str, int, int]]:

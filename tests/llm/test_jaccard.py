@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from ledgerfold.llm import jaccard, queries
 from ledgerfold.llm.arrays import mix
 from ledgerfold.llm.components import connected_components
-from ledgerfold.llm.parity_sketch import Similarity
+from ledgerfold.llm.parity_sketch import Similarity, Tile
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, clashing_columns_survive, documents, prose, with_clashing_columns, words
 
@@ -42,15 +42,15 @@ def hard_texts():
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("width", "percent", "tile_shingles"), [(5, 75, 2_000), (2, 90, 1 << 18)])
-def test_classes_equal_those_of_all_pairs(spark, width, percent, tile_shingles):
+def test_classes_and_links_equal_those_of_all_pairs(spark, width, percent, tile_shingles):
     texts = hard_texts()
-    found = jaccard.similarity_classes(documents(spark, texts), Similarity(width, percent), tile_shingles)
-    assert sorted(map(tuple, found.collect())) == brute_force.similarity_classes(texts, width, percent)
+    found = jaccard.similarity_join(documents(spark, texts), Similarity(width, percent), tile_shingles)
+    assert sorted(map(tuple, found.collect())) == brute_force.similarity_join(texts, width, percent)
 
 
 def test_classes_of_the_sample(spark, sample, sample_texts):
     found = queries.near_duplicate_classes(spark, sample)
-    assert sorted(map(tuple, found.collect())) == brute_force.similarity_classes(sample_texts)
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in brute_force.similarity_join(sample_texts)]
 
 
 @settings(max_examples=400, deadline=None)
@@ -62,7 +62,7 @@ def test_barely_linked_sets_share_the_blocks_that_they_must(shared, split, perce
     sketches = [{band: (needed, keys) for band, needed, keys in similarity.block_keys(side)} for side in (left, right)]
     (left_needs, left_keys), (right_needs, right_keys) = (side[max(map(min, sketches))] for side in sketches)
     assert len(np.intersect1d(left_keys, right_keys)) >= max(left_needs, right_needs) >= 1
-    assert similarity.spanning_links([left, right], np.arange(2), np.arange(2)) == [(1, 0)]
+    assert Tile(similarity, [left, right], np.arange(2)).spanning_links(np.arange(2)) == [(1, 0)]
 
 
 def test_one_whole_row_of_each_class_stays(spark):

@@ -38,7 +38,7 @@ def test_rejected_documents_go(stages):
 
 def test_the_first_of_each_class_stays(stages):
     ids, texts = zip(*sorted({(row.doc_id, row.text) for row in stages[1].where("doc_id IS NOT NULL").collect()}))
-    firsts = [ids[index] for index, _, first in brute_force.similarity_classes(texts) if index == first]
+    firsts = [ids[index] for index, _, first, _ in brute_force.similarity_join(texts) if index == first]
     assert sorted(row.doc_id for row in stages[2].collect()) == firsts and len(firsts) < len(ids)
 
 
