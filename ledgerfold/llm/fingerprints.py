@@ -75,13 +75,51 @@ def likeness(left: Column, right: Column) -> Column:
     return bind(F.transform(F.array(left, right), _anchors_and_steps), dice)
 
 
+def shared_passages(left: Column, right: Column, k: int = KMER_TOKENS) -> Column:
+    """Where two fingerprinted texts agree: each passage's ``left_start``, ``right_start`` and ``length`` in tokens.
+
+    Equal anchors are chained while they touch and keep one offset between the texts. An anchor that a text repeats is
+    matched once. A passage may reach up to ``k - s`` tokens beyond its outermost anchors.
+    """
+
+    def tagged(anchors: Column, side: int) -> Column:
+        return F.transform(anchors, lambda each: _named(hash=each["hash"], side=F.lit(side), at=each["position"]))
+
+    def paired(both: Column) -> Column:
+        def is_pair(index: Column) -> Column:
+            return (both[index]["hash"] == both[index + 1]["hash"]) & (both[index]["side"] < both[index + 1]["side"])
+
+        def hit(index: Column) -> Column:
+            return _named(offset=both[index + 1]["at"] - both[index]["at"], at=both[index]["at"])
+
+        return F.sort_array(F.transform(F.filter(indexes(F.size(both) - 1), is_pair), hit))
+
+    def chained(hits: Column) -> Column:
+        def is_apart(hit: Column, other: Column) -> Column:
+            return F.isnull(other) | (hit["offset"] != other["offset"]) | (F.abs(hit["at"] - other["at"]) > k)
+
+        def passage(first: Column, last: Column) -> Column:
+            start = first["at"]
+            return _named(left_start=start, right_start=start + first["offset"], length=last["at"] + k - start)
+
+        firsts = F.filter(hits, lambda hit, index: is_apart(hit, F.get(hits, index - 1)))
+        lasts = F.filter(hits, lambda hit, index: is_apart(hit, F.get(hits, index + 1)))
+        return F.sort_array(F.zip_with(firsts, lasts, passage))
+
+    return bind(bind(F.sort_array(F.concat(tagged(left, 0), tagged(right, 1))), paired), chained)
+
+
 def as_text(anchors: Column) -> Column:
     """A fingerprint written out as ``hash:position`` pairs, the hash in hexadecimal, separated by spaces."""
     return F.array_join(F.transform(anchors, lambda each: F.concat_ws(":", F.hex(each["hash"]), each["position"])), " ")
 
 
+def _named(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _anchor(kmer_hash: Column, position: Column) -> Column:
-    return F.struct(F.shiftrightunsigned(kmer_hash, 64 - HASH_BITS).alias("hash"), position.alias("position"))
+    return _named(hash=F.shiftrightunsigned(kmer_hash, 64 - HASH_BITS), position=position)
 
 
 def _anchors_and_steps(anchors: Column) -> Column:

@@ -2,10 +2,11 @@
 
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.llm import fingerprints
-from ledgerfold.llm.fingerprints import fingerprint, likeness, with_fingerprints
+from ledgerfold.llm.fingerprints import fingerprint, likeness, shared_passages, with_fingerprints
 from tests.llm.support import (
     ODD_TEXTS,
     clashing_columns_survive,
@@ -36,6 +37,16 @@ def test_a_passage_keeps_its_anchors_in_any_context(spark):
     assert {(anchor.hash, anchor.position + 33) for anchor in alone} <= set(map(tuple, embedded))
 
 
+def test_swapped_passages_are_located_in_both_texts(spark):
+    first, second = prose(100, 1), prose(60, 2)
+    left, right = (fingerprint(F.lit(text)) for text in (f"{first} {second}", f"{second} {prose(30, 3)} {first}"))
+    blank = fingerprint(F.lit(None).cast("string"))
+    found, none = spark.range(1).select(shared_passages(left, right), shared_passages(left, blank)).first()
+    assert [passage.right_start - passage.left_start for passage in found] == [90, -100]
+    assert [passage.length for passage in found] == [pytest.approx(94, abs=6), pytest.approx(54, abs=6)]
+    assert none == []
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     start, end, unspaced = prose(300, 1), prose(100, 2), "".join(chr(0x4E00 + n * n % 997) for n in range(400))
     pairs = [
