@@ -30,7 +30,7 @@ FEATURES = (
 
 @dataclass(frozen=True)
 class Lines:
-    """Each line's ``number`` in its text, its ``counts`` by name and its ``features``. Text i starts at ``bounds[i]``."""
+    """Each line's ``number`` in its text, its ``counts`` and its ``features``. Text i starts at ``bounds[i]``."""
 
     number: np.ndarray
     counts: dict[str, np.ndarray]

@@ -17,9 +17,8 @@ _CLASSES = (*(letter + letter.upper() for letter in string.ascii_lowercase), str
 _EDGE, _OTHER = 0, 1
 SYMBOLS = len(_CLASSES) + 2
 
-_SYMBOL_OF_BYTE = np.array(
-    [next((symbol for symbol, members in enumerate(_CLASSES, 2) if chr(byte) in members), _OTHER) for byte in range(256)]
-)
+_SYMBOL_OF = {character: symbol for symbol, members in enumerate(_CLASSES, 2) for character in members}
+_SYMBOL_OF_BYTE = np.array([_SYMBOL_OF.get(chr(byte), _OTHER) for byte in range(256)])
 
 
 def grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -81,7 +81,8 @@ def plan_mixture(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Colum
     )
     blocks = placed.groupBy("source", "rest", "place.block").agg(F.sum("tokens").alias("tokens"))
     last_blocks = _where_budget_ends(blocks, "block")
-    inside = lookup(placed.select("source", "place.block", "place", "tokens"), last_blocks, ["source", "block"], "inner")
+    by_block = placed.select("source", "place.block", "place", "tokens")
+    inside = lookup(by_block, last_blocks, ["source", "block"], "inner")
     places = inside.groupBy("source", "rest", "place").agg(F.sum("tokens").alias("tokens"))
     last_places = _where_budget_ends(places, "place").select("source", F.col("place").alias("last_place"))
     return materialize(lookup(budgets.drop("rest"), last_places, ["source"]))

@@ -30,7 +30,8 @@ def test_a_piece_merges_leftmost_lowest_first(vocabulary, library, piece):
 
 def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, vocabulary, library):
     spaces = "a\x1c\x1d b\x85\x85c \u2028\u2028 d\u180e\u200b  \n\n"
-    texts = [*ODD_TEXTS * 2, spaces, "it's <|endoftext|> I'LL 1234²", prose(20_000, 1), prose(2_000, 2).replace(" ", "")]
+    one_piece = prose(2_000, 2).replace(" ", "")
+    texts = [*ODD_TEXTS * 2, spaces, "it's <|endoftext|> I'LL 1234²", prose(20_000, 1), one_piece]
     docs = with_clashing_columns(documents(spark, texts))
     rows = sorted(bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect())
     assert [row.token_ids for row in rows] == [library.encode_ordinary(text or "") for text in texts]

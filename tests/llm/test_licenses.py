@@ -22,7 +22,8 @@ def test_every_mention_by_name_is_found(spark, tmp_path, sample_texts):
     for row, text in zip(sorted(queries.license_scan(spark, str(tmp_path)).collect()), texts, strict=True):
         n_words, places = brute_force.license_names(text)
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(","))
         assert 0 <= row.score <= 1
 

@@ -41,7 +41,8 @@ def test_each_source_gets_its_budget_however_the_rows_lie(spark):
     assert drawn == sorted(mixing.mix_sources(docs.repartition(5), target).collect())
 
     def tokens(chosen):
-        return np.array([sum(len(row[2].split()) for row in chosen if row[1] == each) for each in Counter(sources)], float)
+        totals = [sum(len(row[2].split()) for row in chosen if row[1] == each) for each in Counter(sources)]
+        return np.array(totals, float)
 
     surplus = tokens(drawn) - weights(tokens(rows), target) * tokens(rows).sum()
     assert all(-1 < each < 20 for each in surplus)
