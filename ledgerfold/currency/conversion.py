@@ -41,7 +41,7 @@ def in_group_currency(figures: DataFrame, rates: Rates) -> DataFrame:
 
 
 def revalue(foreign: DataFrame, rates: Rates, closing_date: date) -> DataFrame:
-    """The balance of complete entries per cost centre and currency, at their own days' rates and at the closing rate."""
+    """The balance of complete entries per cost centre and currency, at the booked rates and at the closing rate."""
     balances = (
         rates.as_of(foreign.where(F.col("journal_date") <= closing_date), "journal_date")
         .groupBy("cost_centre_id", "currency_code")
@@ -129,6 +129,7 @@ EXPOSURE_SQL = f"""{WITH_SILVER_SQL}
 SELECT currency_code, rate_date AS last_rate_date, count(*) AS entry_count, sum(abs(exact))::DOUBLE AS gross_amount,
        min(journal_date) AS first_date, max(journal_date) AS last_date
 FROM ({with_value_sql("complete", "journal_date")})
-WHERE currency_code IS DISTINCT FROM '{GROUP_CURRENCY}' AND (journal_date - rate_date <= {MAX_RATE_AGE_DAYS}) IS NOT TRUE
+WHERE currency_code IS DISTINCT FROM '{GROUP_CURRENCY}'
+  AND (journal_date - rate_date <= {MAX_RATE_AGE_DAYS}) IS NOT TRUE
 GROUP BY ALL
 """

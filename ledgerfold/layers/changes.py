@@ -35,7 +35,7 @@ class ChangeFeed:
         return members(entries.where(near_ids(self._changes, ENTRY_ID)), ENTRY_ID, self._ids)
 
     def applied(self, entries: DataFrame) -> DataFrame:
-        """``entries`` with each id's latest change in place of all its rows, or added. Columns that it lacks are null."""
+        """``entries`` with each id's latest change in place of all its rows, or added. Its missing columns are null."""
         kept = non_members(entries, ENTRY_ID, self._ids)
         return kept.unionByName(latest_changes(self._changes), allowMissingColumns=True).select(*entries.columns)
 

@@ -106,7 +106,8 @@ class CodingModel:
             for type_id, log_prior, per_feature, lifts in zip(*block.value.columns):
                 weights = np.zeros(FEATURES)
                 weights[lifts.values.field(0).to_numpy()] = lifts.values.field(1).to_numpy()
-                evidence = np.bincount(rows, weights[features], size) + log_prior.as_py() - per_feature.as_py() * lengths
+                evidence = log_prior.as_py() - per_feature.as_py() * lengths
+                evidence += np.bincount(rows, weights[features], size)
                 best_type[evidence > best] = type_id.as_py()
                 best, total = np.maximum(best, evidence), np.logaddexp(total, evidence)
                 own = np.where(own_ids == type_id.as_py(), evidence, own)

@@ -38,7 +38,9 @@ def publish_pack(layers: Layers, books: Books, budget_lines: DataFrame, rates: R
     entries = weighted_entries(books, "department").selectExpr(
         "'entry' AS kind", "journal_entry_id AS id", "journal_date AS day", *shown, "copies"
     )
-    budgets = budget_lines.where("amount IS NOT NULL").selectExpr("'budget'", "budget_line_id", "budget_date", *shown, "1")
+    budgets = budget_lines.where("amount IS NOT NULL").selectExpr(
+        "'budget' AS kind", "budget_line_id AS id", "budget_date AS day", *shown, "1 AS copies"
+    )
     lines = entries.union(budgets)
     exception_table(layers).replace(rates.as_of(lines, "day").where("rate IS NULL").select(*lines.columns))
 
@@ -56,7 +58,7 @@ def publish_pack(layers: Layers, books: Books, budget_lines: DataFrame, rates: R
 def group_reporting_pack(
     spark: SparkSession, source: str, layers: Layers | None = None, group_currency: str = GROUP_CURRENCY
 ) -> DataFrame:
-    """Apply the corrections, convert entries and budgets, publish their monthly comparison by department, and read it."""
+    """Apply the corrections, convert entries and budgets, publish their monthly comparison, and read it."""
 
     def checked(extract: Extract) -> DataFrame:
         rows = read_extract(spark, source, extract)
@@ -97,4 +99,7 @@ SELECT department, date_trunc('month', day)::DATE AS month_start,
 FROM ({with_value_sql(f"({ENTRIES_AND_BUDGETS_SQL})", "day")}) GROUP BY ALL
 """
 
-PACK_SQL = f"WITH changed AS ({CHANGED_JOURNAL_SQL}) FROM (WITH journal_entry AS (FROM changed) FROM ({_COMPARISON_SQL}))"
+PACK_SQL = f"""
+WITH changed AS ({CHANGED_JOURNAL_SQL})
+FROM (WITH journal_entry AS (FROM changed) FROM ({_COMPARISON_SQL}))
+"""

@@ -101,7 +101,8 @@ def _rewritten_sql(field: StructField) -> str:
         return field.name
     steps = (
         f".list_transform(lambda text: if(text.regexp_matches($re${rule.whole}$re$),"
-        f" text.regexp_replace($re${rule.only or rule.whole}$re$, replace('{rule.replacement}', '$', '\\'), 'g'), text))"
+        f" text.regexp_replace($re${rule.only or rule.whole}$re$,"
+        f" replace('{rule.replacement}', '$', '\\'), 'g'), text))"
         for rule in RULES[field.dataType]
     )
     return f"(([trim({field.name}, ' ')]){''.join(steps)})[1] AS {field.name}"

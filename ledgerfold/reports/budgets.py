@@ -16,7 +16,7 @@ _SERIES = ("department", "currency_code")
 
 
 def against_budget(books: Books, budget_lines: DataFrame) -> DataFrame:
-    """Each department's monthly total and its budget, in their own currency. Without budget lines it has no variance."""
+    """Each department's monthly total and its budget, in their own currency. No budget gives no variance."""
     actual = weighted_entries(books, "department").groupBy(*_SERIES, month_start())
     budget = budget_lines.where("amount IS NOT NULL").groupBy(*_SERIES, month_start("budget_date"))
     both = [

@@ -47,7 +47,7 @@ class Namespace:
         return identifier(self.catalog, self.schema, name)
 
     def create(self, spark: SparkSession) -> None:
-        """Create the schema unless it exists. The catalog chooses its folder, in the warehouse, unless it is a trial."""
+        """Create the schema unless it exists. But for a trial, the catalog chooses its folder."""
         if not spark.catalog.databaseExists(self.qualified):
             location = f"LOCATION {string_literal(new_path(spark))}" if self.is_trial else ""
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified} {location}")
@@ -101,7 +101,8 @@ class Layers:
         """New, empty layers beside the configured ones, for a run that must not disturb them."""
         configured = cls.from_env()
         suffix = f"{label}_{uuid.uuid4().hex[:12]}"
-        return cls(*(replace(each, schema=f"{each.schema}_{suffix}", is_trial=True) for each in configured.by_name.values()))
+        namespaces = configured.by_name.values()
+        return cls(*(replace(each, schema=f"{each.schema}_{suffix}", is_trial=True) for each in namespaces))
 
     @property
     def by_name(self) -> dict[str, Namespace]:

@@ -56,7 +56,9 @@ class PublishedTable(NamedTable):
         """What was noted with the current version; nothing if there is none."""
         return (self._records(spark).last() or {}).get("marks", {})
 
-    def read(self, spark: SparkSession, parts: Iterable[str] | None = None, hidden: Sequence[StructField] = ()) -> DataFrame:
+    def read(
+        self, spark: SparkSession, parts: Iterable[str] | None = None, hidden: Sequence[StructField] = ()
+    ) -> DataFrame:
         """The current rows, or those of some ``parts``, with any ``hidden`` columns that only the files have."""
         version = self._current(spark)
         folders = [version.parts[part] for part in (version.parts if parts is None else parts) if part in version.parts]

@@ -18,7 +18,12 @@ def budget(line_id, amount, on="2025-01-15", **fields):
 
 
 # The rate is 2 from 10 January and 3 from 1 December. The other quotes are corrected or unusable.
-QUOTES = [quote(1, "2025-01-10", 9.0), quote(2, "2025-01-10", 2.0), quote(3, "2025-01-14", 0.0), quote(4, "2025-12-01", 3.0)]
+QUOTES = [
+    quote(1, "2025-01-10", 9.0),
+    quote(2, "2025-01-10", 2.0),
+    quote(3, "2025-01-14", 0.0),
+    quote(4, "2025-12-01", 3.0),
+]
 
 
 def test_gold_converts_at_the_last_usable_quote(spark, source):

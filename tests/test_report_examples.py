@@ -49,7 +49,8 @@ def test_the_profile_counts_blanks_and_one_zero(run):
 def test_unresolved_references_name_their_reason(run):
     entries = [entry(1, 2.0, cost_centre_id=each) for each in (1, 2, 2, 3, None)] + [entry(2, None, cost_centre_id=4)]
     centres = [centre(1, None), centre(1, None, is_active=False), *[centre(2, "Works", is_active=False)] * 2]
-    found = run("unresolved_references", journal_entry=entries, cost_centre=centres, posting_type=[posting_type(1, "A")])
+    types = [posting_type(1, "A")]
+    found = run("unresolved_references", journal_entry=entries, cost_centre=centres, posting_type=types)
     expected = [(None, "missing", 1, 2.0), (2, "inactive", 2, 4.0), (3, "unknown", 1, 2.0)]
     assert rows_of(found, "reference_id", "reason", "entry_count", "total_amount") == expected
 
@@ -80,7 +81,8 @@ def test_the_share_of_a_top_centre_counts_those_not_listed(run):
     grosses = enumerate((30.0, -25.0, 20.0, 10.0, 6.0, 6.0, 3.0), 1)
     entries = [entry(number, amount, cost_centre_id=number) for number, amount in grosses]
     found = run("top_cost_centres", journal_entry=entries, cost_centre=[centre(number, "Works") for number in range(8)])
-    assert rows_of(found, "centre_rank", "gross_share") == [(1, 0.3), (2, 0.25), (3, 0.2), (4, 0.1), (5, 0.06), (5, 0.06)]
+    expected = [(1, 0.3), (2, 0.25), (3, 0.2), (4, 0.1), (5, 0.06), (5, 0.06)]
+    assert rows_of(found, "centre_rank", "gross_share") == expected
 
 
 def test_the_reload_diff_ignores_repeats_and_timestamps(run):
@@ -103,7 +105,8 @@ def test_a_moved_centre_restates_two_groups(run):
 
 
 def test_amounts_just_under_a_limit_show_in_their_first_digit(run):
-    found = run("first_digit_deviations", journal_entry=[entry(1, -49.5)] * 150 + [entry(2, 1.0)] * 50 + [entry(3, 0.4)])
+    entries = [entry(1, -49.5)] * 150 + [entry(2, 1.0)] * 50 + [entry(3, 0.4)]
+    found = run("first_digit_deviations", journal_entry=entries)
     digits = rows_of(found, "first_digit", "entry_count", "expected_count", "z_score")
     assert [count for _, count, _, _ in digits] == [50, 0, 0, 150, 0, 0, 0, 0, 0]
     assert digits[3][2:] == (pytest.approx(200 * math.log10(1.25)), pytest.approx(31.22, abs=0.01))
@@ -147,7 +150,8 @@ def test_every_unambiguous_format_is_repaired(run):
 
 
 def test_what_was_known_leaves_out_a_later_correction_but_not_an_edit_in_place(spark):
-    keyed, edited = {"created_date": moment("2025-01-15")}, {"modified_date": moment("2025-09-01")}
-    entries = journal(spark, entry(1, 10.0, **keyed), entry(1, 99.0, **keyed, **edited), entry(2, 5.0, **keyed, **edited))
+    keyed = {"created_date": moment("2025-01-15")}
+    edited = keyed | {"modified_date": moment("2025-09-01")}
+    entries = journal(spark, entry(1, 10.0, **keyed), entry(1, 99.0, **edited), entry(2, 5.0, **edited))
     known = as_known.entries_known_at(entries, frame(spark, "journal_entry_change", []), moment("2025-02-01"))
     assert values_of(known, "amount") == [5.0, 10.0]

@@ -134,7 +134,9 @@ def test_the_summary_follows_an_entry_that_moves_twice_and_new_labels(spark, lay
 
 def test_a_stopped_cycle_keeps_the_figures_of_its_finished_deliveries(spark, source, layers):
     arrivals = {"2026-01-10": (5, 10.0), "2026-01-11": (4, 99.0), "2026-01-21": (6, 30.0)}
-    changes = [change(number, entry(1, amount)) | {"received_at": moment(at)} for at, (number, amount) in arrivals.items()]
+    changes = [
+        change(number, entry(1, amount)) | {"received_at": moment(at)} for at, (number, amount) in arrivals.items()
+    ]
     source.deliver(journal_entry=[entry(1, 1.0)] * 2, journal_entry_change=changes)
     with stopped_at(incremental, "confirm_summary", call=3):
         incremental.journal_delivery_cycle(spark, source.path, layers)
