@@ -5,25 +5,26 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from ledgerfold.jobs import COMMANDS
+from ledgerfold.jobs import COMMANDS, Job
 from ledgerfold.session import build_session
 from ledgerfold.sources.namespaces import Layers
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's parameters."""
     top = argparse.ArgumentParser(prog="ledgerfold", description="General-ledger data jobs on Spark.")
-    commands = top.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in COMMANDS.items():
+    commands = top.add_subparsers(metavar="job", required=True)
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.set_defaults(job=job)
         command.add_argument("--output", metavar="FOLDER", help="save the result as Parquet in this new folder")
         _, *options = inspect.signature(job).parameters.values()
         for option in options:
@@ -34,7 +35,7 @@ def parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that parsed ``arguments`` name."""
     options = dict(vars(arguments))
-    job, output = COMMANDS[options.pop("job")], options.pop("output")
+    job, output = options.pop("job"), options.pop("output")
     if "trial" in options:
         options["layers"] = Layers.trial() if options.pop("trial") else Layers.from_env()
     try:
@@ -48,12 +49,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             options["layers"].drop_trial(spark)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> None:
     """The entry point of ``python -m ledgerfold``."""
-    arguments = parser().parse_args(argv)
+    arguments = parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerfold").setLevel(logging.INFO)
-    with build_session(f"ledgerfold {arguments.job}") as spark:
+    with build_session(f"ledgerfold {arguments.job.__name__}") as spark:
         run(spark, arguments)
 
 

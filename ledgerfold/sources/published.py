@@ -73,8 +73,9 @@ class PublishedTable(NamedTable):
         self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, marks: Mapping | None = None
     ) -> None:
         """Replace the table's rows and columns. ``verify`` sees the written rows first, and can refuse them."""
+        parts = self._write(rows, verify)
         number = self._records(rows.sparkSession).count()
-        version = Version(rows.schema.toNullable().jsonValue(), self._write(rows, verify), dict(marks or {}), number)
+        version = Version(rows.schema.toNullable().jsonValue(), parts, dict(marks or {}), number)
         self._publish(rows.sparkSession, version, after=number)
 
     def replace_parts(self, rows: DataFrame, parts: Iterable[object], marks: Mapping | None = None) -> None:
