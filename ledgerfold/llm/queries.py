@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import bpe, jaccard, licenses, mixing, pii, quality, repeats, urls
+from ledgerfold.llm import bpe, chat, fingerprints, jaccard, licenses, mixing, pii, quality, repeats, urls
 from ledgerfold.llm.corpus import read_documents, read_table
 from ledgerfold.llm.license_templates import NAME_TEMPLATES
 from ledgerfold.llm.pii_rules import BASE_FORMATS
@@ -41,7 +41,7 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, source: str, rank_file: str = "") -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.load(rank_file)
     return bpe.decode(bpe.encode(read_documents(spark, source), vocabulary), vocabulary).select(
@@ -102,6 +102,30 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, source: str) -> DataFrame:
+    """One training example for each assistant turn of the conversations."""
+    return chat.prefix_examples(read_table(spark, source, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """The anchors of each document."""
+    return fingerprints.with_fingerprints(read_documents(spark, source)).select("doc_id", "anchors")
+
+
+REPORTS = (
+    near_duplicate_classes,
+    license_scan,
+    bpe_round_trip,
+    temperature_mix,
+    quality_verdicts,
+    repeated_spans,
+    url_verdicts,
+    personal_data,
+    chat_examples,
+    document_fingerprints,
+)
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
