@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.cli import main
 from ledgerfold.llm import bpe, jaccard, mixing, pii, quality
 from ledgerfold.llm.corpus import read_documents, read_table
 from ledgerfold.workspace import materialize
@@ -57,3 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
