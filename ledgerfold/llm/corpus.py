@@ -56,8 +56,3 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
-    """How many shards hold ``total`` units at ``per_shard`` each, and are enough to fill the partitions evenly."""
-    return max(total // per_shard + 1, 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))

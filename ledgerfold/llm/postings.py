@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerfold.llm.arrays import bounds_of, from_blobs, mix, runs, to_blobs
-from ledgerfold.llm.corpus import shard_count
+from ledgerfold.llm.shards import Shards
 from ledgerfold.llm.texts import bounded_slices
 
 # Parallel arrays, among them always ``key`` and ``doc_id``.
@@ -41,7 +41,7 @@ def repeated_postings(
     ``payload`` gives the types of the fields besides ``key`` and ``doc_id``. ``report`` sees a further field,
     ``common``, which is the same for all postings of a key. Unless it is set, they all come in one call.
     """
-    shards = shard_count(docs.sparkSession, expected, POSTINGS_PER_SHARD)
+    shards = Shards.holding(docs.sparkSession, expected, POSTINGS_PER_SHARD)
     fields = {"key": np.uint64, "doc_id": np.int64, **payload}
     packed_fields = {**fields, "common": np.bool_}
 
@@ -53,15 +53,15 @@ def repeated_postings(
         )
         for parts in batched(emitted, SLICES_PER_BATCH):
             joined = {name: np.concatenate([part[name] for part in parts], dtype=kind) for name, kind in fields.items()}
-            yield _deal(joined, shards)
+            yield _deal(joined, shards.count)
 
     def gather(shard: pa.Table) -> pa.Table:
         return report(_repeated({name: from_blobs(shard[name])[0].view(kind) for name, kind in packed_fields.items()}))
 
     # In a fixed order, a task that is run again forms the same batches and so deals its postings in the same way.
     ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
-    packed = ordered.mapInArrow(scatter, ", ".join(["shard long", *(f"{name} binary" for name in packed_fields)]))
-    return packed.groupBy("shard").applyInArrow(gather, schema)
+    packed = ordered.mapInArrow(scatter, ", ".join(["shard int", *(f"{name} binary" for name in packed_fields)]))
+    return shards.apply(packed, gather, schema)
 
 
 def take(postings: Postings, chosen: np.ndarray) -> Postings:
@@ -82,7 +82,7 @@ def _deal(postings: Postings, shards: int) -> pa.RecordBatch:
     starts, counts = runs(routes[by_shard])
     dealt = take({**postings, "common": common}, by_shard)
     blobs = {name: to_blobs(values, bounds_of(counts)) for name, values in dealt.items()}
-    return pa.record_batch({"shard": routes[by_shard[starts]].astype(np.int64), **blobs})
+    return pa.record_batch({"shard": routes[by_shard[starts]].astype(np.int32), **blobs})
 
 
 def _repeated(postings: Postings) -> Postings:

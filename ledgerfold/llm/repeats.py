@@ -23,11 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.arrays import GOLDEN, eight_bytes, from_blobs, mix, runs
-from ledgerfold.llm.corpus import one_per_id, shard_count
+from ledgerfold.llm.corpus import one_per_id
 from ledgerfold.llm.expressions import bind, or_empty
 from ledgerfold.llm.postings import Postings, repeated_postings, take
+from ledgerfold.llm.shards import FREE_SHUFFLE_FILES, Shards
 from ledgerfold.llm.suffix_array import common_prefixes, suffix_array
 from ledgerfold.operators.joins import lookup
+from ledgerfold.session import session_defaults
 from ledgerfold.workspace import materialize
 
 WINDOW_BYTES = 100
@@ -54,12 +56,17 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES, shard_bytes: int
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("bytes"))
 
-    passages = _cut_out(texts, _with_shards(materialize(_suspect_passages(docs, length)), length, shard_bytes), length)
-    judged = passages.groupBy("shard").applyInArrow(
-        lambda shard: _judge_shard(shard, length), "doc_id long, start int, end int, digest binary"
+    with session_defaults(docs.sparkSession, FREE_SHUFFLE_FILES):
+        passages = materialize(_suspect_passages(docs, length))
+    passages = passages.withColumn("size", F.col("end") - F.col("start") + (length - 1))
+    shards = Shards.holding(docs.sparkSession, passages.agg(F.sum("size")).first()[0] or 0, shard_bytes)
+    judged = shards.apply(
+        _cut_out(texts, _with_shards(passages, shards, shard_bytes)),
+        lambda shard: _judge_shard(shard, length),
+        "doc_id long, start int, end int, digest binary",
     )
-    covered = _without_first_windows(judged).withColumn("end", F.col("end") + (length - 1))
-    spans = _merged(covered).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    covered = _merged(_without_first_windows(judged).withColumn("end", F.col("end") + (length - 1)))
+    spans = covered.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     removed = F.coalesce("spans", F.array().cast(_SPANS_TYPE))
     return texts.join(spans, "doc_id", "left").select(
@@ -147,29 +154,24 @@ def _merged(spans: DataFrame, *within: str) -> DataFrame:
     return merged.drop("run")
 
 
-def _with_shards(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _with_shards(passages: DataFrame, shards: Shards, shard_bytes: int) -> DataFrame:
     """Add each passage's ``shard``, and ``is_split`` if its home is dealt out over several."""
-    load = F.sum(F.col("end") - F.col("start") + (length - 1))
-    shards = shard_count(passages.sparkSession, passages.agg(load).first()[0] or 0, shard_bytes)
-    split = passages.groupBy("home").agg(F.ceil(load / shard_bytes).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("doc_id", "start"), "parts")
-    return lookup(passages, split, ["home"]).withColumns(
-        {"shard": F.pmod(F.xxhash64("home", part), F.lit(shards)), "is_split": F.col("parts").isNotNull()}
-    )
+    split = passages.groupBy("home").agg(F.ceil(F.sum("size") / shard_bytes).alias("parts")).where("parts > 1")
+    shard = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), "parts")), F.lit(shards.count))
+    return lookup(passages, split, ["home"]).withColumns({"shard": shard.cast("int"), "is_split": F.isnotnull("parts")})
 
 
-def _cut_out(texts: DataFrame, passages: DataFrame, length: int) -> DataFrame:
+def _cut_out(texts: DataFrame, passages: DataFrame) -> DataFrame:
     """Give passages their ``bytes``."""
 
     def cut(data: Column) -> Column:
         def with_bytes(passage: Column) -> Column:
-            size = passage["end"] - passage["start"] + (length - 1)
-            return passage.withField("bytes", F.substr(data, passage["start"] + 1, size))
+            return passage.withField("bytes", F.substr(data, passage["start"] + 1, passage["size"])).dropFields("size")
 
         return F.transform("passages", with_bytes)
 
     listed = passages.groupBy("doc_id").agg(
-        F.collect_list(F.struct("shard", "is_split", "start", "end")).alias("passages")
+        F.collect_list(F.struct("shard", "is_split", "start", "end", "size")).alias("passages")
     )
     return texts.join(listed, "doc_id").select("doc_id", F.inline(bind(F.col("bytes"), cut)))
 
