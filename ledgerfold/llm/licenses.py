@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.expressions import ascii_lower, bind, indexes, matches, or_empty
 from ledgerfold.llm.license_templates import TEMPLATES, Template
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII. Java matches a list of single characters far faster than their ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _INDEX_TYPE = """array<struct<
     probe: string, probe_offset: int, template: int, label: string,
