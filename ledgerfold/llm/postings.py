@@ -1,19 +1,22 @@
 """Finding the hashed keys that occur more than once in a corpus.
 
 A corpus yields a key for every few bytes, and most keys occur once. So postings cross the shuffle packed into binary
-values, one row for each shard and batch, and only those whose key repeats ever become rows.
+values, one row for each batch and destination, and only those whose key repeats ever become rows. Where there are more
+shards than a batch can fill, postings travel in hops: first to any shard of the right range, and on from there together
+with others. Rows therefore stay full, and a shard's load stays bounded, at any size of the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerfold.llm.arrays import bounds_of, from_blobs, mix, runs, to_blobs
+from ledgerfold.llm.arrays import mix, runs
 from ledgerfold.llm.shards import Shards
 from ledgerfold.llm.texts import bounded_slices
 
@@ -22,10 +25,14 @@ Postings = dict[str, np.ndarray]
 
 POSTINGS_PER_SHARD = 1 << 19
 SLICES_PER_BATCH = 32
+MAX_DESTINATIONS = 1 << 12
 
-# A key that one batch holds this often is common. The batch sends one posting to tell the key's shard so, and deals
-# the others out by document. A key that is in a third of all documents therefore overloads no shard.
+# A key that one batch holds this often is common. The batch sends one posting as a herald to tell the key's shard so,
+# and deals the others out by document. A key that is in a third of all documents therefore overloads no shard.
 COMMON_IN_BATCH = 6
+_PLAIN, _HERALD, _DEALT_OUT = range(3)
+
+_PACKED_TYPE = "shard int, postings binary"
 
 
 def repeated_postings(
@@ -35,33 +42,47 @@ def repeated_postings(
     expected: int,
     report: Callable[[Postings], pa.Table],
     schema: str,
+    max_destinations: int = MAX_DESTINATIONS,
 ) -> DataFrame:
     """Let ``emit`` turn ids and texts into about ``expected`` postings, and ``report`` those whose key repeats.
 
     ``payload`` gives the types of the fields besides ``key`` and ``doc_id``. ``report`` sees a further field,
     ``common``, which is the same for all postings of a key. Unless it is set, they all come in one call.
+
+    Keys are shortened to their shard and 32 more bits. Equal keys stay equal, so no repeat is missed, but about one
+    posting in ten thousand is reported for a chance match. Callers verify what they are told.
     """
     shards = Shards.holding(docs.sparkSession, expected, POSTINGS_PER_SHARD)
-    fields = {"key": np.uint64, "doc_id": np.int64, **payload}
-    packed_fields = {**fields, "common": np.bool_}
+    widths = _range_widths(shards.count, max_destinations)
+    layout = np.dtype([("key", np.uint64), ("doc_id", np.int64), *payload.items(), ("role", np.uint8)])
+
+    def as_records(postings: Postings) -> np.ndarray:
+        records = np.zeros(len(postings["key"]), layout)
+        for name, values in {**postings, "key": mix(postings["key"]) % (shards.count << 32)}.items():
+            records[name] = values
+        return records
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         emitted = (
-            emit(batch["doc_id"][part].to_numpy(), batch["text"][part])
+            as_records(emit(batch["doc_id"][part].to_numpy(), batch["text"][part]))
             for batch in batches
             for part in bounded_slices(batch["text"])
         )
         for parts in batched(emitted, SLICES_PER_BATCH):
-            joined = {name: np.concatenate([part[name] for part in parts], dtype=kind) for name, kind in fields.items()}
-            yield _deal(joined, shards.count)
+            yield from _deal(np.concatenate(parts), range(shards.count), widths[0]).to_batches()
 
-    def gather(shard: pa.Table) -> pa.Table:
-        return report(_repeated({name: from_blobs(shard[name])[0].view(kind) for name, kind in packed_fields.items()}))
+    def relayed(packed: DataFrame, width: int, next_width: int) -> DataFrame:
+        def relay(shard: pa.Table) -> pa.Table:
+            first = shard["shard"][0].as_py() // width * width
+            return _deal(_unpacked(shard, layout), range(first, min(first + width, shards.count)), next_width)
+
+        return shards.apply(packed, relay, _PACKED_TYPE)
 
     # In a fixed order, a task that is run again forms the same batches and so deals its postings in the same way.
-    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
-    packed = ordered.mapInArrow(scatter, ", ".join(["shard int", *(f"{name} binary" for name in packed_fields)]))
-    return shards.apply(packed, gather, schema)
+    packed = docs.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(scatter, _PACKED_TYPE)
+    for width, next_width in pairwise(widths):
+        packed = relayed(packed, width, next_width)
+    return shards.apply(packed, lambda shard: report(_repeated(_unpacked(shard, layout))), schema)
 
 
 def take(postings: Postings, chosen: np.ndarray) -> Postings:
@@ -69,25 +90,57 @@ def take(postings: Postings, chosen: np.ndarray) -> Postings:
     return {name: values[chosen] for name, values in postings.items()}
 
 
-def _deal(postings: Postings, shards: int) -> pa.RecordBatch:
-    by_key = np.argsort(postings["key"])
-    starts, counts = runs(postings["key"][by_key])
-    common = np.empty(len(by_key), bool)
-    common[by_key] = np.repeat(counts >= COMMON_IN_BATCH, counts)
-    by_document = common.copy()
-    by_document[np.minimum.reduceat(by_key, starts)] = False
+def _range_widths(shards: int, max_destinations: int) -> list[int]:
+    """For each hop, the width of the ranges of shards that it deals postings to. The last is 1."""
+    hops = max(math.ceil(math.log(shards, max_destinations)), 1)
+    destinations = math.ceil(shards ** (1 / hops))
+    return [destinations**remaining for remaining in reversed(range(hops))]
+
+
+def _deal(records: np.ndarray, shards: range, width: int) -> pa.Table:
+    """Pack the records by range of ``width`` among ``shards``, and address each pack to some shard of its range."""
+    _mark_common(records)
+    offsets = (records["key"] >> 32).view(np.int64) - shards.start
+    dealt_out = records["role"] == _DEALT_OUT
+    offsets[dealt_out] = mix(records["doc_id"][dealt_out]) % len(shards)
+
+    destinations = offsets // width
+    order = np.argsort(destinations.astype(np.min_scalar_type(len(shards) // width)), kind="stable")
+    records, (starts, counts) = records.take(order), runs(destinations[order])
+    firsts = shards.start + destinations[order[starts]] * width
+    picks = (mix(records["key"][starts] + mix(records["doc_id"][starts])) >> 1).view(np.int64)
+    addresses = firsts + picks % np.minimum(width, shards.stop - firsts)
+    packs = (_packed(records[start : start + count]) for start, count in zip(starts, counts))
+    return pa.table({"shard": addresses.astype(np.int32), "postings": pa.array(packs, pa.binary())})
+
+
+def _mark_common(records: np.ndarray) -> None:
+    bound_for_key = np.flatnonzero(records["role"] != _DEALT_OUT)
+    keys = records["key"][bound_for_key]
+    order = np.argsort(keys)
+    by_key, (starts, counts) = bound_for_key[order], runs(keys[order])
+    is_common = counts >= COMMON_IN_BATCH
+    records["role"][by_key[np.repeat(is_common, counts)]] = _DEALT_OUT
+    records["role"][np.minimum.reduceat(by_key, starts)[is_common]] = _HERALD
+
+
+def _packed(records: np.ndarray) -> bytes:
+    """The first bytes of all records, then the second and so on. The shuffle compresses those that hardly vary."""
+    return records.view(np.uint8).reshape(len(records), -1).T.tobytes()
+
 
-    routes = mix(np.where(by_document, postings["doc_id"].view(np.uint64), postings["key"])) % np.uint64(shards)
-    by_shard = np.argsort(routes.astype(np.min_scalar_type(shards)), kind="stable")
-    starts, counts = runs(routes[by_shard])
-    dealt = take({**postings, "common": common}, by_shard)
-    blobs = {name: to_blobs(values, bounds_of(counts)) for name, values in dealt.items()}
-    return pa.record_batch({"shard": routes[by_shard[starts]].astype(np.int32), **blobs})
+def _unpacked(shard: pa.Table, layout: np.dtype) -> np.ndarray:
+    """A shard's records, in an order that does not depend on how its packs arrived."""
+    packs = sorted(shard["postings"].to_pylist())
+    planes = np.concatenate([np.frombuffer(pack, np.uint8).reshape(layout.itemsize, -1) for pack in packs], axis=1)
+    return planes.T.flatten().view(layout)
 
 
-def _repeated(postings: Postings) -> Postings:
-    by_key = np.argsort(postings["key"])
-    starts, counts = runs(postings["key"][by_key])
-    common = np.repeat(np.logical_or.reduceat(postings["common"][by_key], starts), counts)
+def _repeated(records: np.ndarray) -> Postings:
+    keys = records["key"].copy()
+    by_key = np.argsort(keys)
+    starts, counts = runs(keys[by_key])
+    common = np.repeat(np.logical_or.reduceat((records["role"] != _PLAIN)[by_key], starts), counts)
     kept = common | np.repeat(counts > 1, counts)
-    return {**take(postings, by_key[kept]), "common": common[kept]}
+    fields = {name: records[name] for name in records.dtype.names if name != "role"}
+    return {**take(fields, by_key[kept]), "common": common[kept]}
