@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.corpus import unused_name
-from ledgerfold.llm.expressions import bind, matches
+from ledgerfold.llm.expressions import bind, matches, or_empty
 from ledgerfold.llm.pii_rules import CANDIDATE, SEED_FORMATS, Format, has_digit_or_at
 from ledgerfold.workspace import materialize
 
@@ -56,7 +56,8 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 def mask_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Replace each span of :func:`find_pii` in ``text`` by its kind, as in ``[EMAIL]``; all else stays as it is.
 
-    Spans that overlap become one mark, of the first one's kind.
+    Spans that overlap become one mark, of the first one's kind. Only the texts that could hold a span, those with a
+    digit or an at sign, are shuffled to meet their spans.
     """
 
     def up_to_mark(span: Column) -> Column:
@@ -64,10 +65,11 @@ def mask_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
         mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         return F.when(span["start"] >= span["covered"], F.concat(between, mark))
 
-    joined, spans = _with_spans(docs, bootstrap)
+    could_hold_spans = has_digit_or_at(or_empty("text"))
+    joined, spans = _with_spans(docs.where(could_hold_spans), bootstrap)
     rest = F.substr("text", F.array_max(F.col(spans)["end"]) + 1)
     masked = F.when(F.isnotnull(spans), F.concat_ws("", F.transform(spans, up_to_mark), rest))
-    return joined.withColumn("text", F.coalesce(masked, "text")).drop(spans)
+    return joined.withColumn("text", F.coalesce(masked, "text")).drop(spans).union(docs.where(~could_hold_spans))
 
 
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, str]:

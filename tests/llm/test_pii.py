@@ -64,6 +64,7 @@ def test_masking_changes_only_the_spans_of_each_row(spark):
         (1, 'token = "0a1b2c3d4e5f6789a0b1c2d3e4f56789"', 'token = "[SECRET]"'),
         (None, "to root@10.0.0.1.example or 10.0.0.2", "to [EMAIL] or [IP]"),
         (2, "clean since 1999", "clean since 1999"),
+        (2, "clean all along", "clean all along"),
         (3, None, None),
     ]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, expected string"))
