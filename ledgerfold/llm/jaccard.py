@@ -29,7 +29,7 @@ from ledgerfold.llm.components import connected_components, relabel
 from ledgerfold.llm.corpus import filter_by_id, one_per_id
 from ledgerfold.llm.parity_sketch import Similarity, Tile
 from ledgerfold.llm.postings import Postings, repeated_postings
-from ledgerfold.llm.shards import FREE_SHUFFLE_FILES
+from ledgerfold.llm.shards import LEAN_SETTINGS
 from ledgerfold.llm.texts import sliced_udf
 from ledgerfold.operators.forest import trace_to_roots
 from ledgerfold.operators.joins import lookup
@@ -48,7 +48,7 @@ def similarity_classes(
     that is null or has no words is linked with nothing. Rows that share an id are one document, whose greatest text
     counts. Rows without an id and all other columns are ignored. ``tile_shingles`` does not affect the result.
     """
-    with session_defaults(docs.sparkSession, FREE_SHUFFLE_FILES):
+    with session_defaults(docs.sparkSession, LEAN_SETTINGS):
         return _classes(_index(one_per_id(docs.select("doc_id", "text")), similarity, tile_shingles))
 
 
@@ -60,7 +60,7 @@ def similarity_join(
     Pairs are counted inside tiles and never listed. Still, every pair of different texts in a group of near copies
     must be verified for this, so ask only for the classes where those are enough.
     """
-    with session_defaults(docs.sparkSession, FREE_SHUFFLE_FILES):
+    with session_defaults(docs.sparkSession, LEAN_SETTINGS):
         index = _index(one_per_id(docs.select("doc_id", "text")), similarity, tile_shingles)
         return _classes(index).join(_link_counts(index), "doc_id")
 

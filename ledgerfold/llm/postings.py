@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerfold.llm.arrays import mix, runs
+from ledgerfold.llm.arrays import bounds_of, mix, runs, to_blobs
 from ledgerfold.llm.shards import Shards
 from ledgerfold.llm.texts import bounded_slices
 
@@ -24,7 +24,7 @@ from ledgerfold.llm.texts import bounded_slices
 Postings = dict[str, np.ndarray]
 
 POSTINGS_PER_SHARD = 1 << 19
-SLICES_PER_BATCH = 32
+SLICES_PER_BATCH = 16
 MAX_DESTINATIONS = 1 << 12
 
 # A key that one batch holds this often is common. The batch sends one posting as a herald to tell the key's shard so,
@@ -68,8 +68,8 @@ def repeated_postings(
             for batch in batches
             for part in bounded_slices(batch["text"])
         )
-        for parts in batched(emitted, SLICES_PER_BATCH):
-            yield from _deal(np.concatenate(parts), range(shards.count), widths[0]).to_batches()
+        for records in map(np.concatenate, batched(emitted, SLICES_PER_BATCH)):
+            yield from _deal(records, range(shards.count), widths[0]).to_batches()
 
     def relayed(packed: DataFrame, width: int, next_width: int) -> DataFrame:
         def relay(shard: pa.Table) -> pa.Table:
@@ -106,12 +106,11 @@ def _deal(records: np.ndarray, shards: range, width: int) -> pa.Table:
 
     destinations = offsets // width
     order = np.argsort(destinations.astype(np.min_scalar_type(len(shards) // width)), kind="stable")
-    records, (starts, counts) = records.take(order), runs(destinations[order])
-    firsts = shards.start + destinations[order[starts]] * width
-    picks = (mix(records["key"][starts] + mix(records["doc_id"][starts])) >> 1).view(np.int64)
+    starts, counts = runs(destinations[order])
+    heads, firsts = records.take(order[starts]), shards.start + destinations[order[starts]] * width
+    picks = (mix(heads["key"] + mix(heads["doc_id"])) >> 1).view(np.int64)
     addresses = firsts + picks % np.minimum(width, shards.stop - firsts)
-    packs = (_packed(records[start : start + count]) for start, count in zip(starts, counts))
-    return pa.table({"shard": addresses.astype(np.int32), "postings": pa.array(packs, pa.binary())})
+    return pa.table({"shard": addresses.astype(np.int32), "postings": _packs(records.take(order), bounds_of(counts))})
 
 
 def _mark_common(records: np.ndarray) -> None:
@@ -124,9 +123,12 @@ def _mark_common(records: np.ndarray) -> None:
     records["role"][np.minimum.reduceat(by_key, starts)[is_common]] = _HERALD
 
 
-def _packed(records: np.ndarray) -> bytes:
-    """The first bytes of all records, then the second and so on. The shuffle compresses those that hardly vary."""
-    return records.view(np.uint8).reshape(len(records), -1).T.tobytes()
+def _packs(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Rearrange each pack in place: first bytes, then second ones and so on. Those that hardly vary compress well."""
+    table = records.view(np.uint8).reshape(-1, records.itemsize)
+    for start, end in pairwise(bounds.tolist()):
+        table[start:end] = table[start:end].T.reshape(-1, records.itemsize)
+    return to_blobs(table.ravel(), bounds * records.itemsize)
 
 
 def _unpacked(shard: pa.Table, layout: np.dtype) -> np.ndarray:

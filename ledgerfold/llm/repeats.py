@@ -26,7 +26,7 @@ from ledgerfold.llm.arrays import GOLDEN, eight_bytes, from_blobs, mix, runs
 from ledgerfold.llm.corpus import one_per_id
 from ledgerfold.llm.expressions import bind, or_empty
 from ledgerfold.llm.postings import Postings, repeated_postings, take
-from ledgerfold.llm.shards import FREE_SHUFFLE_FILES, Shards
+from ledgerfold.llm.shards import LEAN_SETTINGS, Shards
 from ledgerfold.llm.suffix_array import common_prefixes, suffix_array
 from ledgerfold.operators.joins import lookup
 from ledgerfold.session import session_defaults
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES, shard_bytes: int
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("bytes"))
 
-    with session_defaults(docs.sparkSession, FREE_SHUFFLE_FILES):
+    with session_defaults(docs.sparkSession, LEAN_SETTINGS):
         passages = materialize(_suspect_passages(docs, length))
     passages = passages.withColumn("size", F.col("end") - F.col("start") + (length - 1))
     shards = Shards.holding(docs.sparkSession, passages.agg(F.sum("size")).first()[0] or 0, shard_bytes)

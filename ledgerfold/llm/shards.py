@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.llm.corpus import shuffle_partitions
 
-# With this, a step whose result is stored gives its shuffle files back as soon as it ends.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+LEAN_SETTINGS = {
+    # A step whose result is stored gives its shuffle files back as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @dataclass(frozen=True)
