@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,3 +134,53 @@ def _count(values: Column) -> Column:
 
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+# Cross-checks in DuckDB's SQL, for the two reports that no model or vocabulary has a part in.
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS lowered,
+           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM split)
+    QUALIFY place <= greatest(n - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    FROM shingles JOIN sizes USING (doc_id)
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+REPEATED_SPANS_SQL = """
+WITH blocks AS (
+    SELECT doc_id, start, substr(digits, 2 * start + 1, 1000) AS digits
+    FROM (SELECT doc_id, hex(text) AS digits, unnest(range(0, strlen(text), 400)) AS start FROM documents)
+), bytes AS (
+    SELECT doc_id, start + step AS place, substr(digits, 2 * step + 1, 200) AS ahead
+    FROM (SELECT *, unnest(range(least(strlen(digits) // 2, 400))) AS step FROM blocks)
+), judged AS (
+    SELECT doc_id, place, left(ahead, 2) AS byte,
+           strlen(ahead) = 200 AND row_number() OVER (PARTITION BY ahead ORDER BY doc_id, place) > 1 AS again
+    FROM bytes
+), covered AS (
+    SELECT doc_id, place, byte, bool_or(again) OVER (in_order ROWS 99 PRECEDING) AS gone,
+           bool_or(again) OVER (in_order ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS after_gone
+    FROM judged WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (gone) AS n_removed,
+       count(*) FILTER (gone AND after_gone IS NOT TRUE) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
