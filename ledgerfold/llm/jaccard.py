@@ -7,8 +7,8 @@
    bucket, and any two linked documents lie in a common bucket.
 4. Each document is verified against the leader of most of its buckets. This joins a group of near copies of any size
    with one comparison per member.
-5. Documents whose buckets still hold several classes are cut into tiles of bounded size. Tiles that share a bucket
-   are compared in full, first by Hamming distance, and return only links that join classes.
+5. Documents whose buckets still hold several classes are cut into tiles of bounded size. Where classes share a
+   bucket, their tiles are compared, first by Hamming distance, and return only links that join classes.
 
 No link between classes is lost, and no pairs within a class are listed.
 """
@@ -31,6 +31,7 @@ from ledgerfold.llm.parity_sketch import Similarity, Tile
 from ledgerfold.llm.postings import Postings, repeated_postings
 from ledgerfold.llm.shards import LEAN_SETTINGS
 from ledgerfold.llm.texts import sliced_udf
+from ledgerfold.llm.tiling import tile_meetings
 from ledgerfold.operators.forest import trace_to_roots
 from ledgerfold.operators.joins import lookup
 from ledgerfold.session import session_defaults
@@ -204,25 +205,5 @@ def _compare_tiles(
         sides = rows["doc_id" if rows["low"][0] == rows["high"][0] else "tile"].to_numpy()
         return work(Tile(similarity, [row.values.to_numpy().view(np.uint64) for row in rows["shingles"]], sides), rows)
 
-    tiled = materialize(_tiles_of_mixed_buckets(labelled, index.tile_shingles))
-    present = tiled.groupBy("key", F.col("tile").alias("visited")).agg(
-        F.min("root").alias("least"), F.max("root").alias("greatest")
-    )
-    visits = (
-        lookup(tiled, present, ["key"], "inner")
-        .where("root != least OR root != greatest")
-        .selectExpr("doc_id", "root", "tile", "least(tile, visited) AS low", "greatest(tile, visited) AS high")
-        .distinct()
-    )
-    return visits.join(index.sets, "doc_id").groupBy("low", "high").applyInArrow(compare, schema)
-
-
-def _tiles_of_mixed_buckets(labelled: DataFrame, tile_shingles: int) -> DataFrame:
-    """The rows of buckets with several classes. A document's tile is a bounded part of its largest such bucket."""
-    loads = labelled.groupBy("key").agg(
-        F.expr("sum(shiftleft(1L, band)) AS load"), F.expr("min(root) != max(root) AS is_mixed")
-    )
-    largest = F.max(F.struct("load", "key")).over(Window.partitionBy("doc_id"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("largest.load") / tile_shingles))
-    mixed = lookup(labelled, loads.where("is_mixed"), ["key"], "inner").withColumn("largest", largest)
-    return mixed.select("key", "doc_id", "root", F.xxhash64("largest.key", part).alias("tile"))
+    meetings = tile_meetings(labelled, index.tile_shingles)
+    return meetings.join(index.sets, "doc_id").groupBy("low", "high").applyInArrow(compare, schema)
