@@ -37,6 +37,9 @@ SHARD_BYTES = 1 << 18
 
 _ANCHOR_BYTES = 32
 
+# Each passage counts as this many bytes more when a home is cut, so that no part holds very many short ones.
+_PASSAGE_COST = 400
+
 # Long texts are hashed, and their passages cut, in blocks of this many windows.
 _BLOCK = 1 << 15
 
@@ -156,7 +159,8 @@ def _merged(spans: DataFrame, *within: str) -> DataFrame:
 
 def _with_shards(passages: DataFrame, shards: Shards, shard_bytes: int) -> DataFrame:
     """Add each passage's ``shard``, and ``is_split`` if its home is dealt out over several."""
-    split = passages.groupBy("home").agg(F.ceil(F.sum("size") / shard_bytes).alias("parts")).where("parts > 1")
+    parts = F.ceil(F.sum(F.col("size") + _PASSAGE_COST) / shard_bytes)
+    split = passages.groupBy("home").agg(parts.alias("parts")).where("parts > 1")
     shard = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), "parts")), F.lit(shards.count))
     return lookup(passages, split, ["home"]).withColumns({"shard": shard.cast("int"), "is_split": F.isnotnull("parts")})
 
