@@ -1,4 +1,8 @@
-"""Deciding which documents a task compares: tiles of bounded size, and the pairs of tiles that must meet."""
+"""Deciding which documents a task compares: tiles of bounded size, and the pairs of tiles that must meet.
+
+Similar documents share many buckets, so they are first gathered in a home: the largest bucket of their neighbourhood.
+A home is cut into full tiles, which meet each other. Single keys then matter only where they lead to another home.
+"""
 
 from __future__ import annotations
 
@@ -13,40 +17,55 @@ def tile_meetings(buckets: DataFrame, tile_shingles: int) -> DataFrame:
     """For each pair of tiles, ``low`` and ``high``, the ``doc_id``, ``root`` and ``tile`` of those that take part.
 
     ``buckets`` has a row for each ``key`` of each document, with its size ``band`` and the ``root`` of its class so
-    far. One row of a document ``is_first``. Documents with different roots and a common key meet in exactly one pair.
+    far. Documents with different roots and a common key meet in exactly one pair.
 
-    A class asks once for each key which tiles hold other classes. So a huge class with a few outsiders in its buckets
-    costs a few rows for each member, and its members never meet for each other's sake.
+    A class asks once which tiles hold other classes. So a huge class with a few outsiders in its buckets costs a few
+    rows for each member.
     """
-    tiled = materialize(_tiles_of_mixed_buckets(buckets, tile_shingles))
-    present = tiled.groupBy("key", F.col("tile").alias("visited")).agg(
-        F.min("root").alias("least"), F.max("root").alias("greatest")
-    )
-    asked = lookup(tiled.select("key", "root").distinct(), present, ["key"], "inner")
-    foreign = asked.where("root != least OR root != greatest").select("key", "root", "visited")
+    mixed = materialize(_mixed_buckets(buckets))
+    holders = materialize(_meeting_keys(mixed, materialize(_with_tiles(materialize(_homes(mixed)), tile_shingles))))
+    sole_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("sole_root")
+    places = holders.groupBy("key", F.col("tile").alias("visited"), F.col("home").alias("visited_home")).agg(sole_root)
+
+    asker = ["key", "root", "home"]
+    asked = lookup(holders.select(*asker).distinct(), places, ["key"], "inner")
+    foreign = asked.where("root IS DISTINCT FROM sole_root AND (home IS NULL OR home != visited_home)")
     return (
-        lookup(tiled, foreign, ["key", "root"], "inner")
+        lookup(holders, foreign.select(*asker, "visited"), asker, "inner")
         .selectExpr("doc_id", "root", "tile", "least(tile, visited) AS low", "greatest(tile, visited) AS high")
         .distinct()
     )
 
 
-def _tiles_of_mixed_buckets(buckets: DataFrame, tile_shingles: int) -> DataFrame:
-    """The rows of buckets with several classes, each with the one tile of its document.
-
-    A class that fills a tile is cut into tiles of its own. Any other document's tile is a part of its largest bucket.
-    """
-    shingles = F.expr("shiftleft(1L, band)")
-    classes = buckets.where("is_first").groupBy("root").agg(F.sum(shingles).alias("class_load"))
-    sized = lookup(buckets, materialize(classes.where(F.col("class_load") >= tile_shingles)), ["root"])
-    is_in_large_class = F.isnotnull("class_load")
-    loads = sized.groupBy("key").agg(
-        F.sum(F.when(~is_in_large_class, shingles)).alias("load"), (F.min("root") != F.max("root")).alias("is_mixed")
+def _mixed_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of the buckets that hold several classes, with each bucket's ``load`` in shingles."""
+    loads = buckets.groupBy("key").agg(
+        F.expr("sum(shiftleft(1L, band)) AS load"), F.expr("min(root) != max(root) AS is_mixed")
     )
+    return lookup(buckets.select("key", "doc_id", "root", "band"), loads.where("is_mixed"), ["key"], "inner")
+
+
+def _homes(mixed: DataFrame) -> DataFrame:
+    """Each document's ``home``, which names the largest bucket of those that it shares a bucket with."""
+    largest = F.max(F.struct("load", "key")).over(Window.partitionBy("doc_id"))
+    nearby = mixed.withColumn("largest", largest).groupBy("key").agg(F.max("largest").alias("largest"))
+    by_document = lookup(mixed, nearby, ["key"], "inner").groupBy("doc_id", "root")
+    return by_document.agg(F.xxhash64(F.max("largest")).alias("home"), F.expr("shiftleft(1L, min(band)) AS load"))
+
+
+def _with_tiles(housed: DataFrame, tile_shingles: int) -> DataFrame:
+    """Cut each home into tiles. A class that fills one is cut apart from the rest."""
+    classes = housed.groupBy("home", "root").agg(F.sum("load").alias("load"))
+    classes = classes.withColumn("large_class", F.when(F.col("load") >= tile_shingles, F.col("root")))
+    parts = classes.groupBy("home", "large_class").agg(F.ceil(F.sum("load") / tile_shingles).alias("parts"))
+    cut = lookup(lookup(housed, classes.drop("load"), ["home", "root"]), parts, ["home", "large_class"])
+    tile = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"), "large_class")
+    return cut.select("doc_id", "root", "home", tile.alias("tile"))
+
 
-    own_class = F.struct(F.col("class_load").alias("load"), F.col("root").alias("key"))
-    largest_bucket = F.max(F.struct("load", "key")).over(Window.partitionBy("doc_id"))
-    mixed = lookup(sized, loads.where("is_mixed"), ["key"], "inner")
-    housed = mixed.withColumn("home", F.when(is_in_large_class, own_class).otherwise(largest_bucket))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("home.load") / tile_shingles))
-    return housed.select("key", "doc_id", "root", F.xxhash64(is_in_large_class, "home.key", part).alias("tile"))
+def _meeting_keys(mixed: DataFrame, tiled: DataFrame) -> DataFrame:
+    """Each document with its keys that lie in several homes, and with its home as a key that has a null ``home``."""
+    keyed = mixed.select("key", "doc_id").join(tiled, "doc_id")
+    crossing = keyed.groupBy("key").agg(F.expr("min(home) != max(home) AS crosses")).where("crosses").select("key")
+    at_home = tiled.withColumnRenamed("home", "key")
+    return lookup(keyed, crossing, ["key"], "inner").unionByName(at_home, allowMissingColumns=True)

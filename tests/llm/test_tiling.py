@@ -13,8 +13,8 @@ BAND = 6
 
 def meetings_of(spark, keys, roots, documents_per_tile):
     """The pairs of tiles in which each document takes part, and its own tile."""
-    rows = [(key, doc, BAND, key == min(own), roots[doc]) for doc, own in enumerate(keys) for key in own]
-    buckets = spark.createDataFrame(rows, "key long, doc_id long, band byte, is_first boolean, root long")
+    rows = [(key, doc, BAND, roots[doc]) for doc, own in enumerate(keys) for key in own]
+    buckets = spark.createDataFrame(rows, "key long, doc_id long, band byte, root long")
     pairs, tiles = defaultdict(set), {}
     for row in tile_meetings(buckets, documents_per_tile << BAND).collect():
         pairs[row.doc_id].add((row.low, row.high))
