@@ -2,38 +2,31 @@
 
 A text is split into pieces by a pattern. Within a piece, the adjacent pair of lowest rank is merged again and again.
 A segment tree over the byte positions holds the leftmost lowest rank, so a merge costs three logarithmic updates and
-even a piece of a megabyte is encoded in seconds. Documents are independent: nothing is shuffled.
+even a piece of a megabyte is encoded in seconds. Documents are independent: nothing is shuffled, and a worker keeps
+nothing from one slice of texts to the next, so its memory does not grow with the variety of the corpus.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import struct
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 
 from ledgerfold.llm.arrays import bounds_of, from_blobs, to_blobs
-from ledgerfold.llm.texts import sliced_udf
+from ledgerfold.llm.pair_merges import Merger
+from ledgerfold.llm.pieces import SPLIT_PATTERN, split
+from ledgerfold.llm.texts import bounded_slices, sliced_udf
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# The pattern that the default vocabulary was made with: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A worker remembers the ids of this many short pieces, and then starts afresh.
-MEMO_PIECES = 500_000
-MEMO_PIECE_CHARS = 32
-
-# A tree node is a rank shifted above a position, so the least node is the leftmost pair of the lowest rank.
-_POSITION_BITS = 32
-_NO_PAIR = 1 << 62
+# Equal pieces within this much text are merged once.
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -61,20 +54,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens. There are no special tokens, so their spellings are ordinary text. Every row
     is kept, repeated ones too.
     """
-    # A broadcast value lives as long as its worker, so the memo that comes with the ranks serves task after task.
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, {}))
-    splitter = regex.compile(vocabulary.pattern)
+    shared = docs.sparkSession.sparkContext.broadcast(Merger(vocabulary.ranks))
+    pattern = vocabulary.pattern
 
     def encode_slice(texts: pa.Array) -> pa.Array:
-        ranks, memo = shared.value
-        recall, encoded = memo.get, []
-        for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist():
-            pieces = splitter.findall(text.decode(errors="replace"), concurrent=False)
-            encoded.append(b"".join([recall(piece) or _encode_anew(piece, ranks, memo) for piece in pieces]))
-        bounds = bounds_of([len(ids) // 4 for ids in encoded])
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(encoded), "<i4"))
+        by_text = pa.concat_arrays([split(texts[part], pattern) for part in bounded_slices(texts)])
+        pieces = by_text.values.dictionary_encode()
+        by_piece = shared.value.encode(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(by_text.offsets), by_piece.values)
 
-    return docs.withColumn("token_ids", sliced_udf(encode_slice, "array<int>")("text"))
+    return docs.withColumn("token_ids", sliced_udf(encode_slice, "array<int>", SLICE_BYTES)("text"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -100,58 +89,6 @@ def packed_ids(token_ids: Column | str) -> Column:
     return sliced_udf(lambda lists: to_blobs(*_flattened(lists)), "binary")(token_ids)
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one piece. A part is named by its first byte, and its leaf holds its pair with the next part."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-
-    def pair_at(start: int) -> int:
-        middle = after[start]
-        rank = ranks.get(piece[start : after[middle]]) if middle < size else None
-        return _NO_PAIR if rank is None else rank << _POSITION_BITS | start
-
-    tree = [_NO_PAIR] * size + [pair_at(start) for start in range(size)]
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while size and tree[1] != _NO_PAIR:
-        start = tree[1] & (1 << _POSITION_BITS) - 1
-        absorbed = after[start]
-        after[start] = after[absorbed]
-        before[after[start]] = start
-        _update(tree, size + absorbed, _NO_PAIR)
-        _update(tree, size + start, pair_at(start))
-        if start:
-            _update(tree, size + before[start], pair_at(before[start]))
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return ids
-
-
-def _update(tree: list[int], node: int, value: int) -> None:
-    """Set a leaf, and mend its ancestors as far up as their minimum changes."""
-    while node and tree[node] != value:
-        tree[node] = value
-        if tree[node ^ 1] < value:
-            value = tree[node ^ 1]
-        node >>= 1
-
-
-def _encode_anew(piece: str, ranks: dict[bytes, int], memo: dict[str, bytes]) -> bytes:
-    ids = merge_piece(piece.encode(), ranks)
-    packed = struct.pack(f"<{len(ids)}I", *ids)
-    if len(piece) <= MEMO_PIECE_CHARS:
-        if len(memo) >= MEMO_PIECES:
-            memo.clear()
-        memo[piece] = packed
-    return packed
-
-
 def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids = lists.flatten().fill_null(-1).to_numpy().astype("<u4")
     return ids, bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())

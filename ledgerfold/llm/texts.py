@@ -57,20 +57,22 @@ class Texts:
         return edges[::2].copy(), edges[1::2].copy()
 
 
-def bounded_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into slices of about ``SLICE_BYTES`` bytes or elements. No value is cut."""
+def bounded_slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts or lists into slices of about ``size`` bytes or elements. No value is cut."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = length(values).fill_null(0).to_numpy()
-    for start, count in zip(*runs(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)):
+    for start, count in zip(*runs(np.cumsum(sizes, dtype=np.int64) // size)):
         yield slice(start, start + count)
 
 
-def sliced_udf(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+def sliced_udf(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """A column function that hands ``compute`` its texts or lists in slices of bounded size."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for part in bounded_slices(values):
+            for part in bounded_slices(values, size):
                 yield compute(values[part])
 
     return F.arrow_udf(apply, result_type)

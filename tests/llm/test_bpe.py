@@ -3,12 +3,15 @@
 import hashlib
 import struct
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerfold.llm import bpe, queries
+from ledgerfold.llm import bpe, pair_merges, queries
+from ledgerfold.llm.pieces import SPLIT_PATTERN, split
 from tests.llm.support import ODD_TEXTS, clashing_columns_survive, documents, prose, with_clashing_columns
 
 
@@ -22,10 +25,44 @@ def library(vocabulary):
     return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def merger(vocabulary):
+    return pair_merges.Merger(vocabulary.ranks)
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.none() | st.text("''  strevmldS1²é!\n\x85\x1c\u3000🙂", max_size=12) | st.text(), max_size=8))
+def test_texts_split_where_the_pattern_does(texts):
+    expected = [[piece.encode() for piece in regex.findall(SPLIT_PATTERN, text or "")] for text in texts]
+    assert split(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_a_contraction_or_a_space_does_not_reach_into_the_next_text():
+    pieces = split(pa.array(["we'l", "l  ", "x'll're 's"])).to_pylist()
+    assert pieces == [[b"we", b"'", b"l"], [b"l", b"  "], [b"x", b"'ll", b"'re", b" '", b"s"]]
+
+
+def test_a_vocabulary_may_have_a_pattern_of_its_own(spark, vocabulary):
+    own, text = bpe.Vocabulary(vocabulary.ranks, r"(\p{N}){1,3}|\p{L}+|\s"), "it costs 1234567, or so"
+    library = tiktoken.Encoding("own", pat_str=own.pattern, mergeable_ranks=own.ranks, special_tokens={})
+    assert bpe.encode(documents(spark, [text]), own).first().token_ids == library.encode_ordinary(text)
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.text("aetnhsé語", min_size=1, max_size=70))
 def test_a_piece_merges_leftmost_lowest_first(vocabulary, library, piece):
-    assert bpe.merge_piece(piece.encode(), vocabulary.ranks) == library.encode_ordinary(piece)
+    assert pair_merges.merge_piece(piece.encode(), vocabulary.ranks) == library.encode_ordinary(piece)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("aetnhsé語", max_size=150), max_size=20))
+def test_pieces_that_merge_in_step_do_not_disturb_each_other(merger, library, pieces):
+    assert merger.encode(pa.array(pieces, pa.string())).to_pylist() == list(map(library.encode_ordinary, pieces))
+
+
+def test_a_piece_that_is_a_token_needs_no_merges_to_reach_it():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+    assert pair_merges.Merger(ranks).encode(pa.array(["abc", "abca"])).to_pylist() == [[256], list(b"abca")]
 
 
 def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, vocabulary, library):
@@ -57,6 +94,7 @@ def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):
 
 def test_an_empty_corpus_has_no_tokens(spark, vocabulary):
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []
+    assert [row.token_ids for row in bpe.encode(documents(spark, [None, ""]), vocabulary).collect()] == [[], []]
 
 
 def test_a_vocabulary_must_cover_every_byte():
