@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -26,14 +27,14 @@ from ledgerfold.llm.texts import bounded_slices, sliced_udf
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Equal pieces within this much text are merged once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The rank, which is also the id, of every token, and the pattern that splits a text into pieces."""
 
-    ranks: dict[bytes, int]
+    ranks: dict[bytes, int] = field(repr=False)
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
@@ -48,22 +49,42 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
+class Codec:
+    """Encoding and decoding inside a task. Its size depends on the vocabulary alone, so it can be broadcast."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self._pattern, self._merger = vocabulary.pattern, Merger(vocabulary.ranks)
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array([by_id.get(rank, b"") for rank in range(self._unknown + 1)], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        by_text = pa.concat_arrays([split(texts[part], self._pattern) for part in bounded_slices(texts)])
+        pieces = by_text.values.dictionary_encode()
+        by_piece = self._merger.encode(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(by_text.offsets), by_piece.values)
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        ids, bounds = _flattened(token_ids)
+        data, token_bounds = from_blobs(self._tokens.take(np.minimum(ids, self._unknown)))
+        return to_blobs(data, token_bounds[bounds])
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text, and the bytes that they decode to."""
+        token_ids = self.encode(texts)
+        packed = to_blobs(*_flattened(token_ids))
+        return pa.StructArray.from_arrays([packed, self.decode(token_ids)], ["ids", "decoded"])
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole ``text``, or replace a column of that name.
 
     A null or empty text has no tokens. There are no special tokens, so their spellings are ordinary text. Every row
     is kept, repeated ones too.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Merger(vocabulary.ranks))
-    pattern = vocabulary.pattern
-
-    def encode_slice(texts: pa.Array) -> pa.Array:
-        by_text = pa.concat_arrays([split(texts[part], pattern) for part in bounded_slices(texts)])
-        pieces = by_text.values.dictionary_encode()
-        by_piece = shared.value.encode(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(by_piece.offsets.take(by_text.offsets), by_piece.values)
-
-    return docs.withColumn("token_ids", sliced_udf(encode_slice, "array<int>", SLICE_BYTES)("text"))
+    return docs.withColumn("token_ids", _on_executors(docs, vocabulary, Codec.encode, "array<int>")("text"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -71,22 +92,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list gives no bytes, and so does a null id or one that the vocabulary lacks.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank, b"") for rank in range(unknown + 1)], pa.large_binary())
-    shared = rows.sparkSession.sparkContext.broadcast(tokens)
-
-    def decode_slice(lists: pa.Array) -> pa.Array:
-        ids, bounds = _flattened(lists)
-        data, token_bounds = from_blobs(shared.value.take(np.minimum(ids, unknown)))
-        return to_blobs(data, token_bounds[bounds])
+    return rows.withColumn("decoded", _on_executors(rows, vocabulary, Codec.decode, "binary")("token_ids"))
+
 
-    return rows.withColumn("decoded", sliced_udf(decode_slice, "binary")("token_ids"))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the struct ``round_trip``, or replace a column of that name: :func:`encode` and :func:`decode` in one worker.
+
+    Its ``ids`` are little-endian unsigned 32-bit integers, the form in which training jobs map them into memory, and
+    ``decoded`` is what they stand for.
+    """
+    both = _on_executors(docs, vocabulary, Codec.round_trip, "ids binary, decoded binary")
+    return docs.withColumn("round_trip", both("text"))
 
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form in which training jobs map them into memory."""
-    return sliced_udf(lambda lists: to_blobs(*_flattened(lists)), "binary")(token_ids)
+def _on_executors(
+    rows: DataFrame, vocabulary: Vocabulary, step: Callable[[Codec, pa.Array], pa.Array], result_type: str
+) -> Callable[[str], Column]:
+    codec = rows.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+    return sliced_udf(lambda values: step(codec.value, values), result_type, SLICE_BYTES)
 
 
 def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -45,11 +45,11 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source: str, rank_file: str = "") -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.load(rank_file)
-    return bpe.decode(bpe.encode(read_documents(spark, source), vocabulary), vocabulary).select(
+    coded = bpe.encode_and_decode(read_documents(spark, source), bpe.Vocabulary.load(rank_file))
+    return coded.select("doc_id", "round_trip.*").select(
         "doc_id",
-        _count(F.col("token_ids")).alias("n_tokens"),
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
