@@ -155,19 +155,35 @@ class PublishedTable(NamedTable):
         self._point_catalog_at(spark, version)
 
     def _point_catalog_at(self, spark: SparkSession, version: Version) -> None:
-        """New rows take one switch of the location. Spark's own catalog takes new columns only by a new entry."""
-        columns = f"({StructType.fromJson(version.columns).toDDL()}) USING {self.namespace.table_format}"
+        """New rows take one switch of the location, and further columns are added to the entry as it stands.
+
+        Spark's own catalog can remove or retype a column only by a new entry.
+        """
+        fields = StructType.fromJson(version.columns).fields
         location = f"LOCATION {string_literal(any_of(self.path(spark), sorted(version.parts.values()) or [_EMPTY]))}"
+
+        def layout(count: int) -> str:
+            return _digest(f"{StructType(fields[:count]).json()} {self.namespace.table_format}")
+
+        def alter(*changes: str) -> None:
+            for change in changes:
+                spark.sql(f"ALTER TABLE {self.qualified} {change}")
+
         entered = {}
         if spark.catalog.tableExists(self.qualified):
             entered = dict(spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect())
-        properties = f"TBLPROPERTIES (columns_digest = '{_digest(columns)}', files_digest = '{_digest(location)}')"
-        if entered.get("columns_digest") != _digest(columns):
+        known = {layout(count): count for count in range(1, len(fields) + 1)}.get(entered.get("columns_digest"))
+        properties = f"TBLPROPERTIES (columns_digest = '{layout(len(fields))}', files_digest = '{_digest(location)}')"
+        if not known:
+            columns = f"({StructType(fields).toDDL()}) USING {self.namespace.table_format}"
             spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
             spark.sql(f"CREATE TABLE {self.qualified} {columns} {location} {properties}")
+        elif known < len(fields):
+            # Without its digest, an entry that a stop leaves half changed is made anew by the next run.
+            added = f"ADD COLUMNS ({StructType(fields[known:]).toDDL()})"
+            alter("UNSET TBLPROPERTIES (columns_digest)", f"SET {location}", added, f"SET {properties}")
         elif entered.get("files_digest") != _digest(location):
-            spark.sql(f"ALTER TABLE {self.qualified} SET {location}")
-            spark.sql(f"ALTER TABLE {self.qualified} SET {properties}")
+            alter(f"SET {location}", f"SET {properties}")
 
 
 def _digest(text: str) -> str:

@@ -3,6 +3,7 @@
 import inspect
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -112,6 +113,38 @@ def test_gold_reads_through_a_failed_load_and_a_whole_one_can_be_taken_back(spar
     assert data_files(layers.bronze.folder(spark)) - data_files(superseded) == before
 
 
+def test_a_load_with_a_further_column_never_takes_the_table_from_its_readers(spark, layers):
+    table, run, seen = bronze.table(layers, COST_CENTRE), spark.sql, []
+
+    def run_and_read(statement):
+        result = run(statement)
+        seen.append(values_of(spark.table(table.qualified), "department"))
+        return result
+
+    table.replace(frame(spark, "cost_centre", [centre(1, "Works")]))
+    with mock.patch.object(spark, "sql", run_and_read):
+        table.replace(frame(spark, "cost_centre_reload", [centre(1, "Stores", site_name="Quay")]))
+    assert set(map(tuple, seen)) == {("Works",), ("Stores",)}
+    assert rows_of(spark.table(table.qualified), "department", "site_name") == [("Stores", "Quay")]
+
+
+@pytest.mark.parametrize("last_step", ["UNSET", "SET LOCATION", "ADD COLUMNS"])
+def test_a_stop_while_a_column_is_added_is_mended_by_the_next_run(spark, layers, last_step):
+    table, run = bronze.table(layers, COST_CENTRE), spark.sql
+
+    def run_and_stop(statement):
+        result = run(statement)
+        if last_step in statement:
+            raise InterruptedError
+        return result
+
+    table.replace(frame(spark, "cost_centre", [centre(1, "Works")]))
+    with mock.patch.object(spark, "sql", run_and_stop), pytest.raises(InterruptedError):
+        table.replace(frame(spark, "cost_centre_reload", [centre(1, "Stores", site_name="Quay")]))
+    table.register(spark)
+    assert rows_of(spark.table(table.qualified), "department", "site_name") == [("Stores", "Quay")]
+
+
 def test_drift_is_reported_and_refused_where_the_views_need_the_column(spark, layers):
     centres = frame(spark, "cost_centre_reload", [centre(1, "Works", site_name="Quay")])
     load_and_deploy(spark, layers, books(spark, [entry(1, 1.0)])._replace(cost_centres=centres))
