@@ -129,5 +129,6 @@ def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _hadoop_path(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    # A dotted attribute would make the JVM search its class path once for every package on the way.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
