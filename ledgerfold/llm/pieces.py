@@ -14,6 +14,17 @@ from ledgerfold.llm.arrays import bounds_of, to_blobs
 # The pattern that the default vocabulary was made with: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16, in hexadecimal. They count as unassigned, as they do in
+# tiktoken, so that a text's ids do not depend on whether the installed ``regex`` knows them.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEVER_ASSIGNED = 0xFFFF
+
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SIGN, _LETTER, _NUMBER, _SPACE = range(4)
 
@@ -23,7 +34,11 @@ def split(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
     decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
     if pattern == SPLIT_PATTERN:
         return _split_by_kind(decoded)
-    return pa.array([[match[0] for match in regex.finditer(pattern, text)] for text in decoded], pa.list_(pa.binary()))
+    return pa.array([_matches(pattern, text) for text in decoded], pa.list_(pa.binary()))
+
+
+def _matches(pattern: str, text: str) -> list[str]:
+    return [text[match.start() : match.end()] for match in regex.finditer(pattern, text.translate(_stand_ins()))]
 
 
 def _split_by_kind(texts: list[str]) -> pa.ListArray:
@@ -65,4 +80,12 @@ def _kinds() -> np.ndarray:
     for kind, members in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(members, characters):
             kinds[run.start() : run.end()] = kind
+    kinds[list(_stand_ins())] = kinds[_NEVER_ASSIGNED]
     return kinds
+
+
+@cache
+def _stand_ins() -> dict[int, int]:
+    """For each later code point, the one that a pattern sees in its place."""
+    ranges = ([int(digits, 16) for digits in written.split("-")] for written in _LATER_CODE_POINTS.split())
+    return {code: _NEVER_ASSIGNED for ends in ranges for code in range(ends[0], ends[-1] + 1)}

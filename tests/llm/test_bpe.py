@@ -2,6 +2,7 @@
 
 import hashlib
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,9 @@ from ledgerfold.llm import bpe, pair_merges, queries
 from ledgerfold.llm.pieces import SPLIT_PATTERN, split
 from tests.llm.support import ODD_TEXTS, clashing_columns_survive, documents, prose, with_clashing_columns
 
+# For the newest characters ``regex`` and tiktoken disagree. Texts that may hold them are compared with tiktoken.
+ASSIGNED_TEXTS = st.text(st.characters(exclude_categories=("Cn", "Cs")))
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -25,18 +29,41 @@ def library(vocabulary):
     return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def codec(vocabulary):
+    return bpe.Codec(vocabulary)
+
+
 @pytest.fixture(scope="module")
 def merger(vocabulary):
     return pair_merges.Merger(vocabulary.ranks)
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.none() | st.text("''  strevmldS1²é!\n\x85\x1c\u3000🙂", max_size=12) | st.text(), max_size=8))
+@given(st.lists(st.none() | st.text("''  strevmldS1²é!\n\x85\x1c\u3000🙂", max_size=12) | ASSIGNED_TEXTS, max_size=8))
 def test_texts_split_where_the_pattern_does(texts):
     expected = [[piece.encode() for piece in regex.findall(SPLIT_PATTERN, text or "")] for text in texts]
     assert split(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize(
+    ("pattern", "before"), [(SPLIT_PATTERN, "a"), (SPLIT_PATTERN, "1"), (SPLIT_PATTERN, "!"), (r"\p{L}+|\P{L}", "a")]
+)
+def test_every_code_point_joins_a_piece_or_starts_one_as_in_the_library(pattern, before):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    ranks |= {before.encode() + token: 256 + rank for token, rank in ranks.items()}
+    library = tiktoken.Encoding("pairs", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    text = "".join(f"{before}{chr(code)}\n" for code in (*range(0xD800), *range(0xE000, sys.maxunicode + 1)))
+    ids = bpe.Codec(bpe.Vocabulary(ranks, pattern)).encode(pa.array([text])).values
+    assert ids.equals(pa.array(library.encode_ordinary(text), ids.type))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text() | st.text("a1 's!\u0558\U00011de0\U000323b0"), min_size=1, max_size=8))
+def test_any_text_encodes_as_in_the_library(codec, library, texts):
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 def test_a_contraction_or_a_space_does_not_reach_into_the_next_text():
     pieces = split(pa.array(["we'l", "l  ", "x'll're 's"])).to_pylist()
     assert pieces == [[b"we", b"'", b"l"], [b"l", b"  "], [b"x", b"'ll", b"'re", b" '", b"s"]]
