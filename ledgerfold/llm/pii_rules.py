@@ -41,7 +41,13 @@ def _is_phone_number(value: Column) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    return (F.size(F.array_distinct(matches(value, "."))) >= 14) & (F.regexp_count(value, F.lit("[0-9][A-Za-z]")) >= 3)
+    """Whether a value is about as varied as a random one of its length and alphabet, and is not built like a name."""
+    is_hex = value.rlike("[0-9A-Fa-f]{32}") & value.rlike("[A-Fa-f]")
+    alphabet = F.when(is_hex, 16).otherwise(32)
+    expected = alphabet * (1 - F.pow(1 - 1 / alphabet, F.length(value)))
+    is_varied = F.size(F.array_distinct(matches(value, "."))) >= F.least(0.6 * expected, F.lit(14))
+    odd_joints = F.regexp_count(value, F.lit("[0-9][A-Za-z]|[a-z][A-Z](?![a-z]{2})"))
+    return has_digit_or_at(value) & is_varied & (is_hex | (odd_joints >= 3))
 
 
 def has_digit_or_at(value: Column) -> Column:
@@ -57,10 +63,19 @@ BASE_FORMATS = (
     Format("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number),
 )
 
-# A long, quoted string that looks random. Keys that look less so are left to be discovered by their context.
-SECRET = Format("secret", r"""(?<=["'])[A-Za-z0-9]{32,}+(?=["'])""", _looks_random)
+_CREDENTIAL_NAME = r"""(?i:token|secret|password|api[_-]?key)["']?[\x20\t]{0,8}[=:][\x20\t]{0,8}["']?"""
 
-SEED_FORMATS = (*BASE_FORMATS, SECRET)
+# A long value, quoted or not, assigned to a name that announces a credential.
+NAMED_SECRET = Format(
+    "secret",
+    rf"(?<![\w/+-])(?=[\w/+-]{{16}})(?<={_CREDENTIAL_NAME})[\w/+-]++(?:\.[\w/+-]++)*+=*+",
+    has_digit_or_at,
+)
+
+# A long, quoted string that looks random. One after such a name is left to the format above, so that it has one span.
+RANDOM_SECRET = Format("secret", rf"""(?<=["'])(?<!{_CREDENTIAL_NAME})[A-Za-z0-9]{{32,}}+(?=["'])""", _looks_random)
+
+SEED_FORMATS = (*BASE_FORMATS, NAMED_SECRET, RANDOM_SECRET)
 
 # What could be an identifier, if its context says so: six characters or more, among them a digit or an at sign.
 CANDIDATE = Format(

@@ -2,8 +2,10 @@
 
 import random
 import re
+import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerfold.llm import pii, queries
 from ledgerfold.llm.corpus import read_table
@@ -29,17 +31,48 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
     assert [len(row.pii) for row in found] == [0, 0, 0, 0, 1, 20_000]
 
 
-def test_the_sample_s_keys_are_discovered_and_its_clean_documents_left_alone(spark, data_dir):
-    source = str(data_dir / "sf0.1")
+def test_the_sample_s_keys_are_discovered_and_its_clean_documents_left_alone(spark, data_dir, tmp_path):
+    # Under a name that no format knows, a key that does not look random must be found by its context.
+    source, docs = str(tmp_path), read_table(spark, str(data_dir / "sf0.1"), "documents").select("doc_id", "text")
+    renamed = docs.withColumn("text", F.regexp_replace("text", '(?i)token = "', 'handle = "'))
+    made_up = spark.createDataFrame([(-1, f'handle = "{"a" * 39}1"')], docs.schema)
+    renamed.union(made_up).write.parquet(f"{source}/documents.parquet")
     rows = queries.personal_data(spark, source).join(read_table(spark, source, "documents"), "doc_id").collect()
     for row, text in ((row, row.text) for row in rows):
         kinds = [kind for kind, _, _ in brute_force.formatted_data(text)]
         assert row[1:5] == tuple(map(kinds.count, BASE_KINDS))
-        must_mark, may_mark = (bool(kinds or re.search(key, text)) for key in ('token = "', "[0-9a-fA-F]{40}"))
+        must_mark, may_mark = (bool(kinds or re.search(key, text)) for key in ('handle = "', "[0-9a-fA-F]{40}"))
         assert must_mark <= bool(row.spans) <= may_mark
     assert any("identifier" in row.spans for row in rows)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_every_key_of_the_sample_has_exactly_one_span(spark, data_dir, scale):
+    rows = pii.find_pii(read_table(spark, str(data_dir / scale), "documents")).collect()
+    for row in rows:
+        keys = [("secret", *found.span(1)) for found in re.finditer('(?i)token = "([0-9a-f]{40})"', row.text)]
+        assert [tuple(span) for span in row.pii if span.kind == "secret"] == keys
+    assert any(span.kind == "secret" for row in rows for span in row.pii)
+
+
+def test_named_keys_are_masked_whole_however_they_look(spark):
+    # These credentials are made up for the test.
+    keys = ["ab" * 15 + "a1", "made-up_password1", "bWFkZS11cA/a2V5+1w==", "madeUpHeaderOfAToken.body1.signature"]
+    forms = ["token={}", "PASSWORD: {} and so on", "my_api_key = '{}'", '"secret": "{}",', "apiKey  =  {}."]
+    masked = pii.mask_pii(documents(spark, [form.format(key) for form in forms for key in keys]), pii.Bootstrap(0))
+    assert [row.text for row in sorted(masked.collect())] == [form.format("[SECRET]") for form in forms for _ in keys]
+
+
+def test_random_keys_need_no_name_and_long_names_are_no_keys(spark):
+    # These keys are made up for the test.
+    pick, alphabets = random.Random(0), ("0123456789abcdef", string.ascii_letters + string.digits)
+    keys = ["".join(pick.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(500)]
+    others = ["0a" * 16, "AbstractSingletonProxyFactoryBean2", "convertUtf8ToBase64StringWithPadding"]
+    rows = pii.find_pii(documents(spark, [f'"{value}"' for value in keys + others]), pii.Bootstrap(0)).collect()
+    found = [("secret", 1, len(row.text) - 1) in map(tuple, row.pii) for row in sorted(rows)]
+    assert all(found[:500]) and sum(found[500:1000]) >= 490 and not any(found[1000:])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("passes", "discovered"), [(1, 12), (2, 13)])
 def test_patterns_discover_values_that_vouch_for_further_patterns(spark, passes, discovered):
