@@ -34,10 +34,11 @@ class MixTarget:
 
     ``entropy`` is that of the weights, as a fraction of the entropy of equal weights. ``budget`` is the number of
     tokens as a multiple of the corpus. No source is read more than ``max_epochs`` times, even if the entropy suffers.
+    By default the mixture is as large as the corpus, so a source loses documents only where its weight calls for it.
     """
 
     entropy: float = 0.98
-    budget: float = 0.8
+    budget: float = 1.0
     max_epochs: float = 2.0
     seed: int = 0
 

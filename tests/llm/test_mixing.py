@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerfold.llm import mixing, queries
+from ledgerfold.llm.corpus import read_documents
 from ledgerfold.llm.mixing import MixTarget
 from tests.llm.support import clashing_columns_survive, prose, with_clashing_columns
 
@@ -63,7 +65,18 @@ def test_odd_rows_are_drawn_once_by_a_neutral_target(spark):
 def test_the_sample_is_mixed_to_its_budget(spark, sample, sample_texts):
     sizes, drawn = [len(text.split()) for text in sample_texts], queries.temperature_mix(spark, sample).collect()
     assert all(row.n_tokens == sizes[row.doc_id] and row.epoch < MixTarget.max_epochs for row in drawn)
-    assert MixTarget.budget <= sum(row.n_tokens for row in drawn) / sum(sizes) < 1
+    plans = mixing.plan_mixture(read_documents(spark, sample)).collect()
+    assert sum(plan.budget for plan in plans) == pytest.approx(sum(sizes), abs=len(plans))
+    for plan in plans:
+        taken = [row.n_tokens for row in drawn if row.source == plan.source]
+        assert 0 <= sum(taken) - plan.budget < max(taken)
+
+
+def test_a_corpus_that_is_even_enough_is_drawn_whole_and_once(spark, data_dir):
+    source = str(data_dir / "sf0.01")
+    docs = read_documents(spark, source)
+    for drawn in (queries.temperature_mix(spark, source), corpus_pipeline.mix_sources(spark, docs, source)):
+        assert sorted(drawn.select("doc_id").collect()) == sorted(docs.select("doc_id").collect())
 
 
 def test_nothing_is_drawn_from_an_empty_corpus(spark):

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from ledgerfold.llm import bpe
+from ledgerfold.llm import bpe, mixing
 from ledgerfold.llm.corpus import read_table
 from ledgerfold.workspace import materialize
 from tests.llm import brute_force
@@ -49,9 +49,19 @@ def test_personal_data_is_masked(stages):
     assert next(row.text for row in masked if row.doc_id == 9_000).endswith(" [EMAIL].")
 
 
+def test_the_mixture_is_as_large_as_the_corpus_and_follows_its_weights(stages):
+    given, drawn, plans = stages[3].collect(), stages[4].collect(), mixing.plan_mixture(stages[3]).collect()
+    assert abs(sum(plan.budget - plan.source_tokens for plan in plans)) <= len(plans)
+    assert len(drawn) != len(given)
+    for plan in plans:
+        before, after = ([row for row in rows if row.source == plan.source] for rows in (given, drawn))
+        sizes = [len(row.text.split()) for row in after]
+        assert 0 <= sum(sizes) - plan.budget < max(sizes)
+        assert plan.budget < plan.source_tokens or set(after) == set(before)
+
+
 def test_every_draw_of_the_mixture_is_encoded(stages):
     drawn = Counter((row.doc_id, row.text.encode()) for row in stages[4].collect())
-    assert len(drawn) < stages[3].count()
     assert Counter((row.doc_id, row.decoded) for row in bpe.decode(stages[5], bpe.Vocabulary.load()).collect()) == drawn
 
 
