@@ -3,6 +3,8 @@
 A k-mer is a run of ``k`` tokens. It is a closed syncmer if the least of its inner runs of ``s`` tokens, by hash, is
 its first or its last. That depends on the k-mer alone, so a passage yields the same anchors whatever surrounds it,
 and any ``k - s`` consecutive k-mers hold one. Tokens are words; in scripts without spaces they are characters.
+
+A short text has too few tokens for an anchor to outlast an edit, so the syncmers of its characters are anchors too.
 """
 
 from __future__ import annotations
@@ -16,6 +18,11 @@ KMER_TOKENS = 8
 INNER_TOKENS = 2
 HASH_BITS = 40
 
+# A text is short if it has fewer tokens than this many k-mers laid end to end.
+SHORT_KMERS = 4
+KMER_CHARACTERS = 5
+INNER_CHARACTERS = 2
+
 # Up to 24 characters of a word, or one character of Thai, Lao, Chinese or Japanese.
 TOKEN = r"[\x21-\x{0DFF}\x{0F00}-\x{2E7F}\x{A000}-\x{10FFFF}]{1,24}|\S"
 
@@ -32,47 +39,43 @@ def fingerprint(text: Column, k: int = KMER_TOKENS, s: int = INNER_TOKENS) -> Co
     """The anchors of a whole text in order, each with the ``hash`` of its k-mer and its ``position`` in tokens.
 
     An edge that ties for the least counts. A text too short to hold a syncmer has one anchor for all its tokens, and
-    a null or blank text has none.
+    a null or blank text has none. The anchors of a short text's characters come first. Their positions are negative,
+    counted in characters from the end.
     """
     if not 0 < s < k:
         raise ValueError("The inner length must be positive and less than the k-mer length.")
 
     def anchors(tokens: Column) -> Column:
-        def run_hash(start: Column, length: int) -> Column:
-            return F.xxhash64(tokens[start], *(tokens[start + offset] for offset in range(1, length)))
-
-        def syncmers(inner: Column) -> Column:
-            def is_closed(start: Column) -> Column:
-                edge, closed = F.least(inner[start], inner[start + (k - s)]), F.lit(True)
-                for offset in range(1, k - s):
-                    closed &= edge <= inner[start + offset]
-                return closed
-
-            starts = F.filter(indexes(F.size(tokens) - (k - 1)), is_closed)
-            return F.transform(starts, lambda start: _anchor(run_hash(start, k), start))
+        def of_tokens(hashes: Column) -> Column:
+            def or_whole(found: Column) -> Column:
+                return F.when(F.size(found) == 0, F.array(_anchor(F.xxhash64(hashes), F.lit(0)))).otherwise(found)
 
-        def or_whole(found: Column) -> Column:
-            is_short = (F.size(found) == 0) & (F.size(tokens) > 0)
-            return F.when(is_short, F.array(_anchor(F.xxhash64(tokens), F.lit(0)))).otherwise(found)
+            return bind(_syncmers(hashes, k, s), or_whole)
 
-        inner_hashes = F.transform(indexes(F.size(tokens) - (s - 1)), lambda start: run_hash(start, s))
-        return bind(bind(inner_hashes, syncmers), or_whole)
+        none = F.array()
+        of_characters = F.when(F.size(tokens) < SHORT_KMERS * k, _character_anchors(tokens)).otherwise(none)
+        return F.when(F.size(tokens) > 0, F.concat(of_characters, bind(_hashed(tokens), of_tokens))).otherwise(none)
 
-    return bind(F.transform(matches(or_empty(text), TOKEN), lambda token: F.xxhash64(token)), anchors)
+    return bind(matches(or_empty(text), TOKEN), anchors)
 
 
 def likeness(left: Column, right: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1. Two empty ones are equal.
 
     This is the Dice coefficient over the anchors and over the steps from one anchor to the next. A step matches only
-    if both anchors do and lie equally far apart, so a passage counts fully wherever it has moved as a whole.
+    if both anchors do and lie equally far apart, so a passage counts fully wherever it has moved as a whole. The
+    anchors of characters count only if both texts have them.
     """
 
+    def comparable(sides: Column) -> Column:
+        is_short = [F.get(sides[side], 0)["position"] < 0 for side in (0, 1)]
+        return F.when(is_short[0] != is_short[1], F.transform(sides, _token_anchors)).otherwise(sides)
+
     def dice(sides: Column) -> Column:
         shared = F.size(F.array_intersect(sides[0], sides[1]))
         return F.coalesce(F.try_divide(2 * shared, F.size(sides[0]) + F.size(sides[1])), F.lit(1.0))
 
-    return bind(F.transform(F.array(left, right), _anchors_and_steps), dice)
+    return bind(F.transform(bind(F.array(left, right), comparable), _anchors_and_steps), dice)
 
 
 def shared_passages(left: Column, right: Column, k: int = KMER_TOKENS) -> Column:
@@ -83,6 +86,7 @@ def shared_passages(left: Column, right: Column, k: int = KMER_TOKENS) -> Column
     """
 
     def tagged(anchors: Column, side: int) -> Column:
+        anchors = _token_anchors(anchors)
         return F.transform(anchors, lambda each: _named(hash=each["hash"], side=F.lit(side), at=each["position"]))
 
     def paired(both: Column) -> Column:
@@ -114,6 +118,38 @@ def as_text(anchors: Column) -> Column:
     return F.array_join(F.transform(anchors, lambda each: F.concat_ws(":", F.hex(each["hash"]), each["position"])), " ")
 
 
+def _hashed(units: Column) -> Column:
+    return F.transform(units, lambda unit: F.xxhash64(unit))
+
+
+def _syncmers(hashes: Column, k: int, s: int, first_position: Column | int = 0) -> Column:
+    def run_hash(start: Column, length: int) -> Column:
+        return F.xxhash64(hashes[start], *(hashes[start + offset] for offset in range(1, length)))
+
+    def syncmers(inner: Column) -> Column:
+        def is_closed(start: Column) -> Column:
+            edge, closed = F.least(inner[start], inner[start + (k - s)]), F.lit(True)
+            for offset in range(1, k - s):
+                closed &= edge <= inner[start + offset]
+            return closed
+
+        starts = F.filter(indexes(F.size(hashes) - (k - 1)), is_closed)
+        return F.transform(starts, lambda start: _anchor(run_hash(start, k), start + first_position))
+
+    return bind(F.transform(indexes(F.size(hashes) - (s - 1)), lambda start: run_hash(start, s)), syncmers)
+
+
+def _character_anchors(tokens: Column) -> Column:
+    """Spaces at both ends give the outermost characters as many k-mers as any other, and a single word some at all."""
+    margin = F.lit(" " * (KMER_CHARACTERS - 1))
+    characters = matches(F.concat(margin, F.array_join(tokens, " "), margin), "(?s).")
+    return bind(_hashed(characters), lambda each: _syncmers(each, KMER_CHARACTERS, INNER_CHARACTERS, -F.size(each)))
+
+
+def _token_anchors(anchors: Column) -> Column:
+    return F.filter(anchors, lambda each: each["position"] >= 0)
+
+
 def _named(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

@@ -65,6 +65,23 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert others == [0, 1, 0]
 
 
+def test_short_texts_are_nearer_to_their_edited_copies_than_to_others(spark):
+    texts = ["word", *(prose(count, count) for count in range(2, 41))]
+    # The edits are made up for the test: digits overwrite the last quarter.
+    rows = [(text, text[: -(len(text) // 4)].ljust(len(text), "0"), "quite different") for text in texts]
+    own, edited, other = (fingerprint(F.col(name)) for name in ("own", "edited", "other"))
+    triples = spark.createDataFrame(rows, "own string, edited string, other string")
+    found = triples.select(likeness(own, edited), likeness(own, other), shared_passages(own, edited)).collect()
+    assert all(near > 0.1 and far == 0 for near, far, _ in found)
+    assert all(passage.left_start >= 0 for *_, passages in found for passage in passages)
+
+
+def test_a_short_text_is_like_a_slightly_longer_one_that_is_not_short(spark):
+    least = fingerprints.SHORT_KMERS * fingerprints.KMER_TOKENS
+    short, long = (fingerprint(F.lit(prose(count, 1))) for count in (least - 1, least))
+    assert spark.range(1).select(likeness(short, long)).first()[0] > 0.8
+
+
 def test_odd_texts_have_equal_fingerprints_if_they_are_equal(spark):
     marked = with_fingerprints(with_clashing_columns(documents(spark, ODD_TEXTS * 2)))
     rows = sorted(marked.withColumn("written", fingerprints.as_text(F.col("anchors"))).collect())
