@@ -101,9 +101,17 @@ class Tile:
 
     def link_counts(self, weights: np.ndarray) -> np.ndarray:
         """For each set, the summed ``weights`` of those that it is linked with."""
-        counts = np.zeros_like(weights)
-        for index in range(len(weights)):
-            linked = [other for other in self._close_to(index, np.arange(index)) if self._is_link(index, other)]
+        distinct, numbers = np.unique(np.concatenate(self._sets), return_inverse=True)
+        numbered = np.split(numbers, np.cumsum(self._sizes)[:-1])
+        counts, is_own = np.zeros_like(weights), np.zeros(len(distinct), bool)
+        for index, own in enumerate(numbered):
+            if not (close := self._close_to(index, np.arange(index))):
+                continue
+            is_own[own] = True
+            hits, sizes = is_own[np.concatenate([numbered[other] for other in close])], self._sizes[close]
+            is_own[own] = False
+            shared = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+            linked = np.array(close)[self._similarity.is_link(shared, len(own), sizes)]
             counts[index] += weights[linked].sum()
             counts[linked] += weights[index]
         return counts

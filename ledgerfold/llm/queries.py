@@ -23,8 +23,8 @@ URL_RULES = (
 
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's number of shingles, and the least id of its class of near duplicates."""
-    return jaccard.similarity_classes(read_documents(spark, source))
+    """Each document's number of shingles, the least id of its class of near duplicates, and its number of links."""
+    return jaccard.similarity_join(read_documents(spark, source))
 
 
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
@@ -159,8 +159,11 @@ WITH RECURSIVE split AS (
 ), reached AS (
     SELECT doc_id, doc_id AS origin FROM documents
     UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
+), counted AS (
+    SELECT doc_id, count(*) FILTER (other != doc_id) AS n_links FROM sizes LEFT JOIN links USING (doc_id) GROUP BY ALL
 )
-SELECT doc_id, n_shingles, min(origin) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(origin) AS component_id, n_links
+FROM reached JOIN sizes USING (doc_id) JOIN counted USING (doc_id) GROUP BY ALL
 """
 
 REPEATED_SPANS_SQL = """

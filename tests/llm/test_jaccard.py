@@ -48,9 +48,9 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, width, percent, tile_
     assert sorted(map(tuple, found.collect())) == brute_force.similarity_join(texts, width, percent)
 
 
-def test_classes_of_the_sample(spark, sample, sample_texts):
+def test_classes_and_links_of_the_sample(spark, sample, sample_texts):
     found = queries.near_duplicate_classes(spark, sample)
-    assert sorted(map(tuple, found.collect())) == [row[:3] for row in brute_force.similarity_join(sample_texts)]
+    assert sorted(map(tuple, found.collect())) == brute_force.similarity_join(sample_texts)
 
 
 @settings(max_examples=400, deadline=None)
